@@ -27,20 +27,12 @@ def sliding(items: Column, width: int) -> Column:
     return F.arrays_zip(*shifted)
 
 
-def tally(items: Column) -> Column:
-    """The distinct items in ascending order, as structs of `item` and its number of occurrences `n`."""
+def repeats(ordered: Column, distinct: Column) -> Column:
+    """How often each of the `distinct` items of the sorted array `ordered` occurs in it."""
+    ends = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1))
 
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+    def lengths(bounds: Column) -> Column:
+        return F.transform(bounds, lambda end, run: end - F.coalesce(F.get(bounds, run - 1), F.lit(0)))
 
-        def measure(bounds: Column) -> Column:
-            return F.transform(
-                bounds,
-                lambda end, run: F.struct(
-                    ordered[end - 1].alias("item"), (end - F.coalesce(F.get(bounds, run - 1), F.lit(0))).alias("n")
-                ),
-            )
-
-        return let(F.filter(ends, lambda end: end.isNotNull()), measure)
-
-    return let(F.sort_array(items), runs)
+    counted = let(F.filter(ends, lambda end: end.isNotNull()), lengths)
+    return F.when(F.size(distinct) < F.size(ordered), counted).otherwise(F.array_repeat(F.lit(1), F.size(ordered)))

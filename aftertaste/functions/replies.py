@@ -13,7 +13,7 @@ RATING_SCALE = (-1, 0, 1)
 # An integer that fits 32 bits.
 INTEGER = "[+-]?[0-9]{1,9}"
 
-_ENVELOPE = "response struct<choices: array<variant>>, seal bigint"
+_ENVELOPE = "array<struct<choices: array<variant>, end_of_body: bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,15 +25,15 @@ def succeeded(status: Column) -> Column:
 def reply_of(status: Column, body: Column) -> Column:
     """The string at choices[0].message.content of a successful response that is valid JSON; otherwise null.
 
-    Spark's JSON reader overlooks whatever follows the first value. So the body is read inside an envelope whose
-    last field, the body's own hash, is reached only if the body is exactly one well-formed value.
+    Spark's JSON reader overlooks whatever follows the first value. So the body is read as the first element of an
+    array, and its own hash comes out as the second only if the body is exactly one well-formed value.
     """
     seal = F.xxhash64(body)
-    envelope = F.concat(F.lit('{"response":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit("["), body, F.lit(',{"end_of_body":'), seal.cast("string"), F.lit("}]"))
 
     def content(parsed: Column) -> Column:
-        first_choice = F.get(parsed["response"]["choices"], 0)
-        return F.when(parsed["seal"] == seal, F.try_variant_get(first_choice, "$.message.content", "variant"))
+        first_choice, is_whole = F.get(F.get(parsed, 0)["choices"], 0), F.get(parsed, 1)["end_of_body"] == seal
+        return F.when(is_whole, F.try_variant_get(first_choice, "$.message.content", "variant"))
 
     def if_string(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -35,9 +35,14 @@ def compound_score(text: Text, tokens: Column, lowered: Column, entries: Column)
     def valence_sum(known: Column) -> Column:
         return total(F.transform(entries, lambda entry, at: _adjusted(entry["valence"], at, tokens, entries, known)))
 
-    raw = F.round(let(context, valence_sum), 9)
+    raw = _to_decimals(let(context, valence_sum), 9)
     stressed = let(raw, lambda value: value + F.signum(value) * _punctuation_emphasis(or_empty(text)))
-    return let(stressed, lambda value: F.round(value / F.sqrt(value * value + NORMALISER), 4))
+    return let(stressed, lambda value: _to_decimals(value / F.sqrt(value * value + NORMALISER), 4))
+
+
+def _to_decimals(value: Column, places: int) -> Column:
+    """Spark's `round` takes every double through a string. Adding zero turns -0.0 into 0.0."""
+    return F.rint(value * 10**places) / 10**places + 0.0
 
 
 def _in_capitals(token: Column) -> Column:

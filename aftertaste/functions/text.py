@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The insides of two character classes: Unicode letters, numbers and the underscore; and Unicode white space.
 WORD = r"\p{L}\p{N}_"
-SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
+SPACE = r"\p{IsWhite_Space}"
 
 # Phrases after which a number from 0 to 10 is read as the guest's own score.
 RATING_CUES = ("give it a", "rate", "rated", "score", "i give", "i give this", "its a", "it's a", "i rate", "rating")
@@ -34,11 +34,11 @@ def matches(text: Text, pattern: str) -> Column:
 
 def words(text: Text) -> Column:
     """The tokens between white space."""
-    return matches(text, f"[^{SPACE}]+")
+    return spaced_words(F.regexp_replace(text, f"{SPACE}(?<! )", " "))
 
 
 def spaced_words(text: Text) -> Column:
-    """A faster `words` for text whose only white space is the plain space."""
+    """The `words` of a text whose only white space is the plain space."""
     return F.array_remove(F.split(or_empty(text), " "), "")
 
 
@@ -71,12 +71,13 @@ def strip_spaces(text: Text) -> Column:
 
 def collapse_spaces(text: Text) -> Column:
     """Make each run of white space one space, and trim. Lone spaces, the usual case, are not rewritten."""
-    return F.trim(F.regexp_replace(or_empty(text), f"[{SPACE}](?:[{SPACE}]+|(?<! ))", " "))
+    return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
 
 
 def delete_digits_and_marks(text: Text) -> Column:
     """Keep letters, numbers other than decimal digits, '_', '!' and white space. The rest goes without a gap."""
-    return F.regexp_replace(or_empty(text), rf"[^\p{{L}}{SPACE}_!\p{{Nl}}\p{{No}}]+", "")
+    # Java tests nested classes from the outside in, so letters and spaces are settled first.
+    return F.regexp_replace(or_empty(text), rf"[^\p{{L}}[{SPACE}[_!\p{{Nl}}\p{{No}}]]]+", "")
 
 
 def strip_semicolons(text: Text) -> Column:

@@ -1,0 +1,95 @@
+"""The transformer that `FineTuning` trains by default: one encoder block on top of pretrained token vectors.
+
+Only the token vectors are pretrained, as they are all that an encoder vocabulary holds. A full pretrained network
+takes this one's place by implementing `TrainableModel` around its own framework.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+
+# For each array of weights: the rows that a batch touches, and their gradient.
+Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class AttentionEncoder:
+    """Self-attention and a feed-forward layer, both residual, then the mean over the tokens and two logits."""
+
+    width: int = 32
+    max_length: int = 128
+
+    def initial_weights(self, token_vectors: np.ndarray, seed: int) -> Weights:
+        random, width = np.random.default_rng(seed), self.width
+        spreads = {
+            "projection": (0.02, (token_vectors.shape[1], width)),
+            "positions": (0.02, (self.max_length, width)),
+            "attention": (width**-0.5, (width, 3 * width)),
+            "expansion": (width**-0.5, (width, 2 * width)),
+            "contraction": (width**-0.5, (2 * width, width)),
+            # Fine-tuning rates move a weight very little, so the last layer starts large enough to show it.
+            "output": (1.0, (width, 2)),
+        }
+        fresh = {name: random.normal(0, spread, shape) for name, (spread, shape) in spreads.items()}
+        return {name: array.astype(np.float32) for name, array in (fresh | {"tokens": token_vectors}).items()}
+
+    def logits(self, weights: Weights, tokens: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        return _Forward(weights, tokens, mask).logits
+
+    def gradients(self, weights: Weights, tokens: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> Gradients:
+        """Of the batch's mean log loss."""
+        forward = _Forward(weights, tokens, mask)
+        error = softmax(forward.logits)
+        error[np.arange(len(labels)), labels] -= 1
+        return forward.backward(error / len(labels))
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    raised = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return raised / raised.sum(axis=-1, keepdims=True)
+
+
+class _Forward:
+    """The activations of one batch, which the backward pass needs again."""
+
+    def __init__(self, weights: Weights, tokens: np.ndarray, mask: np.ndarray):
+        self.weights = weights
+        self.used, self.places = np.unique(tokens, return_inverse=True)
+        self.vectors = weights["tokens"][self.used]
+        self.inputs = (self.vectors @ weights["projection"])[self.places] + weights["positions"][: tokens.shape[1]]
+        self.queries, self.keys, self.values = np.split(self.inputs @ weights["attention"], 3, axis=-1)
+        self.scale = self.keys.shape[-1] ** -0.5
+        self.attention = softmax(np.where(mask[:, None, :], self.queries @ self.keys.mT * self.scale, -np.inf))
+        self.mixed = self.inputs + self.attention @ self.values
+        self.hidden = np.maximum(self.mixed @ weights["expansion"], 0)
+        self.shares = (mask / mask.sum(axis=1, keepdims=True)).astype(self.mixed.dtype)[:, :, None]
+        self.pooled = (self.shares * (self.mixed + self.hidden @ weights["contraction"])).sum(axis=1)
+        self.logits = self.pooled @ weights["output"]
+
+    def backward(self, d_logits: np.ndarray) -> Gradients:
+        weights = self.weights
+        d_encoded = self.shares * (d_logits @ weights["output"].T)[:, None, :]
+        d_hidden = d_encoded @ weights["contraction"].T * (self.hidden > 0)
+        d_mixed = d_encoded + d_hidden @ weights["expansion"].T
+        d_attention = d_mixed @ self.values.mT * self.attention
+        d_scores = (d_attention - self.attention * d_attention.sum(axis=-1, keepdims=True)) * self.scale
+        d_roles = np.concatenate([d_scores @ self.keys, d_scores.mT @ self.queries, self.attention.mT @ d_mixed], -1)
+        d_inputs = d_mixed + d_roles @ weights["attention"].T
+        d_projected = np.zeros((len(self.used), d_inputs.shape[-1]), d_inputs.dtype)
+        np.add.at(d_projected, self.places, d_inputs)
+        whole = slice(None)
+        return {
+            "output": (whole, self.pooled.T @ d_logits),
+            "contraction": (whole, _over_tokens(self.hidden, d_encoded)),
+            "expansion": (whole, _over_tokens(self.mixed, d_hidden)),
+            "attention": (whole, _over_tokens(self.inputs, d_roles)),
+            "positions": (slice(d_inputs.shape[1]), d_inputs.sum(axis=0)),
+            "projection": (whole, self.vectors.T @ d_projected),
+            "tokens": (self.used, d_projected @ weights["projection"].T),
+        }
+
+
+def _over_tokens(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    return inputs.reshape(-1, inputs.shape[-1]).T @ d_outputs.reshape(-1, d_outputs.shape[-1])

@@ -1,4 +1,4 @@
-"""The seven classifiers. Each goes from raw text to the probability of a positive review.
+"""The classifiers. Each goes from raw text to the probability of a positive review.
 
 Classifiers that are fitted or applied together share their work: the text is processed once, and a step that two
 recipes begin with, such as the vocabulary or the SVD, is fitted and applied once.
@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftertaste.ml.fine_tuning import FineTuning, Sequences
 from aftertaste.ml.heads import BoostedTrees, Logistic, Majority, Network
 from aftertaste.ml.stages import (
-    TERM_COUNTS,
-    TERM_WEIGHTS,
     Embedder,
     Learner,
     LightFeatures,
@@ -27,6 +26,7 @@ from aftertaste.ml.stages import (
 )
 from aftertaste.operators.labels import labelled
 from aftertaste.operators.resources import Resources
+from aftertaste.operators.term_weights import TERM_COUNTS, TERM_WEIGHTS
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.together import map_together
 
@@ -64,6 +64,7 @@ class Classifier:
 
 
 def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Classifier]:
+    """The named recipes: by default the standard seven, and on request also 'transformer'."""
     words, light, raw = WordFeatures(resources), LightFeatures(resources), RawTokens(resources)
     counted = [Scaler("word_numbers", "word_scaled"), TermVectorizer("word_text")]
     latent = [*counted, TruncatedSvd("factors")]
@@ -76,6 +77,7 @@ def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Cl
         ([words], [*latent, Logistic("lsa_lr", ["word_scaled", "factors"])]),
         ([light], [*embedded, Logistic("embedding_lr", ["light_scaled", "light_embedding"])]),
         ([raw], [Embedder(resources, "raw_ids", "raw_embedding"), Network("neural_classifier", ["raw_embedding"])]),
+        ([Sequences(resources)], [FineTuning("transformer", resources)]),
     ]
     known = {steps[-1].into: Classifier(steps[-1].into, extractors, steps) for extractors, steps in chains}
     return [known[name] for name in names]

@@ -1,0 +1,166 @@
+"""Data-parallel fine-tuning of a sequence model (McDonald, Hall and Mann, 2010; Stich, 2019).
+
+Every epoch shuffles the reviews anew over the cluster. Each task runs AdamW on small batches of its share, and the
+tasks' weights are then averaged. The order is fixed by a seeded hash, so a retried task gives the same weights.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aftertaste.ml.attention import AttentionEncoder, Gradients, Weights, softmax
+from aftertaste.ml.stages import Learner, Stage
+from aftertaste.operators.encoder import with_sequence_ids
+from aftertaste.operators.resources import Resources
+from aftertaste.plans.passes import add_up_tasks
+from aftertaste.plans.shares import deal
+from aftertaste.plans.sizing import partitions_for
+
+# Averaging over more tasks means fewer steps in each, so a task gets enough reviews to learn from.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4_000, 2_000_000
+SCORING_BATCH = 64
+
+# AdamW's usual constants.
+FIRST_MOMENT_DECAY, SECOND_MOMENT_DECAY, EPSILON, WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
+
+
+class TrainableModel(Protocol):
+    """A sequence classifier whose weights are kept outside it. `tokens` are row numbers of `token_vectors`."""
+
+    def initial_weights(self, token_vectors: np.ndarray, seed: int) -> Weights: ...
+
+    def logits(self, weights: Weights, tokens: np.ndarray, mask: np.ndarray) -> np.ndarray: ...
+
+    def gradients(self, weights: Weights, tokens: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> Gradients: ...
+
+
+@dataclass(eq=False)
+class Sequences(Stage):
+    """From `text` to `sequence_ids`, the encoder's input without padding."""
+
+    resources: Resources
+    tables = ("encoder_vocab",)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return with_sequence_ids(dataset, self.resources.token_ids).drop("truncated")
+
+
+@dataclass(eq=False)
+class FineTunedModel(Stage):
+    into: str
+    model: TrainableModel
+    token_ids: list[int]
+    weights: Weights
+
+    @property
+    def n_features(self) -> int:
+        return len(self.token_ids)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        model, token_ids = self.model, np.array(self.token_ids)
+        shared = dataset.sparkSession.sparkContext.broadcast(self.weights)
+
+        @F.arrow_udf("double")
+        def probability(sequences: pa.Array) -> pa.Array:
+            tokens, lengths = _padded(sequences, token_ids)
+            logits = np.zeros((len(lengths), 2))
+            # Batches of equally long reviews need no padding.
+            for length in np.unique(lengths):
+                alike = np.flatnonzero(lengths == length)
+                for batch in np.split(alike, range(SCORING_BATCH, len(alike), SCORING_BATCH)):
+                    logits[batch] = model.logits(shared.value, *_trimmed(tokens[batch], lengths[batch]))
+            return pa.array(softmax(logits)[:, 1])
+
+        return dataset.withColumn(self.into, probability("sequence_ids"))
+
+
+@dataclass(eq=False)
+class FineTuning(Learner):
+    """Trains all weights of `model`, the token vectors included, for log loss without class weights."""
+
+    into: str
+    resources: Resources
+    model: TrainableModel = AttentionEncoder()
+    epochs: int = 3
+    batch_size: int = 8
+    learning_rate: float = 2e-5
+    averages_per_epoch: int = 1
+    seed: int = 42
+
+    def _fit(self, dataset: DataFrame) -> FineTunedModel:
+        vectors = self.resources.token_vectors
+        if vectors.tail is not None:
+            raise ValueError("The encoder's token vectors are too large for a model that is trained inside a task")
+        rows = dataset.select("doc_id", "sequence_ids", "target")
+        n_rows = rows.count()
+        if not n_rows:
+            raise ValueError("There are no labelled reviews to fit on")
+        tasks = partitions_for(rows.sparkSession, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+        weights = self.model.initial_weights(vectors.matrix, self.seed)
+        for epoch in range(self.epochs):
+            shuffled = rows.withColumn("turn", F.xxhash64(F.lit(self.seed), F.lit(epoch), "doc_id"))
+            for share in deal(shuffled, self.averages_per_epoch, "turn"):
+                weights = self._train(share.repartition(tasks, "turn").sortWithinPartitions("turn"), weights)
+        return FineTunedModel(self.into, self.model, vectors.keys.tolist(), weights)
+
+    def _train(self, rows: DataFrame, start: Weights) -> Weights:
+        """The tasks' weights after each has read its rows once, averaged by their numbers of rows."""
+        model, batch_size, rate = self.model, self.batch_size, self.learning_rate
+        token_ids = self.resources.token_vectors.keys
+
+        def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            optimizer, n_rows = _AdamW(start, rate), 0
+            for batch in batches:
+                (tokens, lengths), labels = _padded(batch["sequence_ids"], token_ids), batch["target"].to_numpy()
+                n_rows += len(labels)
+                for few in (slice(first, first + batch_size) for first in range(0, len(labels), batch_size)):
+                    inputs = _trimmed(tokens[few], lengths[few])
+                    optimizer.step(model.gradients(optimizer.weights, *inputs, labels[few]))
+            return n_rows * np.concatenate([[1], *((optimizer.weights[name] - start[name]).ravel() for name in start)])
+
+        sizes = [1, *(array.size for array in start.values())]
+        n_rows, *changes = np.split(add_up_tasks(rows, sum(sizes), weighted_change, np.float32), np.cumsum(sizes[:-1]))
+        return {
+            name: array + (change / np.maximum(n_rows, 1)).reshape(array.shape).astype(array.dtype)
+            for (name, array), change in zip(start.items(), changes)
+        }
+
+
+class _AdamW:
+    """Loshchilov and Hutter (2019), applied to the rows that a batch touches."""
+
+    def __init__(self, weights: Weights, rate: float):
+        self.weights = {name: array.copy() for name, array in weights.items()}
+        self._moments = {name: (np.zeros_like(array), np.zeros_like(array)) for name, array in weights.items()}
+        self._rate = rate
+        self._steps = 0
+
+    def step(self, gradients: Gradients) -> None:
+        self._steps += 1
+        for name, (rows, gradient) in gradients.items():
+            first, second = self._moments[name]
+            first[rows] = mean = FIRST_MOMENT_DECAY * first[rows] + (1 - FIRST_MOMENT_DECAY) * gradient
+            second[rows] = square = SECOND_MOMENT_DECAY * second[rows] + (1 - SECOND_MOMENT_DECAY) * gradient**2
+            spread = np.sqrt(square / (1 - SECOND_MOMENT_DECAY**self._steps)) + EPSILON
+            stride = self._rate / (1 - FIRST_MOMENT_DECAY**self._steps)
+            weights = self.weights[name]
+            weights[rows] = weights[rows] * (1 - self._rate * WEIGHT_DECAY) - stride * mean / spread
+
+
+def _padded(sequences: pa.Array, token_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences as a matrix of positions in the sorted `token_ids`, and their lengths."""
+    lengths = sequences.value_lengths().to_numpy()
+    tokens = np.zeros((len(lengths), lengths.max()), np.int32)
+    places = np.searchsorted(token_ids, sequences.flatten().to_numpy()).clip(max=len(token_ids) - 1)
+    tokens[np.arange(lengths.max()) < lengths[:, None]] = places
+    return tokens, lengths
+
+
+def _trimmed(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's tokens and mask, padded only to its longest review."""
+    return tokens[:, : lengths.max()], np.arange(lengths.max()) < lengths[:, None]

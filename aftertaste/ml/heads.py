@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.ml.logistic import LinearModel, fit_logistic, sigmoid
-from aftertaste.ml.stages import TERM_KEYS, Learner, Stage
+from aftertaste.ml.stages import Learner, Stage
 from aftertaste.operators.labels import balanced_weights, class_sizes, majority_class, weight_column
+from aftertaste.operators.term_weights import TERM_KEYS
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import partitions_for
 

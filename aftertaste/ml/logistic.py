@@ -25,12 +25,12 @@ from aftertaste.plans.passes import add_up, for_passes
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.vectors import VectorTable
 
-HEAD_TERMS = 1 << 21
+HEAD_TERMS = 1 << 20
 COUPLED_TERMS = 384
-REMEMBERED_STEPS = 8
+REMEMBERED_STEPS = 32
 
 # A fit is done when one more step promises to lower the objective by less than this.
-ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 1e-4, 1e-6
+ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 1e-4, 1e-5
 
 
 @dataclass
@@ -176,18 +176,21 @@ def _minimise(objective: _Objective, data: DataFrame, point: np.ndarray, max_ite
         raise ValueError("The features hold numbers that are not finite")
     # Where the whole curvature is known, past steps have nothing to add.
     history = deque(maxlen=REMEMBERED_STEPS if len(here.diagonal) else 0)
+    ambition = np.inf
     for _ in range(max_iterations):
         step = _descent(here, history)
-        while True:
-            promised = -here.gradient @ step
-            if _is_negligible(promised, here.loss):
-                return point + step
-            there = objective.slope(data, point + step)
-            if there.loss <= here.loss - 1e-4 * promised:
-                break
-            step /= 2
+        promised = -here.gradient @ step
+        if promised > ambition:
+            step, promised = step * ambition / promised, ambition
+        if _is_negligible(promised, here.loss):
+            return point + step
+        there = objective.slope(data, point + step)
+        # A step that overshoots is not taken, but it still shows the curvature along its way.
         history.append((step, there.gradient - here.gradient))
-        point, here = point + step, there
+        if there.loss <= here.loss - 1e-4 * promised:
+            point, here, ambition = point + step, there, np.inf
+        else:
+            ambition = promised / 2
     return point
 
 

@@ -11,11 +11,10 @@ from aftertaste.ml.svd import top_directions
 from aftertaste.operators.encoder import with_known_ids
 from aftertaste.operators.features import NUMERIC_FEATURES, light_features, word_features
 from aftertaste.operators.resources import Resources
-from aftertaste.operators.term_weights import Vocabulary
+from aftertaste.operators.term_weights import TERM_KEYS, TERM_WEIGHTS, Vocabulary
+from aftertaste.plans.once import pin
 from aftertaste.plans.vectors import VectorTable
 
-TERM_KEYS, TERM_COUNTS, TERM_WEIGHTS = "term_keys", "term_counts", "term_weights"
-
 
 @dataclass(eq=False)
 class Stage(Transformer):
@@ -99,7 +98,7 @@ class ScalerModel(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         moments = enumerate(zip(self.means, self.deviations))
         scaled = ((F.col(self.numbers)[at] - mean) / deviation for at, (mean, deviation) in moments)
-        return dataset.withColumn(self.into, F.array(*scaled))
+        return pin(dataset, self.numbers).withColumn(self.into, F.array(*scaled))
 
 
 @dataclass(eq=False)
@@ -123,9 +122,7 @@ class TermVectorizerModel(Stage):
     vocabulary: Vocabulary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        fields = {TERM_KEYS: "term_index", TERM_COUNTS: "frequency", TERM_WEIGHTS: "weight"}
-        weighed = self.vocabulary.weigh(dataset, self.text, "_terms")
-        return weighed.withColumns({name: F.col("_terms")[field] for name, field in fields.items()}).drop("_terms")
+        return self.vocabulary.vectorize(dataset, self.text)
 
 
 @dataclass(eq=False)

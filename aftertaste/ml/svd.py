@@ -20,11 +20,11 @@ from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.vectors import VectorTable
 
 HEAD_TERMS = 1 << 16
-SPARE_DIRECTIONS = 20
+SPARE_DIRECTIONS = 60
 MAX_PASSES = 30
 
 # The iteration ends when another half step would raise no singular value by more than this share.
-TOLERANCE = 0.005
+TOLERANCE = 0.01
 
 
 def top_directions(rows: DataFrame, keys: str, values: str, n_components: int = 100, seed: int = 42) -> VectorTable:
@@ -49,14 +49,17 @@ def _iterate(data: DataFrame, n_head: int, k: int, seed: int) -> tuple[np.ndarra
     """The top `k` directions within the head, and their images under the Gram matrix."""
     width = min(k + SPARE_DIRECTIONS, n_head)
     # Common terms dominate the strongest directions, which makes them a far better start than noise alone.
-    images = np.eye(n_head, width) + np.random.default_rng(seed).normal(0, 0.3 / np.sqrt(n_head), (n_head, width))
+    guess = np.eye(n_head, width) + np.random.default_rng(seed).normal(0, 1 / np.sqrt(n_head), (n_head, width))
+    guess[:width] = np.eye(width)
     for _ in range(MAX_PASSES):
-        basis = np.linalg.qr(images).Q
+        basis = guess @ np.linalg.inv(np.linalg.cholesky(guess.T @ guess)).T
         images = _gram_times(data, basis.astype(np.float32))
         energies, rotation = _strongest_first(basis.T @ images, k)
         ahead, _ = _strongest_first(images.T @ images, k)
         if np.all(np.sqrt(ahead) <= energies * (1 + TOLERANCE) ** 2 + 1e-6 * energies[0]):
             break
+        # A trace of the old basis keeps the columns independent when the matrix has a lower rank than the block.
+        guess = images + 1e-4 * energies[0] * basis
     return basis @ rotation, images @ rotation
 
 

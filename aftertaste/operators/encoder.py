@@ -24,34 +24,38 @@ MAX_MODEL_TOKENS = 4_000_000
 SequenceModel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def with_known_ids(rows: DataFrame, token_ids: Lookup, text: str, into: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def with_known_ids(rows: DataFrame, token_ids: Lookup, text: str, into: str) -> DataFrame:
     """Add the ids of the known ones among the tokens that fit the encoder's input."""
-    looked_up = token_ids.apply(rows, F.slice(encoder_tokens(text), 1, length), into)
+    looked_up = token_ids.apply(rows, F.slice(encoder_tokens(text), 1, SEQUENCE_LENGTH), into)
     return looked_up.withColumn(into, F.array_compact(into))
 
 
-def embed_text(
-    rows: DataFrame, token_ids: Lookup, vectors: VectorTable, text: str = "text", length: int = SEQUENCE_LENGTH
-) -> DataFrame:
+def embed_text(rows: DataFrame, token_ids: Lookup, vectors: VectorTable, text: str = "text") -> DataFrame:
     """Add n_tokens read, n_known among them, and `embedding`: the mean of the known tokens' vectors, or zeros."""
-    read = token_ids.apply(rows, F.slice(encoder_tokens(text), 1, length), "_ids")
+    read = token_ids.apply(rows, F.slice(encoder_tokens(text), 1, SEQUENCE_LENGTH), "_ids")
     known = read.withColumns({"n_tokens": F.size("_ids"), "_ids": F.array_compact("_ids")})
     return vectors.mean(known.withColumn("n_known", F.size("_ids")), "_ids", "embedding").drop("_ids")
 
 
-def encode_sequences(rows: DataFrame, token_ids: Lookup, text: str = "text", length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add `input_ids` and `attention_mask`, both `length` long, and whether the text was `truncated` to fit."""
-    room = length - 2
+def with_sequence_ids(rows: DataFrame, token_ids: Lookup, text: str = "text") -> DataFrame:
+    """Add `sequence_ids`, the tokens' ids between a start and an end id, and whether they were `truncated` to fit."""
+    room = SEQUENCE_LENGTH - 2
     tokens = rows.withColumn("_tokens", encoder_tokens(text))
-    ids = token_ids.apply(tokens, F.slice("_tokens", 1, room), "_ids", lambda _, found: F.coalesce(found, F.lit(UNKNOWN_ID)))
-    padding = room - F.size("_ids")
-    start, end = F.array(F.lit(START_ID)), F.array(F.lit(END_ID))
-    encoded = {
-        "input_ids": F.concat(start, "_ids", end, F.array_repeat(F.lit(PAD_ID).cast("bigint"), padding)),
-        "attention_mask": F.concat(F.array_repeat(F.lit(1), length - padding), F.array_repeat(F.lit(0), padding)),
-        "truncated": F.size("_tokens") > room,
+    unknown, start, end = F.lit(UNKNOWN_ID), F.array(F.lit(START_ID)), F.array(F.lit(END_ID))
+    ids = token_ids.apply(tokens, F.slice("_tokens", 1, room), "_ids", lambda _, found: F.coalesce(found, unknown))
+    sequence = {"sequence_ids": F.concat(start, "_ids", end), "truncated": F.size("_tokens") > room}
+    return ids.withColumns(sequence).drop("_tokens", "_ids")
+
+
+def encode_sequences(rows: DataFrame, token_ids: Lookup, text: str = "text") -> DataFrame:
+    """Add `input_ids` and `attention_mask`, both padded to the encoder's input length, and `truncated`."""
+    used = F.size("sequence_ids")
+    padding = SEQUENCE_LENGTH - used
+    padded = {
+        "input_ids": F.concat("sequence_ids", F.array_repeat(F.lit(PAD_ID).cast("bigint"), padding)),
+        "attention_mask": F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), padding)),
     }
-    return ids.withColumns(encoded).drop("_tokens", "_ids")
+    return with_sequence_ids(rows, token_ids, text).withColumns(padded).drop("sequence_ids")
 
 
 def batch_predict(encoded: DataFrame, load_model: Callable[[], SequenceModel], batch_size: int = 8) -> DataFrame:

@@ -50,8 +50,8 @@ def judge_corrections(occurrences: DataFrame, replies: DataFrame) -> DataFrame:
 
 def judge_phrases(candidates: DataFrame, replies: DataFrame) -> DataFrame:
     """Add `verdict`: 1 if any answer about the bigram keeps it, else 0; null without answers."""
-    verdicts = _answers(replies, "phrase").groupBy(F.col("subject").alias("bigram")).agg(F.max("verdict").alias("verdict"))
-    return candidates.join(verdicts, "bigram", "left")
+    answers = _answers(replies, "phrase").groupBy(F.col("subject").alias("bigram"))
+    return candidates.join(answers.agg(F.max("verdict").alias("verdict")), "bigram", "left")
 
 
 def build_whitelist(replies: DataFrame) -> DataFrame:

@@ -45,16 +45,19 @@ class Strings:
         figures = stored.agg(F.max(length), F.sum(variants), F.sum(size)).first()
         return cls(stored, name, *(int(figure or 0) for figure in figures))
 
+    @property
+    def n_tasks(self) -> int:
+        return partitions_for(self.rows.sparkSession, self.n_variants, MIN_VARIANTS_PER_TASK, MAX_VARIANTS_PER_TASK)
+
     def variants(self, other: "Strings") -> DataFrame:
         """One row per way to delete up to two characters, for the strings that are short enough to match `other`.
 
         `<name>_last` and `<name>_earlier` are the deleted places, from 1, or 0 for a deletion not made.
         """
         text, last, earlier = F.col(self.name), f"{self.name}_last", f"{self.name}_earlier"
-        tasks = partitions_for(self.rows.sparkSession, self.n_variants, MIN_VARIANTS_PER_TASK, MAX_VARIANTS_PER_TASK)
         return (
             self.rows.where(F.length(text) <= other.longest + MAX_DISTANCE)
-            .repartition(tasks, self.name)
+            .repartition(self.n_tasks, self.name)
             .withColumn(last, F.explode(F.sequence(F.lit(0), F.length(text))))
             .withColumn("remainder", _without(text, F.col(last)))
             .withColumn(f"{last}_char", _code_point(text, F.col(last)))
@@ -63,9 +66,6 @@ class Strings:
             .withColumn(f"{earlier}_char", _code_point(text, F.col(earlier)))
         )
 
-    def suits_broadcast(self, other: "Strings") -> bool:
-        return self.variant_bytes <= BROADCAST_BYTES and self.n_variants * BROADCAST_ADVANTAGE <= other.n_variants
-
 
 class Dictionary:
     """A spelling dictionary, made from (term, freq) rows. Unusable rows are skipped and repeated terms added up."""
@@ -85,20 +85,24 @@ class Dictionary:
         """
         terms = self._terms
         asked = Strings.measure(words.select("word").where(F.length("word") <= terms.longest + MAX_DISTANCE), "word")
-        left, right = asked.variants(terms), terms.variants(asked)
-        if terms.suits_broadcast(asked):
-            right = F.broadcast(right)
-        elif asked.suits_broadcast(terms):
-            left = F.broadcast(left)
-        else:
-            n_variants = asked.n_variants + terms.n_variants
-            tasks = partitions_for(words.sparkSession, n_variants, MIN_VARIANTS_PER_TASK, MAX_VARIANTS_PER_TASK)
-            left, right = left.repartition(tasks, "remainder"), right.repartition(tasks, "remainder").hint("shuffle_hash")
-        pairs = left.join(right, "remainder").withColumn("distance", _distance()).dropna(subset="distance")
+        pairs = _meet(asked, terms).withColumn("distance", _distance()).dropna(subset="distance")
         best = F.min(F.struct("distance", (-F.col("freq")).alias("rarity"), "term")).alias("best")
         return pairs.groupBy("word").agg(best).select("word", F.col("best.term").alias("suggestion"), "best.distance")
 
 
+def _meet(one: Strings, other: Strings) -> DataFrame:
+    """The pairs of variants with the same remainder.
+
+    On a large corpus the dictionary is the small side and is broadcast, so the words' variants are never shuffled.
+    """
+    small, large = sorted((one, other), key=lambda side: side.n_variants)
+    few, many = small.variants(large), large.variants(small)
+    if small.variant_bytes <= BROADCAST_BYTES and small.n_variants * BROADCAST_ADVANTAGE <= large.n_variants:
+        return many.join(F.broadcast(few), "remainder")
+    hashed = few.repartition(large.n_tasks, "remainder").hint("shuffle_hash")
+    return many.repartition(large.n_tasks, "remainder").join(hashed, "remainder")
+
+
 def _without(text: Column, place: Column) -> Column:
     return F.when(place > 0, F.overlay(text, F.lit(""), place, 1)).otherwise(text)
 
@@ -113,7 +117,7 @@ def _distance() -> Column:
     def one_edit(in_word: str, in_term: str, shift: int = 0) -> str:
         """A deletion on each side is one substitution at the same place, or one swap if a character moved by one."""
         gap = f"term_{in_term} - word_{in_word} - ({shift})"
-        return f"({gap} = 0 OR {gap} = 1 AND word_{in_word}_char = term_{in_term}_char)"
+        return f"({gap} = if(word_{in_word}_char = term_{in_term}_char, 1, 0))"
 
     deletions = " + ".join(f"int({side}_{which} > 0)" for side in ("word", "term") for which in ("last", "earlier"))
     # With three deletions, the odd one is an insertion or deletion before or after the paired ones. It may not

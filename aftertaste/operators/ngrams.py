@@ -16,6 +16,7 @@ from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.once import unnest
 from aftertaste.plans.ranking import top
 from aftertaste.plans.scratch import checkpoint
+from aftertaste.plans.shares import union_all
 
 # The reviews that each scope covers, by their target; None means all, labelled or not.
 SCOPES = {"all": None, "negative": 0, "positive": 1}
@@ -89,8 +90,7 @@ class BigramCounts:
 
     def by_frequency(self, n: int) -> DataFrame:
         """(scope, place, bigram, frequency) of each scope's `n` most frequent bigrams."""
-        bigrams = self._pairs.dropna(subset="w2").select("scope", ngram(2).alias("bigram"), "frequency")
-        return top(bigrams, n, [F.desc("frequency"), "bigram"], ["scope"]).select("scope", "place", "bigram", "frequency")
+        return _leading_bigrams(self._pairs.dropna(subset="w2"), n, "frequency")
 
     def by_pmi(self, n: int, min_frequency: int = 2) -> DataFrame:
         """Likewise by pointwise mutual information (Church and Hanks, 1990), given as `pmi_score` to six decimals."""
@@ -101,19 +101,23 @@ class BigramCounts:
         pairs = singles.join_to(pairs, ["scope", "w1"], spread_by=["w2"])
         pairs = singles.join_to(pairs, ["scope", "w2"], spread_by=["w1"], renamed={"w1": "w2", "n1": "n2"})
         score = F.round(F.log2(F.col("frequency") * F.col("n_tokens") / (F.col("n1") * F.col("n2"))), 6)
-        scored = pairs.join(totals, "scope").select("scope", ngram(2).alias("bigram"), "frequency", score.alias("pmi_score"))
-        leaders = top(scored, n, [F.desc("pmi_score"), "bigram"], ["scope"])
-        return leaders.select("scope", "place", "bigram", "frequency", "pmi_score")
+        return _leading_bigrams(pairs.join(totals, "scope").withColumn("pmi_score", score), n, "frequency", "pmi_score")
+
+
+def _leading_bigrams(pairs: DataFrame, n: int, *figures: str) -> DataFrame:
+    """Each scope's top `n` by the last of the `figures`."""
+    bigrams = pairs.select("scope", ngram(2).alias("bigram"), *figures)
+    return top(bigrams, n, [F.desc(figures[-1]), "bigram"], ["scope"]).select("scope", "place", "bigram", *figures)
 
 
 def compare_rankings(rows: DataFrame, n: int = 20) -> DataFrame:
     """Both classes' top bigrams side by side, by frequency and by PMI. The shorter list is padded with nulls."""
     counts = BigramCounts(rows, BY_CLASS)
-
-    def listing(measure: str, leaders: DataFrame, score: str) -> DataFrame:
-        return leaders.select(F.lit(measure).alias("measure"), "place", "scope", "bigram", F.col(score).cast("double").alias("score"))
-
-    both = listing("frequency", counts.by_frequency(n), "frequency").union(listing("pmi", counts.by_pmi(n), "pmi_score"))
+    rankings = {"frequency": (counts.by_frequency(n), "frequency"), "pmi": (counts.by_pmi(n), "pmi_score")}
+    both = union_all(
+        leaders.withColumns({"measure": F.lit(measure), "score": F.col(score).cast("double")}).drop("pmi_score")
+        for measure, (leaders, score) in rankings.items()
+    )
     sides = (
         F.max(F.when(F.col("scope") == scope, F.col(column))).alias(f"{column}_{SCOPES[scope]}")
         for scope in BY_CLASS
@@ -133,7 +137,8 @@ def venue_digest(rows: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(target == 1), n_labelled).alias("positive_share"),
     )
     used = unnest(placed.where(target.isin(0, 1)), "tokens", "term", "venue_id", "target")
-    counts = used.groupBy("venue_id", "term").agg(*(F.count_if(target == SCOPES[name]).alias(name) for name in BY_CLASS))
+    per_class = (F.count_if(target == SCOPES[name]).alias(name) for name in BY_CLASS)
+    counts = used.groupBy("venue_id", "term").agg(*per_class)
     favourites = (
         F.min(F.when(F.col(name) > 0, F.struct(-F.col(name), "term")))["term"].alias(f"top_{name}")
         for name in ("positive", "negative")

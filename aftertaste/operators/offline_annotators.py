@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.operators.clients import Annotator
+from aftertaste.operators.clients import Annotator, split_words
 from aftertaste.plans.sizing import collect_up_to
 
 # A client lives inside a task, so its lexicon must fit there.
@@ -35,12 +35,12 @@ def offline_annotators(lexicon: DataFrame) -> dict[str, Annotator]:
 
 
 def _balance(signs: Mapping[str, int], text: str) -> int:
-    return sum(signs.get(token, 0) for token in text.lower().split())
+    return sum(signs.get(token, 0) for token in split_words(text.lower()))
 
 
 def _terse(signs: Mapping[str, int], request: Mapping[str, Any]) -> str:
     text = request["text"] or ""
-    if not text.strip():
+    if not split_words(text):
         raise ValueError("nothing to rate")
     return str(max(-1, min(1, _balance(signs, text))))
 

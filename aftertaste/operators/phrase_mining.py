@@ -16,7 +16,7 @@ KEYWORDS = ("good", "food", "service", "restaurant", "price")
 
 
 def phrase_candidates(frequent: BigramCounts, associated: BigramCounts, n: int = 50) -> DataFrame:
-    """The `n` most frequent bigrams (`frequency_x`) together with the `n` of highest PMI (`frequency_y`, `pmi_score`)."""
+    """The `n` most frequent bigrams (`frequency_x`) and the `n` of highest PMI (`frequency_y`, `pmi_score`)."""
     by_frequency = frequent.by_frequency(n).select("bigram", F.col("frequency").alias("frequency_x"))
     by_pmi = associated.by_pmi(n).select("bigram", F.col("frequency").alias("frequency_y"), "pmi_score")
     # The window spans 2n rows at most.
@@ -42,7 +42,8 @@ def curate_phrases(judged: DataFrame, word_lists: DataFrame) -> DataFrame:
     kept = kept.join(listed(word_lists, "phrase_remove"), "word", "left_anti").withColumn("by_hand", F.lit(False))
     both = kept.union(listed(word_lists, "phrase_add").withColumn("by_hand", F.lit(True)))
     origin = F.when(F.bool_or("by_hand"), "added").otherwise("judged").alias("origin")
-    return as_rules(both.groupBy(F.col("word").alias("phrase")).agg(origin)).select("phrase", "ord", "replacement", "origin")
+    phrases = both.groupBy(F.col("word").alias("phrase")).agg(origin)
+    return as_rules(phrases).select("phrase", "ord", "replacement", "origin")
 
 
 def trigrams_around(rows: DataFrame, anchor: str = AMBIGUOUS_PHRASE, tokens: str = "tokens") -> DataFrame:

@@ -76,8 +76,9 @@ class PhraseRules:
             alone = F.transform(present, lambda rule: hit(rule, F.lit(0), _occurrences(original, rule["phrase"])))
 
             def replay(found: Column) -> Column:
+                after = F.aggregate(page, state(before["text"], found), step)
                 # A text that is still untouched and holds none of the phrases cannot change.
-                return F.when(F.size(found) > 0, F.aggregate(page, state(before["text"], found), step)).otherwise(before)
+                return F.when(F.size(found) > 0, after).otherwise(before)
 
             return let(F.concat(before["hits"], alone), replay)
 

@@ -30,9 +30,9 @@ def vocabulary_sizes(rows: DataFrame, sizes: Sequence[int] = (1, 2, 3)) -> DataF
         for n in sizes
     )
     by_class = found.groupBy(F.when(target.isin(0, 1), target).alias("target")).agg(F.array(*figures).alias("figures"))
-    scopes = F.array(*(F.lit(name) if label is None else F.when(target == label, name) for name, label in SCOPES.items()))
+    scopes = [F.lit(name) if label is None else F.when(target == label, name) for name, label in SCOPES.items()]
     return (
-        by_class.select(F.explode(F.array_compact(scopes)).alias("scope"), "figures")
+        by_class.select(F.explode(F.array_compact(F.array(scopes))).alias("scope"), "figures")
         .select("scope", F.inline("figures"))
         .where(F.col("n_occurrences") > 0)
         .groupBy("scope", "n")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.functions.arrays import tally
 from aftertaste.functions.text import spaced_words
 from aftertaste.operators.nearest_terms import Dictionary
+from aftertaste.operators.tallies import tally_rows
 from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.scratch import checkpoint
 
@@ -13,7 +13,7 @@ from aftertaste.plans.scratch import checkpoint
 def word_counts(rows: DataFrame, text: str = "cleaned", count_reviews: bool = False) -> DataFrame:
     """The checkpointed (word, n_occurrences) of a column of cleaned text, on request with `n_reviews`."""
     if count_reviews:
-        found = rows.select(F.inline(tally(spaced_words(text)))).groupBy(F.col("item").alias("word"))
+        found = tally_rows(rows, spaced_words(text), "word").groupBy("word")
         return checkpoint(found.agg(F.sum("n").alias("n_occurrences"), F.count("*").alias("n_reviews")))
     found = rows.select(F.explode(spaced_words(text)).alias("word")).groupBy("word")
     return checkpoint(found.agg(F.count("*").alias("n_occurrences")))

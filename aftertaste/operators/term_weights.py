@@ -6,69 +6,77 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.functions.arrays import let, tally, total
+from aftertaste.functions.arrays import let
 from aftertaste.functions.text import terms
+from aftertaste.operators.tallies import with_tally
 from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.ranking import number_rows
 from aftertaste.plans.scratch import checkpoint
 
+TERM_KEYS, TERM_COUNTS, TERM_WEIGHTS = "term_keys", "term_counts", "term_weights"
+
 
 @dataclass
 class Vocabulary:
-    """`table` has (term, term_index, n_reviews) for each of the `size` terms of `n_reviews` training reviews."""
+    """`table` has the (term, term_index, n_reviews, idf) of `size` terms. idf is ln((1 + n) / (1 + n_reviews)) + 1.
+
+    A term's weight in a review is its count times its idf, scaled so that the review's weights have unit length.
+    Terms outside the vocabulary are ignored.
+    """
 
     table: DataFrame
     size: int
-    n_reviews: int
 
     @classmethod
     def learn(cls, training: DataFrame, text: str = "text", frequent_first: bool = False) -> "Vocabulary":
-        """Index all terms from 0 without gaps: in code point order, or with `frequent_first` by falling spread."""
+        """Index all terms from 0 without gaps: in code point order, or with `frequent_first` by falling n_reviews."""
         # Every review also yields one null, so the same pass counts the reviews.
         found = training.select(F.explode(F.array_append(F.array_distinct(terms(text)), None)).alias("term"))
         counts = checkpoint(found.groupBy("term").agg(F.count("*").alias("n_reviews")))
-        size, n_reviews = counts.agg(F.count("term"), F.max("n_reviews")).first()
+        size, n = counts.agg(F.count("term"), F.coalesce(F.max("n_reviews"), F.lit(0))).first()
         order = [F.desc("n_reviews"), "term"] if frequent_first else ["term"]
-        return cls(number_rows(counts.dropna(subset="term"), order, "term_index", start=0), size, n_reviews or 0)
-
-    def weigh(self, rows: DataFrame, text: str = "text", into: str = "terms") -> DataFrame:
-        """Add an array with a struct of (term, term_index, frequency, idf, weight) per known term, in term order.
-
-        idf is smoothed: ln((1 + n) / (1 + df)) + 1. The weights are frequency times idf, scaled to unit length.
-        """
-
-        def describe(counted: Column, entry: Column) -> Column:
-            return F.struct(
-                counted["item"].alias("term"),
-                entry[0].alias("term_index"),
-                counted["n"].cast("bigint").alias("frequency"),
-                (F.log((1 + self.n_reviews) / (1 + entry[1])) + 1).alias("idf"),
-            )
-
-        def normalise(known: Column) -> Column:
-            length = F.sqrt(total(F.transform(known, lambda term: _raw_weight(term) * _raw_weight(term))))
-            return let(length, lambda norm: F.transform(known, lambda term: term.withField("weight", _raw_weight(term) / norm)))
-
-        counted = rows.withColumn("_counted", tally(terms(text)))
-        entries = self._lookup.apply(counted, F.col("_counted.item"), "_entries")
-        known = F.filter(F.zip_with("_counted", "_entries", describe), lambda term: term["term_index"].isNotNull())
-        return entries.withColumn(into, let(known, normalise)).drop("_counted", "_entries")
+        indexed = number_rows(counts.dropna(subset="term"), order, "term_index", start=0)
+        return cls(indexed.withColumn("idf", F.log((1 + n) / (1 + F.col("n_reviews"))) + 1), size)
+
+    def term_rows(self, rows: DataFrame, *keep: str, text: str = "text", weighted: bool = True) -> DataFrame:
+        """One row of (term, frequency, term_index, idf) per review and term, if `weighted` with the `weight`."""
+        columns = {"term": "_terms", "frequency": "_counts", "term_index": "_entries.at", "idf": "_entries.idf"}
+        arrays = [F.col(source).alias(name) for name, source in columns.items()]
+        if weighted:
+            arrays.append(_weights().alias("weight"))
+        return self._look_up(rows, text).select(*keep, F.inline(F.arrays_zip(*arrays))).dropna(subset="term_index")
+
+    def vectorize(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add the parallel arrays `TERM_KEYS`, `TERM_COUNTS` and `TERM_WEIGHTS`, in the terms' code point order."""
+        counts = F.zip_with("_counts", "_entries", lambda count, entry: F.when(entry.isNotNull(), count))
+        arrays = {TERM_KEYS: F.col("_entries.at"), TERM_COUNTS: counts, TERM_WEIGHTS: _weights()}
+        known = {name: F.array_compact(array) for name, array in arrays.items()}
+        return self._look_up(rows, text).withColumns(known).drop("_terms", "_counts", "_entries")
+
+    def _look_up(self, rows: DataFrame, text: str) -> DataFrame:
+        return self._lookup.apply(with_tally(rows, terms(text), "_terms", "_counts"), F.col("_terms"), "_entries")
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return Lookup(self.table, "term", F.array("term_index", "n_reviews"), frequency="n_reviews")
+        return Lookup(self.table, "term", F.struct(F.col("term_index").alias("at"), "idf"), frequency="n_reviews")
 
 
 def assemble(rows: DataFrame, numbers: Column, n_numbers: int, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add one sparse vector per row, as n_features, feature_indices and feature_values: `numbers`, then TF-IDF."""
-    term_positions = F.transform("_terms.term_index", lambda index: (index + n_numbers).cast("int"))
+    term_positions = F.transform(TERM_KEYS, lambda index: (index + n_numbers).cast("int"))
     vector = {
         "n_features": F.lit(n_numbers + vocabulary.size).cast("int"),
         "feature_indices": F.concat(F.sequence(F.lit(0), F.lit(n_numbers - 1)), term_positions),
-        "feature_values": F.concat(numbers, "_terms.weight"),
+        "feature_values": F.concat(numbers, TERM_WEIGHTS),
     }
-    return vocabulary.weigh(rows, text, "_terms").withColumns(vector).drop("_terms")
+    return vocabulary.vectorize(rows, text).withColumns(vector).drop(TERM_KEYS, TERM_COUNTS, TERM_WEIGHTS)
+
+
+def _weights() -> Column:
+    """The weights of looked-up terms; null for an unknown term."""
 
+    def to_unit_length(raw: Column) -> Column:
+        squares = F.aggregate(raw, F.lit(0.0), lambda so_far, weight: F.coalesce(so_far + weight * weight, so_far))
+        return let(F.sqrt(squares), lambda length: F.transform(raw, lambda weight: weight / length))
 
-def _raw_weight(term: Column) -> Column:
-    return term["frequency"] * term["idf"]
+    return let(F.zip_with("_counts", "_entries", lambda count, entry: count * entry["idf"]), to_unit_length)

@@ -48,7 +48,7 @@ class SparseRows:
         return np.bincount(self.rows, self.values * vector[self.columns], minlength=self.height)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The matrix product. Rows with equally many entries are multiplied together, each independently of the rest."""
+        """The matrix product. Rows with equally many entries are multiplied together, but independently."""
         lengths = np.bincount(self.rows, minlength=self.height)
         starts = np.cumsum(lengths) - lengths
         values = self.values.astype(matrix.dtype, copy=False)

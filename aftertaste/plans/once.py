@@ -9,6 +9,12 @@ def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def pin(rows: DataFrame, *names: str) -> DataFrame:
+    """Have columns computed here. Spark can fail to plan a Python function into which nested lambdas were inlined."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def unnest(rows: DataFrame, array: str, name: str, *keep: str) -> DataFrame:
     """One row per non-null element of the column `array`.
 

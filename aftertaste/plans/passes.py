@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aftertaste.plans.scratch import cached, checkpoint
-from aftertaste.plans.sizing import few_partials
+from aftertaste.plans.sizing import few_partials, max_partials
 
 # The most bytes of partial sums that meet in one place.
-MERGE_BYTES = 64 << 20
+MERGE_BYTES = 128 << 20
 
 _PIECES = "piece int, data binary"
 
@@ -28,19 +28,26 @@ def for_passes(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def add_up(rows: DataFrame, size: int, accumulate: Accumulate, dtype: type = np.float64) -> np.ndarray:
-    """Sum a vector of `size` numbers over all batches of `rows`.
+    """Sum a vector of `size` numbers over all batches of `rows`. Every task keeps one running sum."""
 
-    Every task keeps one running sum. If those are too large to collect together, they are cut into pieces, and
-    each piece is summed by a task of its own first.
-    """
-    rows = few_partials(rows)
-    n_pieces = max(1, math.ceil(rows.rdd.getNumPartitions() * size * np.dtype(dtype).itemsize / MERGE_BYTES))
-
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         running = np.zeros(size, dtype)
         for batch in batches:
             accumulate(batch, running)
-        data = [piece.tobytes() for piece in np.array_split(running, n_pieces)]
+        return running
+
+    return add_up_tasks(rows, size, task_sum, dtype)
+
+
+def add_up_tasks(
+    rows: DataFrame, size: int, task_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type
+) -> np.ndarray:
+    """Sum one vector per task. If these are too large to collect together, tasks first sum them piece by piece."""
+    rows = few_partials(rows)
+    n_pieces = max(1, math.ceil(max_partials(rows.sparkSession) * size * np.dtype(dtype).itemsize / MERGE_BYTES))
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data = [piece.tobytes() for piece in np.array_split(task_sum(batches).astype(dtype, copy=False), n_pieces)]
         yield pa.record_batch({"piece": np.arange(n_pieces, dtype=np.int32), "data": data})
 
     def sum_pieces(alike: pa.Table) -> pa.Table:

@@ -12,7 +12,7 @@ Order = Sequence[Column | str]
 
 
 def top(rows: DataFrame, n: int, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """The first `n` rows of each group, with their `place` from 1. Every task cuts its rows to `n` before the shuffle."""
+    """The first `n` rows of each group, with their `place` from 1. Each task cuts to `n` before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 

@@ -38,9 +38,13 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys)
 
 
+def max_partials(spark: SparkSession) -> int:
+    return PARTIALS_PER_CORE * cores(spark)
+
+
 def few_partials(frame: DataFrame) -> DataFrame:
     """Bound the number of tasks by the cluster's size, for aggregates that merge one large partial result per task."""
-    return frame.coalesce(PARTIALS_PER_CORE * cores(frame.sparkSession))
+    return frame.coalesce(max_partials(frame.sparkSession))
 
 
 def measured_bytes(frame: DataFrame) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.plans.batches import SparseRows, as_lists, as_matrix
 from aftertaste.plans.lookup import Lookup
+from aftertaste.plans.once import pin
 
 # The most numbers that are broadcast: 256 MB in double precision.
 HEAD_NUMBERS = 1 << 25
@@ -56,29 +57,29 @@ class VectorTable:
         head = self.spark.createDataFrame(pa.table({"key": self.keys, "vector": as_lists(self.matrix)}))
         return head if self.tail is None else head.unionByName(self.tail)
 
-    def weighted_sum(self, rows: DataFrame, keys: str, weights: str, into: str, number_type: str = "double") -> DataFrame:
+    def weighted_sum(self, rows: DataFrame, keys: str, weights: str, into: str, kind: str = "double") -> DataFrame:
         """Add the sum of the vectors of the array `keys`, each times its entry in the array `weights`."""
-        shared, dtype = self._shared, _NUMPY_TYPES[number_type]
+        shared, dtype = self._shared, _NUMPY_TYPES[kind]
 
-        @F.arrow_udf(f"array<{number_type}>")
+        @F.arrow_udf(f"array<{kind}>")
         def head_sum(key_lists: pa.Array, weight_lists: pa.Array) -> pa.Array:
             return as_lists(_times_head(SparseRows.of(key_lists, weight_lists), *shared.value, dtype))
 
-        summed = rows.withColumn(into, head_sum(keys, weights))
+        summed = pin(rows, keys, weights).withColumn(into, head_sum(keys, weights))
         return self._add_tail(summed, keys, F.col(weights), into)
 
-    def mean(self, rows: DataFrame, keys: str, into: str, number_type: str = "double") -> DataFrame:
+    def mean(self, rows: DataFrame, keys: str, into: str, kind: str = "double") -> DataFrame:
         """Add the mean of the vectors of the array `keys`; zeros for an empty array."""
-        shared, dtype = self._shared, _NUMPY_TYPES[number_type]
+        shared, dtype = self._shared, _NUMPY_TYPES[kind]
 
-        @F.arrow_udf(f"array<{number_type}>")
+        @F.arrow_udf(f"array<{kind}>")
         def head_mean(key_lists: pa.Array) -> pa.Array:
             sums = _times_head(SparseRows.of(key_lists), *shared.value, dtype)
             sums /= np.maximum(key_lists.value_lengths().to_numpy(), 1)[:, None]
             return as_lists(sums)
 
         shares = F.transform(keys, lambda _: 1 / F.size(keys))
-        return self._add_tail(rows.withColumn(into, head_mean(keys)), keys, shares, into)
+        return self._add_tail(pin(rows, keys).withColumn(into, head_mean(keys)), keys, shares, into)
 
     @cached_property
     def _shared(self) -> Broadcast:

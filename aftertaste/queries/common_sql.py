@@ -4,7 +4,7 @@ The statements read the input tables by name. They are written for clarity rathe
 the Spark code, and are what the tests compare the queries with.
 """
 
-SPACE = r"\p{Z}\t-\r\x{1c}-\x{1f}\x{85}"
+SPACE = r"\p{Z}\t-\r\x{85}"
 WORD = r"\p{L}\p{N}_"
 LABELLED = "(SELECT * FROM reviews WHERE target IN (0, 1))"
 
@@ -95,13 +95,14 @@ SUGGESTIONS = f"""{CLEANED}, {DICTIONARY},
     strange AS (
       SELECT token AS word, count(*) AS n_occurrences FROM cleaned_words
       WHERE length(token) >= 3 AND token NOT IN (SELECT term FROM dictionary) GROUP BY token),
+    within_reach AS (FROM strange WHERE length(word) <= (SELECT max(length(term)) + 2 FROM dictionary)),
     near AS (
       SELECT word, term, damerau_levenshtein(translate(word, letters, plain), translate(term, letters, plain)) AS edits,
              translate(word, letters, plain) AS a, translate(term, letters, plain) AS b
       FROM (SELECT word, term, array_to_string(list_distinct(string_split(word || term, '')), '') AS letters,
                    array_to_string([chr(i::INTEGER) FOR i IN range(33, 127)], '') AS plain
             FROM (SELECT DISTINCT word, term
-                  FROM {_shortened("strange", "word")} JOIN {_shortened("dictionary", "term")} USING (rest)))),
+                  FROM {_shortened("within_reach", "word")} JOIN {_shortened("dictionary", "term")} USING (rest)))),
     suggestions AS (
       SELECT word, term AS suggestion, edits::INTEGER AS distance FROM near JOIN dictionary USING (term)
       WHERE CASE WHEN edits > 2 THEN false WHEN edits = 1 OR levenshtein(a, b) = 2 THEN true

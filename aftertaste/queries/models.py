@@ -56,6 +56,11 @@ def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_with_holdout(Catalog(spark, data_dir), "neural_classifier")
 
 
+def fine_tune_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune a small transformer that starts from the pretrained token vectors, and score every review."""
+    return _fit_on_all(Catalog(spark, data_dir), "transformer")
+
+
 def batch_predict(
     spark: SparkSession, data_dir: str, load_model: Callable[[], SequenceModel] | None = None, batch_size: int = 8
 ) -> DataFrame:

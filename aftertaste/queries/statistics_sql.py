@@ -13,7 +13,7 @@ from aftertaste.queries.common_sql import (
     words,
 )
 
-_MEASURES = f"""{sentiments("reviews", "text")},
+MEASURES = f"""{sentiments("reviews", "text")},
     measures AS (
       SELECT target, unnest(['text_length', 'n_tokens', 'sentiment']) AS measure,
              unnest([length(text), len({words("text")}), sentiment]) AS value
@@ -46,7 +46,7 @@ WORD_SHARES = statement(
 )
 
 CLASS_SUMMARIES = statement(
-    _MEASURES,
+    MEASURES,
     f"""
     SELECT target, measure, count(*) AS n_reviews, avg(value) AS mean_value, stddev_samp(value) AS std_value,
            min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
@@ -54,7 +54,7 @@ CLASS_SUMMARIES = statement(
 )
 
 BOX_FIGURES = statement(
-    _MEASURES,
+    MEASURES,
     f"""boxes AS (
       SELECT *, round(q1 - 1.5 * (q3 - q1), 8) AS low, round(q3 + 1.5 * (q3 - q1), 8) AS high
       FROM (SELECT target, measure, {_QUARTILES} FROM measures GROUP BY ALL))""",

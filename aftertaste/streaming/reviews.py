@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftertaste.functions.arrays import tally
 from aftertaste.functions.text import terms
 from aftertaste.ml.store import load_classifier
 from aftertaste.operators import ingest
 from aftertaste.operators.features import preprocess, with_sentiment
 from aftertaste.operators.resources import Resources
+from aftertaste.operators.tallies import tally_rows
 from aftertaste.sources.catalog import SCHEMAS
 from aftertaste.sources.table import Table
 from aftertaste.streaming.feed import Feed, batch_tag
@@ -71,8 +71,8 @@ class TermCountFeed(Feed):
 
     def digest(self, batch: DataFrame) -> DataFrame:
         in_class = (F.when(F.col("target") == label, F.col("n")).otherwise(0) for label in (0, 1))
-        found = batch.select("target", F.inline(tally(terms("text"))))
-        return self.merge(found.select("item", "n", F.lit(1), *in_class).toDF("term", *self.counts))
+        found = tally_rows(batch, terms("text"), "term", "target")
+        return self.merge(found.select("term", "n", F.lit(1), *in_class).toDF("term", *self.counts))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("term").agg(*(F.sum(count).alias(count) for count in self.counts))

@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from aftertaste.operators import nearest_terms, phrases
+from aftertaste.plans import joins, lookup, vectors
 from aftertaste.session import build_session
+from tests.awkward_rows import write_with_awkward_rows
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +28,20 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(small_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_with_awkward_rows(small_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def tiny_broadcasts(monkeypatch):
+    """Make small tables take the paths that very large ones take."""
+    monkeypatch.setattr(lookup, "INLINE_ENTRIES", 40)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(nearest_terms, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vectors, "HEAD_NUMBERS", 1500 * 384)
+    monkeypatch.setattr(phrases, "RULES_PER_PAGE", 40)

@@ -4,7 +4,11 @@ import math
 from collections.abc import Iterable
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from aftertaste.sources.catalog import SCHEMAS
 
@@ -19,11 +23,26 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return frame(spark, SCHEMAS[name], rows)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def texts(spark: SparkSession, *values: str | None) -> DataFrame:
+    return frame(spark, "doc_id bigint, text string", enumerate(values))
+
+
+def column_of(rows: DataFrame, value: Column | str) -> list:
+    """One column's values in doc_id order."""
+    return [found for _, found in sorted(rows_of(rows.select(F.col("doc_id").alias("order"), value)))]
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
@@ -35,11 +54,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
     """Returns the number of rows."""
     columns, expected = run_sql(sql, data_dir)
-    assert frame.columns == columns
-    assert_same_rows(frame, expected)
+    assert rows.columns == columns
+    assert_same_rows(rows, expected)
     return len(expected)
 
 
