@@ -16,9 +16,12 @@ class EmojiNames:
     def __init__(self, names: Mapping[str, str]):
         self._labels = {emoji: f":{name}:" for emoji, name in names.items() if emoji}
         self._singles = _ranges({emoji for emoji in self._labels if len(emoji) == 1})
-        self._openers = _ranges({emoji[0] for emoji in self._labels})
+        openers = {emoji[0] for emoji in self._labels}
         longest_first = sorted(self._labels, key=lambda emoji: (-len(emoji), emoji))
-        self._any = f"(?=[{self._openers}])(?:{'|'.join(map(literal_pattern, longest_first))})"
+        # Java settles listed ASCII characters with one table lookup, but tries ranges one by one.
+        ordinary = literal_pattern("".join(sorted(set(map(chr, range(32, 127))) - openers)))
+        self._other = f"[[{ordinary}][^{_ranges(openers)}]]"
+        self._any = f"(?!{self._other})(?:{'|'.join(map(literal_pattern, longest_first))})"
 
     def present(self, text: Text) -> Column:
         """Whether some single code point of the text is by itself a listed emoji."""
@@ -41,7 +44,7 @@ class EmojiNames:
         labels = constant(self._labels, "map<string,string>")
 
         def rewrite(bound: Column) -> Column:
-            pieces = matches(bound, f"(?s)[^{self._openers}]+|{self._any}|.")
+            pieces = matches(bound, f"(?s){self._other}+|{self._any}|.")
             named = F.array_join(F.transform(pieces, lambda piece: F.coalesce(labels[piece], piece)), "")
             return F.when(self._possible(bound), named).otherwise(bound)
 

@@ -66,7 +66,7 @@ class Classifier:
 def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Classifier]:
     """The named recipes: by default the standard seven, and on request also 'transformer'."""
     words, light, raw = WordFeatures(resources), LightFeatures(resources), RawTokens(resources)
-    counted = [Scaler("word_numbers", "word_scaled"), TermVectorizer("word_text")]
+    counted = [Scaler("word_numbers", "word_scaled"), TermVectorizer()]
     latent = [*counted, TruncatedSvd("factors")]
     embedded = [Scaler("light_numbers", "light_scaled"), Embedder(resources, "light_ids", "light_embedding")]
     chains = [

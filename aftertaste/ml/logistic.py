@@ -11,7 +11,7 @@ updated by joins, in turn with the others, so the vocabulary has no limit and th
 
 from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,12 @@ from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.vectors import VectorTable
 
 HEAD_TERMS = 1 << 20
-COUPLED_TERMS = 384
+COUPLED_TERMS = 512
 REMEMBERED_STEPS = 32
 
+# The work on a review's terms, counted in dense features.
+NUMBERS_PER_TEXT = 100
+
 # A fit is done when one more step promises to lower the objective by less than this.
 ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 1e-4, 1e-5
 
@@ -60,16 +63,16 @@ def fit_logistic(
     """Fit `target` on the `dense` array columns and, given `values`, on terms indexed by falling frequency."""
     term_keys, term_values = (F.col(keys), F.col(values)) if values else (F.array(), F.array())
     terms = [term_keys.cast("array<bigint>").alias("keys"), term_values.cast("array<double>").alias("values")]
-    with for_passes(rows.select("target", *dense, *terms, F.monotonically_increasing_id().alias("row"))) as data:
-        negatives, positives, n_terms, *widths = data.agg(
-            *(F.count_if(F.col("target") == label) for label in (0, 1)),
-            F.coalesce(F.max(F.array_max("keys")) + 1, F.lit(0)),
-            *(F.max(F.size(column)) for column in dense),
-        ).first()
-        if not negatives + positives:
-            raise ValueError("There are no labelled reviews to fit on")
-        weights = balanced_weights((negatives, positives))
-        objective = _Objective(dict(zip(dense, widths)), min(n_terms, HEAD_TERMS), weights)
+    stored = checkpoint(rows.select("target", *dense, *terms, F.monotonically_increasing_id().alias("row")))
+    negatives, positives, n_terms, *widths = stored.agg(
+        *(F.count_if(F.col("target") == label) for label in (0, 1)),
+        F.coalesce(F.max(F.array_max("keys")) + 1, F.lit(0)),
+        *(F.max(F.size(column)) for column in dense),
+    ).first()
+    if not negatives + positives:
+        raise ValueError("There are no labelled reviews to fit on")
+    objective = _Objective(dict(zip(dense, widths)), min(n_terms, HEAD_TERMS), balanced_weights((negatives, positives)))
+    with for_passes(stored, (negatives + positives) * (objective.n_dense + NUMBERS_PER_TEXT)) as data:
         head = _minimise(objective, data.withColumn("offset", F.lit(0.0)), np.zeros(objective.size), max_iterations)
         tail = None
         if n_terms > HEAD_TERMS:
@@ -135,26 +138,27 @@ class _Objective:
         label = batch["target"].to_numpy()
         terms = SparseRows.of(batch["keys"], batch["values"])
         terms = terms.where(terms.columns < self.n_terms)
-        common = terms.where(terms.columns < self.n_coupled - self.n_dense)
-        rare = terms.where(terms.columns >= self.n_coupled - self.n_dense)
-
-        block = np.zeros((len(label), self.n_coupled))
-        block[:, 0] = 1
-        for end, (column, width) in zip(np.cumsum(list(self.widths.values())), self.widths.items()):
-            block[:, 1 + end - width : 1 + end] = as_matrix(batch[column])
-        block[common.rows, self.n_dense + common.columns] = common.values
+        dense = np.hstack([np.ones((len(label), 1)), *(as_matrix(batch[column]) for column in self.widths)])
+        split = self.n_dense
 
-        margin = block @ point[: self.n_coupled] + rare.dot(point[self.n_dense :]) + batch["offset"].to_numpy()
+        margin = dense @ point[:split] + terms.dot(point[split:]) + batch["offset"].to_numpy()
         weight = np.array(self.class_weights)[label]
         chance = np.exp(-np.logaddexp(0, -margin))
         residual, bend = weight * (chance - label), weight * chance * (1 - chance)
-
         loss += weight @ (np.logaddexp(0, margin) - label * margin)
-        gradient[: self.n_coupled] += residual @ block
-        np.add.at(gradient, self.n_dense + rare.columns, residual[rare.rows] * rare.values)
-        np.add.at(diagonal, self.n_dense + rare.columns, bend[rare.rows] * rare.values**2)
-        block *= np.sqrt(bend)[:, None]
-        curvature += block.T @ block
+        gradient[:split] += residual @ dense
+        np.add.at(gradient[split:], terms.columns, residual[terms.rows] * terms.values)
+
+        # The curvature is the Gram matrix of the rows, each scaled by the root of its bend.
+        dense *= np.sqrt(bend)[:, None]
+        terms = replace(terms, values=terms.values * np.sqrt(bend)[terms.rows])
+        np.add.at(diagonal[split:], terms.columns, terms.values**2)
+        common = terms.where(terms.columns < self.n_coupled - split)
+        used, by_term = common.transposed()
+        curvature[:split, :split] += dense.T @ dense
+        curvature[split + used, :split] += by_term.times(dense)
+        curvature[:split, split:] = curvature[split:, :split].T
+        curvature[split:, split:] += common.gram(self.n_coupled - split)
 
 
 def _as_model(

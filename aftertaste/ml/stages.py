@@ -11,7 +11,7 @@ from aftertaste.ml.svd import top_directions
 from aftertaste.operators.encoder import with_known_ids
 from aftertaste.operators.features import NUMERIC_FEATURES, light_features, word_features
 from aftertaste.operators.resources import Resources
-from aftertaste.operators.term_weights import TERM_KEYS, TERM_WEIGHTS, Vocabulary
+from aftertaste.operators.term_weights import TERM_KEYS, TERM_WEIGHTS, Vocabulary, with_terms
 from aftertaste.plans.once import pin
 from aftertaste.plans.vectors import VectorTable
 
@@ -40,15 +40,14 @@ def numeric_features() -> Column:
 
 @dataclass(eq=False)
 class WordFeatures(Stage):
-    """From `text` to `word_text`, fully processed, and `word_numbers`."""
+    """From `text` to the `terms` and `frequencies` of the fully processed text, and `word_numbers`."""
 
     resources: Resources
     tables = ("emoji_names", "spelling_terms", "word_lists", "lemma_forms", "phrase_rules", "sentiment_lexicon")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features = word_features(dataset, self.resources)
-        outputs = {"word_text": F.col("processed_text"), "word_numbers": numeric_features()}
-        return features.withColumns(outputs).drop("processed_text", *NUMERIC_FEATURES)
+        features = with_terms(word_features(dataset, self.resources), "processed_text")
+        return features.withColumn("word_numbers", numeric_features()).drop("processed_text", *NUMERIC_FEATURES)
 
 
 @dataclass(eq=False)
@@ -118,21 +117,18 @@ class Scaler(Learner):
 
 @dataclass(eq=False)
 class TermVectorizerModel(Stage):
-    text: str
     vocabulary: Vocabulary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.vocabulary.vectorize(dataset, self.text)
+        return self.vocabulary.vectorize(dataset)
 
 
 @dataclass(eq=False)
 class TermVectorizer(Learner):
-    """From text to parallel arrays of term indices, by falling frequency, their counts and their TF-IDF weights."""
-
-    text: str
+    """From `terms` and `frequencies` to parallel arrays of indices, the commonest first, counts and TF-IDF weights."""
 
     def _fit(self, dataset: DataFrame) -> TermVectorizerModel:
-        return TermVectorizerModel(self.text, Vocabulary.learn(dataset, self.text, frequent_first=True))
+        return TermVectorizerModel(Vocabulary.learn(dataset, frequent_first=True))
 
 
 @dataclass(eq=False)

@@ -1,12 +1,13 @@
 """Join phrases into single tokens by ordered replacement rules."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aftertaste.functions.arrays import constant, let
+from aftertaste.functions.arrays import constant
 from aftertaste.functions.text import WORD, Text, literal_pattern, or_empty, underscored
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import collect_up_to
@@ -48,7 +49,10 @@ class PhraseRules:
                 replaced = F.replace(current, rule["phrase"], rule["replacement"])
             return F.when(current.contains(rule["phrase"]), replaced).otherwise(current)
 
-        return self._fold(rows.withColumn(into, or_empty(text)), into, lambda page: F.aggregate(page, into, step))
+        def advance(page: Column, gate: str) -> Column:
+            return F.when(F.col(into).rlike(gate), F.aggregate(page, into, step)).otherwise(F.col(into))
+
+        return self._fold(rows.withColumn(into, or_empty(text)), into, advance)
 
     def hits(self, rows: DataFrame, text: Text) -> DataFrame:
         """Per rule: its replacements at its turn, the reviews they fall in, and its replacements if it stood alone."""
@@ -70,17 +74,12 @@ class PhraseRules:
             after = state(F.replace(current, rule["phrase"], rule["replacement"]), found)
             return F.when(current.contains(rule["phrase"]), after).otherwise(so_far)
 
-        def advance(page: Column) -> Column:
+        def advance(page: Column, gate: str) -> Column:
             original, before = F.col("original"), F.col("state")
             present = F.filter(page, lambda rule: original.contains(rule["phrase"]))
             alone = F.transform(present, lambda rule: hit(rule, F.lit(0), _occurrences(original, rule["phrase"])))
-
-            def replay(found: Column) -> Column:
-                after = F.aggregate(page, state(before["text"], found), step)
-                # A text that is still untouched and holds none of the phrases cannot change.
-                return F.when(F.size(found) > 0, after).otherwise(before)
-
-            return let(F.concat(before["hits"], alone), replay)
+            after = F.aggregate(page, state(before["text"], F.concat(before["hits"], alone)), step)
+            return F.when((F.size(before["hits"]) > 0) | original.rlike(gate), after).otherwise(before)
 
         start = rows.select(or_empty(text).alias("original"))
         start = start.withColumn("state", state(F.col("original"), F.array().cast(_HITS_TYPE)))
@@ -97,9 +96,9 @@ class PhraseRules:
         report = self._all.drop("replacement").join(totals, ["pass_no", "ord"], "left")
         return report.fillna(0, ["n_replaced", "n_reviews", "n_alone"])
 
-    def _fold(self, rows: DataFrame, column: str, advance: Callable[[Column], Column]) -> DataFrame:
+    def _fold(self, rows: DataFrame, column: str, advance: Callable[[Column, str], Column]) -> DataFrame:
         for number, page in enumerate(self._pages()):
-            rows = (checkpoint(rows) if number else rows).withColumn(column, advance(_as_literal(page)))
+            rows = (checkpoint(rows) if number else rows).withColumn(column, advance(_as_literal(page), _gate(page)))
         return rows
 
     def _pages(self) -> Iterator[Sequence[Row]]:
@@ -117,5 +116,22 @@ def _as_literal(page: Sequence[Row]) -> Column:
     return constant([describe(rule) for rule in page], _RULE_TYPE)
 
 
+def _gate(page: Sequence[Row]) -> str:
+    """A pattern found in every text that holds one of the phrases. Other texts cannot change, and skip the rules.
+
+    It looks for each phrase from its first space on, grouped by the next letter, so most positions fail at once.
+    """
+    endings = defaultdict(list)
+    for rule in page:
+        head, space, rest = rule.phrase.partition(" ")
+        ending = space + rest or head
+        confirm = f"(?<={literal_pattern(rule.phrase)})" if rule.phrase.isascii() else ""
+        endings[ending[0], ending[1:2]].append(literal_pattern(ending[2:]) + confirm)
+    branches = defaultdict(list)
+    for (first, second), rests in endings.items():
+        branches[first].append(f"{literal_pattern(second)}(?:{'|'.join(rests)})")
+    return "|".join(f"{literal_pattern(first)}(?:{'|'.join(options)})" for first, options in branches.items())
+
+
 def _occurrences(text: Column, phrase: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, phrase))) / F.octet_length(phrase)

@@ -16,6 +16,11 @@ from aftertaste.plans.scratch import checkpoint
 TERM_KEYS, TERM_COUNTS, TERM_WEIGHTS = "term_keys", "term_counts", "term_weights"
 
 
+def with_terms(rows: DataFrame, text: str = "text") -> DataFrame:
+    """Add a text's distinct `terms` in code point order and their `frequencies`, which a `Vocabulary` works on."""
+    return with_tally(rows, terms(text), "terms", "frequencies")
+
+
 @dataclass
 class Vocabulary:
     """`table` has the (term, term_index, n_reviews, idf) of `size` terms. idf is ln((1 + n) / (1 + n_reviews)) + 1.
@@ -28,40 +33,41 @@ class Vocabulary:
     size: int
 
     @classmethod
-    def learn(cls, training: DataFrame, text: str = "text", frequent_first: bool = False) -> "Vocabulary":
+    def learn(cls, training: DataFrame, frequent_first: bool = False) -> "Vocabulary":
         """Index all terms from 0 without gaps: in code point order, or with `frequent_first` by falling n_reviews."""
         # Every review also yields one null, so the same pass counts the reviews.
-        found = training.select(F.explode(F.array_append(F.array_distinct(terms(text)), None)).alias("term"))
+        found = training.select(F.explode(F.array_append("terms", None)).alias("term"))
         counts = checkpoint(found.groupBy("term").agg(F.count("*").alias("n_reviews")))
         size, n = counts.agg(F.count("term"), F.coalesce(F.max("n_reviews"), F.lit(0))).first()
         order = [F.desc("n_reviews"), "term"] if frequent_first else ["term"]
         indexed = number_rows(counts.dropna(subset="term"), order, "term_index", start=0)
         return cls(indexed.withColumn("idf", F.log((1 + n) / (1 + F.col("n_reviews"))) + 1), size)
 
-    def term_rows(self, rows: DataFrame, *keep: str, text: str = "text", weighted: bool = True) -> DataFrame:
+    def term_rows(self, rows: DataFrame, *keep: str, weighted: bool = True) -> DataFrame:
         """One row of (term, frequency, term_index, idf) per review and term, if `weighted` with the `weight`."""
-        columns = {"term": "_terms", "frequency": "_counts", "term_index": "_entries.at", "idf": "_entries.idf"}
+        columns = {"term": "terms", "frequency": "frequencies", "term_index": "_entries.at", "idf": "_entries.idf"}
         arrays = [F.col(source).alias(name) for name, source in columns.items()]
         if weighted:
             arrays.append(_weights().alias("weight"))
-        return self._look_up(rows, text).select(*keep, F.inline(F.arrays_zip(*arrays))).dropna(subset="term_index")
+        known = self._look_up(rows).select(*keep, F.inline(F.arrays_zip(*arrays))).dropna(subset="term_index")
+        return known.withColumn("frequency", F.col("frequency").cast("bigint"))
 
-    def vectorize(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the parallel arrays `TERM_KEYS`, `TERM_COUNTS` and `TERM_WEIGHTS`, in the terms' code point order."""
-        counts = F.zip_with("_counts", "_entries", lambda count, entry: F.when(entry.isNotNull(), count))
+        counts = F.zip_with("frequencies", "_entries", lambda count, entry: F.when(entry.isNotNull(), count))
         arrays = {TERM_KEYS: F.col("_entries.at"), TERM_COUNTS: counts, TERM_WEIGHTS: _weights()}
         known = {name: F.array_compact(array) for name, array in arrays.items()}
-        return self._look_up(rows, text).withColumns(known).drop("_terms", "_counts", "_entries")
+        return self._look_up(rows).withColumns(known).drop("_entries")
 
-    def _look_up(self, rows: DataFrame, text: str) -> DataFrame:
-        return self._lookup.apply(with_tally(rows, terms(text), "_terms", "_counts"), F.col("_terms"), "_entries")
+    def _look_up(self, rows: DataFrame) -> DataFrame:
+        return self._lookup.apply(rows, F.col("terms"), "_entries")
 
     @cached_property
     def _lookup(self) -> Lookup:
         return Lookup(self.table, "term", F.struct(F.col("term_index").alias("at"), "idf"), frequency="n_reviews")
 
 
-def assemble(rows: DataFrame, numbers: Column, n_numbers: int, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def assemble(rows: DataFrame, numbers: Column, n_numbers: int, vocabulary: Vocabulary) -> DataFrame:
     """Add one sparse vector per row, as n_features, feature_indices and feature_values: `numbers`, then TF-IDF."""
     term_positions = F.transform(TERM_KEYS, lambda index: (index + n_numbers).cast("int"))
     vector = {
@@ -69,7 +75,7 @@ def assemble(rows: DataFrame, numbers: Column, n_numbers: int, vocabulary: Vocab
         "feature_indices": F.concat(F.sequence(F.lit(0), F.lit(n_numbers - 1)), term_positions),
         "feature_values": F.concat(numbers, TERM_WEIGHTS),
     }
-    return vocabulary.vectorize(rows, text).withColumns(vector).drop(TERM_KEYS, TERM_COUNTS, TERM_WEIGHTS)
+    return vocabulary.vectorize(rows).withColumns(vector).drop(TERM_KEYS, TERM_COUNTS, TERM_WEIGHTS)
 
 
 def _weights() -> Column:
@@ -79,4 +85,4 @@ def _weights() -> Column:
         squares = F.aggregate(raw, F.lit(0.0), lambda so_far, weight: F.coalesce(so_far + weight * weight, so_far))
         return let(F.sqrt(squares), lambda length: F.transform(raw, lambda weight: weight / length))
 
-    return let(F.zip_with("_counts", "_entries", lambda count, entry: count * entry["idf"]), to_unit_length)
+    return let(F.zip_with("frequencies", "_entries", lambda count, entry: count * entry["idf"]), to_unit_length)

@@ -1,5 +1,6 @@
-"""Views of an Arrow batch's array columns as NumPy matrices, for numeric work inside a task."""
+"""Views of an Arrow batch for work inside a task: as dense or sparse matrices, or as records."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,17 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_records(batch: pa.RecordBatch) -> list[dict]:
+    """The rows as dictionaries. Columns that NumPy can hold exactly go through it, which is several times faster."""
+
+    def values(column: pa.Array) -> list:
+        exact = pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count)
+        return column.to_numpy(zero_copy_only=False).tolist() if exact else column.to_pylist()
+
+    names = batch.column_names
+    return [dict(zip(names, row)) for row in zip(*map(values, batch.columns))]
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A sparse matrix of `height` rows, as the row, column and value of each entry, ordered by row."""
@@ -48,15 +60,28 @@ class SparseRows:
         return np.bincount(self.rows, self.values * vector[self.columns], minlength=self.height)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The matrix product. Rows with equally many entries are multiplied together, but independently."""
-        lengths = np.bincount(self.rows, minlength=self.height)
-        starts = np.cumsum(lengths) - lengths
+        """The matrix product. A row's result does not depend on the other rows, not even in its last digit."""
         values = self.values.astype(matrix.dtype, copy=False)
         product = np.zeros((self.height, matrix.shape[1]), matrix.dtype)
+        for rows, entries in self._rectangles(lambda length: length * matrix.shape[1]):
+            product[rows] = (values[entries][:, None, :] @ matrix[self.columns[entries]])[:, 0]
+        return product
+
+    def gram(self, width: int) -> np.ndarray:
+        """The transposed matrix times the matrix, which has `width` columns."""
+        product = np.zeros(width * width)
+        for _, entries in self._rectangles(lambda length: length * length):
+            columns, values = self.columns[entries][:, None, :], self.values[entries][:, None, :]
+            np.add.at(product, (columns.mT * width + columns).ravel(), (values.mT * values).ravel())
+        return product.reshape(width, width)
+
+    def _rectangles(self, numbers_per_row: Callable[[int], int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Small groups of rows with equally many entries, and those entries' positions as a matrix."""
+        lengths = np.bincount(self.rows, minlength=self.height)
+        starts = np.cumsum(lengths) - lengths
         for length in np.unique(lengths[lengths > 0]):
             alike = np.flatnonzero(lengths == length)
-            step = max(1, _GATHER // max(1, length * matrix.shape[1]))
-            for chunk in np.split(alike, range(step, len(alike), step)):
-                entries = starts[chunk, None] + np.arange(length)
-                product[chunk] = (values[entries][:, None, :] @ matrix[self.columns[entries]])[:, 0]
-        return product
+            step = max(1, _GATHER // max(1, numbers_per_row(length)))
+            for first in range(0, len(alike), step):
+                rows = alike[first : first + step]
+                yield rows, starts[rows, None] + np.arange(length)

@@ -6,12 +6,13 @@ Of a large one, the most frequent keys travel; only the tokens that they leave o
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from aftertaste.plans.joins import salted_join
+from aftertaste.plans.joins import SideTable
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import collect_up_to
 
@@ -53,6 +54,10 @@ class Lookup:
             return rows.withColumn(into, self._answer_inline(keys, combine))
         return self._answer_with_join(rows, keys, into, combine)
 
+    @cached_property
+    def _joinable(self) -> SideTable:
+        return SideTable(self._filled)
+
     def _map_for(self, key: Column) -> Column:
         return self._maps[F.pmod(F.hash(key), F.lit(self._n_maps))]
 
@@ -74,7 +79,7 @@ class Lookup:
         )
         questions = marked.select("_row", F.explode("_open").alias("_key"))
         answers = (
-            salted_join(questions, self._filled, ["_key"], spread_by=["_row"])
+            self._joinable.join_to(questions, ["_key"], spread_by=["_row"])
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_value"))).alias("_answers"))
         )

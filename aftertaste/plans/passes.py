@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aftertaste.plans.scratch import cached, checkpoint
 from aftertaste.plans.sizing import few_partials, max_partials
 
 # The most bytes of partial sums that meet in one place.
 MERGE_BYTES = 128 << 20
+MIN_NUMBERS_PER_TASK = 2_000_000
 
 _PIECES = "piece int, data binary"
 
@@ -21,10 +21,13 @@ Accumulate = Callable[[pa.RecordBatch, np.ndarray], None]
 
 
 @contextmanager
-def for_passes(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` computed once, checkpointed against the loss of executors, and cached for speed."""
-    with cached(checkpoint(rows)) as stored:
-        yield stored
+def for_passes(checkpointed: DataFrame, n_numbers: int) -> Iterator[DataFrame]:
+    """Cache rows in as many tasks as a pass over `n_numbers` is worth. Lost blocks come back from the checkpoint."""
+    rows = checkpointed.coalesce(math.ceil(n_numbers / MIN_NUMBERS_PER_TASK)).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def add_up(rows: DataFrame, size: int, accumulate: Accumulate, dtype: type = np.float64) -> np.ndarray:

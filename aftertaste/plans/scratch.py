@@ -3,8 +3,6 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +36,3 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` on the executors for repeated passes. Lost blocks are rebuilt from its lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

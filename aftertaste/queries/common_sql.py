@@ -252,12 +252,15 @@ def bigram_ranks(scoped: str) -> str:
       JOIN (SELECT scope, count(*) AS n_tokens FROM {scoped} GROUP BY ALL) USING (scope))"""
 
 
-CONTENT_TERMS = f"""
-    content AS {followers(f"(FROM {numbered('reviews', terms('text'))} WHERE token NOT IN {listed('stopword')})")},
+SCOPED = """
     scoped AS (
       SELECT content.*, unnest(['all'] || CASE target WHEN 0 THEN ['negative'] WHEN 1 THEN ['positive'] ELSE [] END)
                AS scope
-      FROM content JOIN reviews USING (doc_id)),
+      FROM content JOIN reviews USING (doc_id))"""
+
+CONTENT_TERMS = f"""
+    content AS {followers(f"(FROM {numbered('reviews', terms('text'))} WHERE token NOT IN {listed('stopword')})")},
+    {SCOPED},
     bigrams AS {bigram_ranks("scoped")}"""
 
 

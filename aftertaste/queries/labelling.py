@@ -42,7 +42,7 @@ def annotate_with_client(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log with up to three attempts per review and annotator, and record how many each rating took."""
     inputs = Catalog(spark, data_dir)
-    answers = replay_with_retry(labels.to_annotate(inputs["reviews"]), inputs.calls(), CALLED_ANNOTATORS)
+    answers = replay_with_retry(labels.to_annotate(inputs.texts()), inputs.calls(), CALLED_ANNOTATORS)
     return answers.select("doc_id", "annotator", "attempts", "rating", "last_status")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aftertaste.functions.text import terms
 from aftertaste.jobs import preparation
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import judge, ngrams, phrase_mining, sketches
@@ -17,6 +18,13 @@ def top_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngrams.top_ngrams(_terms(Catalog(spark, data_dir)))
 
 
+def top_normalized_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists for the normalised training texts, where a phrase's spellings and inflections count as one."""
+    inputs = Catalog(spark, data_dir)
+    normalized = normalize(labelled(inputs.texts()), Resources(inputs))
+    return ngrams.top_ngrams(normalized.withColumn("tokens", terms("final_text")))
+
+
 def approx_frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bigrams that make up a thousandth of all, found without an exact count of every bigram."""
     return sketches.frequent_bigrams(_terms(Catalog(spark, data_dir)))

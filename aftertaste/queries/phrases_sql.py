@@ -3,6 +3,7 @@
 from aftertaste.queries.common_sql import (
     CONTENT_TERMS,
     NORMALIZED,
+    SCOPED,
     bigram_ranks,
     followers,
     listed,
@@ -27,13 +28,18 @@ _CURATED = f"""
       FROM ((SELECT bigram AS phrase FROM candidates WHERE {_VERDICT} = 1 EXCEPT {listed("phrase_remove")})
             UNION {listed("phrase_add")}))"""
 
-TOP_NGRAMS = statement(
-    CONTENT_TERMS,
-    """
+_CORPUS = f"{NORMALIZED}, corpus AS (FROM normalized WHERE target IN (0, 1))"
+
+_LEADERS = """
     SELECT scope, n, row_number() OVER (PARTITION BY scope, n ORDER BY count(*) DESC, ngram)::INTEGER AS place, ngram,
            count(*) AS frequency
     FROM (SELECT scope, unnest([2, 3]) AS n, unnest([bigram, trigram]) AS ngram FROM scoped)
-    WHERE ngram IS NOT NULL GROUP BY scope, n, ngram QUALIFY place <= 20""",
+    WHERE ngram IS NOT NULL GROUP BY scope, n, ngram QUALIFY place <= 20"""
+
+TOP_NGRAMS = statement(CONTENT_TERMS, _LEADERS)
+
+TOP_NORMALIZED_NGRAMS = statement(
+    _CORPUS, f"content AS {followers(numbered('corpus', terms('final_text')))}", SCOPED, _LEADERS
 )
 
 TOP_PMI_BIGRAMS = statement(
@@ -83,8 +89,7 @@ KEYWORD_BIGRAMS = statement(
 )
 
 MINED_RULES = statement(
-    NORMALIZED,
-    "corpus AS (FROM normalized WHERE target IN (0, 1))",
+    _CORPUS,
     f"by_term AS (SELECT *, 'all' AS scope FROM {followers(numbered('corpus', terms('final_text')))})",
     f"by_word AS (SELECT *, 'all' AS scope FROM {followers(numbered('corpus', words('final_text')))})",
     f"""candidates AS (

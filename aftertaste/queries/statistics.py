@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.functions.text import spaced_words, terms, words
 from aftertaste.operators import distributions, ngrams, normalize, sketches
-from aftertaste.operators.features import TEXT_MEASURES, with_measures
+from aftertaste.operators.features import TEXT_MEASURES, enrich, with_measures
 from aftertaste.operators.labels import labelled
 from aftertaste.operators.resources import Resources
 from aftertaste.sources.catalog import Catalog
@@ -35,6 +35,14 @@ def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe(_measured(Catalog(spark, data_dir)), TEXT_MEASURES)
 
 
+def describe_enriched_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary of the enriched training table, to see whether processing keeps the classes apart."""
+    inputs = Catalog(spark, data_dir)
+    resources = Resources(inputs).prepare("emoji", "phrase_rules", "lexicon")
+    enriched = enrich(normalize.normalize(labelled(inputs.texts()), resources), resources)
+    return distributions.describe(enriched, TEXT_MEASURES)
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind per-class box plots of length, token count and sentiment."""
     return distributions.box_stats(_measured(Catalog(spark, data_dir)), TEXT_MEASURES)

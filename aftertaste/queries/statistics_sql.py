@@ -12,6 +12,7 @@ from aftertaste.queries.common_sql import (
     statement,
     words,
 )
+from aftertaste.queries.text_sql import ENRICHED_REVIEWS
 
 MEASURES = f"""{sentiments("reviews", "text")},
     measures AS (
@@ -45,12 +46,19 @@ WORD_SHARES = statement(
     GROUP BY stage, target, word QUALIFY place <= 20""",
 )
 
-CLASS_SUMMARIES = statement(
-    MEASURES,
-    f"""
+_SUMMARY = f"""
     SELECT target, measure, count(*) AS n_reviews, avg(value) AS mean_value, stddev_samp(value) AS std_value,
            min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
-    FROM measures GROUP BY ALL""",
+    FROM measures GROUP BY ALL"""
+
+CLASS_SUMMARIES = statement(MEASURES, _SUMMARY)
+
+ENRICHED_CLASS_SUMMARIES = statement(
+    f"""measures AS (
+      SELECT target, unnest(['text_length', 'n_tokens', 'sentiment']) AS measure,
+             unnest([text_length, n_tokens, sentiment]) AS value
+      FROM ({ENRICHED_REVIEWS}))""",
+    _SUMMARY,
 )
 
 BOX_FIGURES = statement(

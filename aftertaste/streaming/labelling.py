@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aftertaste.functions.replies import THROTTLED_STATUS
 from aftertaste.operators.labels import ANNOTATORS, ranked_decision
@@ -11,6 +12,13 @@ from aftertaste.streaming.feed import Feed
 _VOTE = "struct<called_at: timestamp_ntz, call_id: bigint, rating: int>"
 _DECISION = "struct<decided_at: timestamp_ntz, lowness: int, decision: int>"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class VoteFeed(Feed):
     """One vote per review and annotator, from a stream of calls. An earlier call that arrives late takes over."""
@@ -65,13 +73,26 @@ class LabelFeed(Feed):
 class HealthFeed(Feed):
     """Each annotator's daily calls by outcome. A call counts once, however far apart its copies arrive.
 
-    That takes one key of stream state per call, so on a cluster use the RocksDB state store, which spills to disk.
+    That takes one key of stream state per call. Unless the session names a state store, it is kept in RocksDB, on
+    disk, and checkpointed as a log of changes.
     """
 
     counts = ("n_calls", "n_throttled", "n_failed", "n_unusable", "n_rated")
     schema = "annotator string, call_day date" + "".join(f", {count} bigint" for count in counts)
     key = ["annotator", "call_day"]
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = streams[0].sparkSession.conf
+        unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
+        # A stream takes a copy of the settings when it starts.
+        try:
+            for name in unset:
+                settings.set(name, _STATE_ON_DISK[name])
+            return super().start(*streams, every=every)
+        finally:
+            for name in unset:
+                settings.unset(name)
+
     def prepare(self, calls: DataFrame) -> DataFrame:
         outcome = F.col("outcome")
         counted_as = (

@@ -13,13 +13,13 @@ from pyspark.sql.types import StructType
 from aftertaste.sources.catalog import SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over a folder of input tables."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, _spark_type(str(kind))) for name, kind, *_ in result.description], result.fetchall()
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
@@ -57,11 +57,17 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
     """Returns the number of rows."""
     columns, expected = run_sql(sql, data_dir)
-    assert rows.columns == columns
+    assert rows.dtypes == columns
     assert_same_rows(rows, expected)
     return len(expected)
 
 
+def _spark_type(kind: str) -> str:
+    if kind.endswith("[]"):
+        return f"array<{_spark_type(kind[:-2])}>"
+    return {"VARCHAR": "string", "INTEGER": "int"}.get(kind, kind.lower())
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float | list)])
 

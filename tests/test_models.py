@@ -7,10 +7,10 @@ from pyspark.ml import Pipeline
 from aftertaste.ml import classifiers
 from aftertaste.ml.stages import Scaler, TermVectorizer
 from aftertaste.ml.store import load_classifier, save_classifier
-from aftertaste.ml.validation import holdout_predict
 from aftertaste.operators import encoder
 from aftertaste.operators.features import NUMERIC_FEATURES
 from aftertaste.operators.resources import Resources
+from aftertaste.operators.term_weights import with_terms
 from aftertaste.queries import evaluation, features, models, streams
 from aftertaste.sources.catalog import Catalog
 from tests.optimum import count_matrix, macro_f1, optimal_probabilities, scaled, tfidf_matrix
@@ -80,10 +80,9 @@ def test_held_out_reviews_are_classified_well(spark, medium_dir, query):
 
 
 def test_the_fine_tuned_transformer_classifies_held_out_reviews_well(spark, medium_dir):
-    inputs = Catalog(spark, medium_dir)
-    recipe = classifiers.recipes(Resources(inputs), ["transformer"])
-    scored = in_order(holdout_predict(classifiers.extract(inputs.texts(), recipe), recipe).where("side = 'holdout'"))
-    assert macro_f1(scored.target, scored.transformer > 0.5) >= 0.8
+    baseline, practical, transformer = evaluation.evaluate_transformer(spark, medium_dir).collect()
+    assert baseline.n_reviews == practical.n_reviews == transformer.n_reviews
+    assert baseline.macro_f1 < 0.5 and min(practical.macro_f1, transformer.macro_f1) >= 0.8
 
 
 def test_fine_tuning_is_repeatable_and_survives_saving(spark, awkward_dir, tmp_path):
@@ -108,8 +107,8 @@ def test_loading_from_an_empty_folder_fails_clearly(spark, tmp_path):
 
 def test_stages_work_in_a_spark_ml_pipeline(spark):
     values = [(0, "aa bb", [1.0, 0.1]), (1, "AA", [3.0, 0.1])]
-    rows = frame(spark, "doc_id bigint, text string, numbers array<double>", values)
-    result = Pipeline(stages=[Scaler("numbers", "scaled", width=2), TermVectorizer("text")]).fit(rows).transform(rows)
+    rows = with_terms(frame(spark, "doc_id bigint, text string, numbers array<double>", values))
+    result = Pipeline(stages=[Scaler("numbers", "scaled", width=2), TermVectorizer()]).fit(rows).transform(rows)
     assert column_of(result, "scaled") == [[-1, 0], [1, 0]]
     assert column_of(result, "term_weights") == [pytest.approx([0.579739, 0.814802], abs=1e-6), [1]]
 
