@@ -105,8 +105,11 @@ def predict(extracted: DataFrame, classifiers: Sequence[Classifier]) -> DataFram
 
 def score(reviews: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     """Add each fitted classifier's probability, under its name, to rows with a raw `text`."""
-    scored = _apply(reviews, ([*classifier.extractors, *classifier.steps] for classifier in classifiers))
-    return scored.select(*reviews.columns, *(classifier.name for classifier in classifiers))
+    # The reviews' own columns go under other names meanwhile, so that no stage can overwrite them.
+    aside = {f"_own_{at}": name for at, name in enumerate(reviews.columns)}
+    rows = reviews.select("text", *(reviews[name].alias(alias) for alias, name in aside.items()))
+    scored = _apply(rows, ([*classifier.extractors, *classifier.steps] for classifier in classifiers))
+    return scored.select(*aside, *(classifier.name for classifier in classifiers)).withColumnsRenamed(aside)
 
 
 def _apply(rows: DataFrame, chains: Iterable[Sequence[Stage]]) -> DataFrame:

@@ -15,6 +15,7 @@ from aftertaste.plans.vectors import VectorTable
 from aftertaste.sources.catalog import Catalog
 
 PROTECTED_KINDS = ("blocklist", "whitelist")
+EMBEDDING_WIDTH = 384
 
 # Unicode defines about five thousand emoji sequences, so a longer table is a mistake.
 MAX_EMOJI = 50_000
@@ -72,7 +73,8 @@ class Resources:
 
     @cached_property
     def token_vectors(self) -> VectorTable:
-        return VectorTable.from_rows(self.catalog["encoder_vocab"].select(F.col("token_id").alias("key"), "vector"))
+        vectors = self.catalog["encoder_vocab"].select(F.col("token_id").alias("key"), "vector")
+        return VectorTable.from_rows(vectors, EMBEDDING_WIDTH)
 
     def word_set(self, *kinds: str) -> Lookup:
         return Lookup(listed(self.catalog["word_lists"], *kinds).distinct(), "word", F.lit(True))

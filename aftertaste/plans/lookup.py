@@ -5,12 +5,11 @@ travels in the plan and answers within the row, in the JVM. A small table travel
 Of a large one, the most frequent keys travel; only the tokens that they leave open go through a join.
 """
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from aftertaste.plans.joins import SideTable
 from aftertaste.plans.scratch import checkpoint
@@ -27,78 +26,80 @@ Combine = Callable[[Column, Column], Column]
 
 
 class Lookup:
-    """A table with unique keys, ready for lookups. A null value counts as no entry.
+    """A stored or checkpointed table with unique keys, ready for lookups. A null value counts as no entry.
 
     `frequency` says how common each key is in the rows that will be looked up. A table may list common keys with
-    null values, to spare them the join. A table that is costly to compute should be checkpointed first.
+    null values, to spare them the join. With `join_only`, nothing travels.
     """
 
-    def __init__(self, table: DataFrame, key: str, value: Column | str, frequency: str | None = None):
+    def __init__(
+        self, table: DataFrame, key: str, value: Column | str, frequency: str | None = None, join_only: bool = False
+    ):
         weight = F.col(frequency) if frequency else F.lit(1)
         entries = table.select(F.col(key).cast("string"), value, weight).toDF("_key", "_value", "_weight")
-        self._filled = entries.where(F.col("_value").isNotNull()).drop("_weight")
-        inline = collect_up_to(_as_json(self._filled), INLINE_ENTRIES)
-        self.is_inline = inline is not None and all(member for _, member in inline)
-        if not self.is_inline:
-            inline = _as_json(_most_frequent(entries)).dropna().collect()
-        members = [[] for _ in range(len(inline) // ENTRIES_PER_MAP + 1)]
-        for code, member in inline:
-            members[code % len(members)].append(member[1:-1])
-        document = "[" + ",".join("{" + ",".join(group) + "}" for group in members) + "]"
-        self._n_maps = len(members)
-        self._maps = F.from_json(F.lit(document), ArrayType(MapType(StringType(), entries.schema["_value"].dataType)))
+        filled = entries.where(F.col("_value").isNotNull()).drop("_weight")
+        value_type = entries.schema["_value"].dataType
+        everything = None if join_only else collect_up_to(_as_json(filled, F.col("_value")), INLINE_ENTRIES)
+        if everything is not None and all(entry for _, entry in everything):
+            self._find, self._rest = _as_expression(everything, value_type), None
+        else:
+            # Each value is boxed in an array, to tell a key that is listed with null from one that is left open.
+            frequent = [] if join_only else _as_json(_most_frequent(entries), F.array("_value")).dropna().collect()
+            self._find, self._rest = _as_expression(frequent, ArrayType(value_type)), SideTable(filled)
+
+    @property
+    def is_inline(self) -> bool:
+        return self._rest is None
 
     def apply(self, rows: DataFrame, keys: Column, into: str, combine: Combine = lambda key, value: value) -> DataFrame:
         """Add the array `into`, holding `combine(key, value)` for each of `keys`; an unknown key's value is null."""
         if self.is_inline:
-            return rows.withColumn(into, self._answer_inline(keys, combine))
-        return self._answer_with_join(rows, keys, into, combine)
+            return rows.withColumn(into, F.transform(keys, lambda key: combine(key, self._find(key))))
+        answered = self._with_values(rows.withColumn("_keys", keys))
+        return answered.withColumn(into, F.zip_with("_keys", "_values", combine)).drop("_keys", "_values")
 
-    @cached_property
-    def _joinable(self) -> SideTable:
-        return SideTable(self._filled)
+    def _with_values(self, rows: DataFrame) -> DataFrame:
+        """Add `_values` for `_keys`. Only the rows that have an open key are shuffled."""
+        boxes = F.transform("_keys", lambda key: self._find(key))
+        # The checkpoint fixes the row numbers, which would otherwise change when a task is retried.
+        marked = checkpoint(rows.withColumns({"_boxes": boxes, "_row": F.monotonically_increasing_id()}))
 
-    def _map_for(self, key: Column) -> Column:
-        return self._maps[F.pmod(F.hash(key), F.lit(self._n_maps))]
+        def is_open(at: Column) -> Column:
+            return F.col("_boxes")[at].isNull() & F.col("_keys")[at].isNotNull()
 
-    def _inline_value(self, key: Column) -> Column:
-        name = key.cast("string")
-        return self._map_for(name)[name]
+        open_places = F.array_compact(F.transform("_keys", lambda _, at: F.when(is_open(at), at)))
+        questions = F.transform(open_places, lambda at: F.struct(at.alias("_at"), F.col("_keys")[at].alias("_key")))
+        replies = self._rest.join_to(marked.select("_row", F.inline(questions)), ["_key"], ["_row"], how="left")
+        answers = replies.groupBy("_row").agg(F.collect_list(F.struct("_at", "_value")).alias("_answers"))
 
-    def _answer_inline(self, keys: Column, combine: Combine) -> Column:
-        return F.transform(keys, lambda key: combine(key, self._inline_value(key)))
+        unboxed = F.transform("_boxes", lambda box, at: F.struct(at.alias("_at"), box[0].alias("_value")))
+        merged = F.sort_array(F.concat(F.filter(unboxed, lambda _, at: ~is_open(at)), "_answers"))["_value"]
+        completed = marked.where(F.size(open_places) > 0).join(answers, "_row").withColumn("_values", merged)
+        settled = marked.where(F.col("_keys").isNull() | (F.size(open_places) == 0))
+        settled = settled.withColumn("_values", F.transform("_boxes", lambda box: box[0]))
+        return settled.unionByName(completed.drop("_answers")).drop("_row", "_boxes")
 
-    def _answer_with_join(self, rows: DataFrame, keys: Column, into: str, combine: Combine) -> DataFrame:
-        names = F.array_compact("_keys").cast("array<string>")
-        open_keys = F.filter(names, lambda name: ~F.map_contains_key(self._map_for(name), name))
-        # The checkpoint fixes the row numbers, which would otherwise change when a task is retried.
-        marked = checkpoint(
-            rows.withColumn("_keys", keys).withColumns(
-                {"_open": F.array_distinct(open_keys), "_row": F.monotonically_increasing_id()}
-            )
-        )
-        questions = marked.select("_row", F.explode("_open").alias("_key"))
-        answers = (
-            self._joinable.join_to(questions, ["_key"], spread_by=["_row"])
-            .groupBy("_row")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_key", "_value"))).alias("_answers"))
-        )
-
-        def answer(key: Column) -> Column:
-            return combine(key, F.coalesce(self._inline_value(key), F.col("_answers")[key.cast("string")]))
-
-        waiting = F.coalesce(F.size("_open") > 0, F.lit(False))
-        answered = marked.where(waiting).join(answers, "_row", "left")
-        everything = answered.unionByName(marked.where(~waiting), allowMissingColumns=True)
-        return everything.withColumn(into, F.transform("_keys", answer)).drop("_row", "_keys", "_open", "_answers")
-
-
-def _as_json(entries: DataFrame) -> DataFrame:
-    """Each entry's hash, and the entry as a JSON object, which is null if it is too long to travel."""
-    member = F.to_json(F.create_map("_key", "_value"))
-    return entries.select(F.hash("_key"), F.when(F.octet_length(member) <= INLINE_ENTRY_BYTES, member)).toDF(
-        "code", "member"
-    )
+
+def _as_json(entries: DataFrame, value: Column) -> DataFrame:
+    """Each key's hash, and its entry as a JSON object, which is null if it is too long to travel."""
+    entry = F.to_json(F.create_map("_key", value))
+    short_enough = F.when(F.octet_length(entry) <= INLINE_ENTRY_BYTES, entry)
+    return entries.select(F.hash("_key").alias("hash"), short_enough.alias("json"))
+
+
+def _as_expression(entries: Sequence[Row], value_type: DataType) -> Callable[[Column], Column]:
+    """A function from a key to its value among the collected `entries`, which Catalyst folds into one literal."""
+    groups = [[] for _ in range(len(entries) // ENTRIES_PER_MAP + 1)]
+    for code, entry in entries:
+        groups[code % len(groups)].append(entry[1:-1])
+    document = "[" + ",".join("{" + ",".join(group) + "}" for group in groups) + "]"
+    maps, n_maps = F.from_json(F.lit(document), ArrayType(MapType(StringType(), value_type))), F.lit(len(groups))
+
+    def find(key: Column) -> Column:
+        name = key.cast("string")
+        return maps[F.pmod(F.hash(name), n_maps)][name]
+
+    return find
 
 
 def _most_frequent(entries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, NumericType
 
 # Compressed bytes: the least that is worth a task, and the amount per core from which a scan fills the cluster.
 MIN_TASK_BYTES = 96 << 10
@@ -51,8 +51,11 @@ def measured_bytes(frame: DataFrame) -> int:
     """Add up the rows' uncompressed sizes. This runs a job, so `frame` should be stored or checkpointed."""
     size = F.lit(FIELD_BYTES * (len(frame.columns) + 1))
     for field in frame.schema:
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType):
-            size += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
+        column, kind = frame[field.name], field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += F.coalesce(FIELD_BYTES * F.array_size(column), F.lit(0))
+        elif not isinstance(kind, NumericType):
+            size += F.coalesce(F.octet_length(column.cast("string")), F.lit(0))
     return frame.agg(F.sum(size)).first()[0] or 0
 
 

@@ -33,11 +33,11 @@ class VectorTable:
     tail: DataFrame | None = None
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> "VectorTable":
+    def from_rows(cls, rows: DataFrame, width_if_empty: int = 0) -> "VectorTable":
         """From a stored or checkpointed table of (key, vector)."""
         width, lowest, highest = rows.agg(F.max(F.size("vector")), F.min("key"), F.max("key")).first()
         if not width:
-            return cls.from_matrix(rows.sparkSession, np.zeros((0, 0)))
+            return cls.from_matrix(rows.sparkSession, np.zeros((0, width_if_empty)))
         capacity = HEAD_NUMBERS // width
         in_head = F.col("key").between(0, capacity - 1)
         head = rows.where(in_head).toArrow().sort_by("key")
@@ -87,7 +87,7 @@ class VectorTable:
 
     @cached_property
     def _tail_lookup(self) -> Lookup:
-        return Lookup(self.tail, "key", "vector")
+        return Lookup(self.tail, "key", "vector", join_only=True)
 
     def _add_tail(self, rows: DataFrame, keys: str, weights: Column, into: str) -> DataFrame:
         if self.tail is None:

@@ -53,7 +53,8 @@ def with_emoji_named(name: str, text: str) -> str:
       FROM (SELECT r.*, labels, regexp_extract_all(coalesce({text}, ''), pattern) AS pieces
             FROM reviews r,
                  (SELECT map(list(emoji), list(':' || name || ':')) AS labels,
-                         string_agg(regexp_escape(emoji), '|' ORDER BY length(emoji) DESC) || '|(?s).' AS pattern
+                         concat_ws('|', string_agg(regexp_escape(emoji), '|' ORDER BY length(emoji) DESC), '(?s).')
+                           AS pattern
                   FROM emoji_names)))"""
 
 

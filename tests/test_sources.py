@@ -11,7 +11,7 @@ from aftertaste.jobs.workspace import Workspace
 from aftertaste.sources import table as tables
 from aftertaste.sources.catalog import Catalog
 from aftertaste.sources.csv_files import read_csv, write_csv
-from aftertaste.sources.deliveries import read_delivered_files
+from aftertaste.sources.deliveries import read_delivered_files, read_line_archive, write_line_archive
 from aftertaste.sources.dictionary import read_dictionary_file
 from aftertaste.sources.table import Table
 from tests.support import assert_same_rows, frame, rows_of, table
@@ -54,6 +54,11 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path):
     assert_same_rows(workspace["quarantine"].read(), [("1_train.csv", '1|"broken', "bad_text")])
 
 
+def test_an_archive_without_lines_reads_as_empty(spark, tmp_path):
+    unwritable = write_line_archive(table(spark, "review_lines", [("a.csv", 1, "1|two\nlines")]), f"{tmp_path}/archive")
+    assert unwritable.count() == 1 and read_line_archive(spark, f"{tmp_path}/archive").count() == 0
+
+
 def test_merging_a_delivery_again_changes_no_review(spark, tmp_path, small_dir):
     inputs, workspace = Catalog(spark, small_dir), Workspace(spark, str(tmp_path))
     ingestion.start_review_table(inputs["reviews"], workspace)
