@@ -52,6 +52,8 @@ RULE_RESOURCES = {
 
 
 class Workspace:
+    """`workspace[name]` is one of the `TABLES`. A table that was never written reads as empty, with its schema."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -17,8 +17,8 @@ from aftertaste.operators.term_weights import TERM_KEYS
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import partitions_for
 
-# Iterative solvers start hundreds of jobs, so a task should have enough rows to be worth starting.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 2_000_000
+# MLlib's solvers start hundreds of jobs, so a task should hold enough feature values to be worth starting.
+MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 1_750_000, 200_000_000
 
 
 @dataclass(eq=False)
@@ -101,10 +101,11 @@ class MllibLearner(Learner):
         sizes = class_sizes(data)
         if not sum(sizes):
             raise ValueError("There are no labelled reviews to fit on")
-        tasks = partitions_for(data.sparkSession, sum(sizes), MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+        (width,) = data.select(F.size(F.concat(*self.inputs))).first()
+        tasks = partitions_for(data.sparkSession, sum(sizes) * width, MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK)
         weight = weight_column(balanced_weights(sizes)).alias("weight")
         vectors = data.coalesce(tasks).select("target", weight, _as_vector(self.inputs).alias("_features"))
-        estimator = self._estimator(vectors.first()["_features"].size).setLabelCol("target").setFeaturesCol("_features")
+        estimator = self._estimator(width).setLabelCol("target").setFeaturesCol("_features")
         estimator.setProbabilityCol("_chances").setPredictionCol("_class").setRawPredictionCol("")
         return MllibModel(self.into, self.inputs, estimator.fit(vectors))
 

@@ -27,6 +27,8 @@ def listed(word_lists: DataFrame, *kinds: str) -> DataFrame:
 
 
 class Resources:
+    """The resources of a catalog. Keep one instance for as long as its tables do not change."""
+
     def __init__(self, catalog: Catalog):
         self.catalog = catalog
 

@@ -13,9 +13,17 @@ WIDE_SCAN_BYTES_PER_CORE = 16 << 20
 FIELD_BYTES = 8
 PARTIALS_PER_CORE = 2
 
+# What to assume of a cluster that may grow without limit.
+MAX_EXECUTORS = 2000
+
 
 def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    """The cores that a stage can count on. A cluster that grows on demand has more of them than are running now."""
+    running, setting = spark.sparkContext.defaultParallelism, spark.conf.get
+    if setting("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return running
+    executors = min(int(setting("spark.dynamicAllocation.maxExecutors", str(MAX_EXECUTORS))), MAX_EXECUTORS)
+    return max(running, executors * int(setting("spark.executor.cores", "1")))
 
 
 def partitions_for(spark: SparkSession, units: int, least: int, most: int) -> int:

@@ -47,13 +47,11 @@ class VectorTable:
 
     @classmethod
     def from_matrix(cls, spark: SparkSession, matrix: np.ndarray, tail: DataFrame | None = None) -> "VectorTable":
+        """With the rows of `matrix` under the keys from 0."""
         return cls(spark, np.arange(len(matrix)), matrix, tail)
 
-    @property
-    def width(self) -> int:
-        return self.matrix.shape[1]
-
     def to_rows(self) -> DataFrame:
+        """The whole table as (key, vector)."""
         head = self.spark.createDataFrame(pa.table({"key": self.keys, "vector": as_lists(self.matrix)}))
         return head if self.tail is None else head.unionByName(self.tail)
 

@@ -2,6 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from aftertaste.plans.sizing import cores
+
+# Shuffle partitions per core on a cluster, unless the session names their number.
+CLUSTER_WAVES = 4
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -9,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles more than the default 100 generated classes, and repeats them for every pass and fold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,4 +24,9 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("aftertaste").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Adaptive execution merges partitions that turn out small, but never adds any.
+        waves = 1 if spark.sparkContext.master.startswith("local") else CLUSTER_WAVES
+        spark.conf.set("spark.sql.shuffle.partitions", waves * cores(spark))
+    return spark

@@ -15,6 +15,7 @@ from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.ranking import number_rows
 from aftertaste.plans.scratch import checkpoint, scratch_folder, shared_folder
 from aftertaste.plans.shares import deal, union_all
+from aftertaste.plans.sizing import cores
 from aftertaste.queries import audits, features, labelling, phrases, statistics, text
 from tests.support import assert_same_rows, column_of, frame, rows_of
 
@@ -93,6 +94,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_that_grows_on_demand_is_planned_for_its_full_size():
+    growing = {"spark.dynamicAllocation.enabled": "true", "spark.dynamicAllocation.maxExecutors": "100"}
+    idle = SimpleNamespace(defaultParallelism=2)
+    assert cores(SimpleNamespace(conf=growing | {"spark.executor.cores": "4"}, sparkContext=idle)) == 400
+
+
 @pytest.mark.parametrize(
     "query",
     [
