@@ -15,7 +15,8 @@ from aftertaste.jobs.end_to_end import StageFailed, run_end_to_end
 from aftertaste.jobs.ingestion import ingest_lines
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.ml.store import load_classifier
-from aftertaste.operators.ingest import classify_lines, records
+from aftertaste.operators.ingest import classify_lines, latest_records, records
+from aftertaste.plans.scratch import checkpoint
 from aftertaste.session import build_session
 from aftertaste.sources.csv_files import write_csv
 from aftertaste.sources.deliveries import read_delivered_files
@@ -51,7 +52,11 @@ def query(options: argparse.Namespace) -> None:
 
 def run(options: argparse.Namespace) -> None:
     """Label, reconcile, preprocess, enrich, train and score."""
-    run_end_to_end(build_session(), options.input, options.output, skip_labelling=options.skip_labelling)
+    spark, tables = build_session(), {}
+    if options.deliveries:
+        lines = read_delivered_files(spark, options.deliveries, numbered=True)
+        tables["reviews"] = checkpoint(latest_records(records(classify_lines(lines))))
+    run_end_to_end(spark, options.input, options.output, options.panel, options.skip_labelling, **tables)
 
 
 def ingest(options: argparse.Namespace) -> None:
@@ -80,7 +85,10 @@ def parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help=list_queries.__doc__).set_defaults(action=list_queries)
     command(query).add_argument("name", choices=available_queries(), metavar="NAME")
-    command(run).add_argument("--skip-labelling", action="store_true", help="use the labelled table if it exists")
+    add = command(run).add_argument
+    add("--deliveries", metavar="FOLDER", help="take the reviews from id|text files named *_train.csv or *_valid.csv")
+    add("--panel", metavar="MODULE:NAME", type=pkgutil.resolve_name, help="live annotators, in place of the call log")
+    add("--skip-labelling", action="store_true", help="use the labelled table if it exists")
     command(ingest)
     command(predict).add_argument("--model", required=True, metavar="FOLDER")
     return top

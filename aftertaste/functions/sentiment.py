@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aftertaste.functions.arrays import let, total
+from aftertaste.functions.arrays import let
 from aftertaste.functions.text import SPACE, Text, matches, or_empty
 
 # The method's published constants.
@@ -15,6 +15,8 @@ PER_EXCLAMATION, MAX_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 NORMALISER = 15
 
+_ALL_CAPITALS = r"\A(?=\P{Ll}*+\z)\P{Lu}*+\p{Lu}"
+
 
 def sentiment_tokens(text: Text) -> Column:
     """The words without ASCII punctuation at their ends, as far as two or more characters remain."""
@@ -22,49 +24,43 @@ def sentiment_tokens(text: Text) -> Column:
     return matches(text, f"{edge}[^{SPACE}]*{edge}")
 
 
-def compound_score(text: Text, tokens: Column, lowered: Column, entries: Column) -> Column:
-    """A score from -1 to 1, from the tokens as written, in lower case, and as lexicon entries.
+def compound_score(text: Text, tokens: str, lowered: str, entries: str) -> Column:
+    """A score from -1 to 1, from the columns that hold the tokens as written, in lower case, and as lexicon entries.
 
     An entry is a struct of valence, boost and negates, or null for an unlisted token.
     """
-    context = F.struct(
-        F.exists(tokens, lambda token: ~_in_capitals(token)).alias("mixed_case"),
-        (F.array_position(lowered, CONTRAST_WORD) - 1).alias("contrast_at"),
-    )
-
-    def valence_sum(known: Column) -> Column:
-        return total(F.transform(entries, lambda entry, at: _adjusted(entry["valence"], at, tokens, entries, known)))
-
-    raw = _to_decimals(let(context, valence_sum), 9)
+    raw = _to_decimals(F.expr(_valence_sum(tokens, lowered, entries)), 9)
     stressed = let(raw, lambda value: value + F.signum(value) * _punctuation_emphasis(or_empty(text)))
     return let(stressed, lambda value: _to_decimals(value / F.sqrt(value * value + NORMALISER), 4))
 
 
-def _to_decimals(value: Column, places: int) -> Column:
-    """Spark's `round` takes every double through a string. Adding zero turns -0.0 into 0.0."""
-    return F.rint(value * 10**places) / 10**places + 0.0
-
-
-def _in_capitals(token: Column) -> Column:
-    return token.rlike(r"\A(?=\P{Ll}*+\z)\P{Lu}*+\p{Lu}")
-
-
-def _adjusted(valence: Column, at: Column, tokens: Column, entries: Column, context: Column) -> Column:
-    emphasis = F.when(context["mixed_case"] & _in_capitals(tokens[at]), CAPITALS_EMPHASIS).otherwise(0.0)
-    factor = F.lit(1.0)
-    for distance, strength in enumerate(BOOST_BY_DISTANCE, start=1):
-        earlier = F.get(entries, at - distance)
-        emphasis += F.coalesce(earlier["boost"] * strength, F.lit(0.0))
-        factor *= F.when(earlier["negates"], NEGATION_FACTOR).otherwise(1.0)
-    pivot = context["contrast_at"]
-    contrast = F.when(at < pivot, BEFORE_CONTRAST).when(pivot.between(0, at - 1), AFTER_CONTRAST).otherwise(1.0)
-    return F.when(valence != 0, (valence + F.signum(valence) * emphasis) * factor * contrast).otherwise(0.0)
+def _valence_sum(tokens: str, lowered: str, entries: str) -> str:
+    """SQL for the sum of the adjusted valences. The outer lambda works out what holds for the whole text, once."""
+    earlier = [f"get({entries}, i - {distance})" for distance in range(1, len(BOOST_BY_DISTANCE) + 1)]
+    boosts = " + ".join(f"coalesce({entry}.boost * {share}D, 0D)" for entry, share in zip(earlier, BOOST_BY_DISTANCE))
+    negations = " * ".join(f"if({entry}.negates, {NEGATION_FACTOR}D, 1D)" for entry in earlier)
+    return f"""
+        transform(
+          array(struct(exists({tokens}, token -> token NOT RLIKE r'{_ALL_CAPITALS}') AS mixed_case,
+                       array_position({lowered}, '{CONTRAST_WORD}') - 1 AS contrast_at)),
+          whole -> aggregate(
+            transform({entries}, (entry, i) -> if(entry.valence != 0,
+              (entry.valence + signum(entry.valence) * ({boosts}
+                + if(whole.mixed_case AND {tokens}[i] RLIKE r'{_ALL_CAPITALS}', {CAPITALS_EMPHASIS}D, 0D)))
+              * {negations}
+              * CASE WHEN whole.contrast_at IN (-1, i) THEN 1D
+                     WHEN i < whole.contrast_at THEN {BEFORE_CONTRAST}D ELSE {AFTER_CONTRAST}D END,
+              0D)),
+            0D, (so_far, valence) -> so_far + valence))[0]"""
 
 
 def _punctuation_emphasis(text: Column) -> Column:
-    def occurrences(mark: str) -> Column:
-        return F.when(text.contains(mark), F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark))))
-
-    questions = occurrences("?")
+    exclamations, questions = (F.regexp_count(text, F.lit(mark)) for mark in ("!", r"\?"))
+    shouting = F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION
     asking = F.when(questions > 3, MANY_QUESTIONS).when(questions > 1, questions * PER_QUESTION).otherwise(0.0)
-    return F.least(F.coalesce(occurrences("!"), F.lit(0)), F.lit(MAX_EXCLAMATIONS)) * PER_EXCLAMATION + asking
+    return F.when(text.contains("!"), shouting).otherwise(0.0) + F.when(text.contains("?"), asking).otherwise(0.0)
+
+
+def _to_decimals(value: Column, places: int) -> Column:
+    """Rounding without the detour through a string that Spark's own takes. Adding zero turns -0.0 into 0.0."""
+    return F.rint(value * 10**places) / 10**places + 0.0

@@ -127,8 +127,10 @@ class TermVectorizerModel(Stage):
 class TermVectorizer(Learner):
     """From `terms` and `frequencies` to parallel arrays of indices, the commonest first, counts and TF-IDF weights."""
 
+    min_reviews: int = 1
+
     def _fit(self, dataset: DataFrame) -> TermVectorizerModel:
-        return TermVectorizerModel(Vocabulary.learn(dataset, frequent_first=True))
+        return TermVectorizerModel(Vocabulary.learn(dataset, frequent_first=True, min_reviews=self.min_reviews))
 
 
 @dataclass(eq=False)

@@ -48,10 +48,7 @@ def top_directions(rows: DataFrame, keys: str, values: str, n_components: int =
 
 def _iterate(data: DataFrame, n_head: int, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The top `k` directions within the head, and their images under the Gram matrix."""
-    width = min(k + SPARE_DIRECTIONS, n_head)
-    # Common terms dominate the strongest directions, which makes them a far better start than noise alone.
-    guess = np.eye(n_head, width) + np.random.default_rng(seed).normal(0, 1 / np.sqrt(n_head), (n_head, width))
-    guess[:width] = np.eye(width)
+    guess = _first_guess(data, n_head, min(k + SPARE_DIRECTIONS, n_head), seed)
     for _ in range(MAX_PASSES):
         basis = guess @ np.linalg.inv(np.linalg.cholesky(guess.T @ guess)).T
         images = _gram_times(data, basis.astype(np.float32))
@@ -64,10 +61,27 @@ def _iterate(data: DataFrame, n_head: int, k: int, seed: int) -> tuple[np.ndarra
     return basis @ rotation, images @ rotation
 
 
+def _first_guess(data: DataFrame, n_head: int, width: int, seed: int) -> np.ndarray:
+    """The terms with the most weight, which dominate the strongest directions, and noise to reach the other terms."""
+
+    def accumulate(batch: pa.RecordBatch, running: np.ndarray) -> None:
+        head = _head_entries(batch, n_head)
+        np.add.at(running, head.columns, np.square(head.values, dtype=running.dtype))
+
+    heaviest = np.argsort(-add_up(data, n_head, accumulate), kind="stable")[:width]
+    guess = np.random.default_rng(seed).normal(0, 1 / np.sqrt(n_head), (n_head, width))
+    guess[heaviest] = np.eye(width)
+    return guess
+
+
+def _head_entries(batch: pa.RecordBatch, n_head: int) -> SparseRows:
+    entries = SparseRows.of(batch["keys"], batch["values"])
+    return entries.where(entries.columns < n_head)
+
+
 def _gram_times(data: DataFrame, basis: np.ndarray) -> np.ndarray:
     def accumulate(batch: pa.RecordBatch, running: np.ndarray) -> None:
-        entries = SparseRows.of(batch["keys"], batch["values"])
-        head = entries.where(entries.columns < len(basis))
+        head = _head_entries(batch, len(basis))
         used, by_term = head.transposed()
         running.reshape(basis.shape)[used] += by_term.times(head.times(basis))
 
@@ -84,7 +98,7 @@ def _extend(data: DataFrame, directions: np.ndarray, images: np.ndarray) -> Vect
         for batch in batches:
             entries = SparseRows.of(batch["keys"], batch["values"])
             used, by_term = entries.where(entries.columns >= n_head).transposed()
-            left = entries.where(entries.columns < n_head).times(to_left)
+            left = _head_entries(batch, n_head).times(to_left)
             yield pa.record_batch({"key": used, "vector": as_lists(by_term.times(left))})
 
     def add_gram(batch: pa.RecordBatch, running: np.ndarray) -> None:

@@ -1,6 +1,7 @@
 """Text as a pretrained encoder reads it: token ids, mean embeddings, and batched inference on id sequences."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from aftertaste.functions.text import encoder_tokens
 from aftertaste.plans.batches import as_lists, as_matrix
 from aftertaste.plans.lookup import Lookup
+from aftertaste.plans.once import pin
 from aftertaste.plans.sizing import collect_up_to
 from aftertaste.plans.vectors import VectorTable
 
@@ -23,6 +25,9 @@ MAX_MODEL_TOKENS = 4_000_000
 # Takes ids and masks of shape (reviews, length), and returns logits of shape (reviews, classes).
 SequenceModel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Takes texts, and returns one row of numbers for each.
+SentenceEncoder = Callable[[list[str]], np.ndarray]
+
 
 def with_known_ids(rows: DataFrame, token_ids: Lookup, text: str, into: str) -> DataFrame:
     """Add the ids of the known ones among the tokens that fit the encoder's input."""
@@ -37,6 +42,20 @@ def embed_text(rows: DataFrame, token_ids: Lookup, vectors: VectorTable, text: s
     return vectors.mean(known.withColumn("n_known", F.size("_ids")), "_ids", "embedding").drop("_ids")
 
 
+def embed_with(
+    rows: DataFrame, load_encoder: Callable[[], SentenceEncoder], text: str = "text", batch_size: int = 32
+) -> DataFrame:
+    """Add the `embedding` that a sentence encoder of the user's gives. `load_encoder` runs once per task."""
+
+    @F.arrow_udf("array<float>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = load_encoder()
+        for texts in (batch.fill_null("").to_pylist() for batch in batches):
+            yield as_lists(np.concatenate([encoder(list(few)) for few in batched(texts, batch_size)], dtype=np.float32))
+
+    return pin(rows, text).withColumn("embedding", encode(text))
+
+
 def with_sequence_ids(rows: DataFrame, token_ids: Lookup, text: str = "text") -> DataFrame:
     """Add `sequence_ids`, the tokens' ids between a start and an end id, and whether they were `truncated` to fit."""
     room = SEQUENCE_LENGTH - 2

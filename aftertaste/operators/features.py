@@ -18,7 +18,7 @@ def with_sentiment(rows: DataFrame, lexicon: Lookup, text: str = "text") -> Data
     """Add `sentiment`, from -1 to 1, with rules for capitals, boosters, negation, contrast and punctuation."""
     tokens = rows.withColumn("_tokens", sentiment_tokens(text))
     tokens = tokens.withColumn("_lowered", F.transform("_tokens", lambda token: F.lower(token)))
-    score = compound_score(text, F.col("_tokens"), F.col("_lowered"), F.col("_entries"))
+    score = compound_score(text, "_tokens", "_lowered", "_entries")
     scored = lexicon.apply(tokens, F.col("_lowered"), "_entries").withColumn("sentiment", score)
     return scored.drop("_tokens", "_lowered", "_entries")
 

@@ -54,16 +54,14 @@ class Strings:
 
         `<name>_last` and `<name>_earlier` are the deleted places, from 1, or 0 for a deletion not made.
         """
-        text, last, earlier = F.col(self.name), f"{self.name}_last", f"{self.name}_earlier"
+        text, last, earlier = self.name, f"{self.name}_last", f"{self.name}_earlier"
+        reachable = self.rows.where(F.length(text) <= other.longest + MAX_DISTANCE).repartition(self.n_tasks, text)
         return (
-            self.rows.where(F.length(text) <= other.longest + MAX_DISTANCE)
-            .repartition(self.n_tasks, self.name)
-            .withColumn(last, F.explode(F.sequence(F.lit(0), F.length(text))))
-            .withColumn("remainder", _without(text, F.col(last)))
-            .withColumn(f"{last}_char", _code_point(text, F.col(last)))
-            .withColumn(earlier, F.explode(F.sequence(F.lit(0), F.greatest(F.col(last) - 1, F.lit(0)))))
-            .withColumn("remainder", _without(F.col("remainder"), F.col(earlier)))
-            .withColumn(f"{earlier}_char", _code_point(text, F.col(earlier)))
+            reachable.selectExpr("*", f"explode(sequence(0, length({text}))) AS {last}")
+            .selectExpr("*", *_deletion(text, last, "shorter"))
+            .selectExpr("*", f"explode(sequence(0, greatest({last} - 1, 0))) AS {earlier}")
+            .selectExpr("*", *_deletion("shorter", earlier, "remainder"))
+            .drop("shorter")
         )
 
 
@@ -103,19 +101,19 @@ def _meet(one: Strings, other: Strings) -> DataFrame:
     return many.repartition(large.n_tasks, "remainder").join(hashed, "remainder")
 
 
-def _without(text: Column, place: Column) -> Column:
-    return F.when(place > 0, F.overlay(text, F.lit(""), place, 1)).otherwise(text)
-
-
-def _code_point(text: Column, place: Column) -> Column:
-    return F.ascii(F.substr(text, place, F.lit(1)))
+def _deletion(text: str, place: str, into: str) -> list[str]:
+    """SQL for `text` without the character at `place`, and for that character's code point."""
+    return [
+        f"if({place} > 0, overlay({text}, '', {place}, 1), {text}) AS {into}",
+        f"ascii(substr({text}, {place}, 1)) AS {place}_char",
+    ]
 
 
 def _distance() -> Column:
-    """The cost of the alignment that a joined pair of variants stands for, or null if it is more than two."""
+    """The cost of the edits that a joined pair of variants stands for; null above two. The least is the distance."""
 
     def one_edit(in_word: str, in_term: str, shift: int = 0) -> str:
-        """A deletion on each side is one substitution at the same place, or one swap if a character moved by one."""
+        """A deletion on each side is a swap if the same character moved by one, or else a substitution in place."""
         gap = f"term_{in_term} - word_{in_word} - ({shift})"
         return f"({gap} = if(word_{in_word}_char = term_{in_term}_char, 1, 0))"
 

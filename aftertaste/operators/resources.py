@@ -26,6 +26,11 @@ def listed(word_lists: DataFrame, *kinds: str) -> DataFrame:
     return word_lists.where(F.col("kind").isin(*kinds)).select("word")
 
 
+def with_extra_stopwords(catalog: Catalog) -> Catalog:
+    """A catalog in which the words of kind 'extra_stopword' are stopwords too, for every job and saved model."""
+    return catalog.replacing(word_lists=catalog["word_lists"].replace("extra_stopword", "stopword", ["kind"]))
+
+
 class Resources:
     """The resources of a catalog. Keep one instance for as long as its tables do not change."""
 

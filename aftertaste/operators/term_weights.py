@@ -33,14 +33,15 @@ class Vocabulary:
     size: int
 
     @classmethod
-    def learn(cls, training: DataFrame, frequent_first: bool = False) -> "Vocabulary":
-        """Index all terms from 0 without gaps: in code point order, or with `frequent_first` by falling n_reviews."""
+    def learn(cls, training: DataFrame, frequent_first: bool = False, min_reviews: int = 1) -> "Vocabulary":
+        """Index the terms from 0 without gaps: in code point order, or with `frequent_first` by falling n_reviews."""
         # Every review also yields one null, so the same pass counts the reviews.
         found = training.select(F.explode(F.array_append("terms", None)).alias("term"))
         counts = checkpoint(found.groupBy("term").agg(F.count("*").alias("n_reviews")))
-        size, n = counts.agg(F.count("term"), F.coalesce(F.max("n_reviews"), F.lit(0))).first()
+        wanted = F.col("term").isNotNull() & (F.col("n_reviews") >= min_reviews)
+        size, n = counts.agg(F.count_if(wanted), F.coalesce(F.max("n_reviews"), F.lit(0))).first()
         order = [F.desc("n_reviews"), "term"] if frequent_first else ["term"]
-        indexed = number_rows(counts.dropna(subset="term"), order, "term_index", start=0)
+        indexed = number_rows(counts.where(wanted), order, "term_index", start=0)
         return cls(indexed.withColumn("idf", F.log((1 + n) / (1 + F.col("n_reviews"))) + 1), size)
 
     def term_rows(self, rows: DataFrame, *keep: str, weighted: bool = True) -> DataFrame:

@@ -81,8 +81,9 @@ def first_attempts(parsed: DataFrame, n: int) -> DataFrame:
 
 def replay_until_rated(parsed: DataFrame) -> DataFrame:
     """Per pair: its first `rating`, and `n_calls`, the distinct calls up to that one, or all if none is rated."""
-    calls = checkpoint(parsed.select(*PAIR, *CALL_ORDER, "rating").distinct())
-    ends = calls.groupBy(*PAIR).agg(F.min(timed_vote()).alias("vote"))
-    reached = F.col("vote").isNull() | (F.struct(*CALL_ORDER, "rating") <= F.col("vote"))
-    replayed = salted_join(calls, ends, PAIR, spread_by=["call_id"]).where(reached)
-    return replayed.groupBy(*PAIR).agg(F.max("rating").alias("rating"), F.count("*").alias("n_calls"))
+    calls = checkpoint(parsed.select(*PAIR, *CALL_ORDER, "rating"))
+    votes = calls.dropna(subset="rating").groupBy(*PAIR).agg(F.min(timed_vote()).alias("vote"))
+    failures = salted_join(calls.where(F.col("rating").isNull()).distinct(), votes, PAIR, ["call_id"], how="left")
+    on_the_way = failures.where(F.col("vote").isNull() | (F.struct(*CALL_ORDER, "rating") < F.col("vote")))
+    replayed = votes.unionByName(on_the_way.select(*votes.columns))
+    return replayed.groupBy(*PAIR).agg(F.max("vote.rating").alias("rating"), F.count("*").alias("n_calls"))

@@ -28,6 +28,8 @@ def number_rows(rows: DataFrame, order: Order, into: str, within: Sequence[str]
         .sortWithinPartitions(*within, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+    if not within and ranged.rdd.getNumPartitions() == 1:
+        return ranged.select(*rows.columns, (F.col("_serial") + start).alias(into))
     keys = ["_range", *within]
     sizes = ranged.groupBy(*keys).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
     before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")

@@ -2,7 +2,9 @@
 
 import csv
 import shutil
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,6 +12,8 @@ from aftertaste.__main__ import main
 from aftertaste.jobs import end_to_end, modelling
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.ml.classifiers import MODEL_NAMES, recipes
+from aftertaste.operators.annotate import ClientPanel
+from aftertaste.operators.clients import Annotator
 from aftertaste.operators.labels import ANNOTATORS, class_sizes
 from aftertaste.operators.resources import Resources
 from aftertaste.queries.labelling_sql import LABELLED_REVIEWS
@@ -100,6 +104,18 @@ def test_a_failed_run_stops_and_its_restart_goes_through_without_word_lists_or_r
     assert {row["doc_id"]: row["prediction"] for row in exported(tmp_path / "scores")} == {"1": "1", "2": "0"}
 
 
+def test_delivered_files_can_be_labelled_by_live_annotators_from_the_command_line(spark, tmp_path, monkeypatch):
+    # A made-up client and delivery. There are no language resources, so the run ends after the labels.
+    keen = Annotator(lambda: lambda request: "1" if "good" in request["text"] else "-1")
+    monkeypatch.setitem(sys.modules, "my_clients", SimpleNamespace(panel=ClientPanel({"keen": keen}, ["keen"])))
+    delivery = tmp_path / "1_train.csv"
+    delivery.write_text("|input;\n1|bad;\n2|bad;\n1|good after all;;\n")
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path / "output"), "--deliveries", str(delivery)]
+    assert main(["run", *folders, "--panel", "my_clients:panel"]) == 1
+    final = Workspace(spark, str(tmp_path / "output"))["final_labels"].read()
+    assert_same_rows(final, [(1, "good after all", 1, "votes"), (2, "bad", 0, "votes")])
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_can_be_listed_and_run_by_name(small_dir, capsys):
     assert main(["list"]) == main(["query", "top_words", "--input", small_dir]) == 0

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from aftertaste.ml import classifiers
+from aftertaste.ml.heads import Logistic
 from aftertaste.ml.stages import Scaler, TermVectorizer
 from aftertaste.ml.store import load_classifier, save_classifier
 from aftertaste.operators import encoder
@@ -122,3 +123,19 @@ def test_a_supplied_sequence_model_gets_batches_of_the_set_size(spark):
     encoded = encoder.encode_sequences(reviews, Resources(Catalog(spark)).token_ids)
     scored = encoder.batch_predict(encoded, lambda: model, batch_size=3)
     assert column_of(scored, "prediction") == [0, 0, 1] * 4
+
+
+def test_a_supplied_sentence_encoder_feeds_a_logistic_regression(spark):
+    def letter_counts(batch):
+        assert len(batch) <= 2
+        return np.array([[text.count("a"), text.count("b")] for text in batch])
+
+    reviews = frame(spark, "doc_id bigint, text string, target int", [(0, "aaa", 1), (1, "bbb", 0), (2, None, 0)])
+    embedded = encoder.embed_with(reviews.coalesce(1), lambda: letter_counts, batch_size=2)
+    chances = column_of(Logistic("chance", ["embedding"]).fit(embedded).transform(embedded), "chance")
+    assert chances[0] > 0.5 > chances[2] > chances[1]
+
+
+def test_rare_terms_can_be_left_out_of_a_vocabulary(spark):
+    reviews = with_terms(texts(spark, "zz aa zz", "zz", None))
+    assert column_of(TermVectorizer(min_reviews=2).fit(reviews).transform(reviews), "term_counts") == [[2], [1], []]

@@ -61,6 +61,8 @@ def test_rows_are_numbered_across_many_ranges(spark):
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = frame(unmerged, "kind string, value int", values)
     assert_same_rows(number_rows(rows, [F.desc("value")], "place", within=["kind"]), expected)
+    overall = [(value, place) for place, value in enumerate(sorted(value for _, value in values))]
+    assert_same_rows(number_rows(rows.select("value"), ["value"], "place", start=0), overall)
 
 
 def test_tallies_count_within_the_row(spark):

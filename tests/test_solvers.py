@@ -66,6 +66,15 @@ def test_svd_finds_orthonormal_directions_of_nearly_the_largest_strength(spark,
     np.testing.assert_allclose(strengths, exact, rtol=0.05)
 
 
+def test_svd_finds_groups_of_copies_that_share_no_term_with_other_texts(spark):
+    background = term_matrix(1500, 300)
+    copies = np.repeat(np.repeat(np.eye(12), 3, axis=1), 15, axis=0)
+    matrix = np.block([[background, np.zeros((1500, 36))], [np.zeros((180, 300)), copies]])
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+    _, factors = directions_of(spark, matrix, 20)
+    np.testing.assert_allclose(np.linalg.norm(factors, axis=0), np.linalg.svd(matrix, compute_uv=False)[:20], rtol=0.05)
+
+
 def test_svd_of_a_matrix_of_low_rank(spark):
     directions, factors = directions_of(spark, np.full((3, 4), 0.5), 100)
     np.testing.assert_allclose(directions.T @ directions, np.eye(3), atol=1e-6)

@@ -11,7 +11,7 @@ from aftertaste.functions.replies import rating_of, verdict_of
 from aftertaste.operators.features import with_sentiment
 from aftertaste.operators.normalize import clean_text, light_clean, normalize
 from aftertaste.operators.phrases import PhraseRules
-from aftertaste.operators.resources import Resources
+from aftertaste.operators.resources import Resources, with_extra_stopwords
 from aftertaste.sources.catalog import Catalog
 from tests.awkward_rows import ASTRAL_LETTER, NO_BREAK, THUMB, TONE, ZERO_WIDTH
 from tests.support import column_of, table, texts
@@ -132,5 +132,11 @@ def test_normalisation_corrects_then_lemmatises_once_then_drops_stopwords(spark)
     assert column_of(normalized, "final_text") == ["pasta pestos good !", "I", "", ""]
 
 
+def test_extra_stopwords_apply_on_request(spark):
+    catalog = Catalog(spark, word_lists=table(spark, "word_lists", [("the", "stopword"), ("oh", "extra_stopword")]))
+    normalized = normalize(texts(spark, "Oh the soup"), Resources(with_extra_stopwords(catalog)))
+    assert column_of(normalized, "final_text") == ["soup"]
+
+
 def test_without_any_resources_normalisation_only_cleans(spark):
     assert column_of(normalize(texts(spark, "The psata!"), Resources(Catalog(spark))), "final_text") == ["the psata !"]
