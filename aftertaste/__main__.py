@@ -66,10 +66,10 @@ def ingest(options: argparse.Namespace) -> None:
 
 
 def predict(options: argparse.Namespace) -> None:
-    """Score the records of id|text files with a saved model, and write a new CSV folder."""
+    """Score the records of id|text files with a saved model, and write the predictions as CSV."""
     spark = build_session()
     reviews = records(classify_lines(read_delivered_files(spark, options.input))).select("doc_id", "text")
-    write_csv(load_classifier(spark, options.model).transform(reviews), options.output, replace=False)
+    log.info("Wrote %s", write_csv(load_classifier(spark, options.model).transform(reviews), options.output))
 
 
 def parser() -> argparse.ArgumentParser:

@@ -134,8 +134,7 @@ def _fit_chains(rows: DataFrame, chains: Mapping[str, Sequence[Stage | Learner]]
         later = {}
         if unfinished:
             output = stage.transform(rows)
-            forks = len({rest[0] for rest in unfinished.values()}) > 1
-            later = _fit_chains(checkpoint(output) if forks else output, unfinished)
+            later = _fit_chains(checkpoint(output) if stage.worth_storing else output, unfinished)
         return {name: [stage, *later.get(name, [])] for name in branches[step]}
 
     return {name: chain for grown in map_together(rows.sparkSession, grow, branches) for name, chain in grown.items()}

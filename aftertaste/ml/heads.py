@@ -4,8 +4,9 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, ProbabilisticClassificationModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,16 +75,15 @@ class Logistic(Learner):
 class MllibModel(Stage):
     into: str
     inputs: Sequence[str]
-    model: ProbabilisticClassificationModel
+    model: PipelineModel
 
     @property
     def n_features(self) -> int:
-        return self.model.numFeatures
+        return self.model.stages[-1].numFeatures
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.model.transform(dataset.withColumn("_features", _as_vector(self.inputs)))
-        probability = vector_to_array(F.col("_chances"))[1]
-        return scored.withColumn(self.into, probability).drop("_features", "_chances", "_class")
+        return scored.select(*dataset.columns, vector_to_array(F.col("_chances"))[1].alias(self.into))
 
 
 @dataclass(eq=False)
@@ -94,20 +94,19 @@ class MllibLearner(Learner):
     inputs: Sequence[str]
 
     @abstractmethod
-    def _estimator(self, n_features: int) -> Estimator: ...
+    def _train(self, vectors: DataFrame, width: int) -> PipelineModel:
+        """Fit on rows of `label`, `weight` and `_features`, a vector of `width` numbers."""
 
     def _fit(self, dataset: DataFrame) -> MllibModel:
-        data = checkpoint(dataset.select("target", *self.inputs))
-        sizes = class_sizes(data)
+        sizes = class_sizes(dataset)
         if not sum(sizes):
             raise ValueError("There are no labelled reviews to fit on")
-        (width,) = data.select(F.size(F.concat(*self.inputs))).first()
-        tasks = partitions_for(data.sparkSession, sum(sizes) * width, MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK)
-        weight = weight_column(balanced_weights(sizes)).alias("weight")
-        vectors = data.coalesce(tasks).select("target", weight, _as_vector(self.inputs).alias("_features"))
-        estimator = self._estimator(width).setLabelCol("target").setFeaturesCol("_features")
-        estimator.setProbabilityCol("_chances").setPredictionCol("_class").setRawPredictionCol("")
-        return MllibModel(self.into, self.inputs, estimator.fit(vectors))
+        (width,) = dataset.select(F.size(F.concat(*self.inputs))).first()
+        tasks = partitions_for(dataset.sparkSession, sum(sizes) * width, MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK)
+        vectors = dataset.select("target", weight_column(balanced_weights(sizes)), _as_vector(self.inputs))
+        model = self._train(vectors.toDF("label", "weight", "_features").coalesce(tasks), width)
+        model.stages[-1].setProbabilityCol("_chances").setPredictionCol("").setRawPredictionCol("")
+        return MllibModel(self.into, self.inputs, model)
 
 
 @dataclass(eq=False)
@@ -119,22 +118,36 @@ class BoostedTrees(MllibLearner):
     learning_rate: float = 0.05
     seed: int = 42
 
-    def _estimator(self, n_features: int) -> Estimator:
-        trees = GBTClassifier(maxIter=self.n_trees, maxDepth=self.max_depth, stepSize=self.learning_rate)
-        return trees.setSeed(self.seed).setWeightCol("weight")
+    def _train(self, vectors: DataFrame, width: int) -> PipelineModel:
+        trees = GBTClassifier(
+            featuresCol="_features",
+            weightCol="weight",
+            maxIter=self.n_trees,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            seed=self.seed,
+        )
+        # Each level of each tree is a job that carries the lineage of its input.
+        return Pipeline(stages=[trees]).fit(checkpoint(vectors))
 
 
 @dataclass(eq=False)
 class Network(MllibLearner):
-    """A feed-forward network with one hidden layer, for log loss without class weights."""
+    """A feed-forward network with one hidden layer, for log loss without class weights.
+
+    On standardised inputs it gets further in twenty passes than it does in fifty on raw embeddings.
+    """
 
     hidden_units: int = 16
-    max_iterations: int = 50
+    max_iterations: int = 20
     seed: int = 42
 
-    def _estimator(self, n_features: int) -> Estimator:
-        layers = [n_features, self.hidden_units, 2]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=self.max_iterations, seed=self.seed)
+    def _train(self, vectors: DataFrame, width: int) -> PipelineModel:
+        standardise = StandardScaler(inputCol="_features", outputCol="_standard", withMean=True)
+        network = MultilayerPerceptronClassifier(
+            featuresCol="_standard", layers=[width, self.hidden_units, 2], maxIter=self.max_iterations, seed=self.seed
+        )
+        return Pipeline(stages=[standardise, network]).fit(vectors)
 
 
 def _as_vector(inputs: Sequence[str]) -> Column:

@@ -63,16 +63,14 @@ def fit_logistic(
     """Fit `target` on the `dense` array columns and, given `values`, on terms indexed by falling frequency."""
     term_keys, term_values = (F.col(keys), F.col(values)) if values else (F.array(), F.array())
     terms = [term_keys.cast("array<bigint>").alias("keys"), term_values.cast("array<double>").alias("values")]
-    stored = checkpoint(rows.select("target", *dense, *terms, F.monotonically_increasing_id().alias("row")))
-    negatives, positives, n_terms, *widths = stored.agg(
-        *(F.count_if(F.col("target") == label) for label in (0, 1)),
-        F.coalesce(F.max(F.array_max("keys")) + 1, F.lit(0)),
-        *(F.max(F.size(column)) for column in dense),
-    ).first()
-    if not negatives + positives:
+    inputs = rows.select("target", *dense, *terms)
+    last_term = F.coalesce(F.max(F.array_max("keys")), F.lit(-1))
+    *sizes, n_terms = inputs.agg(*(F.count_if(F.col("target") == label) for label in (0, 1)), last_term + 1).first()
+    if not sum(sizes):
         raise ValueError("There are no labelled reviews to fit on")
-    objective = _Objective(dict(zip(dense, widths)), min(n_terms, HEAD_TERMS), balanced_weights((negatives, positives)))
-    with for_passes(stored, (negatives + positives) * (objective.n_dense + NUMBERS_PER_TEXT)) as data:
+    widths = dict(zip(dense, inputs.select(*map(F.size, dense)).first()))
+    objective = _Objective(widths, min(n_terms, HEAD_TERMS), balanced_weights(sizes))
+    with for_passes(inputs, sum(sizes) * (objective.n_dense + NUMBERS_PER_TEXT)) as data:
         head = _minimise(objective, data.withColumn("offset", F.lit(0.0)), np.zeros(objective.size), max_iterations)
         tail = None
         if n_terms > HEAD_TERMS:
@@ -118,7 +116,7 @@ class _Objective:
     def slope(self, data: DataFrame, point: np.ndarray) -> _Slope:
         """One pass over the data."""
         length = 1 + 2 * self.size + self.n_coupled**2
-        sums = add_up(data.drop("row"), length, lambda batch, running: self._add_batch(batch, point, running))
+        sums = add_up(data, length, lambda batch, running: self._add_batch(batch, point, running))
         loss, gradient, diagonal, curvature = self._parts(sums)
         # The intercept's token penalty keeps the curvature invertible when only one class occurs.
         penalty = np.concatenate([[1e-9], np.ones(self.size - 1)])
@@ -220,7 +218,8 @@ def _include_rare_terms(
     """
     has_rare = F.exists("keys", lambda key: key >= objective.n_terms)
     rare = F.filter(F.arrays_zip("keys", "values"), lambda entry: entry["keys"] >= objective.n_terms)
-    plain, affected = data.where(~has_rare).withColumn("offset", F.lit(0.0)), data.where(has_rare)
+    plain = data.where(~has_rare).withColumn("offset", F.lit(0.0))
+    affected = checkpoint(data.where(has_rare).withColumn("row", F.monotonically_increasing_id()))
     entries = affected.select("row", F.inline(rare)).toDF("row", "key", "value")
     tail = entries.select("key", F.lit(0.0).alias("coefficient")).distinct()
     shifted = affected.withColumn("offset", F.lit(0.0))
@@ -230,7 +229,7 @@ def _include_rare_terms(
         tail = checkpoint(_step_rare_terms(tail, scored, rare, weight_column(objective.class_weights)))
         offsets = entries.join(tail, "key").groupBy("row").agg(F.expr("sum(value * coefficient) AS offset"))
         shifted = checkpoint(affected.join(offsets, "row"))
-        head = _minimise(objective, plain.unionByName(shifted), head, max_iterations)
+        head = _minimise(objective, plain.unionByName(shifted.drop("row")), head, max_iterations)
         if _is_negligible(*tail.agg(F.sum("gain"), F.count("*")).first()):
             break
     return head, tail.select("key", F.array("coefficient").alias("vector"))

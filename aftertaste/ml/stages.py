@@ -18,9 +18,14 @@ from aftertaste.plans.vectors import VectorTable
 
 @dataclass(eq=False)
 class Stage(Transformer):
-    """A transformer whose whole state is in its fields. `tables` names the resource tables that it reads."""
+    """A transformer whose whole state is in its fields.
+
+    `tables` names the resource tables that it reads. `worth_storing` marks an output that is small but slow to
+    compute; dense vectors are the opposite, many times the size of their text and quick to compute again.
+    """
 
     tables: ClassVar[tuple[str, ...]] = ()
+    worth_storing: ClassVar[bool] = False
 
     def __post_init__(self):
         Transformer.__init__(self)
@@ -118,6 +123,7 @@ class Scaler(Learner):
 @dataclass(eq=False)
 class TermVectorizerModel(Stage):
     vocabulary: Vocabulary
+    worth_storing = True
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.vocabulary.vectorize(dataset)

@@ -33,13 +33,13 @@ def top_directions(rows: DataFrame, keys: str, values: str, n_components: int =
     `keys` are term indices by falling frequency. There are never more components than rows or terms.
     """
     spark = rows.sparkSession
-    stored = checkpoint(rows.select(keys, F.col(values).cast("array<float>")).toDF("keys", "values"))
-    n_rows, n_terms = stored.agg(F.count("*"), F.coalesce(F.max(F.array_max("keys")) + 1, F.lit(0))).first()
+    matrix = rows.select(keys, F.col(values).cast("array<float>")).toDF("keys", "values")
+    n_rows, n_terms = matrix.agg(F.count("*"), F.coalesce(F.max(F.array_max("keys")) + 1, F.lit(0))).first()
     k = min(n_components, n_rows, n_terms)
     if k == 0:
         return VectorTable.from_matrix(spark, np.zeros((0, 0)))
     n_head = min(n_terms, max(HEAD_TERMS, k))
-    with for_passes(stored, n_rows * k) as data:
+    with for_passes(matrix, n_rows * k) as data:
         directions, images = _iterate(data, n_head, k, seed)
         if n_terms == n_head:
             return VectorTable.from_matrix(spark, directions * _signs(directions))

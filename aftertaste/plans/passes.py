@@ -21,13 +21,13 @@ Accumulate = Callable[[pa.RecordBatch, np.ndarray], None]
 
 
 @contextmanager
-def for_passes(checkpointed: DataFrame, n_numbers: int) -> Iterator[DataFrame]:
-    """Cache rows in as many tasks as a pass over `n_numbers` is worth. Lost blocks come back from the checkpoint."""
-    rows = checkpointed.coalesce(math.ceil(n_numbers / MIN_NUMBERS_PER_TASK)).persist()
+def for_passes(rows: DataFrame, n_numbers: int) -> Iterator[DataFrame]:
+    """Cache rows in as many tasks as a pass over `n_numbers` is worth. Lost blocks are rebuilt from their lineage."""
+    cached = rows.coalesce(math.ceil(n_numbers / MIN_NUMBERS_PER_TASK)).persist()
     try:
-        yield rows
+        yield cached
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def add_up(rows: DataFrame, size: int, accumulate: Accumulate, dtype: type = np.float64) -> np.ndarray:

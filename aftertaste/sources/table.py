@@ -1,12 +1,5 @@
-"""Stored tables whose writes either happen completely or not at all.
+"""Stored Parquet tables whose writes happen completely or not at all, and whose upserts write only what changed."""
 
-Every write is an ordinary Spark write into a new numbered Parquet folder, and counts once Spark has put its
-_SUCCESS marker there. Readers take the latest snapshot and the changes after it. Nothing is overwritten or deleted,
-so a stopped job leaves the previous table, and running readers are never disturbed. Folders older than the latest
-snapshot are left to the storage's retention rules. A table has one writer at a time.
-"""
-
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from aftertaste.sources import storage
 from aftertaste.sources.catalog import empty_frame
+from aftertaste.sources.versions import Versions
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -23,8 +17,6 @@ Merge = Callable[[DataFrame], DataFrame]
 COMPACT_AFTER_WRITES = 16
 COMPACT_AFTER_SHARE = 0.1
 
-_FOLDER = re.compile(r"(?P<version>\d{10})-(?P<kind>snapshot|changes)(?:-(?P<tag>.+))?")
-
 
 class Table:
     """A table under `path`. With a `key`, added rows are upserts.
@@ -37,22 +29,22 @@ class Table:
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), merge: Merge | None = None
     ):
         self.spark = spark
-        self.path = path
+        self._versions = Versions(spark, path)
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._key = list(key)
         self._merge = merge or self._last_written
 
     def exists(self) -> bool:
-        return any(self._current())
+        return any(self._versions.current())
 
     def has(self, tag: str) -> bool:
         """Whether rows were added under `tag`."""
-        return any(folder["tag"] == tag and self._is_complete(folder) for folder in self._folders())
+        return self._versions.has(tag)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was ever written."""
-        snapshot, changes = self._current()
+        snapshot, changes = self._versions.current()
         if not self._key or len(snapshot + changes) <= 1:
             return self._scan(snapshot + changes).drop("_version")
         if not snapshot or self._are_sizeable(changes, snapshot):
@@ -68,36 +60,17 @@ class Table:
 
     def add(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Append `rows`, or upsert them (at most one per key) into a keyed table. Returns them as stored."""
-        return self._write(rows, f"changes-{tag}" if tag else "changes")
+        return self._write(rows, "changes", tag)
 
     def compact_if_due(self) -> None:
-        snapshot, changes = self._current()
+        snapshot, changes = self._versions.current()
         if len(changes) >= COMPACT_AFTER_WRITES and self._are_sizeable(changes, snapshot):
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
-        version = max((int(folder["version"]) for folder in self._folders()), default=0) + 1
-        path = f"{self.path}/{version:010d}-{suffix}"
+    def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         typed = [f"cast(`{field.name}` as {field.dataType.simpleString()}) as `{field.name}`" for field in self._fields]
-        writer = rows.selectExpr(*typed, f"{version} as _version").write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self._scan([path]).drop("_version")
-
-    def _folders(self) -> list[re.Match]:
-        return [folder for name in storage.children(self.spark, self.path) if (folder := _FOLDER.fullmatch(name))]
-
-    def _is_complete(self, folder: re.Match) -> bool:
-        return storage.exists(self.spark, f"{self.path}/{folder[0]}/_SUCCESS")
-
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The path of the latest complete snapshot, if any, and those of the complete changes after it."""
-        changes = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            path = f"{self.path}/{folder[0]}"
-            if folder["kind"] == "snapshot":
-                return [path], changes
-            changes.append(path)
-        return [], changes
+        numbered = rows.selectExpr(*typed, f"{self._versions.next_number()} as _version")
+        return self._scan([self._versions.write(numbered.write.format("parquet"), kind, tag)]).drop("_version")
 
     def _are_sizeable(self, changes: list[str], snapshot: list[str]) -> bool:
         changed, base = (sum(storage.stored_bytes(self.spark, path) for path in paths) for paths in (changes, snapshot))

@@ -18,14 +18,15 @@ from aftertaste.operators.labels import ANNOTATORS, class_sizes
 from aftertaste.operators.resources import Resources
 from aftertaste.queries.labelling_sql import LABELLED_REVIEWS
 from aftertaste.sources.catalog import Catalog
+from aftertaste.sources.csv_files import current_csv
 from tests.optimum import macro_f1
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
-def exported(folder) -> list[dict]:
+def exported(spark, folder) -> list[dict]:
     """The rows of a CSV folder, read by something other than Spark."""
     rows = []
-    for file in Path(folder).glob("*.csv"):
+    for file in Path(current_csv(spark, str(folder))).glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return rows
@@ -57,7 +58,7 @@ def test_saved_models_reproduce_the_training_report_and_the_files_hold_the_retur
         ("practical", test, "prediction", "embedding_lr"),
         ("best", test, "prediction", "neural_classifier"),
     ]:
-        written = [(row["text"], float(row[column])) for row in exported(workspace.result_folder(folder))]
+        written = [(row["text"], float(row[column])) for row in exported(spark, workspace.result_folder(folder))]
         assert sorted(written) == sorted(zip(rows.text.fillna(""), rows[model]))
 
 
@@ -94,14 +95,14 @@ def test_a_failed_run_stops_and_its_restart_goes_through_without_word_lists_or_r
     assert train.final_text_enriched.notna().all() and valid[["target", "final_text_enriched"]].isna().all(axis=None)
     assert min(macro_f1(train.target, train.practical), macro_f1(train.target, train.best)) >= 0.8
     assert {folder.name for folder in (output / "models").iterdir()} == set(MODEL_NAMES)
-    assert len(exported(workspace.result_folder("best"))) == len(valid) > 0
+    assert len(exported(spark, workspace.result_folder("best"))) == len(valid) > 0
 
     # A made-up delivery, scored from the model's folder alone.
     delivery = tmp_path / "1_valid.csv"
     delivery.write_text("|input\n1|Superb , tasty soup !\n2|Awful food and a rude waiter .\n")
     model = workspace.model_folder("embedding_lr")
     assert main(["predict", "--input", str(delivery), "--model", model, "--output", str(tmp_path / "scores")]) == 0
-    assert {row["doc_id"]: row["prediction"] for row in exported(tmp_path / "scores")} == {"1": "1", "2": "0"}
+    assert {row["doc_id"]: row["prediction"] for row in exported(spark, tmp_path / "scores")} == {"1": "1", "2": "0"}
 
 
 def test_delivered_files_can_be_labelled_by_live_annotators_from_the_command_line(spark, tmp_path, monkeypatch):
