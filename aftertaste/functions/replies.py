@@ -13,7 +13,6 @@ RATING_SCALE = (-1, 0, 1)
 # An integer that fits 32 bits.
 INTEGER = "[+-]?[0-9]{1,9}"
 
-_ENVELOPE = "array<struct<choices: array<variant>, end_of_body: bigint>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -31,14 +30,20 @@ def reply_of(status: Column, body: Column) -> Column:
     seal = F.xxhash64(body)
     envelope = F.concat(F.lit("["), body, F.lit(',{"end_of_body":'), seal.cast("string"), F.lit("}]"))
 
-    def content(parsed: Column) -> Column:
-        first_choice, is_whole = F.get(F.get(parsed, 0)["choices"], 0), F.get(parsed, 1)["end_of_body"] == seal
-        return F.when(is_whole, F.try_variant_get(first_choice, "$.message.content", "variant"))
-
-    def if_string(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-    return F.when(succeeded(status), let(let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), content), if_string))
+    def first_choice(choice_type: str) -> Column:
+        schema = f"array<struct<choices: array<{choice_type}>, end_of_body: bigint>>"
+        return let(
+            F.from_json(envelope, schema, _STRICT_JSON),
+            lambda parsed: F.when(F.get(parsed, 1)["end_of_body"] == seal, F.get(F.get(parsed, 0)["choices"], 0)),
+        )
+
+    # A schema cannot read choices of mixed shapes, and a variant cannot hold a repeated key. Both are valid JSON.
+    content = F.coalesce(
+        first_choice("struct<message: struct<content: variant>>")["message"]["content"],
+        F.try_variant_get(first_choice("variant"), "$.message.content", "variant"),
+    )
+    text = let(content, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
+    return F.when(succeeded(status), text)
 
 
 def rating_of(reply: Column, strict: bool = False) -> Column:

@@ -1,9 +1,8 @@
 """Class-balanced logistic regression that reaches its optimum in few passes over the data.
 
-The objective is half the sum of squared coefficients plus the weighted log loss; the intercept is free. Word counts
-make it so ill-conditioned that plain L-BFGS, as in MLlib, reads the data hundreds of times. Here each pass also adds
-up the curvature: in full for the dense features and the most common terms, and along the diagonal for other terms.
-With it, dense models take Newton steps, and sparse ones take L-BFGS steps that start from it.
+Word counts make the objective so ill-conditioned that plain L-BFGS, as in MLlib, reads the data hundreds of times.
+Here each pass also measures the curvature (see `log_loss`). With it, dense models take Newton steps, and sparse ones
+take L-BFGS steps that start from it.
 
 Coefficients of up to `HEAD_TERMS` terms are broadcast. Those of any further, rarer terms stay in a table and are
 updated by joins, in turn with the others, so the vocabulary has no limit and the optimum is the same.
@@ -11,7 +10,7 @@ updated by joins, in turn with the others, so the vocabulary has no limit and th
 
 from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.functions.arrays import total
+from aftertaste.ml.log_loss import Layout, LogLoss, Slope, squared_length
 from aftertaste.operators.labels import balanced_weights, weight_column
-from aftertaste.plans.batches import SparseRows, as_matrix
-from aftertaste.plans.passes import add_up, for_passes
+from aftertaste.plans.batches import as_matrix
+from aftertaste.plans.passes import for_passes
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.vectors import VectorTable
 
 HEAD_TERMS = 1 << 20
-COUPLED_TERMS = 512
 REMEMBERED_STEPS = 32
 
 # The work on a review's terms, counted in dense features.
@@ -64,116 +63,41 @@ def fit_logistic(
     term_keys, term_values = (F.col(keys), F.col(values)) if values else (F.array(), F.array())
     terms = [term_keys.cast("array<bigint>").alias("keys"), term_values.cast("array<double>").alias("values")]
     inputs = rows.select("target", *dense, *terms)
-    last_term = F.coalesce(F.max(F.array_max("keys")), F.lit(-1))
-    *sizes, n_terms = inputs.agg(*(F.count_if(F.col("target") == label) for label in (0, 1)), last_term + 1).first()
+    *sizes, n_terms, typical, longest = inputs.agg(
+        *(F.count_if(F.col("target") == label) for label in (0, 1)),
+        F.coalesce(F.max(F.array_max("keys")) + 1, F.lit(0)),
+        F.percentile_approx(F.nullif(squared_length(), F.lit(0.0)), 0.9, 100),
+        F.max(squared_length()),
+    ).first()
     if not sum(sizes):
         raise ValueError("There are no labelled reviews to fit on")
     widths = dict(zip(dense, inputs.select(*map(F.size, dense)).first()))
-    objective = _Objective(widths, min(n_terms, HEAD_TERMS), balanced_weights(sizes))
-    with for_passes(inputs, sum(sizes) * (objective.n_dense + NUMBERS_PER_TEXT)) as data:
-        head = _minimise(objective, data.withColumn("offset", F.lit(0.0)), np.zeros(objective.size), max_iterations)
+    # A review's curvature is at most a quarter of its squared length, so this cap touches only the very long ones.
+    cap = typical if typical and longest > 4 * typical else np.inf
+    layout = Layout(widths, min(n_terms, HEAD_TERMS), balanced_weights(sizes), cap)
+    with for_passes(inputs, sum(sizes) * (layout.n_dense + NUMBERS_PER_TEXT)) as data:
+        head = _minimise(LogLoss(data.withColumn("offset", F.lit(0.0)), layout), np.zeros(layout.size), max_iterations)
         tail = None
         if n_terms > HEAD_TERMS:
-            head, tail = _include_rare_terms(objective, data, head, max_iterations)
-    return _as_model(rows.sparkSession, objective, head, n_terms, tail)
-
-
-@dataclass(frozen=True)
-class _Slope:
-    """The objective at one point. `curvature` is that of the leading coefficients, `diagonal` that of the others."""
-
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-    diagonal: np.ndarray
-
-    def flatten(self, direction: np.ndarray) -> np.ndarray:
-        """Divide a direction by the curvature."""
-        leading, rest = np.split(direction, [len(self.curvature)])
-        return np.concatenate([np.linalg.solve(self.curvature, leading), rest / self.diagonal])
-
-
-@dataclass(frozen=True)
-class _Objective:
-    """Coefficients are laid out as the intercept, the dense columns of the given widths, and `n_terms` terms."""
-
-    widths: dict[str, int]
-    n_terms: int
-    class_weights: tuple[float, float]
-
-    @property
-    def n_dense(self) -> int:
-        return 1 + sum(self.widths.values())
-
-    @property
-    def size(self) -> int:
-        return self.n_dense + self.n_terms
-
-    @property
-    def n_coupled(self) -> int:
-        return self.n_dense + min(self.n_terms, COUPLED_TERMS)
-
-    def slope(self, data: DataFrame, point: np.ndarray) -> _Slope:
-        """One pass over the data."""
-        length = 1 + 2 * self.size + self.n_coupled**2
-        sums = add_up(data, length, lambda batch, running: self._add_batch(batch, point, running))
-        loss, gradient, diagonal, curvature = self._parts(sums)
-        # The intercept's token penalty keeps the curvature invertible when only one class occurs.
-        penalty = np.concatenate([[1e-9], np.ones(self.size - 1)])
-        return _Slope(
-            loss[0] + penalty @ point**2 / 2,
-            gradient + penalty * point,
-            curvature + np.diag(penalty[: self.n_coupled]),
-            (diagonal + penalty)[self.n_coupled :],
-        )
-
-    def _parts(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        loss, gradient, diagonal, curvature = np.split(sums, np.cumsum([1, self.size, self.size]))
-        return loss, gradient, diagonal, curvature.reshape(self.n_coupled, self.n_coupled)
-
-    def _add_batch(self, batch: pa.RecordBatch, point: np.ndarray, sums: np.ndarray) -> None:
-        loss, gradient, diagonal, curvature = self._parts(sums)
-        label = batch["target"].to_numpy()
-        terms = SparseRows.of(batch["keys"], batch["values"])
-        terms = terms.where(terms.columns < self.n_terms)
-        dense = np.hstack([np.ones((len(label), 1)), *(as_matrix(batch[column]) for column in self.widths)])
-        split = self.n_dense
-
-        margin = dense @ point[:split] + terms.dot(point[split:]) + batch["offset"].to_numpy()
-        weight = np.array(self.class_weights)[label]
-        chance = np.exp(-np.logaddexp(0, -margin))
-        residual, bend = weight * (chance - label), weight * chance * (1 - chance)
-        loss += weight @ (np.logaddexp(0, margin) - label * margin)
-        gradient[:split] += residual @ dense
-        np.add.at(gradient[split:], terms.columns, residual[terms.rows] * terms.values)
-
-        # The curvature is the Gram matrix of the rows, each scaled by the root of its bend.
-        dense *= np.sqrt(bend)[:, None]
-        terms = replace(terms, values=terms.values * np.sqrt(bend)[terms.rows])
-        np.add.at(diagonal[split:], terms.columns, terms.values**2)
-        common = terms.where(terms.columns < self.n_coupled - split)
-        used, by_term = common.transposed()
-        curvature[:split, :split] += dense.T @ dense
-        curvature[split + used, :split] += by_term.times(dense)
-        curvature[:split, split:] = curvature[split:, :split].T
-        curvature[split:, split:] += common.gram(self.n_coupled - split)
+            head, tail = _include_rare_terms(layout, data, head, max_iterations)
+    return _as_model(rows.sparkSession, layout, head, n_terms, tail)
 
 
 def _as_model(
-    spark: SparkSession, objective: _Objective, point: np.ndarray, n_terms: int, tail: DataFrame | None = None
+    spark: SparkSession, layout: Layout, point: np.ndarray, n_terms: int, tail: DataFrame | None = None
 ) -> LinearModel:
-    intercept, *blocks, terms = np.split(point, np.cumsum([1, *objective.widths.values()]))
-    dense = {column: block.tolist() for column, block in zip(objective.widths, blocks)}
+    intercept, *blocks, terms = np.split(point, np.cumsum([1, *layout.widths.values()]))
+    dense = {column: block.tolist() for column, block in zip(layout.widths, blocks)}
     table = VectorTable.from_matrix(spark, terms[:, None], tail) if n_terms else None
-    return LinearModel(float(intercept[0]), dense, table, sum(objective.widths.values()) + n_terms)
+    return LinearModel(float(intercept[0]), dense, table, sum(layout.widths.values()) + n_terms)
 
 
 def _is_negligible(gain: float, loss: float) -> bool:
     return gain < ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * loss
 
 
-def _minimise(objective: _Objective, data: DataFrame, point: np.ndarray, max_iterations: int) -> np.ndarray:
-    here = objective.slope(data, point)
+def _minimise(log_loss: LogLoss, point: np.ndarray, max_iterations: int) -> np.ndarray:
+    here = log_loss.at(point)
     if not np.isfinite(here.gradient).all():
         raise ValueError("The features hold numbers that are not finite")
     # Where the whole curvature is known, past steps have nothing to add.
@@ -186,7 +110,7 @@ def _minimise(objective: _Objective, data: DataFrame, point: np.ndarray, max_ite
             step, promised = step * ambition / promised, ambition
         if _is_negligible(promised, here.loss):
             return point + step
-        there = objective.slope(data, point + step)
+        there = log_loss.at(point + step)
         # A step that overshoots is not taken, but it still shows the curvature along its way.
         history.append((step, there.gradient - here.gradient))
         if there.loss <= here.loss - 1e-4 * promised:
@@ -196,7 +120,7 @@ def _minimise(objective: _Objective, data: DataFrame, point: np.ndarray, max_ite
     return point
 
 
-def _descent(here: _Slope, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _descent(here: Slope, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The two-loop recursion of L-BFGS (Nocedal, 1980) around the measured curvature."""
     direction, shares = -here.gradient, []
     for step, change in reversed(history):
@@ -209,27 +133,27 @@ def _descent(here: _Slope, history: Sequence[tuple[np.ndarray, np.ndarray]]) ->
 
 
 def _include_rare_terms(
-    objective: _Objective, data: DataFrame, head: np.ndarray, max_iterations: int
+    layout: Layout, data: DataFrame, head: np.ndarray, max_iterations: int
 ) -> tuple[np.ndarray, DataFrame]:
     """Alternate between one step on the table of rare terms and a new fit of the head, until neither gains.
 
     Terms are indexed by falling frequency, so none of these holds more than a `HEAD_TERMS`-th of the entries and
     the joins on them cannot be skewed.
     """
-    has_rare = F.exists("keys", lambda key: key >= objective.n_terms)
-    rare = F.filter(F.arrays_zip("keys", "values"), lambda entry: entry["keys"] >= objective.n_terms)
+    has_rare = F.exists("keys", lambda key: key >= layout.n_terms)
+    rare = F.filter(F.arrays_zip("keys", "values"), lambda entry: entry["keys"] >= layout.n_terms)
     plain = data.where(~has_rare).withColumn("offset", F.lit(0.0))
     affected = checkpoint(data.where(has_rare).withColumn("row", F.monotonically_increasing_id()))
     entries = affected.select("row", F.inline(rare)).toDF("row", "key", "value")
     tail = entries.select("key", F.lit(0.0).alias("coefficient")).distinct()
     shifted = affected.withColumn("offset", F.lit(0.0))
     for _ in range(max_iterations):
-        head_model = _as_model(data.sparkSession, objective, head, objective.n_terms)
+        head_model = _as_model(data.sparkSession, layout, head, layout.n_terms)
         scored = head_model.with_margin(shifted, "keys", "values", "margin")
-        tail = checkpoint(_step_rare_terms(tail, scored, rare, weight_column(objective.class_weights)))
+        tail = checkpoint(_step_rare_terms(tail, scored, rare, weight_column(layout.class_weights)))
         offsets = entries.join(tail, "key").groupBy("row").agg(F.expr("sum(value * coefficient) AS offset"))
         shifted = checkpoint(affected.join(offsets, "row"))
-        head = _minimise(objective, plain.unionByName(shifted.drop("row")), head, max_iterations)
+        head = _minimise(LogLoss(plain.unionByName(shifted.drop("row")), layout), head, max_iterations)
         if _is_negligible(*tail.agg(F.sum("gain"), F.count("*")).first()):
             break
     return head, tail.select("key", F.array("coefficient").alias("vector"))

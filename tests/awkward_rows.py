@@ -59,6 +59,7 @@ BODIES = [
     response("1234567890"),
     response("٣"),
     '{"choices": [{"message": {"content": "\\u002d1"}}, 5]} ',
+    '{"choices": [{"index": 0, "index": 0, "message": {"content": "0"}}]}',
     response(f"{NO_BREAK}+01{NO_BREAK}yes"),
 ]
 
@@ -100,8 +101,8 @@ EXTRA_ROWS = {
         (131, 20, "beta", NOON, 200, response("-1")),
         (133, 19, "beta", NOON, 200, response("1")),
         (134, 19, "Alpha", NOON, 200, response("1")),
-        (135, 18, "alpha", NOON, 400, response("1")),
-        (136, 17, "alpha", NOON, 200, response("10")),
+        (135, 18, "beta", NOON, 400, response("1")),
+        (136, 18, "alpha", NOON, 200, response("10")),
     ],
     "label_overrides": [
         (20, 1, NOON),

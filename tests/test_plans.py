@@ -122,7 +122,8 @@ def test_texts_are_rewritten_without_shuffles_or_python(spark, small_dir, query)
 
 def test_responses_are_parsed_once_and_reduced_before_the_shuffle(spark, small_dir):
     plan = plan_of(labelling.consensus_labels(spark, small_dir))
-    assert plan.count("from_json") == 1
+    # One reading by schema, and one for the bodies that do not fit it.
+    assert plan.count("from_json") == 2
     assert "partial_min" in plan
     assert "In(annotator, [alpha,beta])" in plan
     assert "ReadSchema: struct<doc_id:bigint,split:string>" in plan

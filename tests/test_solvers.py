@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from aftertaste.ml import logistic, svd
+from aftertaste.ml import log_loss, logistic, svd
 from aftertaste.ml.attention import AttentionEncoder, softmax
 from tests.optimum import optimal_probabilities
 from tests.support import column_of, frame
@@ -33,7 +33,7 @@ def fitted_probabilities(spark, numbers: np.ndarray, counts: np.ndarray, labels:
 @pytest.mark.parametrize("head_terms", [1000, 56])
 def test_logistic_regression_reaches_the_optimum(spark, monkeypatch, head_terms):
     monkeypatch.setattr(logistic, "HEAD_TERMS", head_terms)
-    monkeypatch.setattr(logistic, "COUPLED_TERMS", 40)
+    monkeypatch.setattr(log_loss, "COUPLED_TERMS", 40)
     random, counts = np.random.default_rng(1), term_matrix(200, 60)
     numbers = np.c_[random.normal(size=(200, 2)), np.zeros(200)]
     labels = (numbers[:, 0] + counts @ random.normal(size=60) + random.logistic(size=200) > 0).astype(int)
@@ -41,6 +41,16 @@ def test_logistic_regression_reaches_the_optimum(spark, monkeypatch, head_terms)
     assert np.abs(fitted_probabilities(spark, numbers, counts, labels) - exact).max() < 0.005
 
 
+def test_one_enormous_review_does_not_stall_logistic_regression(spark, monkeypatch):
+    monkeypatch.setattr(log_loss, "COUPLED_TERMS", 10)
+    random, counts = np.random.default_rng(4), term_matrix(400, 80)
+    labels = (counts @ random.normal(size=80) + random.logistic(size=400) > 0).astype(int)
+    counts[2], labels[2] = 100 * counts[labels == 1].sum(axis=0), 0
+    numbers = random.normal(size=(400, 1))
+    exact = optimal_probabilities(np.c_[numbers, counts], labels, np.ones(400, bool))
+    assert np.abs(fitted_probabilities(spark, numbers, counts, labels) - exact).max() < 0.005
+
+
 def test_logistic_regression_copes_with_a_single_class(spark):
     assert fitted_probabilities(spark, np.eye(4), term_matrix(4, 3), np.ones(4, int)).min() > 0.99
 
