@@ -1,0 +1,42 @@
+"""Keep the small matrix work between two passes on one thread.
+
+OpenBLAS spreads even a 500 by 500 system over all cores and waits for them by spinning. Where tasks or other fits
+share those cores, a solve of ten milliseconds then takes a second and slows everything else. Spark sets the same
+limit for its Python workers.
+"""
+
+import ctypes
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+
+# The thread setting's accessors in NumPy's own build of OpenBLAS, and in a system's.
+_ACCESSORS = ("scipy_openblas_{}_num_threads64_", "openblas_{}_num_threads")
+
+_changing = threading.Lock()
+_earlier_settings: list[int] = []
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Fits may overlap; the last one to finish restores the original setting. Other BLAS libraries are left alone."""
+    with _changing:
+        _earlier_settings.append(swap_blas_threads(1))
+    try:
+        yield
+    finally:
+        with _changing:
+            swap_blas_threads(_earlier_settings.pop())
+
+
+def swap_blas_threads(threads: int) -> int:
+    """Set OpenBLAS's number of threads and return the previous one."""
+    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+    for name in _ACCESSORS:
+        if hasattr(library, name.format("set")):
+            previous = getattr(library, name.format("get"))()
+            getattr(library, name.format("set"))(threads)
+            return previous
+    return threads

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aftertaste.plans.blas import one_blas_thread
 from aftertaste.plans.sizing import few_partials, max_partials
 
 # The most bytes of partial sums that meet in one place.
@@ -25,7 +26,8 @@ def for_passes(rows: DataFrame, n_numbers: int) -> Iterator[DataFrame]:
     """Cache rows in as many tasks as a pass over `n_numbers` is worth. Lost blocks are rebuilt from their lineage."""
     cached = rows.coalesce(math.ceil(n_numbers / MIN_NUMBERS_PER_TASK)).persist()
     try:
-        yield cached
+        with one_blas_thread():
+            yield cached
     finally:
         cached.unpersist()
 

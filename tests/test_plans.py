@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.operators.tallies import tally_rows
 from aftertaste.plans import lookup, passes
+from aftertaste.plans.blas import one_blas_thread, swap_blas_threads
 from aftertaste.plans.joins import salted_join
 from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.ranking import number_rows
@@ -84,6 +85,17 @@ def test_vectors_add_up_whole_or_in_pieces(spark, monkeypatch, merge_bytes):
     assert total.tolist() == np.bincount(np.arange(1000) % 7).tolist()
 
 
+def test_overlapping_fits_restore_the_number_of_blas_threads():
+    original = swap_blas_threads(2)
+    before = swap_blas_threads(2)
+    with one_blas_thread():
+        with one_blas_thread():
+            pass
+        assert swap_blas_threads(1) == 1
+    assert swap_blas_threads(2) == before
+    swap_blas_threads(original)
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     checkpoint(spark.range(3))
     assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
