@@ -25,7 +25,8 @@ def or_empty(text: Text) -> Column:
 
 
 def lowered(text: Text) -> Column:
-    return F.lower(or_empty(text))
+    """Lower case by Unicode's own rules. Without the collation, Spark would follow the JVM's locale."""
+    return F.collate(F.lower(F.collate(or_empty(text), "UNICODE")), "UTF8_BINARY")
 
 
 def matches(text: Text, pattern: str) -> Column:
@@ -49,12 +50,12 @@ def words_and_bangs(text: Text) -> Column:
 
 def terms(text: Text) -> Column:
     """The lower-cased runs of two or more word characters, which vocabularies and n-grams are made of."""
-    return matches(F.lower(text), f"[{WORD}]{{2,}}")
+    return matches(lowered(text), f"[{WORD}]{{2,}}")
 
 
 def encoder_tokens(text: Text) -> Column:
     """The lower-cased runs of word characters, and every other character that is not white space."""
-    return matches(F.lower(text), f"[{WORD}]+|[^{SPACE}]")
+    return matches(lowered(text), f"[{WORD}]+|[^{SPACE}]")
 
 
 def n_words(text: Text) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.functions.sentiment import compound_score, sentiment_tokens
-from aftertaste.functions.text import has_number, has_rating_number, n_words, or_empty
+from aftertaste.functions.text import has_number, has_rating_number, lowered, n_words, or_empty
 from aftertaste.operators.normalize import light_clean, normalize, with_number_flags
 from aftertaste.operators.resources import Resources
 from aftertaste.plans.lookup import Lookup
@@ -17,7 +17,7 @@ TEXT_MEASURES = ("text_length", "n_tokens", "sentiment")
 def with_sentiment(rows: DataFrame, lexicon: Lookup, text: str = "text") -> DataFrame:
     """Add `sentiment`, from -1 to 1, with rules for capitals, boosters, negation, contrast and punctuation."""
     tokens = rows.withColumn("_tokens", sentiment_tokens(text))
-    tokens = tokens.withColumn("_lowered", F.transform("_tokens", lambda token: F.lower(token)))
+    tokens = tokens.withColumn("_lowered", F.transform("_tokens", lowered))
     score = compound_score(text, "_tokens", "_lowered", "_entries")
     scored = lexicon.apply(tokens, F.col("_lowered"), "_entries").withColumn("sentiment", score)
     return scored.drop("_tokens", "_lowered", "_entries")

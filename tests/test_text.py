@@ -23,6 +23,17 @@ def check(spark, expression, cases: dict):
     assert dict(zip(cases, column_of(texts(spark, *cases), expression))) == cases
 
 
+def test_lower_case_does_not_follow_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        check(spark, clean_text("text", EMOJI), {"I LIKE CAFÉ": "i like café"})
+        check(spark, F.concat(text.terms("text"), text.encoder_tokens("text")), {"ÉCLAIR": ["éclair"] * 2})
+    finally:
+        locales.setDefault(original)
+
+
 def test_cleaning_deletes_without_leaving_gaps(spark):
     cases = {
         "Soup  was 10/10, WOW!": "soup was wow!",
