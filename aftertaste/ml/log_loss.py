@@ -8,6 +8,7 @@ gradient are exact. The curvature only guides the steps, and is kept in three pa
 - and as one direction each for the few longest reviews, which would otherwise swamp the diagonal of all their terms.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -89,7 +90,8 @@ class LogLoss:
             long = long.withColumns({"keys": held["keys"], "values": held["values"]}).orderBy(squared_length().desc())
             self._longest = long.limit(min(LONG_REVIEWS, LONG_REVIEW_NUMBERS // layout.size)).toArrow().to_batches()
 
-    def at(self, point: np.ndarray) -> Slope:
+    def at(self, point: np.ndarray, other_penalty: float = 0.0) -> Slope:
+        """`other_penalty` is that of the coefficients which make up the offsets."""
         layout = self._layout
         length = 1 + 2 * layout.size + layout.n_coupled**2
         sums = add_up(self._data, length, lambda batch, running: _Reviews(batch, layout, point).add_to(running))
@@ -98,7 +100,7 @@ class LogLoss:
         # The intercept's token penalty keeps the curvature invertible when only one class occurs.
         penalty = np.concatenate([[1e-9], np.ones(layout.size - 1)])
         return Slope(
-            loss[0] + penalty @ point**2 / 2,
+            loss[0] + penalty @ point**2 / 2 + other_penalty,
             gradient + penalty * point,
             curvature + np.diag(penalty[: layout.n_coupled]),
             (diagonal + penalty)[layout.n_coupled :],
@@ -106,6 +108,20 @@ class LogLoss:
         )
 
 
+def slopes_beyond(data: DataFrame, layout: Layout, point: np.ndarray) -> DataFrame:
+    """The log loss's gradient, `pull`, and curvature, `bend`, for each term `key` that the layout does not hold."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reviews, terms = _Reviews(batch, layout, point), SparseRows.of(batch["keys"], batch["values"])
+            used, by_term = terms.where(terms.columns >= layout.n_terms).transposed()
+            bend = replace(by_term, values=by_term.values**2).dot(reviews.capped_bend)
+            yield pa.record_batch({"key": used, "pull": by_term.dot(reviews.residual), "bend": bend})
+
+    sums = data.mapInArrow(partial_sums, "key bigint, pull double, bend double").groupBy("key")
+    return sums.agg(F.sum("pull").alias("pull"), F.sum("bend").alias("bend"))
+
+
 class _Reviews:
     """A batch of reviews, scored at one point."""
 

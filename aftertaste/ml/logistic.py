@@ -4,10 +4,11 @@ Word counts make the objective so ill-conditioned that plain L-BFGS, as in MLlib
 Here each pass also measures the curvature (see `log_loss`). With it, dense models take Newton steps, and sparse ones
 take L-BFGS steps that start from it.
 
-Coefficients of up to `HEAD_TERMS` terms are broadcast. Those of any further, rarer terms stay in a table and are
-updated by joins, in turn with the others, so the vocabulary has no limit and the optimum is the same.
+Coefficients of up to `HEAD_TERMS` terms are broadcast. Those of any further, rarer terms stay in a table (see
+`rare_terms`). Both move together in every step, so the vocabulary has no limit and there is one budget of steps.
 """
 
+import warnings
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftertaste.functions.arrays import total
-from aftertaste.ml.log_loss import Layout, LogLoss, Slope, squared_length
-from aftertaste.operators.labels import balanced_weights, weight_column
+from aftertaste.ml.log_loss import Layout, Slope, squared_length
+from aftertaste.ml.rare_terms import HeadOnly, WithRareTerms
+from aftertaste.operators.labels import balanced_weights
 from aftertaste.plans.batches import as_matrix
 from aftertaste.plans.passes import for_passes
-from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.vectors import VectorTable
 
 HEAD_TERMS = 1 << 20
@@ -76,15 +76,15 @@ def fit_logistic(
     cap = typical if typical and longest > 4 * typical else np.inf
     layout = Layout(widths, min(n_terms, HEAD_TERMS), balanced_weights(sizes), cap)
     with for_passes(inputs, sum(sizes) * (layout.n_dense + NUMBERS_PER_TEXT)) as data:
-        head = _minimise(LogLoss(data.withColumn("offset", F.lit(0.0)), layout), np.zeros(layout.size), max_iterations)
-        tail = None
-        if n_terms > HEAD_TERMS:
-            head, tail = _include_rare_terms(layout, data, head, max_iterations)
+        objective = (WithRareTerms if n_terms > HEAD_TERMS else HeadOnly)(data, layout)
+        # Where the whole curvature is known, past steps have nothing to add.
+        memory = REMEMBERED_STEPS if layout.n_dense + n_terms > layout.n_coupled else 0
+        head, tail = _minimise(objective, np.zeros(layout.size), memory, max_iterations)
     return _as_model(rows.sparkSession, layout, head, n_terms, tail)
 
 
 def _as_model(
-    spark: SparkSession, layout: Layout, point: np.ndarray, n_terms: int, tail: DataFrame | None = None
+    spark: SparkSession, layout: Layout, point: np.ndarray, n_terms: int, tail: DataFrame | None
 ) -> LinearModel:
     intercept, *blocks, terms = np.split(point, np.cumsum([1, *layout.widths.values()]))
     dense = {column: block.tolist() for column, block in zip(layout.widths, blocks)}
@@ -92,89 +92,56 @@ def _as_model(
     return LinearModel(float(intercept[0]), dense, table, sum(layout.widths.values()) + n_terms)
 
 
-def _is_negligible(gain: float, loss: float) -> bool:
-    return gain < ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * loss
-
-
-def _minimise(log_loss: LogLoss, point: np.ndarray, max_iterations: int) -> np.ndarray:
-    here = log_loss.at(point)
+def _minimise(
+    objective: HeadOnly | WithRareTerms, point: np.ndarray, memory: int, max_iterations: int
+) -> tuple[np.ndarray, DataFrame | None]:
+    here = objective.attempt(point, np.zeros(1))
     if not np.isfinite(here.gradient).all():
         raise ValueError("The features hold numbers that are not finite")
-    # Where the whole curvature is known, past steps have nothing to add.
-    history = deque(maxlen=REMEMBERED_STEPS if len(here.diagonal) else 0)
-    ambition = np.inf
+    objective.remember(True, 0)
+    history, ambition = deque(maxlen=memory), np.inf
     for _ in range(max_iterations):
-        step = _descent(here, history)
-        promised = -here.gradient @ step
+        direction, promised = _descent(here, history, objective.overlaps(len(history)))
         if promised > ambition:
-            step, promised = step * ambition / promised, ambition
-        if _is_negligible(promised, here.loss):
-            return point + step
-        there = log_loss.at(point + step)
+            direction, promised = direction * ambition / promised, ambition
+        step, shares = np.split(direction, [len(point)])
+        if promised < ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * here.loss:
+            return point + step, objective.coefficients(shares)
+        there = objective.attempt(point + step, shares)
+        taken = there.loss <= here.loss - 1e-4 * promised
         # A step that overshoots is not taken, but it still shows the curvature along its way.
         history.append((step, there.gradient - here.gradient))
-        if there.loss <= here.loss - 1e-4 * promised:
-            point, here, ambition = point + step, there, np.inf
-        else:
-            ambition = promised / 2
-    return point
-
-
-def _descent(here: Slope, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The two-loop recursion of L-BFGS (Nocedal, 1980) around the measured curvature."""
-    direction, shares = -here.gradient, []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction = direction - shares[-1] * change
-    direction = here.flatten(direction)
-    for step, change in history:
-        direction = direction + (shares.pop() - change @ direction / (step @ change)) * step
-    return direction
-
-
-def _include_rare_terms(
-    layout: Layout, data: DataFrame, head: np.ndarray, max_iterations: int
-) -> tuple[np.ndarray, DataFrame]:
-    """Alternate between one step on the table of rare terms and a new fit of the head, until neither gains.
-
-    Terms are indexed by falling frequency, so none of these holds more than a `HEAD_TERMS`-th of the entries and
-    the joins on them cannot be skewed.
+        objective.remember(taken, len(history))
+        point, here, ambition = (point + step, there, np.inf) if taken else (point, here, promised / 2)
+    warnings.warn(f"The logistic regression had not converged after {max_iterations} steps", RuntimeWarning)
+    return point, objective.coefficients(np.zeros(2 * len(history) + 1))
+
+
+def _descent(
+    here: Slope, history: Sequence[tuple[np.ndarray, np.ndarray]], overlaps: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The two-loop recursion of L-BFGS (Nocedal, 1980) around the measured curvature, and the gain that it promises.
+
+    A vector here is its head, followed by its shares of the rare terms' columns, whose products are `overlaps`.
     """
-    has_rare = F.exists("keys", lambda key: key >= layout.n_terms)
-    rare = F.filter(F.arrays_zip("keys", "values"), lambda entry: entry["keys"] >= layout.n_terms)
-    plain = data.where(~has_rare).withColumn("offset", F.lit(0.0))
-    affected = checkpoint(data.where(has_rare).withColumn("row", F.monotonically_increasing_id()))
-    entries = affected.select("row", F.inline(rare)).toDF("row", "key", "value")
-    tail = entries.select("key", F.lit(0.0).alias("coefficient")).distinct()
-    shifted = affected.withColumn("offset", F.lit(0.0))
-    for _ in range(max_iterations):
-        head_model = _as_model(data.sparkSession, layout, head, layout.n_terms)
-        scored = head_model.with_margin(shifted, "keys", "values", "margin")
-        tail = checkpoint(_step_rare_terms(tail, scored, rare, weight_column(layout.class_weights)))
-        offsets = entries.join(tail, "key").groupBy("row").agg(F.expr("sum(value * coefficient) AS offset"))
-        shifted = checkpoint(affected.join(offsets, "row"))
-        head = _minimise(LogLoss(plain.unionByName(shifted.drop("row")), layout), head, max_iterations)
-        if _is_negligible(*tail.agg(F.sum("gain"), F.count("*")).first()):
-            break
-    return head, tail.select("key", F.array("coefficient").alias("vector"))
-
-
-def _step_rare_terms(tail: DataFrame, scored: DataFrame, rare: Column, weight: Column) -> DataFrame:
-    """A damped Newton step for every rare term, with the `gain` that it promises."""
-    chance = sigmoid(F.col("margin") + F.col("offset"))
-    # A review's rare terms all move at once, so each answers for the curvature of all of them.
-    crowding = total(F.transform(rare, lambda entry: F.abs(entry["values"])))
-    residual, bend = weight * (chance - F.col("target")), weight * chance * (1 - chance) * crowding
-    pulls = scored.select(residual.alias("residual"), bend.alias("bend"), rare.alias("rare"))
-    entries = pulls.select("residual", "bend", F.inline("rare")).toDF("residual", "bend", "key", "value")
-    sums = entries.groupBy("key").agg(
-        F.expr("sum(residual * value) AS pull"), F.expr("1 + sum(bend * abs(value)) AS curvature")
-    )
-    return sums.join(tail, "key").selectExpr(
-        "key",
-        "coefficient - greatest(-1, least(1, (pull + coefficient) / curvature)) AS coefficient",
-        "pow(pull + coefficient, 2) / curvature AS gain",
-    )
+    n, columns = len(here.gradient), np.eye(len(overlaps))
+
+    def dot(left: np.ndarray, right: np.ndarray) -> float:
+        return left[:n] @ right[:n] + left[n:] @ overlaps @ right[n:]
+
+    def pair(age: int) -> tuple[np.ndarray, np.ndarray]:
+        step, change = history[age]
+        return np.append(step, columns[1 + age]), np.append(change, columns[1 + len(history) + age])
+
+    gradient = np.append(here.gradient, columns[0])
+    direction, factors = -gradient, []
+    for step, change in map(pair, reversed(range(len(history)))):
+        factors.append(dot(step, direction) / dot(step, change))
+        direction -= factors[-1] * change
+    direction[:n] = here.flatten(direction[:n])
+    for step, change in map(pair, range(len(history))):
+        direction += (factors.pop() - dot(change, direction) / dot(step, change)) * step
+    return direction, -dot(gradient, direction)
 
 
 def _dot(column: str, weights: list[float]) -> Column:

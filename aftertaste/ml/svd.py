@@ -1,11 +1,14 @@
 """Truncated, uncentred SVD of a sparse matrix by subspace iteration (Halko, Martinsson and Tropp, 2011).
 
 A pass multiplies a whole block of directions by the matrix and its transpose, so a handful of passes do what takes
-a one-vector solver hundreds. The block spans the `HEAD_TERMS` most common terms and is broadcast. If there are more,
-a last multiplication gives every remaining term its exact loadings, in a table.
+a one-vector solver hundreds. Every term takes part in every pass. The loadings of the `HEAD_TERMS` most common terms
+are broadcast, which spares them a skewed join; those of all others stay in a table, of which only Gram matrices of
+the block's width are collected.
 """
 
+import warnings
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +17,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftertaste.functions.arrays import constant
 from aftertaste.plans.batches import SparseRows, as_lists, as_matrix
-from aftertaste.plans.passes import add_up, for_passes
+from aftertaste.plans.passes import add_up, for_passes, gram
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.vectors import VectorTable
 
-HEAD_TERMS = 1 << 16
+HEAD_TERMS = 1 << 15
 SPARE_DIRECTIONS = 60
 MAX_PASSES = 30
 
@@ -30,7 +34,8 @@ TOLERANCE = 0.01
 def top_directions(rows: DataFrame, keys: str, values: str, n_components: int = 100, seed: int = 42) -> VectorTable:
     """The leading right singular vectors, strongest first, as one vector of loadings per term.
 
-    `keys` are term indices by falling frequency. There are never more components than rows or terms.
+    `keys` are term indices by falling frequency. There are never more components than rows or terms. Warns if the
+    directions have not settled after `MAX_PASSES`.
     """
     spark = rows.sparkSession
     matrix = rows.select(keys, F.col(values).cast("array<float>")).toDF("keys", "values")
@@ -38,86 +43,128 @@ def top_directions(rows: DataFrame, keys: str, values: str, n_components: int =
     k = min(n_components, n_rows, n_terms)
     if k == 0:
         return VectorTable.from_matrix(spark, np.zeros((0, 0)))
-    n_head = min(n_terms, max(HEAD_TERMS, k))
     with for_passes(matrix, n_rows * k) as data:
-        directions, images = _iterate(data, n_head, k, seed)
-        if n_terms == n_head:
-            return VectorTable.from_matrix(spark, directions * _signs(directions))
-        return _extend(data, directions, images)
+        directions = _iterate(_TermMatrix(data, n_terms), k, seed)
+    return VectorTable.from_matrix(spark, directions.head, directions.tail)
 
 
-def _iterate(data: DataFrame, n_head: int, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The top `k` directions within the head, and their images under the Gram matrix."""
-    guess = _first_guess(data, n_head, min(k + SPARE_DIRECTIONS, n_head), seed)
-    for _ in range(MAX_PASSES):
-        basis = guess @ np.linalg.inv(np.linalg.cholesky(guess.T @ guess)).T
-        images = _gram_times(data, basis.astype(np.float32))
-        energies, rotation = _strongest_first(basis.T @ images, k)
-        ahead, _ = _strongest_first(images.T @ images, k)
-        if np.all(np.sqrt(ahead) <= energies * (1 + TOLERANCE) ** 2 + 1e-6 * energies[0]):
-            break
-        # A trace of the old basis keeps the columns independent when the matrix has a lower rank than the block.
-        guess = images + 1e-4 * energies[0] * basis
-    return basis @ rotation, images @ rotation
-
-
-def _first_guess(data: DataFrame, n_head: int, width: int, seed: int) -> np.ndarray:
-    """The terms with the most weight, which dominate the strongest directions, and noise to reach the other terms."""
-
-    def accumulate(batch: pa.RecordBatch, running: np.ndarray) -> None:
-        head = _head_entries(batch, n_head)
-        np.add.at(running, head.columns, np.square(head.values, dtype=running.dtype))
-
-    heaviest = np.argsort(-add_up(data, n_head, accumulate), kind="stable")[:width]
-    guess = np.random.default_rng(seed).normal(0, 1 / np.sqrt(n_head), (n_head, width))
-    guess[heaviest] = np.eye(width)
-    return guess
-
+@dataclass(frozen=True)
+class _Block:
+    """A dense matrix with a row per term: the common terms in memory, and any others as a table of (key, vector)."""
 
-def _head_entries(batch: pa.RecordBatch, n_head: int) -> SparseRows:
-    entries = SparseRows.of(batch["keys"], batch["values"])
-    return entries.where(entries.columns < n_head)
+    head: np.ndarray
+    tail: DataFrame | None = None
 
+    def gram(self) -> np.ndarray:
+        return self.head.T @ self.head + (0 if self.tail is None else gram(self.tail, "vector", self.head.shape[1]))
 
-def _gram_times(data: DataFrame, basis: np.ndarray) -> np.ndarray:
-    def accumulate(batch: pa.RecordBatch, running: np.ndarray) -> None:
-        head = _head_entries(batch, len(basis))
-        used, by_term = head.transposed()
-        running.reshape(basis.shape)[used] += by_term.times(head.times(basis))
+    def times(self, small: np.ndarray) -> "_Block":
+        if self.tail is None:
+            return _Block(self.head @ small)
+        product = F.arrow_udf(lambda vectors: as_lists(as_matrix(vectors) @ small), "array<double>")
+        return _Block(self.head @ small, checkpoint(self.tail.withColumn("vector", product("vector"))))
 
-    return add_up(data, basis.size, accumulate, np.float32).reshape(basis.shape)
 
+class _TermMatrix:
+    """The sparse matrix. Only its rows that hold a rare term are ever shuffled.
 
-def _extend(data: DataFrame, directions: np.ndarray, images: np.ndarray) -> VectorTable:
-    """Project all terms on the left singular vectors that the head gives, and make the result orthonormal."""
-    n_head, k = directions.shape
-    scale = _inverse_roots(np.einsum("tc,tc->c", directions, images))
-    to_left, head = directions * scale, images * scale
+    No rare term is more frequent than any of the head, so the joins on them cannot be skewed.
+    """
 
-    def rare_loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = SparseRows.of(batch["keys"], batch["values"])
-            used, by_term = entries.where(entries.columns >= n_head).transposed()
-            left = _head_entries(batch, n_head).times(to_left)
-            yield pa.record_batch({"key": used, "vector": as_lists(by_term.times(left))})
+    def __init__(self, data: DataFrame, n_terms: int):
+        self.n_terms, self._n_head = n_terms, min(n_terms, HEAD_TERMS)
+        self._data = data
+        if n_terms > HEAD_TERMS:
+            has_rare = F.exists("keys", lambda key: key >= HEAD_TERMS)
+            self._plain = data.where(~has_rare)
+            self._affected = checkpoint(data.where(has_rare).withColumn("row", F.monotonically_increasing_id()))
+            entries = self._affected.select("row", F.inline(F.arrays_zip("keys", "values"))).toDF("row", "key", "value")
+            self._rare = checkpoint(entries.where(F.col("key") >= HEAD_TERMS))
+
+    def first_guess(self, width: int, seed: int) -> _Block:
+        """The terms with the most weight, which dominate the strongest directions, and noise to reach the others."""
+        n_head, spread = self._n_head, 1 / np.sqrt(self.n_terms)
+
+        def accumulate(batch: pa.RecordBatch, running: np.ndarray) -> None:
+            head, _ = _split(batch, n_head)
+            np.add.at(running, head.columns, np.square(head.values, dtype=running.dtype))
+
+        weights = dict(enumerate(add_up(self._data, n_head, accumulate)))
+        if self.n_terms > n_head:
+            rare = checkpoint(self._rare.groupBy("key").agg(F.expr("sum(value * value) AS weight")))
+            weights |= dict(rare.orderBy(F.desc("weight"), "key").limit(width).collect())
+        heaviest = np.array(sorted(weights, key=weights.get, reverse=True)[:width])
+        head = np.random.default_rng(seed).normal(0, spread, (n_head, width))
+        head[heaviest[heaviest < n_head]] = np.eye(width)[heaviest < n_head]
+        if self.n_terms == n_head:
+            return _Block(head)
+        chosen, scale = constant(heaviest.tolist(), "array<bigint>"), float(np.sqrt(3) * spread / 2.0**63)
+        unit = F.transform(chosen, lambda term: (term == F.col("key")).cast("double"))
+        noise = F.transform(chosen, lambda term: F.xxhash64(F.lit(seed), "key", term) * scale)
+        vector = F.when(F.array_contains(chosen, F.col("key")), unit).otherwise(noise)
+        return _Block(head, checkpoint(rare.select("key", vector.alias("vector"))))
+
+    def with_images(self, basis: _Block) -> _Block:
+        """The basis, and beside it the transposed matrix times the matrix times the basis."""
+        head = basis.head.astype(np.float32)
+
+        def project(batch: pa.RecordBatch, common: SparseRows) -> np.ndarray:
+            projected = common.times(head)
+            if "vector" in batch.schema.names and len(rare_parts := batch["vector"].drop_null()):
+                projected[np.asarray(batch["vector"].is_valid())] += as_matrix(rare_parts)
+            return projected
+
+        def add_head_images(batch: pa.RecordBatch, running: np.ndarray) -> None:
+            common, _ = _split(batch, len(head))
+            used, by_term = common.transposed()
+            running.reshape(head.shape)[used] += by_term.times(project(batch, common))
+
+        def rare_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                common, rare = _split(batch, len(head))
+                used, by_term = rare.transposed()
+                yield pa.record_batch({"key": used, "vector": as_lists(by_term.times(project(batch, common)))})
+
+        rows, tail = self._data, None
+        if basis.tail is not None:
+            scaled = F.transform("vector", lambda loading: loading * F.col("value"))
+            rare_parts = _vector_sums(self._rare.join(basis.tail, "key").withColumn("vector", scaled), "row")
+            affected = checkpoint(self._affected.join(rare_parts, "row").drop("row"))
+            rows = self._plain.unionByName(affected, allowMissingColumns=True)
+            images = _vector_sums(affected.mapInArrow(rare_images, "key bigint, vector array<float>"), "key")
+            tail = checkpoint(
+                basis.tail.join(images.toDF("key", "image"), "key").selectExpr("key", "concat(vector, image) AS vector")
+            )
+        head_images = add_up(rows, head.size, add_head_images, np.float32).reshape(head.shape)
+        return _Block(np.hstack([basis.head, head_images]), tail)
+
+
+def _iterate(matrix: _TermMatrix, k: int, seed: int) -> _Block:
+    width = min(k + SPARE_DIRECTIONS, matrix.n_terms)
+    both, guess = matrix.first_guess(width, seed), np.eye(width)
+    overlaps = both.gram()
+    for _ in range(MAX_PASSES):
+        both = matrix.with_images(both.times(guess @ np.linalg.inv(np.linalg.cholesky(guess.T @ overlaps @ guess)).T))
+        overlaps = both.gram()
+        energies, rotation = _strongest_first(overlaps[:width, width:], k)
+        ahead, _ = _strongest_first(overlaps[width:, width:], k)
+        if np.all(np.sqrt(ahead) <= energies * (1 + TOLERANCE) ** 2 + 1e-6 * energies[0]):
+            break
+        # A trace of the old basis keeps the columns independent when the matrix has a lower rank than the block.
+        guess = np.vstack([1e-4 * energies[0] * np.eye(width), np.eye(width)])
+    else:
+        warnings.warn(f"The singular directions had not settled after {MAX_PASSES} passes", RuntimeWarning)
+    rotation *= _signs(both.head[:, :width] @ rotation)
+    return both.times(np.vstack([rotation, np.zeros_like(rotation)]))
 
-    def add_gram(batch: pa.RecordBatch, running: np.ndarray) -> None:
-        loadings = as_matrix(batch["vector"])
-        running += (loadings.T @ loadings).ravel()
 
-    partial = data.where(F.array_max("keys") >= n_head).mapInArrow(rare_loadings, "key bigint, vector array<double>")
-    summed = vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector")
-    tail = checkpoint(partial.groupBy("key").agg(summed))
-    energies, rotation = _strongest_first(head.T @ head + add_up(tail, k * k, add_gram).reshape(k, k), k)
-    whiten = rotation * _inverse_roots(energies)
-    whiten *= _signs(head @ whiten)
+def _split(batch: pa.RecordBatch, n_head: int) -> tuple[SparseRows, SparseRows]:
+    entries = SparseRows.of(batch["keys"], batch["values"])
+    return entries.where(entries.columns < n_head), entries.where(entries.columns >= n_head)
 
-    @F.arrow_udf("array<double>")
-    def whitened(loadings: pa.Array) -> pa.Array:
-        return as_lists(as_matrix(loadings) @ whiten)
 
-    rotated = checkpoint(tail.withColumn("vector", whitened("vector")))
-    return VectorTable.from_matrix(data.sparkSession, head @ whiten, rotated)
+def _vector_sums(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(vector_to_array(Summarizer.sum(array_to_vector("vector")), "float32").alias("vector"))
 
 
 def _strongest_first(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,11 +172,6 @@ def _strongest_first(symmetric: np.ndarray, k: int) -> tuple[np.ndarray, np.ndar
     return np.maximum(values[::-1][:k], 0), np.ascontiguousarray(vectors[:, ::-1][:, :k])
 
 
-def _inverse_roots(energies: np.ndarray) -> np.ndarray:
-    """One over each square root, or 0 for a direction in which the matrix has nothing."""
-    return np.divide(1, np.sqrt(np.abs(energies)), out=np.zeros_like(energies), where=energies > 1e-7 * energies.max())
-
-
 def _signs(directions: np.ndarray) -> np.ndarray:
     """Signs that make each direction's largest loading positive."""
     return np.where(directions.max(axis=0) >= -directions.min(axis=0), 1.0, -1.0)

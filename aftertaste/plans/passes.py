@@ -6,9 +6,9 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from aftertaste.plans.blas import one_blas_thread
+from aftertaste.plans.batches import as_matrix
 from aftertaste.plans.sizing import few_partials, max_partials
 
 # The most bytes of partial sums that meet in one place.
@@ -26,33 +26,34 @@ def for_passes(rows: DataFrame, n_numbers: int) -> Iterator[DataFrame]:
     """Cache rows in as many tasks as a pass over `n_numbers` is worth. Lost blocks are rebuilt from their lineage."""
     cached = rows.coalesce(math.ceil(n_numbers / MIN_NUMBERS_PER_TASK)).persist()
     try:
-        with one_blas_thread():
-            yield cached
+        yield cached
     finally:
         cached.unpersist()
 
 
-def add_up(rows: DataFrame, size: int, accumulate: Accumulate, dtype: type = np.float64) -> np.ndarray:
-    """Sum a vector of `size` numbers over all batches of `rows`. Every task keeps one running sum."""
+def gram(rows: DataFrame, vector: Column | str, width: int) -> np.ndarray:
+    """The Gram matrix of the `width` columns that an array of each row makes up."""
 
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        running = np.zeros(size, dtype)
-        for batch in batches:
-            accumulate(batch, running)
-        return running
+    def accumulate(batch: pa.RecordBatch, running: np.ndarray) -> None:
+        matrix = as_matrix(batch.column(0))
+        running += (matrix.T @ matrix).ravel()
 
-    return add_up_tasks(rows, size, task_sum, dtype)
+    return add_up(rows.select(vector).toDF("vector"), width * width, accumulate).reshape(width, width)
 
 
-def add_up_tasks(
-    rows: DataFrame, size: int, task_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type
-) -> np.ndarray:
-    """Sum one vector per task. If these are too large to collect together, tasks first sum them piece by piece."""
+def add_up(rows: DataFrame, size: int, accumulate: Accumulate, dtype: type = np.float64) -> np.ndarray:
+    """Sum a vector of `size` numbers over all batches of `rows`.
+
+    Every task keeps one running sum. If these are too large to collect together, tasks first sum them piece by piece.
+    """
     rows = few_partials(rows)
     n_pieces = max(1, math.ceil(max_partials(rows.sparkSession) * size * np.dtype(dtype).itemsize / MERGE_BYTES))
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = [piece.tobytes() for piece in np.array_split(task_sum(batches).astype(dtype, copy=False), n_pieces)]
+        running = np.zeros(size, dtype)
+        for batch in batches:
+            accumulate(batch, running)
+        data = [piece.tobytes() for piece in np.array_split(running, n_pieces)]
         yield pa.record_batch({"piece": np.arange(n_pieces, dtype=np.int32), "data": data})
 
     def sum_pieces(alike: pa.Table) -> pa.Table:

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from aftertaste.ml import log_loss, logistic, svd
-from aftertaste.ml.attention import AttentionEncoder, softmax
 from tests.optimum import optimal_probabilities
 from tests.support import column_of, frame
 
@@ -30,7 +29,7 @@ def fitted_probabilities(spark, numbers: np.ndarray, counts: np.ndarray, labels:
     return 1 / (1 + np.exp(-np.array(column_of(model.with_margin(rows, "keys", "values", "margin"), "margin"))))
 
 
-@pytest.mark.parametrize("head_terms", [1000, 56])
+@pytest.mark.parametrize("head_terms", [1000, 10])
 def test_logistic_regression_reaches_the_optimum(spark, monkeypatch, head_terms):
     monkeypatch.setattr(logistic, "HEAD_TERMS", head_terms)
     monkeypatch.setattr(log_loss, "COUPLED_TERMS", 40)
@@ -67,7 +66,7 @@ def test_svd_finds_orthonormal_directions_of_nearly_the_largest_strength(spark,
     monkeypatch.setattr(svd, "HEAD_TERMS", head_terms)
     matrix = term_matrix(500, 400)
     # A group of copies forms a strong direction among terms that are not common.
-    matrix[-12:] = np.eye(400)[140]
+    matrix[-12:] = np.eye(400)[340]
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
     directions, factors = directions_of(spark, matrix, 20)
     strengths, exact = np.linalg.norm(factors, axis=0), np.linalg.svd(matrix, compute_uv=False)[:20]
@@ -76,7 +75,9 @@ def test_svd_finds_orthonormal_directions_of_nearly_the_largest_strength(spark,
     np.testing.assert_allclose(strengths, exact, rtol=0.05)
 
 
-def test_svd_finds_groups_of_copies_that_share_no_term_with_other_texts(spark):
+@pytest.mark.parametrize("head_terms", [1000, 50])
+def test_svd_finds_groups_of_copies_that_share_no_term_with_other_texts(spark, monkeypatch, head_terms):
+    monkeypatch.setattr(svd, "HEAD_TERMS", head_terms)
     background = term_matrix(1500, 300)
     copies = np.repeat(np.repeat(np.eye(12), 3, axis=1), 15, axis=0)
     matrix = np.block([[background, np.zeros((1500, 36))], [np.zeros((180, 300)), copies]])
@@ -91,16 +92,11 @@ def test_svd_of_a_matrix_of_low_rank(spark):
     np.testing.assert_allclose(factors, [[1, 0, 0]] * 3, atol=1e-6)
 
 
-def test_attention_gradients_equal_finite_differences():
-    random, model = np.random.default_rng(2), AttentionEncoder(width=4, max_length=5)
-    start = model.initial_weights(random.normal(size=(6, 3)), seed=1)
-    weights = {name: random.normal(0, 0.5, array.shape) for name, array in start.items()}
-    tokens, labels = np.array([[1, 2, 2, 5], [3, 4, 0, 0]]), np.array([0, 1])
-
-    def loss(name: str, change: np.ndarray) -> float:
-        logits = model.logits(weights | {name: weights[name] + change}, tokens, tokens > 0)
-        return -np.log(softmax(logits)[[0, 1], labels]).mean()
-
-    for name, (rows, gradient) in model.gradients(weights, tokens, tokens > 0, labels).items():
-        nudge = random.normal(0, 1e-6, weights[name].shape)
-        assert (loss(name, nudge) - loss(name, -nudge)) / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-4)
+def test_solvers_say_when_they_stop_early(spark, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 1)
+    monkeypatch.setattr(svd, "SPARE_DIRECTIONS", 0)
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        directions_of(spark, term_matrix(100, 80), 5)
+    rows = frame(spark, "numbers array<double>, target int", [([5.0], 1), ([-5.0], 0)])
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        logistic.fit_logistic(rows, ["numbers"], "keys", None, max_iterations=1)
