@@ -9,16 +9,15 @@ from aftertaste.plans.scratch import scratch_folder
 from aftertaste.plans.together import together
 from aftertaste.sources.catalog import Catalog
 from aftertaste.sources.csv_files import read_csv, write_csv
-from aftertaste.sources.deliveries import read_line_archive, write_line_archive
+from aftertaste.sources.deliveries import archive_lines
 from aftertaste.sources.dictionary import read_dictionary_file, write_dictionary_file
 
 
 def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the delivered lines as files and load those into a review table, setting bad lines aside."""
     workspace = Workspace.scratch(spark)
-    archive = f"{workspace.folder}/deliveries"
-    unwritable = write_line_archive(Catalog(spark, data_dir)["review_lines"], archive)
-    return ingestion.ingest_lines(read_line_archive(spark, archive).union(unwritable), workspace)
+    lines = archive_lines(Catalog(spark, data_dir)["review_lines"], f"{workspace.folder}/deliveries")
+    return ingestion.ingest_lines(lines, workspace)
 
 
 def validate_review_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from aftertaste.jobs.workspace import Workspace
 from aftertaste.sources import table as tables
 from aftertaste.sources.catalog import Catalog
 from aftertaste.sources.csv_files import read_csv, write_csv
-from aftertaste.sources.deliveries import read_delivered_files, read_line_archive, write_line_archive
+from aftertaste.sources.deliveries import archive_lines, read_delivered_files
 from aftertaste.sources.dictionary import read_dictionary_file
 from aftertaste.sources.table import Table
 from tests.support import assert_same_rows, frame, rows_of, table
@@ -54,9 +54,18 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path):
     assert_same_rows(workspace["quarantine"].read(), [("1_train.csv", '1|"broken', "bad_text")])
 
 
-def test_an_archive_without_lines_reads_as_empty(spark, tmp_path):
-    unwritable = write_line_archive(table(spark, "review_lines", [("a.csv", 1, "1|two\nlines")]), f"{tmp_path}/archive")
-    assert unwritable.count() == 1 and read_line_archive(spark, f"{tmp_path}/archive").count() == 0
+def test_a_lone_carriage_return_quarantines_its_whole_line(spark, tmp_path):
+    (tmp_path / "1_valid.csv").write_bytes(b"1|not\rgood\n2|x\r3|forged\r\n4|fine\r\n")
+    workspace = Workspace(spark, str(tmp_path / "workspace"))
+    loaded = ingestion.ingest_lines(read_delivered_files(spark, str(tmp_path / "1_valid.csv")), workspace)
+    assert_same_rows(loaded, [("1_valid.csv", 4, "valid", "fine")])
+    assert_same_rows(workspace["quarantine"].read().select("line"), [("1|not\rgood",), ("2|x\r3|forged",)])
+
+
+@pytest.mark.parametrize("lines", [["1|two\nlines"], ["1|a\rb", "2|ends in\r", "", "3|plain"]])
+def test_archived_lines_come_back_as_they_were(spark, tmp_path, lines):
+    delivered = table(spark, "review_lines", [("ä 1/%.csv", number, line) for number, line in enumerate(lines)])
+    assert_same_rows(archive_lines(delivered, f"{tmp_path}/archive"), [("ä 1/%.csv", line) for line in lines])
 
 
 def test_merging_a_delivery_again_changes_no_review(spark, tmp_path, small_dir):
