@@ -11,13 +11,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aftertaste import queries
-from aftertaste.jobs.end_to_end import StageFailed, run_end_to_end
+from aftertaste.jobs.end_to_end import STAGES, Project, StageFailed, run_end_to_end
 from aftertaste.jobs.ingestion import ingest_lines
+from aftertaste.jobs.judging import consult_judge, questions_about
+from aftertaste.jobs.modelling import score_delivery
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.ml.store import load_classifier
+from aftertaste.operators.clients import REQUESTS_PER_SAVE
 from aftertaste.operators.ingest import classify_lines, latest_records, records
+from aftertaste.operators.resources import Resources
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.session import build_session
+from aftertaste.sources.catalog import Catalog
 from aftertaste.sources.csv_files import write_csv
 from aftertaste.sources.deliveries import read_delivered_files
 
@@ -43,7 +48,7 @@ def list_queries(_: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run one query, and show its first rows or write all of them to a new Parquet folder."""
-    result = available_queries()[options.name](build_session(), options.input)
+    result = available_queries()[options.name](build_session(input_path=options.input), options.input)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -52,24 +57,52 @@ def query(options: argparse.Namespace) -> None:
 
 def run(options: argparse.Namespace) -> None:
     """Label, reconcile, preprocess, enrich, train and score."""
-    spark, tables = build_session(), {}
-    if options.deliveries:
-        lines = read_delivered_files(spark, options.deliveries, numbered=True)
-        tables["reviews"] = checkpoint(latest_records(records(classify_lines(lines))))
-    run_end_to_end(spark, options.input, options.output, options.panel, options.skip_labelling, **tables)
+    spark = build_session(input_path=options.deliveries or options.input)
+    settings = options.panel, options.skip_labelling, options.requests_per_save
+    run_end_to_end(spark, options.input, options.output, *settings, **_delivered(spark, options.deliveries))
+
+
+def stage(options: argparse.Namespace) -> None:
+    """Run one of those stages alone, on what earlier runs left in the workspace."""
+    spark = build_session(input_path=options.deliveries or options.input)
+    inputs = Catalog(spark, options.input, **_delivered(spark, options.deliveries))
+    Project(inputs, Workspace(spark, options.output), options.panel, options.requests_per_save).run(options.name)
+
+
+def judge(options: argparse.Namespace) -> None:
+    """Have a live judge rule on spelling corrections and candidate phrases, resuming from its stored replies."""
+    spark = build_session(input_path=options.input)
+    inputs, workspace = Catalog(spark, options.input), Workspace(spark, options.output)
+    questions = questions_about(inputs.texts(), Resources(inputs))
+    consult_judge(questions, {"judge": options.client}, "judge", workspace, requests_per_save=options.requests_per_save)
 
 
 def ingest(options: argparse.Namespace) -> None:
     """Load delivered id|text files into a workspace, setting bad lines aside."""
-    spark = build_session()
+    spark = build_session(input_path=options.input)
     ingest_lines(read_delivered_files(spark, options.input), Workspace(spark, options.output))
 
 
+def score(options: argparse.Namespace) -> None:
+    """Score delivered id|text files with all seven models of a workspace, without training again."""
+    spark = build_session(input_path=options.input)
+    score_delivery(read_delivered_files(spark, options.input), Workspace(spark, options.output))
+
+
 def predict(options: argparse.Namespace) -> None:
     """Score the records of id|text files with a saved model, and write the predictions as CSV."""
-    spark = build_session()
+    spark = build_session(input_path=options.input)
+    model = load_classifier(spark, options.model, trust_encoder=options.trust_encoder)
     reviews = records(classify_lines(read_delivered_files(spark, options.input))).select("doc_id", "text")
-    log.info("Wrote %s", write_csv(load_classifier(spark, options.model).transform(reviews), options.output))
+    log.info("Wrote %s", write_csv(model.transform(reviews), options.output))
+
+
+def _delivered(spark: SparkSession, path: str | None) -> dict[str, DataFrame]:
+    """The input tables that delivered files take the place of."""
+    if not path:
+        return {}
+    lines = read_delivered_files(spark, path, numbered=True)
+    return {"reviews": checkpoint(latest_records(records(classify_lines(lines))))}
 
 
 def parser() -> argparse.ArgumentParser:
@@ -85,12 +118,20 @@ def parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help=list_queries.__doc__).set_defaults(action=list_queries)
     command(query).add_argument("name", choices=available_queries(), metavar="NAME")
-    add = command(run).add_argument
-    add("--deliveries", metavar="FOLDER", help="take the reviews from id|text files named *_train.csv or *_valid.csv")
-    add("--panel", metavar="MODULE:NAME", type=pkgutil.resolve_name, help="live annotators, in place of the call log")
-    add("--skip-labelling", action="store_true", help="use the labelled table if it exists")
+    whole, single, judging = command(run), command(stage), command(judge)
+    whole.add_argument("--skip-labelling", action="store_true", help="use the labelled table if it exists")
+    single.add_argument("name", choices=STAGES)
+    judging.add_argument("--client", required=True, metavar="MODULE:NAME", type=pkgutil.resolve_name)
+    for add in (whole.add_argument, single.add_argument):
+        add("--deliveries", metavar="FOLDER", help="take the reviews from id|text files, *_train.csv and *_valid.csv")
+        add("--panel", metavar="MODULE:NAME", type=pkgutil.resolve_name, help="live annotators instead of the call log")
+    for add in (whole.add_argument, single.add_argument, judging.add_argument):
+        add("--requests-per-save", type=int, default=REQUESTS_PER_SAVE, help="the most answers that a stop can lose")
     command(ingest)
-    command(predict).add_argument("--model", required=True, metavar="FOLDER")
+    command(score)
+    add = command(predict).add_argument
+    add("--model", required=True, metavar="FOLDER")
+    add("--trust-encoder", action="store_true", help="run the sentence encoder that was saved with the model")
     return top
 
 
@@ -100,7 +141,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.action(options)
-    except StageFailed as failure:
+    except (StageFailed, FileNotFoundError) as failure:
         log.exception("%s", failure)
         return 1
     return 0

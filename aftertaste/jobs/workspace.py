@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aftertaste.operators.nearest_terms import Searches
 from aftertaste.operators.phrases import BIGRAM_GROUPS, BIGRAM_LIST, TRIGRAM_GROUPS, TRIGRAM_LIST, effective_replacement
 from aftertaste.operators.resources import PROTECTED_KINDS, listed
 from aftertaste.operators.votes import rating_column
@@ -20,11 +21,13 @@ _PREPARED = "doc_id bigint, text string, target int, has_number boolean, has_rat
 TABLES = {
     "delivered_reviews": "file_name string, doc_id bigint, split string, text string",
     "quarantine": "file_name string, line string, fault string",
+    "unscored_lines": "file_name string, line string, fault string",
     "reviews": "doc_id bigint, split string, text string, target int, merge_action string",
     "votes": (
         "doc_id bigint, annotator string, pass_no int, attempts bigint, reply string, rating int, error string, "
-        "text string"
+        "text string, text_hash bigint"
     ),
+    "judge_replies": f"{SCHEMAS['judge_replies']}, error string, run int",
     "labels": "doc_id bigint, label int, origin string, decided_at timestamp_ntz",
     "final_labels": "doc_id bigint, text string, target int, origin string",
     "preprocessed": f"{_PREPARED}, final_text string, light_text string",
@@ -33,8 +36,8 @@ TABLES = {
     ),
     "phrase_candidates": "bigram string, frequency bigint, pmi_score double, verdict int",
     "evaluation": (
-        "model string, protocol string, report_row string, precision_score double, recall_score double, "
-        "f1_score double, support bigint, accuracy double"
+        "model string, report_row string, protocol string, support bigint, predicted_0 bigint, predicted_1 bigint, "
+        "share_0 double, share_1 double, precision_score double, recall_score double, f1_score double, accuracy double"
     ),
     "dictionary": SCHEMAS["spelling_terms"],
     "blocklist": "word string",
@@ -57,6 +60,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # Spelling suggestions that the jobs of this run have found, for the next job to reuse.
+        self.searches: Searches = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -78,6 +83,11 @@ class Workspace:
         schema = f"doc_id bigint, dataset string, text string, target int{classes}"
         return Table(self.spark, f"{self.folder}/predictions", schema)
 
+    def delivery_predictions(self, models: Sequence[str]) -> Table:
+        """The scored records of the latest delivery, with a column per model."""
+        schema = "file_name string, doc_id bigint, text string" + "".join(f", {name} double" for name in models)
+        return Table(self.spark, f"{self.folder}/delivery_predictions", schema)
+
     def model_folder(self, name: str) -> str:
         return f"{self.folder}/models/{name}"
 

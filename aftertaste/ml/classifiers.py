@@ -8,13 +8,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.ml.fine_tuning import FineTuning, Sequences
 from aftertaste.ml.heads import BoostedTrees, Logistic, Majority, Network
 from aftertaste.ml.stages import (
     Embedder,
+    EncodedFeatures,
     Learner,
     LightFeatures,
     RawTokens,
@@ -24,6 +25,7 @@ from aftertaste.ml.stages import (
     TruncatedSvd,
     WordFeatures,
 )
+from aftertaste.operators.encoder import SentenceEncoder
 from aftertaste.operators.labels import labelled
 from aftertaste.operators.resources import Resources
 from aftertaste.operators.term_weights import TERM_COUNTS, TERM_WEIGHTS
@@ -64,7 +66,7 @@ class Classifier:
 
 
 def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Classifier]:
-    """The named recipes: by default the standard seven, and on request also 'transformer'."""
+    """The named recipes; by default all seven."""
     words, light, raw = WordFeatures(resources), LightFeatures(resources), RawTokens(resources)
     counted = [Scaler("word_numbers", "word_scaled"), TermVectorizer()]
     latent = [*counted, TruncatedSvd("factors")]
@@ -77,12 +79,25 @@ def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Cl
         ([words], [*latent, Logistic("lsa_lr", ["word_scaled", "factors"])]),
         ([light], [*embedded, Logistic("embedding_lr", ["light_scaled", "light_embedding"])]),
         ([raw], [Embedder(resources, "raw_ids", "raw_embedding"), Network("neural_classifier", ["raw_embedding"])]),
-        ([Sequences(resources)], [FineTuning("transformer", resources)]),
     ]
     known = {steps[-1].into: Classifier(steps[-1].into, extractors, steps) for extractors, steps in chains}
     return [known[name] for name in names]
 
 
+def encoder_recipe(
+    resources: Resources, encoder: SentenceEncoder, batch_size: int = 32, max_bytes: int = 1 << 30
+) -> Classifier:
+    """The practical model on the vectors of a sentence encoder of the user's, whatever their width.
+
+    The encoder is pickled, to be broadcast and saved with the model, and is refused if that takes over `max_bytes`.
+    """
+    pickled = cloudpickle.dumps(encoder)
+    if len(pickled) > max_bytes:
+        raise ValueError(f"The encoder takes {len(pickled)} bytes, and the limit is {max_bytes}")
+    steps = [Scaler("light_numbers", "light_scaled"), Logistic(PRACTICAL_MODEL, ["light_scaled", "embedding"])]
+    return Classifier(PRACTICAL_MODEL, [EncodedFeatures(resources, pickled, batch_size)], steps)
+
+
 def predicted(probability: str) -> Column:
     return (F.col(probability) > 0.5).cast("int")
 

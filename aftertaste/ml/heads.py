@@ -94,8 +94,8 @@ class MllibLearner(Learner):
     inputs: Sequence[str]
 
     @abstractmethod
-    def _train(self, vectors: DataFrame, width: int) -> PipelineModel:
-        """Fit on rows of `label`, `weight` and `_features`, a vector of `width` numbers."""
+    def _train(self, vectors: DataFrame, width: int, tasks: int) -> PipelineModel:
+        """Fit in `tasks` tasks on rows of `label`, `weight` and `_features`, a vector of `width` numbers."""
 
     def _fit(self, dataset: DataFrame) -> MllibModel:
         sizes = class_sizes(dataset)
@@ -104,7 +104,7 @@ class MllibLearner(Learner):
         (width,) = dataset.select(F.size(F.concat(*self.inputs))).first()
         tasks = partitions_for(dataset.sparkSession, sum(sizes) * width, MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK)
         vectors = dataset.select("target", weight_column(balanced_weights(sizes)), _as_vector(self.inputs))
-        model = self._train(vectors.toDF("label", "weight", "_features").coalesce(tasks), width)
+        model = self._train(vectors.toDF("label", "weight", "_features"), width, tasks)
         model.stages[-1].setProbabilityCol("_chances").setPredictionCol("").setRawPredictionCol("")
         return MllibModel(self.into, self.inputs, model)
 
@@ -118,7 +118,7 @@ class BoostedTrees(MllibLearner):
     learning_rate: float = 0.05
     seed: int = 42
 
-    def _train(self, vectors: DataFrame, width: int) -> PipelineModel:
+    def _train(self, vectors: DataFrame, width: int, tasks: int) -> PipelineModel:
         trees = GBTClassifier(
             featuresCol="_features",
             weightCol="weight",
@@ -127,8 +127,8 @@ class BoostedTrees(MllibLearner):
             stepSize=self.learning_rate,
             seed=self.seed,
         )
-        # Each level of each tree is a job that carries the lineage of its input.
-        return Pipeline(stages=[trees]).fit(checkpoint(vectors))
+        # Each level of each tree is a job that carries the lineage of its input. All cores compute the features.
+        return Pipeline(stages=[trees]).fit(checkpoint(vectors).coalesce(tasks))
 
 
 @dataclass(eq=False)
@@ -142,12 +142,12 @@ class Network(MllibLearner):
     max_iterations: int = 20
     seed: int = 42
 
-    def _train(self, vectors: DataFrame, width: int) -> PipelineModel:
+    def _train(self, vectors: DataFrame, width: int, tasks: int) -> PipelineModel:
         standardise = StandardScaler(inputCol="_features", outputCol="_standard", withMean=True)
         network = MultilayerPerceptronClassifier(
             featuresCol="_standard", layers=[width, self.hidden_units, 2], maxIter=self.max_iterations, seed=self.seed
         )
-        return Pipeline(stages=[standardise, network]).fit(vectors)
+        return Pipeline(stages=[standardise, network]).fit(vectors.coalesce(tasks))
 
 
 def _as_vector(inputs: Sequence[str]) -> Column:

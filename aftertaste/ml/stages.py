@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
+from pyspark import cloudpickle
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.ml.svd import top_directions
-from aftertaste.operators.encoder import with_known_ids
+from aftertaste.operators.encoder import embed_with, with_known_ids
 from aftertaste.operators.features import NUMERIC_FEATURES, light_features, word_features
 from aftertaste.operators.resources import Resources
 from aftertaste.operators.term_weights import TERM_KEYS, TERM_WEIGHTS, Vocabulary, with_terms
@@ -68,6 +69,22 @@ class LightFeatures(Stage):
         return with_ids.withColumn("light_numbers", numeric_features()).drop("processed_text", *NUMERIC_FEATURES)
 
 
+@dataclass(eq=False)
+class EncodedFeatures(Stage):
+    """From `text` to `light_numbers` and the `embedding` that a pickled `encoder` gives the lightly cleaned text."""
+
+    resources: Resources
+    encoder: bytes
+    batch_size: int
+    tables = ("emoji_names", "sentiment_lexicon")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shared = dataset.sparkSession.sparkContext.broadcast(self.encoder)
+        features = light_features(dataset, self.resources)
+        embedded = embed_with(features, lambda: cloudpickle.loads(shared.value), "processed_text", self.batch_size)
+        return embedded.withColumn("light_numbers", numeric_features()).drop("processed_text", *NUMERIC_FEATURES)
+
+
 @dataclass(eq=False)
 class RawTokens(Stage):
     """From `text` to `raw_ids`, its known tokens."""

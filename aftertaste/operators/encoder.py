@@ -1,5 +1,6 @@
 """Text as a pretrained encoder reads it: token ids, mean embeddings, and batched inference on id sequences."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -21,6 +22,7 @@ PAD_ID, UNKNOWN_ID, START_ID, END_ID = 0, 100, 101, 102
 
 # A model lives inside a task, so its vocabulary must fit there.
 MAX_MODEL_TOKENS = 4_000_000
+MAX_ENCODER_TOKENS = 250_000
 
 # Takes ids and masks of shape (reviews, length), and returns logits of shape (reviews, classes).
 SequenceModel = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -92,11 +94,35 @@ def batch_predict(encoded: DataFrame, load_model: Callable[[], SequenceModel], b
     return scored.withColumn("prediction", (F.array_position("logits", F.array_max("logits")) - 1).cast("int"))
 
 
-def vector_sum_model(encoder_vocab: DataFrame) -> Callable[[], SequenceModel]:
-    """The simplest sequence model: its two logits are the sums of the first two numbers of the unmasked tokens."""
-    rows = collect_up_to(encoder_vocab.select("token_id", F.slice("vector", 1, 2)), MAX_MODEL_TOKENS)
+def folding_encoder(
+    encoder_vocab: DataFrame, n_folds: int = 4, max_tokens: int = MAX_ENCODER_TOKENS
+) -> SentenceEncoder:
+    """A small sentence encoder: the mean token vector, cut into `n_folds` parts that are added up, at unit length.
+
+    A vocabulary of more than `max_tokens` is refused.
+    """
+    table = encoder_vocab.select("token", "vector").limit(max_tokens + 1).toArrow()
+    if not 0 < len(table) <= max_tokens:
+        raise ValueError(f"A sentence encoder needs 1 to {max_tokens} tokens")
+    folded = as_matrix(table["vector"].combine_chunks()).reshape(len(table), n_folds, -1).sum(axis=1, dtype=np.float64)
+    places = {token: place for place, token in enumerate(table["token"].to_pylist())}
+
+    def encode_one(text: str) -> np.ndarray:
+        tokens = re.findall(r"\w+|[\S\x1c-\x1f]", text.lower())[:SEQUENCE_LENGTH]
+        summed = folded[[places[token] for token in tokens if token in places]].sum(axis=0)
+        return summed / (np.linalg.norm(summed) or 1)
+
+    return lambda texts: np.stack([encode_one(text) for text in texts])
+
+
+def vector_sum_model(encoder_vocab: DataFrame, max_tokens: int = MAX_MODEL_TOKENS) -> Callable[[], SequenceModel]:
+    """The simplest sequence model: its two logits are the sums of the first two numbers of the unmasked tokens.
+
+    A vocabulary of more than `max_tokens` is refused.
+    """
+    rows = collect_up_to(encoder_vocab.select("token_id", F.slice("vector", 1, 2)), max_tokens)
     if rows is None:
-        raise ValueError(f"A sequence model can hold at most {MAX_MODEL_TOKENS} tokens")
+        raise ValueError(f"A sequence model can hold at most {max_tokens} tokens")
     # A closing entry of zeros keeps every search within the table.
     known, vectors = zip(*sorted(rows), (np.iinfo(np.int64).max, [0.0, 0.0]))
     shared = encoder_vocab.sparkSession.sparkContext.broadcast((np.array(known), np.array(vectors)))

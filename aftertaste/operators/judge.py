@@ -12,7 +12,7 @@ from aftertaste.operators.clients import Annotator, Pacing, call_clients
 from aftertaste.plans.ranking import number_rows
 
 WORD_PROMPT = (
-    "A restaurant review reads:\n\n%s\n\nA spelling checker wants to change '%s' to '%s'. "
+    "A restaurant review reads:\n\n%s\n\nThe guest wrote '%s', and a spelling checker makes it '%s'. "
     "Reply 1 if the word was right as the guest wrote it, or 0 if it was a mistake."
 )
 PHRASE_PROMPT = (
@@ -24,14 +24,15 @@ PHRASE_PROMPT = (
 def word_questions(occurrences: DataFrame, context: str = "cleaned") -> DataFrame:
     """One question per review and corrected word, from `Corrector.occurrences` with the `context` column kept."""
     prompt = F.format_string(WORD_PROMPT, context, "word", "suggestion")
-    return _questions(occurrences.dropDuplicates(["doc_id", "word"]), "word", "word", F.col("doc_id"), prompt)
+    unmeasured = {"frequency": F.lit(None).cast("bigint"), "pmi_score": F.lit(None).cast("double")}
+    return _questions(occurrences.dropDuplicates(["doc_id", "word"]).withColumns(unmeasured), "word", "word", prompt)
 
 
 def phrase_questions(candidates: DataFrame) -> DataFrame:
     """One question per row of (bigram, frequency, pmi_score)."""
     pmi = F.coalesce(F.col("pmi_score").cast("string"), F.lit("unknown"))
     prompt = F.format_string(PHRASE_PROMPT, "bigram", "frequency", pmi)
-    return _questions(candidates, "phrase", "bigram", F.lit(None).cast("bigint"), prompt)
+    return _questions(candidates.withColumn("doc_id", F.lit(None).cast("bigint")), "phrase", "bigram", prompt)
 
 
 def ask_judge(questions: DataFrame, judge: Annotator, pacing: Pacing = Pacing()) -> DataFrame:
@@ -62,8 +63,9 @@ def build_whitelist(replies: DataFrame) -> DataFrame:
     return number_rows(approved, ["word"], "place").select("word", "place", "n_replies", "n_approvals")
 
 
-def _questions(rows: DataFrame, kind: str, subject: str, doc_id: Column, prompt: Column) -> DataFrame:
-    return rows.select(F.lit(kind), subject, doc_id, prompt).toDF("kind", "subject", "doc_id", "prompt")
+def _questions(rows: DataFrame, kind: str, subject: str, prompt: Column) -> DataFrame:
+    named = rows.withColumns({"kind": F.lit(kind), "subject": F.col(subject), "prompt": prompt})
+    return named.select("kind", "subject", "doc_id", "frequency", "pmi_score", "prompt")
 
 
 def _answers(replies: DataFrame, kind: str) -> DataFrame:

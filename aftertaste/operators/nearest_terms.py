@@ -25,6 +25,12 @@ BROADCAST_ADVANTAGE = 4
 VARIANT_OVERHEAD_BYTES = 72
 MIN_VARIANTS_PER_TASK, MAX_VARIANTS_PER_TASK = 20_000, 2_000_000
 
+# Very many strings leave the same one or two characters, so each such remainder is dealt over several tasks.
+CROWDED_LENGTH, CROWDED_SALTS = 2, 16
+
+# The words searched for so far, with their results, by a hash of the dictionary's entries.
+Searches = dict[int | None, DataFrame]
+
 
 @dataclass(frozen=True)
 class Strings:
@@ -66,10 +72,14 @@ class Strings:
 
 
 class Dictionary:
-    """A spelling dictionary, made from (term, freq) rows. Unusable rows are skipped and repeated terms added up."""
+    """A spelling dictionary, made from (term, freq) rows. Unusable rows are skipped and repeated terms added up.
+
+    Dictionaries that are given the same `searches` and have the same entries never search for a word twice.
+    """
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, searches: Searches | None = None):
         self._terms = Strings.measure(usable_terms(entries), "term")
+        self._searches = searches
 
     def unknown(self, words: DataFrame) -> DataFrame:
         """The rows whose `word` is long enough to be corrected and is not a term."""
@@ -81,6 +91,17 @@ class Dictionary:
 
         The least distance wins, then the higher frequency, then the lower term.
         """
+        if self._searches is None:
+            return self._search(words)
+        (contents,) = self._terms.rows.agg(F.bit_xor(F.xxhash64("term", "freq"))).first()
+        asked, known = words.select("word"), self._searches.get(contents)
+        new = checkpoint(asked if known is None else asked.join(known, "word", "left_anti"))
+        if known is None or not new.isEmpty():
+            found = checkpoint(new.join(self._search(new), "word", "left"))
+            known = self._searches[contents] = found if known is None else known.unionByName(found)
+        return known.dropna(subset="suggestion").join(asked, "word", "left_semi")
+
+    def _search(self, words: DataFrame) -> DataFrame:
         terms = self._terms
         asked = Strings.measure(words.select("word").where(F.length("word") <= terms.longest + MAX_DISTANCE), "word")
         pairs = _meet(asked, terms).withColumn("distance", _distance()).dropna(subset="distance")
@@ -97,8 +118,10 @@ def _meet(one: Strings, other: Strings) -> DataFrame:
     few, many = small.variants(large), large.variants(small)
     if small.variant_bytes <= BROADCAST_BYTES and small.n_variants * BROADCAST_ADVANTAGE <= large.n_variants:
         return many.join(F.broadcast(few), "remainder")
-    hashed = few.repartition(large.n_tasks, "remainder").hint("shuffle_hash")
-    return many.repartition(large.n_tasks, "remainder").join(hashed, "remainder")
+    n_salts, keys = F.when(F.length("remainder") <= CROWDED_LENGTH, CROWDED_SALTS).otherwise(1), ["remainder", "salt"]
+    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).repartition(large.n_tasks, *keys)
+    dealt = many.withColumn("salt", F.pmod(F.hash(large.name), n_salts)).repartition(large.n_tasks, *keys)
+    return dealt.join(copied.hint("shuffle_hash"), keys)
 
 
 def _deletion(text: str, place: str, into: str) -> list[str]:

@@ -52,9 +52,9 @@ def cleaned_vocabulary(
 
 
 def correct_spelling(rows: DataFrame, resources: Resources, text: str = "text") -> DataFrame:
-    """Clean the text and correct it, sparing the protected words. Adds the columns of `Corrector.correct`."""
+    """Clean the text and correct it, sparing the protected words. The columns of `Corrector.correct` replace it."""
     cleaned, words = cleaned_vocabulary(rows, resources, text)
-    return Corrector(find_corrections(words, resources.dictionary, resources.protected)).correct(cleaned)
+    return Corrector(find_corrections(words, resources.dictionary, resources.protected)).correct(cleaned.drop(text))
 
 
 def lemmatize(rows: DataFrame, tokens: Column, lemmas: Lookup, into: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Two annotators that answer from a sentiment lexicon, for rehearsing a labelling run without paying for it.
+"""Two annotators and a judge that answer from word lists, for rehearsing a run without paying for it.
 
 They misbehave the way services do: each rejects some texts, and one is wordy and often undecided.
 """
@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,10 @@ WORDY_MAX_LENGTH = 1000
 WORDY_MARGIN = 2
 
 
-def offline_annotators(lexicon: DataFrame) -> dict[str, Annotator]:
-    """A registry with the annotators 'terse' and 'wordy'."""
+def offline_annotators(lexicon: DataFrame, max_tokens: int = MAX_LEXICON_TOKENS) -> dict[str, Annotator]:
+    """A registry with the annotators 'terse' and 'wordy'. A lexicon of more than `max_tokens` is refused."""
     polar = lexicon.where(F.col("valence") != 0).select("token", F.signum("valence").cast("int"))
-    rows = collect_up_to(polar, MAX_LEXICON_TOKENS)
-    if rows is None:
-        raise ValueError(f"An offline annotator can hold at most {MAX_LEXICON_TOKENS} tokens")
-    signs = lexicon.sparkSession.sparkContext.broadcast(dict(rows))
+    signs = _shared(polar, max_tokens)
 
     def annotator(answer: Callable[..., str]) -> Annotator:
         return Annotator(lambda: partial(answer, signs.value))
@@ -34,6 +32,32 @@ def offline_annotators(lexicon: DataFrame) -> dict[str, Annotator]:
     return {"terse": annotator(_terse), "wordy": annotator(_wordy)}
 
 
+def offline_judges(vocabulary: DataFrame, max_tokens: int = MAX_LEXICON_TOKENS) -> dict[str, Annotator]:
+    """A registry of judges that protect each `token` of the vocabulary and keep the phrases that have a PMI.
+
+    'steady' always answers, and 'flaky' fails on subjects of odd length. More than `max_tokens` are refused.
+    """
+    known = _shared(vocabulary.select("token", F.lit(True)), max_tokens)
+
+    def steady(request: Mapping[str, Any]) -> str:
+        approves = request["subject"] in known.value if request["kind"] == "word" else request["pmi_score"] is not None
+        return "Answer: 1" if approves else "0"
+
+    def flaky(request: Mapping[str, Any]) -> str:
+        if len(request["subject"]) % 2:
+            raise ConnectionError("the judge is out")
+        return steady(request)
+
+    return {"steady": Annotator(lambda: steady), "flaky": Annotator(lambda: flaky)}
+
+
+def _shared(entries: DataFrame, max_tokens: int) -> Broadcast:
+    rows = collect_up_to(entries, max_tokens)
+    if rows is None:
+        raise ValueError(f"An offline client can hold at most {max_tokens} tokens")
+    return entries.sparkSession.sparkContext.broadcast(dict(rows))
+
+
 def _balance(signs: Mapping[str, int], text: str) -> int:
     return sum(signs.get(token, 0) for token in split_words(text.lower()))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.functions.emoji import EmojiNames
-from aftertaste.operators.nearest_terms import Dictionary
+from aftertaste.operators.nearest_terms import Dictionary, Searches
 from aftertaste.operators.phrases import PhraseRules
 from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.sizing import collect_up_to
@@ -32,10 +32,16 @@ def with_extra_stopwords(catalog: Catalog) -> Catalog:
 
 
 class Resources:
-    """The resources of a catalog. Keep one instance for as long as its tables do not change."""
+    """The resources of a catalog. Keep one instance for as long as its tables do not change.
 
-    def __init__(self, catalog: Catalog):
+    `searches` remembers spelling suggestions from one job to the next. The emoji table travels in the plan, and is
+    refused if it has more than `max_emoji` rows.
+    """
+
+    def __init__(self, catalog: Catalog, searches: Searches | None = None, max_emoji: int = MAX_EMOJI):
         self.catalog = catalog
+        self._searches = searches
+        self._max_emoji = max_emoji
 
     def prepare(self, *names: str) -> "Resources":
         """Prepare the named resources side by side rather than one after the other."""
@@ -44,14 +50,14 @@ class Resources:
 
     @cached_property
     def emoji(self) -> EmojiNames:
-        rows = collect_up_to(self.catalog["emoji_names"].select("emoji", "name"), MAX_EMOJI)
+        rows = collect_up_to(self.catalog["emoji_names"].select("emoji", "name"), self._max_emoji)
         if rows is None:
-            raise ValueError(f"emoji_names has more than {MAX_EMOJI} rows")
+            raise ValueError(f"emoji_names has more than {self._max_emoji} rows")
         return EmojiNames(dict(rows))
 
     @cached_property
     def dictionary(self) -> Dictionary:
-        return Dictionary(self.catalog["spelling_terms"])
+        return Dictionary(self.catalog["spelling_terms"], self._searches)
 
     @cached_property
     def protected(self) -> DataFrame:

@@ -65,7 +65,8 @@ class Corrector:
         return self._mark(rows).select("doc_id", F.inline(changed), *keep)
 
     def _mark(self, rows: DataFrame) -> DataFrame:
-        return self._lookup.apply(rows.withColumn("_words", spaced_words(self._text)), F.col("_words"), "_suggestions")
+        words = spaced_words(self._text)
+        return self._lookup.apply(rows, words, "_suggestions").withColumn("_words", words)
 
 
 def _originals() -> Column:

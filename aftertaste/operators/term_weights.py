@@ -50,7 +50,8 @@ class Vocabulary:
         arrays = [F.col(source).alias(name) for name, source in columns.items()]
         if weighted:
             arrays.append(_weights().alias("weight"))
-        known = self._look_up(rows).select(*keep, F.inline(F.arrays_zip(*arrays))).dropna(subset="term_index")
+        entries = self._look_up(rows.select(*keep, "terms", "frequencies"))
+        known = entries.select(*keep, F.inline(F.arrays_zip(*arrays))).dropna(subset="term_index")
         return known.withColumn("frequency", F.col("frequency").cast("bigint"))
 
     def vectorize(self, rows: DataFrame) -> DataFrame:

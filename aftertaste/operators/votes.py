@@ -65,13 +65,13 @@ def with_rating_columns(reviews: DataFrame, annotators: Sequence[str]) -> DataFr
     return reviews.withColumns({column: F.lit(None).cast("int") for column in missing})
 
 
-def fill_ratings(reviews: DataFrame, votes: DataFrame, annotators: Sequence[str]) -> DataFrame:
-    """Fill the gaps in the reviews' rating columns from (doc_id, annotator, rating) rows."""
+def fill_ratings(reviews: DataFrame, votes: DataFrame, annotators: Sequence[str], keys: list[str]) -> DataFrame:
+    """Fill the gaps in the reviews' rating columns from the (annotator, rating) rows that have the same `keys`."""
     by_annotator = (F.min(F.when(F.col("annotator") == name, F.col("rating"))) for name in annotators)
-    wide = votes.groupBy("doc_id").agg(F.array(*by_annotator).alias("_votes"))
+    wide = votes.groupBy(*keys).agg(F.array(*by_annotator).alias("_votes"))
     columns = map(rating_column, annotators)
     filled = {column: F.coalesce(column, F.col("_votes")[at]) for at, column in enumerate(columns)}
-    return with_rating_columns(reviews, annotators).join(wide, "doc_id", "left").withColumns(filled).drop("_votes")
+    return with_rating_columns(reviews, annotators).join(wide, keys, "left").withColumns(filled).drop("_votes")
 
 
 def first_attempts(parsed: DataFrame, n: int) -> DataFrame:

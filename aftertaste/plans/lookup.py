@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
+from aftertaste.functions.arrays import let
 from aftertaste.plans.joins import SideTable
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import collect_up_to
@@ -51,33 +52,47 @@ class Lookup:
     def is_inline(self) -> bool:
         return self._rest is None
 
-    def apply(self, rows: DataFrame, keys: Column, into: str, combine: Combine = lambda key, value: value) -> DataFrame:
-        """Add the array `into`, holding `combine(key, value)` for each of `keys`; an unknown key's value is null."""
+    def apply(self, rows: DataFrame, keys: Column, into: str, combine: Combine | None = None) -> DataFrame:
+        """Add the array `into`, holding the value of each of `keys`, or `combine(key, value)`. An unknown key has null.
+
+        With a large table all columns of `rows` are stored once, so select only those that are needed.
+        """
         if self.is_inline:
-            return rows.withColumn(into, F.transform(keys, lambda key: combine(key, self._find(key))))
-        answered = self._with_values(rows.withColumn("_keys", keys))
-        return answered.withColumn(into, F.zip_with("_keys", "_values", combine)).drop("_keys", "_values")
+            answer = combine or (lambda key, value: value)
+            return rows.withColumn(into, F.transform(keys, lambda key: answer(key, self._find(key))))
+        values = F.zip_with(keys, "_values", combine) if combine else F.col("_values")
+        return self._with_values(rows, keys).withColumn(into, values).drop("_values")
 
-    def _with_values(self, rows: DataFrame) -> DataFrame:
-        """Add `_values` for `_keys`. Only the rows that have an open key are shuffled."""
-        boxes = F.transform("_keys", lambda key: self._find(key))
-        # The checkpoint fixes the row numbers, which would otherwise change when a task is retried.
-        marked = checkpoint(rows.withColumns({"_boxes": boxes, "_row": F.monotonically_increasing_id()}))
+    def _with_values(self, rows: DataFrame, keys: Column) -> DataFrame:
+        """Add the `_values` of `keys`. Of the keys only the open ones are stored, and only their rows are shuffled."""
 
-        def is_open(at: Column) -> Column:
-            return F.col("_boxes")[at].isNull() & F.col("_keys")[at].isNotNull()
+        def question(key: Column, at: Column) -> Column:
+            is_open = F.col("_boxes")[at].isNull() & key.isNotNull()
+            return F.when(is_open, F.struct(at.alias("_at"), key.cast("string").alias("_key")))
 
-        open_places = F.array_compact(F.transform("_keys", lambda _, at: F.when(is_open(at), at)))
-        questions = F.transform(open_places, lambda at: F.struct(at.alias("_at"), F.col("_keys")[at].alias("_key")))
-        replies = self._rest.join_to(marked.select("_row", F.inline(questions)), ["_key"], ["_row"], how="left")
+        boxed = rows.withColumn("_keys", keys).withColumn("_boxes", F.transform("_keys", lambda key: self._find(key)))
+        # The checkpoint fixes the row numbers, which would otherwise change when a task is retried.
+        marked = checkpoint(
+            boxed.select(
+                *rows.columns,
+                F.transform("_boxes", lambda box: box[0]).alias("_values"),
+                F.array_compact(F.transform("_keys", question)).alias("_open"),
+                F.monotonically_increasing_id().alias("_row"),
+            )
+        )
+        replies = self._rest.join_to(marked.select("_row", F.inline("_open")), ["_key"], ["_row"])
         answers = replies.groupBy("_row").agg(F.collect_list(F.struct("_at", "_value")).alias("_answers"))
 
-        unboxed = F.transform("_boxes", lambda box, at: F.struct(at.alias("_at"), box[0].alias("_value")))
-        merged = F.sort_array(F.concat(F.filter(unboxed, lambda _, at: ~is_open(at)), "_answers"))["_value"]
-        completed = marked.where(F.size(open_places) > 0).join(answers, "_row").withColumn("_values", merged)
-        settled = marked.where(F.col("_keys").isNull() | (F.size(open_places) == 0))
-        settled = settled.withColumn("_values", F.transform("_boxes", lambda box: box[0]))
-        return settled.unionByName(completed.drop("_answers")).drop("_row", "_boxes")
+        # Sorted together with the known values, an answer directly follows the null that it replaces.
+        def last_of_each_place(ordered: Column) -> Column:
+            return F.filter(ordered, lambda entry, at: ~entry["_at"].eqNullSafe(F.get(ordered, at + 1)["_at"]))
+
+        placed = F.transform("_values", lambda value, at: F.struct(at.alias("_at"), value.alias("_value")))
+        merged = let(F.sort_array(F.concat(placed, "_answers")), last_of_each_place)["_value"]
+        has_open = F.coalesce(F.array_size("_open") > 0, F.lit(False))
+        completed = marked.where(has_open).drop("_open").join(answers, "_row", "left")
+        completed = completed.withColumn("_values", F.coalesce(merged, "_values")).drop("_answers")
+        return marked.where(~has_open).drop("_open").unionByName(completed).drop("_row")
 
 
 def _as_json(entries: DataFrame, value: Column) -> DataFrame:
@@ -107,8 +122,8 @@ def _most_frequent(entries: DataFrame) -> DataFrame:
     level = F.floor(F.log2(F.greatest("_weight", F.lit(1))) * 4)
     room, chosen = INLINE_ENTRIES, []
     for band, size in sorted(entries.groupBy(level).count().collect(), reverse=True):
+        if size > room:
+            return entries.where(level.isin(chosen)).union(entries.where(level == band).limit(room))
         room -= size
-        if room < 0:
-            break
         chosen.append(band)
-    return entries.where(level.isin(chosen))
+    return entries

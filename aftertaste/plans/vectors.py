@@ -1,5 +1,6 @@
 """Multiply sparse rows by a table of vectors: token embeddings, latent directions or coefficients."""
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -35,15 +36,16 @@ class VectorTable:
     @classmethod
     def from_rows(cls, rows: DataFrame, width_if_empty: int = 0) -> "VectorTable":
         """From a stored or checkpointed table of (key, vector)."""
-        width, lowest, highest = rows.agg(F.max(F.size("vector")), F.min("key"), F.max("key")).first()
+        width, n_rows = rows.agg(F.max(F.size("vector")), F.count("*")).first()
         if not width:
             return cls.from_matrix(rows.sparkSession, np.zeros((0, width_if_empty)))
-        capacity = HEAD_NUMBERS // width
-        in_head = F.col("key").between(0, capacity - 1)
-        head = rows.where(in_head).toArrow().sort_by("key")
-        matrix = as_matrix(head["vector"].combine_chunks()) if len(head) else np.zeros((0, width))
-        tail = rows.where(~in_head) if lowest < 0 or highest >= capacity else None
-        return cls(rows.sparkSession, head["key"].to_numpy(), matrix, tail)
+        share, tail = max(HEAD_NUMBERS // width, 1) / n_rows, None
+        if share < 1:
+            # The percentile is off by a tenth of the share at most, so the head keeps its bound.
+            (last,) = rows.agg(F.percentile_approx("key", 0.9 * share, math.ceil(10 / share))).first()
+            rows, tail = rows.where(F.col("key") <= last), rows.where(F.col("key") > last)
+        head = rows.toArrow().sort_by("key")
+        return cls(rows.sparkSession, head["key"].to_numpy(), as_matrix(head["vector"].combine_chunks()), tail)
 
     @classmethod
     def from_matrix(cls, spark: SparkSession, matrix: np.ndarray, tail: DataFrame | None = None) -> "VectorTable":
@@ -90,8 +92,8 @@ class VectorTable:
     def _add_tail(self, rows: DataFrame, keys: str, weights: Column, into: str) -> DataFrame:
         if self.tail is None:
             return rows
-        last = int(self.keys.max(initial=-1))
-        beyond = F.transform(keys, lambda key: F.when(~key.between(0, last), key))
+        last = int(self.keys[-1])
+        beyond = F.transform(keys, lambda key: F.when(key > last, key))
 
         def add(so_far: Column, term: Column) -> Column:
             more = F.zip_with(so_far, term["vector"], lambda number, extra: number + term["weight"] * extra)

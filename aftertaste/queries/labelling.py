@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftertaste.jobs import labelling
+from aftertaste.jobs import ingestion, labelling
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import labels, votes
-from aftertaste.operators.annotate import ClientPanel, LogPanel, replay_with_retry
+from aftertaste.operators.annotate import ClientPanel, LogPanel, Panel, replay_with_retry
 from aftertaste.operators.clients import Pacing
 from aftertaste.operators.labels import ANNOTATORS
 from aftertaste.operators.offline_annotators import offline_annotators
@@ -33,9 +33,7 @@ def vote_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_with_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the two offline annotators once about every review, and store each reply or error."""
     inputs, store = Catalog(spark, data_dir), Workspace.scratch(spark)["votes"]
-    registry = offline_annotators(inputs["sentiment_lexicon"])
-    panel = ClientPanel(registry, list(registry), Pacing(attempts=1))
-    labelling.annotate_until_done(inputs.texts(), panel, store, max_passes=1)
+    labelling.annotate_until_done(inputs.texts(), _offline_panel(inputs), store, max_passes=1)
     return store.read().select("doc_id", "annotator", "reply", "rating", F.col("error").isNotNull().alias("failed"))
 
 
@@ -72,6 +70,27 @@ def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.label_reviews(inputs["reviews"], _log_panel(inputs), Workspace.scratch(spark))
 
 
+def relabel_after_delivery(spark: SparkSession, data_dir: str, panel: Panel | None = None) -> DataFrame:
+    """Rate the stored reviews, merge the delivered files, and ask again only where the current text has no rating."""
+    inputs, workspace = Catalog(spark, data_dir), Workspace.scratch(spark)
+    panel = panel or _offline_panel(inputs)
+    ingestion.start_review_table(inputs.texts(), workspace)
+    labelling.label_stored_reviews(panel, workspace, passes_per_run=1)
+    merged = ingestion.merge_delivery(inputs["review_lines"], workspace).select("doc_id", "merge_action")
+    rated = labelling.label_stored_reviews(panel, workspace, passes_per_run=1)
+
+    columns = [F.col(votes.rating_column(name)).alias(name) for name in panel.names]
+    calls = workspace["votes"].read().groupBy(*votes.PAIR).agg(F.count("*").cast("int").alias("n_calls"))
+    origin = (
+        F.when(F.col("merge_action") == "inserted", "new")
+        .when(F.col("merge_action") == "updated", "edited")
+        .when(F.col("n_calls") > 1, "retried")
+        .otherwise("saved")
+    )
+    ratings = rated.unpivot("doc_id", columns, "annotator", "rating").join(merged, "doc_id").join(calls, votes.PAIR)
+    return ratings.select(*votes.PAIR, "rating", origin.alias("origin"), "n_calls")
+
+
 def vote_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent combinations of the two annotators' votes."""
     return labels.vote_combinations(_rated(Catalog(spark, data_dir)))
@@ -113,5 +132,10 @@ def _rated(inputs: Catalog, annotators: tuple[str, ...] = ANNOTATORS) -> DataFra
     return votes.vote_matrix(labels.to_annotate(inputs["reviews"]), inputs.calls(), annotators)
 
 
+def _offline_panel(inputs: Catalog) -> ClientPanel:
+    registry = offline_annotators(inputs["sentiment_lexicon"])
+    return ClientPanel(registry, list(registry), Pacing(attempts=1))
+
+
 def _log_panel(inputs: Catalog) -> LogPanel:
     return LogPanel(inputs.calls(), ANNOTATORS, labelling.MAX_PASSES)

@@ -1,6 +1,20 @@
 """What the queries of `labelling` return, in SQL."""
 
 from aftertaste.queries.common_sql import PARSED_CALLS, RATED, numbered, statement, vote_of, words
+from aftertaste.queries.ingestion_sql import MERGED_REVIEWS
+
+
+def _offline_answers(source: str) -> str:
+    return f"""balances AS (
+      SELECT doc_id, coalesce(sum(sign(valence)), 0) AS balance
+      FROM {numbered(source, words("lower(text)"))} LEFT JOIN sentiment_lexicon USING (token) GROUP BY doc_id),
+    replies AS (
+      SELECT doc_id, unnest(['terse', 'wordy']) AS annotator,
+             unnest([sign(balance)::VARCHAR,
+                     CASE WHEN length(text) > 1000 THEN NULL WHEN balance >= 2 THEN '1 positive'
+                          WHEN balance <= -2 THEN '-1 negative' ELSE 'unsure' END]) AS reply
+      FROM {source} LEFT JOIN balances USING (doc_id)),
+    answers AS (SELECT *, try_cast(split_part(reply, ' ', 1) AS INTEGER) AS rating FROM replies)"""
 
 
 def _pairs(*annotators: str) -> str:
@@ -23,17 +37,17 @@ VOTE_MATRIX = statement(
     FROM reviews r WHERE split = 'train'""",
 )
 
-OFFLINE_ANSWERS = statement(
-    f"""balances AS (
-      SELECT doc_id, coalesce(sum(sign(valence)), 0) AS balance
-      FROM {numbered("reviews", words("lower(text)"))} LEFT JOIN sentiment_lexicon USING (token) GROUP BY doc_id)""",
-    """answers AS (
-      SELECT doc_id, unnest(['terse', 'wordy']) AS annotator,
-             unnest([sign(balance)::VARCHAR,
-                     CASE WHEN length(text) > 1000 THEN NULL WHEN balance >= 2 THEN '1 positive'
-                          WHEN balance <= -2 THEN '-1 negative' ELSE 'unsure' END]) AS reply
-      FROM reviews LEFT JOIN balances USING (doc_id))""",
-    "SELECT *, try_cast(split_part(reply, ' ', 1) AS INTEGER) AS rating, reply IS NULL AS failed FROM answers",
+OFFLINE_ANSWERS = statement(_offline_answers("reviews"), "SELECT *, reply IS NULL AS failed FROM answers")
+
+RATINGS_AFTER_DELIVERY = statement(
+    f"merged AS (FROM ({MERGED_REVIEWS}) WHERE split = 'train')",
+    _offline_answers("merged"),
+    """
+    SELECT doc_id, annotator, rating,
+           CASE WHEN merge_action = 'inserted' THEN 'new' WHEN merge_action = 'updated' THEN 'edited'
+                WHEN rating IS NULL THEN 'retried' ELSE 'saved' END AS origin,
+           if(origin IN ('new', 'saved'), 1, 2) AS n_calls
+    FROM answers JOIN merged USING (doc_id)""",
 )
 
 ATTEMPTS_PER_RATING = statement(

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from aftertaste.jobs import end_to_end, modelling
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.ml import classifiers
-from aftertaste.ml.classifiers import predicted, recipes
+from aftertaste.ml.classifiers import PRACTICAL_MODEL, predicted, recipes
 from aftertaste.ml.store import load_classifier, save_classifier
 from aftertaste.ml.validation import holdout_predict
 from aftertaste.operators import encoder
-from aftertaste.operators.encoder import SequenceModel
+from aftertaste.operators.encoder import SentenceEncoder, SequenceModel
 from aftertaste.operators.labels import class_sizes, is_labelled, majority_class
 from aftertaste.operators.resources import Resources
+from aftertaste.plans.scratch import scratch_folder
 from aftertaste.sources.catalog import Catalog
+from aftertaste.sources.deliveries import archive_lines
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +58,21 @@ def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_with_holdout(Catalog(spark, data_dir), "neural_classifier")
 
 
-def fine_tune_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fine-tune a small transformer that starts from the pretrained token vectors, and score every review."""
-    return _fit_on_all(Catalog(spark, data_dir), "transformer")
+def supplied_encoder_lr(
+    spark: SparkSession, data_dir: str, sentence_encoder: SentenceEncoder | None = None, batch_size: int = 32
+) -> DataFrame:
+    """Fit the practical model on a sentence encoder's vectors, save and load both, and score every review."""
+    inputs, folder = Catalog(spark, data_dir), Workspace.scratch(spark).model_folder(PRACTICAL_MODEL)
+    if sentence_encoder is None:
+        sentence_encoder = encoder.folding_encoder(inputs["encoder_vocab"])
+    recipe = [classifiers.encoder_recipe(Resources(inputs), sentence_encoder, batch_size)]
+    extracted = classifiers.extract(inputs.texts().select("doc_id", "text", "target"), recipe)
+    (fitted,) = classifiers.fit(extracted, recipe)
+    save_classifier(spark, fitted, folder)
+    loaded, before = load_classifier(spark, folder, trust_encoder=True), F.col(fitted.name).alias("probability_before")
+    both = loaded.transform(classifiers.predict(extracted, [fitted]).select("doc_id", "text", "target", before))
+    n_features = F.lit(loaded.n_features).alias("n_features")
+    return both.select("doc_id", "target", n_features, "probability_before", "probability", "prediction")
 
 
 def batch_predict(
@@ -93,10 +107,18 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the seven classifiers, load them again, score the train and validation reviews, and export the results."""
     inputs, workspace = Catalog(spark, data_dir), Workspace.scratch(spark)
-    modelling.train_models(inputs.texts(), recipes(Resources(inputs)), workspace)
+    modelling.train_models(inputs.texts(), recipes(Resources(inputs, workspace.searches)), workspace)
     return modelling.score_and_export(inputs.texts(), workspace)
 
 
+def score_from_workspace(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Train into a workspace, then score the delivered files in a second run that gets only its folder."""
+    inputs, folder = Catalog(spark, data_dir), folder or Workspace.scratch(spark).folder
+    modelling.train_models(inputs.texts(), recipes(Resources(inputs)), Workspace(spark, folder))
+    lines = archive_lines(inputs["review_lines"], f"{scratch_folder(spark, 'delivery')}/files")
+    return modelling.score_delivery(lines, Workspace(spark, folder))
+
+
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From unlabelled reviews to exported predictions: label, reconcile, preprocess, enrich, train and score."""
     return end_to_end.run_end_to_end(spark, data_dir, Workspace.scratch(spark).folder)

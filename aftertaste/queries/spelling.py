@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftertaste.jobs import preparation
+from aftertaste.jobs import judging, preparation
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import judge, spelling
+from aftertaste.operators.clients import Pacing
 from aftertaste.operators.normalize import cleaned_vocabulary, correct_spelling
+from aftertaste.operators.offline_annotators import offline_judges
 from aftertaste.operators.resources import Resources, listed
 from aftertaste.sources.catalog import Catalog
 
@@ -23,7 +25,8 @@ def correct_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned review with its misspelt words fixed, protected words spared, and a log of what was replaced."""
     inputs = Catalog(spark, data_dir)
     corrections = F.when(F.size("replaced") > 0, F.array_join("replaced", "; ")).alias("corrections")
-    return correct_spelling(inputs.texts(), Resources(inputs)).select("doc_id", "corrected_text", corrections)
+    corrected = correct_spelling(inputs.texts().select("doc_id", "text"), Resources(inputs))
+    return corrected.select("doc_id", "corrected_text", corrections)
 
 
 def correction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,18 @@ def judge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     resources = Resources(inputs)
     cleaned, words = cleaned_vocabulary(inputs.texts(), resources)
     corrections = spelling.find_corrections(words, resources.dictionary, listed(inputs["word_lists"], "blocklist"))
-    return judge.judge_corrections(spelling.Corrector(corrections).occurrences(cleaned), inputs["judge_replies"])
+    occurrences = spelling.Corrector(corrections).occurrences(cleaned.select("doc_id", "cleaned"))
+    return judge.judge_corrections(occurrences, inputs["judge_replies"])
+
+
+def judge_with_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all corrections and candidate phrases to a judge that often fails, and what is left open to it again."""
+    inputs, workspace = Catalog(spark, data_dir), Workspace.scratch(spark)
+    questions = judging.questions_about(inputs.texts(), Resources(inputs))
+    judges = offline_judges(inputs["encoder_vocab"])
+    for name in ("flaky", "steady"):
+        judged = judging.consult_judge(questions, judges, name, workspace, Pacing(attempts=1))
+    return judged.select("kind", "doc_id", "subject", "reply", "verdict", "answered_in")
 
 
 def build_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +68,8 @@ def build_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_pass_correction(spark: SparkSession, data_dir: str, use_judge: bool = True) -> DataFrame:
     """Correct spelling, learn a whitelist from the judge's verdicts, and correct again with it."""
     inputs = Catalog(spark, data_dir)
+    reviews, workspace = inputs.texts().select("doc_id", "text"), Workspace.scratch(spark)
     corrected = preparation.two_pass_correction(
-        inputs.texts(), inputs["judge_replies"], Resources(inputs), Workspace.scratch(spark), use_judge
+        reviews, inputs["judge_replies"], Resources(inputs), workspace, use_judge
     )
     return corrected.select("doc_id", "corrected_text", "n_first", "n_second")

@@ -1,6 +1,7 @@
 """What the queries of `spelling` return, in SQL."""
 
 from aftertaste.queries.common_sql import CORRECTED, SPACE, SUGGESTIONS, corrected_words, joined, statement, verdict
+from aftertaste.queries.phrases_sql import CANDIDATE_BIGRAMS
 
 _JUDGED = f"""{corrected_words("blocklist")},
     judged AS (
@@ -28,6 +29,18 @@ CORRECTION_COUNTS = statement(
 
 JUDGED_CORRECTIONS = statement(_JUDGED, "SELECT * FROM judged")
 
+OFFLINE_VERDICTS = statement(
+    corrected_words("blocklist"),
+    f"""questions AS (
+      SELECT DISTINCT 'word' AS kind, doc_id, token AS subject, token IN (SELECT token FROM encoder_vocab) AS approved
+      FROM corrected WHERE suggestion IS NOT NULL
+      UNION ALL SELECT 'phrase', NULL, bigram, pmi_score IS NOT NULL FROM ({CANDIDATE_BIGRAMS}))""",
+    """
+    SELECT kind, doc_id, subject, if(approved, 'Answer: 1', '0') AS reply, approved::INTEGER AS verdict,
+           (1 + length(subject) % 2)::INTEGER AS answered_in
+    FROM questions""",
+)
+
 APPROVED_WORDS = f"""
     SELECT word, row_number() OVER (ORDER BY word) AS place, count(*) AS n_replies,
            count(*) FILTER (contains(reply, '1')) AS n_approvals

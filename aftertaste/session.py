@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 from aftertaste.plans.sizing import cores
+from aftertaste.sources import storage
 
-# Shuffle partitions per core on a cluster, unless the session names their number.
+# The fewest shuffle partitions per core on a cluster, and the most compressed input per partition.
 CLUSTER_WAVES = 4
+INPUT_BYTES_PER_PARTITION = 256 << 20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,12 +23,22 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None, input_path: str | None = None
+) -> SparkSession:
+    """Start or join a session. Without `master`, the one given to spark-submit applies.
+
+    Unless the number of shuffle partitions is set, it follows the cores and the bytes under `input_path`.
+    """
     builder = SparkSession.builder.appName("aftertaste").config(map=SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        # Adaptive execution merges partitions that turn out small, but never adds any.
-        waves = 1 if spark.sparkContext.master.startswith("local") else CLUSTER_WAVES
-        spark.conf.set("spark.sql.shuffle.partitions", waves * cores(spark))
+        n_bytes = storage.stored_bytes(spark, input_path) if input_path and storage.exists(spark, input_path) else 0
+        spark.conf.set("spark.sql.shuffle.partitions", initial_partitions(spark, n_bytes))
     return spark
+
+
+def initial_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Adaptive execution merges partitions that turn out small, but never adds any."""
+    waves = 1 if spark.sparkContext.master.startswith("local") else CLUSTER_WAVES
+    return max(waves * cores(spark), input_bytes // INPUT_BYTES_PER_PARTITION)

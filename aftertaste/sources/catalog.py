@@ -52,6 +52,12 @@ class Catalog:
             return empty_frame(self.spark, SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def require(self, *names: str) -> None:
+        """Raise FileNotFoundError, naming them, unless all these tables are there."""
+        stored = storage.children(self.spark, self._folder) if self._folder else []
+        if missing := [name for name in names if name not in self._frames and f"{name}.parquet" not in stored]:
+            raise FileNotFoundError(f"Input tables are missing from {self._folder}: {', '.join(missing)}")
+
     def texts(self) -> DataFrame:
         """The reviews, laid out for work on their text."""
         return spread(self["reviews"], "doc_id")

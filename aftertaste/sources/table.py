@@ -29,6 +29,7 @@ class Table:
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), merge: Merge | None = None
     ):
         self.spark = spark
+        self._path = path
         self._versions = Versions(spark, path)
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
@@ -54,6 +55,12 @@ class Table:
         touched = base.join(changed, self._key, "left_semi").unionByName(changed)
         return self._merged(touched).unionByName(base.join(changed, self._key, "left_anti").drop("_version"))
 
+    def require(self) -> DataFrame:
+        """The current rows of a table that must have been written."""
+        if not self.exists():
+            raise FileNotFoundError(f"The table {self._path} has not been written yet")
+        return self.read()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(rows, "snapshot")

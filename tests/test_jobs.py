@@ -72,7 +72,23 @@ def test_evaluation_judges_every_model_on_unseen_reviews(spark, small_dir, tmp_p
         assert (row.tn + row.fp, row.fn + row.tp) == judged
         assert row.protocol == ("holdout" if row.model == "neural_classifier" else "cross_validation")
     assert all(row.macro_f1 > baseline.macro_f1 + 0.3 for row in others)
-    assert workspace["evaluation"].read().count() == 4 * len(MODEL_NAMES)
+    report = {(line.model, line.report_row): line for line in workspace["evaluation"].read().collect()}
+    assert len(report) == 4 * len(MODEL_NAMES)
+    for row in results:
+        negative, positive, macro = (report[row.model, name] for name in ("0", "1", "macro"))
+        assert (negative.predicted_0, negative.predicted_1, positive.predicted_0) == (row.tn, row.fp, row.fn)
+        assert positive.share_1 == row.tp / row.n_reviews
+        assert (macro.f1_score, macro.predicted_0, macro.share_1) == (row.macro_f1, None, None)
+
+
+@pytest.mark.parametrize(
+    ("stage", "missing"),
+    [("reconcile", "labelled"), ("preprocess", "final_labels"), ("enrich", "preprocessed"), ("train", "final_labels")],
+)
+def test_a_stage_without_its_input_names_it_and_writes_nothing(spark, small_dir, tmp_path, stage, missing):
+    with pytest.raises(end_to_end.StageFailed, match=f"/{missing} has not been written"):
+        end_to_end.Project(Catalog(spark, small_dir), Workspace(spark, str(tmp_path))).run(stage)
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_failed_run_stops_and_its_restart_goes_through_without_word_lists_or_rules(spark, small_dir, tmp_path):
@@ -87,6 +103,8 @@ def test_a_failed_run_stops_and_its_restart_goes_through_without_word_lists_or_r
     first_labels = rows_of(workspace["final_labels"].read().select("doc_id", "target"))
 
     shutil.copy(f"{small_dir}/lemma_forms.parquet", source)
+    assert main(["stage", "preprocess", "--input", str(source), "--output", str(output)]) == 0
+    assert workspace["preprocessed"].exists() and not workspace["enriched"].exists()
     result = end_to_end.run_end_to_end(spark, str(source), str(output), skip_labelling=True)
     assert len(list((output / "labelled").iterdir())) == 1
     assert_same_rows(result.where("split = 'train'").select("doc_id", "target"), first_labels)
@@ -99,11 +117,19 @@ def test_a_failed_run_stops_and_its_restart_goes_through_without_word_lists_or_r
 
     # A made-up delivery, scored from the model's folder alone.
     delivery = tmp_path / "1_valid.csv"
-    delivery.write_text("|input\n1|Superb , tasty soup !\n2|Awful food and a rude waiter .\n")
+    delivery.write_text("|input\n1|Superb , tasty soup !\n2|Awful food and a rude waiter .\nno record\n")
     model = workspace.model_folder("embedding_lr")
     assert main(["predict", "--input", str(delivery), "--model", model, "--output", str(tmp_path / "scores")]) == 0
     assert {row["doc_id"]: row["prediction"] for row in exported(spark, tmp_path / "scores")} == {"1": "1", "2": "0"}
 
+    saved = set((output / "models").rglob("*"))
+    assert main(["score", "--input", str(delivery), "--output", str(tmp_path / "untrained")]) == 1
+    assert main(["score", "--input", str(delivery), "--output", str(output)]) == 0
+    scores = exported(spark, workspace.result_folder("delivery/all"))
+    assert {row["doc_id"]: row["embedding_lr"] for row in scores} == {"1": "1.0", "2": "0.0"}
+    assert_same_rows(workspace["unscored_lines"].read(), [("1_valid.csv", "no record", "no_separator")])
+    assert set((output / "models").rglob("*")) == saved and not (tmp_path / "untrained").exists()
+
 
 def test_delivered_files_can_be_labelled_by_live_annotators_from_the_command_line(spark, tmp_path, monkeypatch):
     # A made-up client and delivery. There are no language resources, so the run ends after the labels.

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from aftertaste.jobs import labelling, preparation
+from aftertaste.jobs import judging, labelling, preparation
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import clients, judge, labels
 from aftertaste.operators.annotate import ClientPanel, LogPanel
@@ -49,7 +49,7 @@ def test_default_pacing_waits_between_attempts_and_between_batches(monkeypatch):
     waits = []
     monkeypatch.setattr(clients.time, "sleep", waits.append)
     throttled = Conversation(Annotator(lambda: lambda request: Response(None, 429)), Pacing(), bool)
-    assert throttled.ask({}) == {"reply": None, "error": None, "last_status": 429, "attempts": 3}
+    assert throttled.ask({}) == {"reply": None, "error": "HTTP status 429", "last_status": 429, "attempts": 3}
     assert waits == [5, 5]
     for rate_limited, pauses in ((True, [4, 4]), (False, [])):
         waits.clear()
@@ -72,6 +72,60 @@ def test_clients_get_a_prompt_are_retried_and_may_fail(spark):
     assert_same_rows(answers.select("doc_id", "rating", "error", "attempts"), expected)
 
 
+@pytest.mark.parametrize("mishap", [Response("429 Too Many Requests", 429), Response("1", 500), 1, (), "no connection"])
+def test_a_mishap_is_retried_and_never_becomes_a_rating(spark, mishap):
+    connections = []
+
+    def connect():
+        connections.append(None)
+        if mishap == "no connection" and len(connections) == 1:
+            raise ConnectionError
+        return lambda request: mishap if request["attempt"] == 1 else "-1 \ud83d"
+
+    requests = texts(spark, "cold").withColumn("annotator", F.lit("shaky"))
+    for attempts, outcome in ((1, (None, True)), (2, (-1, False))):
+        panel = ClientPanel({"shaky": Annotator(connect)}, ["shaky"], Pacing(attempts, retry_wait_seconds=0))
+        assert_same_rows(panel.ask(requests).select("rating", F.col("error").isNotNull()), [outcome])
+
+
+def test_only_an_edited_review_is_rated_again(spark, tmp_path):
+    client = Annotator(lambda: lambda request: "1" if "good" in request["text"] else "-1")
+    keen = ClientPanel({"keen": client}, ["keen"])
+    workspace, again = Workspace(spark, str(tmp_path)), WatchedPanel(keen)
+    labelling.label_reviews(table(spark, "reviews", [(1, "good", "train"), (2, "good", "train")]), keen, workspace)
+    edited = table(spark, "reviews", [(1, "awful", "train"), (2, "good", "train")])
+    assert_same_rows(labelling.label_reviews(edited, again, workspace), [(1, "awful", -1), (2, "good", 1)])
+    assert again.requests == [(1, "keen", 1)]
+
+
+def test_every_pass_is_made_and_saved(spark, tmp_path):
+    silent = WatchedPanel(LogPanel(table(spark, "annotator_calls", []), ["alpha"], labelling.MAX_PASSES))
+    labelling.label_reviews(table(spark, "reviews", [(1, "good", "train")]), silent, Workspace(spark, str(tmp_path)))
+    assert silent.requests == [(1, "alpha", number) for number in range(1, 11)]
+    assert len(list((tmp_path / "votes").iterdir())) == 10
+
+
+def test_a_judge_is_asked_only_what_is_still_open(spark, tmp_path):
+    n_calls = spark.sparkContext.accumulator(0)
+
+    def answer(request, down_for: str):
+        n_calls.add(1)
+        assert request["kind"] == "phrase" or "pasta pasta" in request["prompt"]
+        return Response("1", 503 if request["subject"] == down_for else 200)
+
+    resources = Resources(Catalog(spark, spelling_terms=table(spark, "spelling_terms", [("pasta", 5)])))
+    questions = judging.questions_about(texts(spark, "pesto psata"), resources)
+    workspace, history = Workspace(spark, str(tmp_path)), []
+    with pytest.raises(ValueError, match="nobody"):
+        judging.consult_judge(questions, {}, "nobody", workspace)
+    for down_for in ("psata", "", ""):
+        registry = {"judge": Annotator(lambda: lambda request: answer(request, down_for))}
+        judging.consult_judge(questions, registry, "judge", workspace, Pacing(attempts=1), requests_per_save=2)
+        history.append((n_calls.value, workspace["whitelist"].read().count()))
+    assert history == [(3, 1), (4, 2), (4, 2)]
+    assert_same_rows(workspace["phrase_candidates"].read(), [("pesto psata", 1, None, 1)])
+
+
 def test_stored_replies_cost_no_further_calls_and_a_new_annotator_fills_its_own_column(spark, tmp_path):
     n_calls = spark.sparkContext.accumulator(0)
 
@@ -94,9 +148,9 @@ def test_a_run_stopped_within_a_pass_resumes_without_asking_twice(spark, tmp_pat
     log = LogPanel(inputs.calls(), labels.ANNOTATORS, labelling.MAX_PASSES)
     stopped, resumed, idle = WatchedPanel(log, patience=3), WatchedPanel(log), WatchedPanel(log)
     with pytest.raises(InterruptedError):
-        labelling.label_reviews(inputs["reviews"], stopped, workspace, saves_per_pass=2)
+        labelling.label_reviews(inputs["reviews"], stopped, workspace, requests_per_save=300)
     assert_matches_sql(labelling.label_reviews(inputs["reviews"], resumed, workspace), LABELLED_REVIEWS, awkward_dir)
-    assert stopped.requests and not set(stopped.requests) & set(resumed.requests)
+    assert len(stopped.requests) == 900 and not set(stopped.requests) & set(resumed.requests)
     labelling.label_reviews(inputs["reviews"], idle, workspace)
     assert not idle.requests
 

@@ -80,19 +80,26 @@ def test_held_out_reviews_are_classified_well(spark, medium_dir, query):
     assert macro_f1(unseen.target, unseen.prediction) >= 0.8
 
 
-def test_the_fine_tuned_transformer_classifies_held_out_reviews_well(spark, medium_dir):
-    baseline, practical, transformer = evaluation.evaluate_transformer(spark, medium_dir).collect()
-    assert baseline.n_reviews == practical.n_reviews == transformer.n_reviews
-    assert baseline.macro_f1 < 0.5 and min(practical.macro_f1, transformer.macro_f1) >= 0.8
+def test_the_model_on_a_supplied_encoder_reaches_the_optimum_and_scores_the_same_after_loading(spark, awkward_dir):
+    resources, scored = Resources(Catalog(spark, awkward_dir)), in_order(models.supplied_encoder_lr(spark, awkward_dir))
+    light, fitting = features.extract_light_features(spark, awkward_dir), scored.target.isin([0, 1]).to_numpy()
+    embedded = in_order(encoder.embed_text(light, resources.token_ids, resources.token_vectors, "processed_text"))
+    folded = sum(np.hsplit(np.stack(embedded.embedding), 4))
+    folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-300)
+    numbers = scaled(in_order(light)[list(NUMERIC_FEATURES)].to_numpy(), fitting)
+    exact = optimal_probabilities(np.c_[numbers, folded], scored.target, fitting)
+    assert set(scored.n_features) == {101} and np.abs(scored.probability - exact).max() < 0.001
+    assert np.abs(scored.probability - scored.probability_before).max() < 1e-12
 
 
-def test_fine_tuning_is_repeatable_and_survives_saving(spark, awkward_dir, tmp_path):
-    inputs = Catalog(spark, awkward_dir)
-    recipe = classifiers.recipes(Resources(inputs), ["transformer"])
-    (fitted,) = classifiers.fit(classifiers.extract(inputs["reviews"].repartition(5), recipe), recipe)
+def test_a_saved_encoder_is_loaded_only_on_trust(spark, small_dir, tmp_path):
+    inputs = Catalog(spark, small_dir)
+    recipe = [classifiers.encoder_recipe(Resources(inputs), lambda batch: np.ones((len(batch), 2)))]
+    (fitted,) = classifiers.fit(classifiers.extract(inputs["reviews"], recipe), recipe)
     save_classifier(spark, fitted, str(tmp_path))
-    loaded = column_of(load_classifier(spark, str(tmp_path)).transform(inputs["reviews"]), "probability")
-    assert loaded == pytest.approx(column_of(models.fine_tune_transformer(spark, awkward_dir), "probability"), abs=1e-6)
+    assert load_classifier(spark, str(tmp_path), trust_encoder=True).n_features == 7
+    with pytest.raises(PermissionError):
+        load_classifier(spark, str(tmp_path))
 
 
 def test_a_saved_word_model_scores_the_same(spark, awkward_dir):

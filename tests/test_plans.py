@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftertaste.operators.tallies import tally_rows
-from aftertaste.plans import lookup, passes
-from aftertaste.plans.blas import one_blas_thread, swap_blas_threads
+from aftertaste.plans import lookup, passes, vectors
 from aftertaste.plans.joins import salted_join
 from aftertaste.plans.lookup import Lookup
 from aftertaste.plans.ranking import number_rows
 from aftertaste.plans.scratch import checkpoint, scratch_folder, shared_folder
 from aftertaste.plans.shares import deal, union_all
 from aftertaste.plans.sizing import cores
-from aftertaste.queries import audits, features, labelling, phrases, statistics, text
+from aftertaste.queries import audits, features, labelling, phrases, spelling, statistics, text
+from aftertaste.session import initial_partitions
 from tests.support import assert_same_rows, column_of, frame, rows_of
 
 
@@ -85,15 +85,34 @@ def test_vectors_add_up_whole_or_in_pieces(spark, monkeypatch, merge_bytes):
     assert total.tolist() == np.bincount(np.arange(1000) % 7).tolist()
 
 
-def test_overlapping_fits_restore_the_number_of_blas_threads():
-    original = swap_blas_threads(2)
-    before = swap_blas_threads(2)
-    with one_blas_thread():
-        with one_blas_thread():
-            pass
-        assert swap_blas_threads(1) == 1
-    assert swap_blas_threads(2) == before
-    swap_blas_threads(original)
+@pytest.mark.parametrize(
+    ("query", "needed"),
+    [(features.tfidf, {"doc_id", "terms", "frequencies"}), (spelling.correct_typos, {"doc_id", "cleaned"})],
+)
+def test_a_large_lookup_stores_no_column_that_is_not_needed(spark, small_dir, monkeypatch, query, needed):
+    stored = []
+    monkeypatch.setattr(lookup, "INLINE_ENTRIES", 40)
+    monkeypatch.setattr(lookup, "checkpoint", lambda rows: stored.append(set(rows.columns)) or checkpoint(rows))
+    query(spark, small_dir)
+    assert stored == [needed | {"_values", "_open", "_row"}]
+
+
+def test_part_of_a_large_table_travels_even_without_frequencies(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "INLINE_ENTRIES", 90)
+    assert lookup._most_frequent(spark.range(100).withColumn("_weight", F.lit(1))).count() == 90
+
+
+def test_vector_tables_split_by_their_size_and_not_by_their_keys(spark, monkeypatch):
+    rows = spark.range(-50, 50).selectExpr("id * 1000000000 AS key", "array(1D, double(id)) AS vector")
+    assert vectors.VectorTable.from_rows(rows).tail is None
+    monkeypatch.setattr(vectors, "HEAD_NUMBERS", 40)
+    split = vectors.VectorTable.from_rows(rows)
+    asked = frame(spark, "doc_id bigint, keys array<bigint>", [(0, [-50 * 10**9, 40 * 10**9])])
+    assert 10 < len(split.keys) <= 20 and column_of(split.mean(asked, "keys", "mean"), "mean") == [[1, -5]]
+
+
+def test_shuffles_start_wider_for_a_larger_input(spark):
+    assert initial_partitions(spark, 0) == cores(spark) and initial_partitions(spark, 100 << 40) == 409_600
 
 
 def test_intermediate_data_goes_to_the_shared_folder(spark):

@@ -29,6 +29,16 @@ def nearest(spark, words, terms: dict[str, int]):
     return dictionary.nearest(frame(spark, "word string", ((word,) for word in words)))
 
 
+def test_a_word_is_searched_for_once_per_dictionary(spark, monkeypatch):
+    searched, search, searches = [], Dictionary._search, {}
+    monkeypatch.setattr(Dictionary, "_search", lambda self, new: searched.append(new.count()) or search(self, new))
+    for term, words in [("soup", ["sopu", "zzzz"]), ("soup", ["sopu"]), ("soup", ["sopu", "sup"]), ("sop", ["sopu"])]:
+        dictionary = Dictionary(table(spark, "spelling_terms", [(term, 1)]), searches)
+        found = dictionary.nearest(frame(spark, "word string", zip(words)))
+        assert_same_rows(found, [(word, term, 1) for word in words if word != "zzzz"])
+    assert searched == [2, 1, 1]
+
+
 def random_strings(chance: random.Random, n: int) -> list[str]:
     return sorted({"".join(chance.choices(f"abé{ASTRAL_LETTER}", k=chance.randint(1, 7))) for _ in range(n)})
 
