@@ -173,7 +173,8 @@ def _repeated_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
     n_bytes = _total_bytes(regions)
     shuffled = n_bytes / layout.mean_stretch * layout.filled_stretch.itemsize
     n_passes = math.ceil((shuffled + 1) / (2 * layout.n_bytes + 1))
-    send = partial(_send_stretches, layout=layout, n_buckets=n_bytes // SORT_BUCKET_BYTES + 1, n_passes=n_passes)
+    n_buckets = n_bytes // (n_passes * SORT_BUCKET_BYTES) + 1
+    send = partial(_send_stretches, layout=layout, n_buckets=n_buckets, n_passes=n_passes)
     sort = partial(_sort_bucket, layout=layout)
     return union_all(
         settle(_in_buckets(regions.mapInArrow(partial(send, this_pass=number), _ROUTED), sort))
