@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
-MEMO_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20
+MEMO_BYTES = 16 << 20
 
 
 def flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +58,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def blocks(texts: pa.Array, n_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Consecutive rows that hold `n_bytes` at most, not counting the last of them."""
+    """Consecutive rows that hold `n_bytes` at most, not counting the last of them.
+
+    Between blocks, freed memory goes back to the system. Workers are reused and would each keep their peak for good.
+    """
     starts = run_starts(bounds_of(pc.binary_length(texts).to_numpy())[:-1] // n_bytes).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    for start, stop in zip(starts, [*starts[1:], len(texts)]):
+        yield slice(start, stop)
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class Memo:
@@ -76,5 +86,6 @@ class Memo:
         known = len(self._keys) // (2 if self._keys.nbytes + self._values.nbytes > MEMO_BYTES else 1)
         coded = pa.concat_arrays([self._keys[:known], keys.cast(pa.binary())]).dictionary_encode()
         self._keys = coded.dictionary
+        _release_freed_memory()
         self._values = pa.concat_arrays([self._values[:known], self._compute(self._keys[known:])])
         return self._values, coded.indices[known:]

@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import run_starts
 from aftertaste.plans.scratch import checkpoint
+from aftertaste.plans.sizing import spread
+
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 # Rows of small results that are sent back to the JVM together.
 _OUTPUT_ROWS = 4096
 
 
+def for_text_work(documents: DataFrame) -> DataFrame:
+    """Spread a small scan over the cores, and have texts go to Python in small batches unless the session sets a size.
+
+    A batch is held several times over on both sides, which at Spark's default takes hundreds of MB outside the heap.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return spread(documents)
+
+
 def whole_text(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -24,7 +24,7 @@ LEVELS = (WHOLE_WORD, 5, 4, 3, 2, 1)
 UNSEEN_PENALTY = 7.0
 
 # Text bytes times languages that are scored at a time.
-_BLOCK_CELLS = 16 << 20
+_BLOCK_CELLS = 8 << 20
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ entry per token of the window however large the corpus is. Each piece then finds
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, takewhile
+from functools import partial
+from itertools import batched, chain, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from aftertaste.plans.ranking import number_rows
 CAPACITY = 1024
 TOKEN_ID = np.dtype("<u4")
 
+_CHAINS_AT_ONCE = 32
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids")
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_window", "first_sequence", "first_offset")
 
@@ -151,7 +153,8 @@ class _SegmentEncoder:
             self._token_bytes[number] = len(token.content.encode())
 
     def __call__(self, segments: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(chained(segments), add_special_tokens=False)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, batched(chained(segments), _CHAINS_AT_ONCE)))
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
         return cut(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), flat(segments)[1]))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.llm.embedding_dedup import similar_embeddings
 from aftertaste.llm.exact_dedup import exact_copies
-from aftertaste.llm.frames import settle, whole_text
+from aftertaste.llm.frames import for_text_work, settle, whole_text
 from aftertaste.llm.language_id import fit_languages, identify_languages
 from aftertaste.llm.mixing import count_words, mix_sources
 from aftertaste.llm.near_dedup import Likeness, near_duplicates
@@ -14,7 +14,6 @@ from aftertaste.llm.secret_scan import KINDS, LOOSE_KIND, scan_secrets
 from aftertaste.llm.substring_dedup import remove_repeats
 from aftertaste.llm.token_counts import fit_budget, with_prefix_table
 from aftertaste.llm.url_filter import Rule, judge_urls
-from aftertaste.plans.sizing import spread
 
 TOKEN_LIMIT = 512
 URL_RULES = (
@@ -27,7 +26,7 @@ N_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return for_text_work(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.llm.exact_dedup import drop_exact_copies
+from aftertaste.llm.frames import for_text_work
 from aftertaste.llm.language_id import fit_languages, identify_languages
 from aftertaste.llm.mixing import count_words, mix_sources
 from aftertaste.llm.near_dedup import drop_near_duplicates
 from aftertaste.llm.queries import packing_manifest
 from aftertaste.plans.scratch import scratch_folder
-from aftertaste.plans.sizing import spread
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     If no document has a language to learn from, none is dropped.
     """
-    rows = spread(docs).select("doc_id", "text", "lang", F.struct("*").alias("document"))
+    rows = for_text_work(docs).select("doc_id", "text", "lang", F.struct("*").alias("document"))
     model = fit_languages(rows)
     if not model.languages:
         return docs
@@ -35,23 +35,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that are equal but for capitals, null and empty ones included, keep the one with the smallest id."""
-    return drop_exact_copies(spread(docs))
+    return drop_exact_copies(for_text_work(docs))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group that shares four fifths of its five-word shingles, keep the document with the smallest id."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep four fifths of the words, taking most from the largest sources and repeating no document."""
-    rows = spread(docs).select("doc_id", "source", "text", F.struct("*").alias("document"))
+    rows = for_text_work(docs).select("doc_id", "source", "text", F.struct("*").alias("document"))
     return mix_sources(rows, count_words("text"), MIX_BUDGET_SHARE, max_epochs=1).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 1024 tokens."""
-    return packing_manifest(spread(docs))
+    return packing_manifest(for_text_work(docs))
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
