@@ -51,10 +51,11 @@ def cleaned_vocabulary(
     return together(rows.sparkSession, count, lambda: resources.dictionary)[0]
 
 
-def correct_spelling(rows: DataFrame, resources: Resources, text: str = "text") -> DataFrame:
-    """Clean the text and correct it, sparing the protected words. The columns of `Corrector.correct` replace it."""
+def correct_spelling(rows: DataFrame, resources: Resources, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """Clean the text and correct it, sparing the protected words. Adds the columns of `Corrector.correct`."""
     cleaned, words = cleaned_vocabulary(rows, resources, text)
-    return Corrector(find_corrections(words, resources.dictionary, resources.protected)).correct(cleaned.drop(text))
+    corrector = Corrector(find_corrections(words, resources.dictionary, resources.protected))
+    return corrector.correct(cleaned if keep_text else cleaned.drop(text))
 
 
 def lemmatize(rows: DataFrame, tokens: Column, lemmas: Lookup, into: str) -> DataFrame:

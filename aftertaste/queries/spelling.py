@@ -25,7 +25,7 @@ def correct_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned review with its misspelt words fixed, protected words spared, and a log of what was replaced."""
     inputs = Catalog(spark, data_dir)
     corrections = F.when(F.size("replaced") > 0, F.array_join("replaced", "; ")).alias("corrections")
-    corrected = correct_spelling(inputs.texts().select("doc_id", "text"), Resources(inputs))
+    corrected = correct_spelling(inputs.texts().select("doc_id", "text"), Resources(inputs), keep_text=False)
     return corrected.select("doc_id", "corrected_text", corrections)
 
 
