@@ -1,8 +1,9 @@
 """Group embeddings by cosine through a flat proximity graph that is built and searched in overlapping shards.
 
 Every vector joins its nearest clusters. Each cluster gets a robust-pruned graph, and a vector's lists from all its
-clusters are united. Every vector then searches each of its clusters over the united lists, and what it finds is
-verified in double precision. Tasks return counts and spanning edges, never the pairs.
+clusters are united. Every vector then searches each of its clusters over the united lists. All this runs on codes
+of one byte per component. A whole vector travels only to where it has a likely partner, and is verified there in
+double precision. The results are counts and spanning edges, never the pairs.
 """
 
 import logging
@@ -17,7 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.llm.arrays import bounds_of
+from aftertaste.llm.arrays import bounds_of, cut, flat
+from aftertaste.llm.byte_codes import decode, encode, least_coded_cosine
 from aftertaste.llm.clusters import Clusters
 from aftertaste.llm.components import connected_components, star_edges
 from aftertaste.llm.frames import map_groups, settle
@@ -27,8 +29,7 @@ from aftertaste.plans.joins import SideTable
 
 log = logging.getLogger(__name__)
 
-# The search runs in single precision, so it looks a little beyond the threshold.
-_SEARCH_SLACK = 1e-4
+_TILE = ["cluster", "low_part", "high_part"]
 _MAX_WIDENINGS = 3
 _AUDITED_AT_ONCE = 1024
 
@@ -60,29 +61,29 @@ def similar_embeddings(
 ) -> DataFrame:
     """One row per id: `vec_id`, `n_links`, `component_id` (the smallest id reachable), `kept` and `audit_recall`.
 
-    Vectors are linked if the search finds them and their cosine is `threshold` or more; equal vectors always are.
-    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and neither do
-    vectors of different lengths. Of rows that share an id, the smallest vector counts; rows without an id take no
-    part. Other columns are ignored, and no rows give no rows.
+    Vectors are linked if the search finds them and their cosine is `threshold` or more. Equal vectors, told by a
+    128-bit fingerprint, always are. Vectors that are null, empty or zero, or hold a null or non-finite number, link
+    with nothing, and neither do vectors of different lengths. Of rows that share an id, the usable one with the
+    smallest fingerprint counts; rows without an id take no part. Other columns are ignored, and no rows give no rows.
     """
     is_finite = F.forall(vector, lambda number: F.coalesce(F.abs(number) < float("inf"), F.lit(False)))
     usable = F.when(is_finite & F.exists(vector, lambda number: number != 0), F.col(vector))
-    named = settle(
+    halves = [F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")]
+    rows = (
         embeddings.select(F.col(vec_id).cast("long").alias("vec_id"), usable.alias("vector"))
         .where(F.col("vec_id").isNotNull())
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
-    )
-    points = settle(
-        named.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
+        .withColumn("fingerprint", F.when(F.col("vector").isNotNull(), F.struct(*halves)))
     )
+    named = settle(rows.groupBy("vec_id").agg(F.min("fingerprint").alias("fingerprint")))
+    copies = named.groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
+    points = settle(rows.drop("vec_id").dropDuplicates(["fingerprint"]).join(copies, "fingerprint"))
     found, recall = _audited_search(points, threshold, search)
     classes = settle(
         points.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(connected_components(found.where("root < node").select("node", "root")), "node", "left")
-        .selectExpr("vector", "coalesce(n_links, 0) + n_copies - 1 n_links", "coalesce(root, node) root")
+        .selectExpr("fingerprint", "coalesce(n_links, 0) + n_copies - 1 n_links", "coalesce(root, node) root")
     )
-    return named.join(classes, "vector", "left").select(
+    return named.join(classes, "fingerprint", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("root", "vec_id").alias("component_id"),
@@ -95,7 +96,7 @@ def _audited_search(points: DataFrame, threshold: float, search: GraphSearch) ->
     """What the shards found, and the mean share of an audited vector's links that is among it."""
     n_points, size = points.count(), max(search.fit_sample, search.audit_sample)
     draw = F.pmod(F.xxhash64("node"), F.lit(max(n_points, 1)))
-    table = points.where(draw < 2 * size).orderBy(draw, "node").limit(size).toArrow()
+    table = points.drop("fingerprint").where(draw < 2 * size).orderBy(draw, "node").limit(size).toArrow()
     sample = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
     audited = points.sparkSession.sparkContext.broadcast(list(_by_length(sample[: search.audit_sample])))
     expected = settle(
@@ -122,27 +123,35 @@ def _audited_search(points: DataFrame, threshold: float, search: GraphSearch) ->
 def _search_shards(points: DataFrame, clusters: Clusters, threshold: float, search: GraphSearch) -> DataFrame:
     """Per linked `node` and tile: the `n_links` that this tile answers for, and the smallest id reached as `root`."""
     homes_of = F.arrow_udf(lambda vectors: _homes(vectors, clusters, search.overlap), "array<long>")
-    housed = settle(points.withColumn("homes", homes_of("vector")))
+    code = F.arrow_udf(encode, "binary")("vector")
+    housed = settle(points.select("node", code.alias("code"), homes_of("vector").alias("homes")))
     sizes = housed.select(F.explode("homes").alias("cluster")).groupBy("cluster")
     layouts = SideTable(sizes.agg(F.ceil(F.count("*") / (2 * search.shard_size)).alias("n_parts")))
 
     def seats(rows: DataFrame) -> DataFrame:
-        placed = layouts.join_to(rows.withColumn("cluster", F.explode("homes")), ["cluster"], spread_by=["node"])
+        in_homes = rows.select("*", F.posexplode("homes").alias("home", "cluster"))
+        placed = layouts.join_to(in_homes, ["cluster"], spread_by=["node"])
         return placed.withColumn("part", F.pmod(F.xxhash64("node", "cluster"), "n_parts"))
 
-    shards = seats(housed).select("cluster", "part", "node", "vector")
+    shards, lists = seats(housed).drop("home", "n_parts"), "node long, neighbours array<long>, shared array<byte>"
     graph = (
-        map_groups(shards, ["cluster", "part"], partial(_build, search=search), "node long, neighbours array<long>")
+        map_groups(shards, ["cluster", "part"], partial(_build, search=search), lists)
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+        .agg(F.collect_list(F.struct("neighbours", "shared")).alias("lists"))
+        .select("node", F.flatten("lists.neighbours").alias("neighbours"), F.flatten("lists.shared").alias("shared"))
     )
+    in_cluster = F.filter("neighbours", lambda _, at: F.bit_get(F.col("shared")[at], F.col("home") % 8) == 1)
     tiles = (
         seats(settle(housed.join(graph, "node")))
+        .withColumn("neighbours", F.array_distinct(in_cluster))
         .withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
+        .select(*_TILE, "part", "node", "code", "homes", "neighbours")
     )
-    work = partial(_search, threshold=threshold, beam=search.beam)
-    return map_groups(tiles, ["cluster", "low_part", "high_part"], work, "node long, root long, n_links long")
+    screened = "cluster long, low_part long, high_part long, node long, partners binary"
+    likely = settle(map_groups(tiles, _TILE, partial(_search, threshold=threshold, beam=search.beam), screened))
+    whole = likely.join(points.drop("fingerprint"), "node")
+    return map_groups(whole, _TILE, partial(_verify, threshold=threshold), "node long, root long, n_links long")
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:
@@ -171,26 +180,35 @@ def _homes(vectors: pa.Array, clusters: Clusters, overlap: int) -> pa.Array:
 
 
 def _build(shard: pa.RecordBatch, search: GraphSearch) -> pa.RecordBatch:
+    """Each node's `neighbours`, and for each of those a byte with bit h % 8 set if it is in the node's h-th home.
+
+    An edge need then travel only to the clusters in which a search can follow it.
+    """
     shard = shard.sort_by("node")
-    chosen = robust_prune(_units(shard["vector"]).astype(np.float32), search.degree, search.alpha)
-    lists = pa.ListArray.from_arrays(bounds_of((chosen >= 0).sum(axis=1)), shard["node"].take(chosen[chosen >= 0]))
-    return pa.record_batch({"node": shard["node"], "neighbours": lists})
+    chosen, homes = robust_prune(decode(shard["code"]), search.degree, search.alpha), as_matrix(shard["homes"]).T.copy()
+    sources, targets = np.nonzero(chosen >= 0)[0], chosen[chosen >= 0]
+    shared, their_homes = np.zeros(len(targets), np.uint8), homes.take(targets, axis=1)
+    for place, home in enumerate(homes):
+        shared |= (their_homes == home[sources]).any(axis=0).view(np.uint8) << place % 8
+    per_node = partial(pa.ListArray.from_arrays, bounds_of((chosen >= 0).sum(axis=1)))
+    neighbours = per_node(shard["node"].take(targets))
+    return pa.record_batch({"node": shard["node"], "neighbours": neighbours, "shared": per_node(shared.view(np.int8))})
 
 
 def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch:
+    """The nodes of likely pairs. `partners` has a bit for each of them in order, set for a node's later partners."""
     tile = tile.sort_by("node")
-    ids, parts, n_copies = (tile[name].to_numpy() for name in ("node", "part", "n_copies"))
-    units, adjacent = _units(tile["vector"]).astype(np.float32), np.zeros((len(ids), len(ids)), bool)
+    units, parts, adjacent = decode(tile["code"]), tile["part"].to_numpy(), np.zeros((len(tile), len(tile)), bool)
     targets = pc.index_in(tile["neighbours"].flatten(), tile["node"]).fill_null(-1).to_numpy()
     adjacent[pc.list_parent_indices(tile["neighbours"]).to_numpy()[targets >= 0], targets[targets >= 0]] = True
     medoids = [np.flatnonzero(parts == part)[medoid(units[parts == part])] for part in np.unique(parts)]
-    found = range_search(units, adjacent | adjacent.T, medoids, threshold - _SEARCH_SLACK, beam)
+    found = range_search(units, adjacent | adjacent.T, medoids, least_coded_cosine(tile["code"], threshold), beam)
 
     # A pair counts in the one tile of the lowest cluster that both are in.
     found = np.triu(found | found.T, 1)
     if tile["low_part"][0] != tile["high_part"][0]:
         found &= parts[:, None] != parts
-    left, right = np.divmod(np.flatnonzero(found), len(ids))
+    left, right = np.divmod(np.flatnonzero(found), len(tile))
     homes = as_matrix(tile["homes"]).T.copy()
     for lower in np.where(homes < tile["cluster"][0].as_py(), homes, -1):
         own, elsewhere = lower[left], np.zeros(len(left), bool)
@@ -198,6 +216,20 @@ def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch
             elsewhere |= own == others[right]
         left, right = left[~elsewhere], right[~elsewhere]
 
+    needed = np.zeros(len(tile), bool)
+    needed[left] = needed[right] = True
+    places, likely = np.cumsum(needed) - 1, np.zeros((needed.sum(), needed.sum()), bool)
+    likely[places[left], places[right]] = True
+    bits = np.packbits(likely, axis=1)
+    partners = cut(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+    return tile.select([*_TILE, "node"]).filter(needed).append_column("partners", partners)
+
+
+def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    tile = tile.sort_by("node")
+    ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
+    likely = np.unpackbits(flat(tile["partners"])[0].reshape(len(ids), -1), axis=1, count=len(ids))
+    left, right = np.divmod(np.flatnonzero(likely), len(ids))
     exact = _scaled(tile["vector"])
     norms = np.linalg.norm(exact, axis=1)
     verified = pair_dots(exact, left, right) / (norms[left] * norms[right]) >= threshold

@@ -1,6 +1,9 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from aftertaste.llm import queries
+from aftertaste.llm.byte_codes import decode, encode, least_coded_cosine
 from aftertaste.llm.embedding_dedup import GraphSearch, similar_embeddings
 from aftertaste.llm.proximity_graph import RANDOM_EDGES, robust_prune
 from tests.llm.corpus import smallest_reachable, with_clashes
@@ -48,6 +51,22 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_same_rows(similar_embeddings(embeddings(spark, rows)).drop("audit_recall"), expected)
 
 
+def test_pairs_that_their_codes_cannot_tell_apart_are_decided_on_the_whole_vectors(spark):
+    limit = np.arccos(0.9)
+    angles = [0, limit - 1e-5, np.pi, np.pi + limit + 1e-5]
+    rows = enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert_same_rows(similar_embeddings(embeddings(spark, rows)).drop("audit_recall"), expected)
+
+
+@pytest.mark.parametrize("width", [1, 2, 64, 1000])
+def test_rounding_to_codes_moves_no_pair_out_of_the_searched_range(width):
+    vectors = np.random.default_rng(width).standard_t(3, size=(60, width))
+    units, codes = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), encode(pa.array(vectors.tolist()))
+    bounds = [least_coded_cosine(codes, cosine) for cosine in np.clip(units @ units.T, -1, 1).ravel()]
+    assert ((decode(codes) @ decode(codes).T).ravel() >= bounds).all()
+
+
 def test_pruning_prefers_another_direction_to_a_nearer_occluded_point():
     angles = np.array([0, 0.1, 0.2, -0.5], np.float32)
     chosen = robust_prune(np.column_stack([np.cos(angles), np.sin(angles)]), degree=3, alpha=1.2)
