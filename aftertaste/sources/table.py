@@ -70,10 +70,21 @@ class Table:
         return self._write(rows, "changes", tag)
 
     def compact_if_due(self) -> None:
+        """Rewrite many small writes as one, so that readers open few subfolders. The rows stay the same."""
         snapshot, changes = self._versions.current()
-        if len(changes) >= COMPACT_AFTER_WRITES and self._are_sizeable(changes, snapshot):
+        if len(changes) < COMPACT_AFTER_WRITES:
+            return
+        if not self._key:
+            self._merge_appends(changes[:COMPACT_AFTER_WRITES])
+        elif self._are_sizeable(changes, snapshot):
             self.replace(self.read())
 
+    def _merge_appends(self, latest: list[str]) -> None:
+        """Merge only where that doubles the oldest write, so that rewrites grow with the logarithm of the table."""
+        *newer, oldest = (storage.stored_bytes(self.spark, path) for path in latest)
+        if sum(newer) >= oldest:
+            self._versions.write_merged(self._scan(latest).hint("rebalance").write.format("parquet"), latest[-1])
+
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         typed = [f"cast(`{field.name}` as {field.dataType.simpleString()}) as `{field.name}`" for field in self._fields]
         numbered = rows.selectExpr(*typed, f"{self._versions.next_number()} as _version")

@@ -2,17 +2,18 @@
 
 Every write is an ordinary Spark write into a new numbered subfolder, and counts once Spark has put its _SUCCESS
 marker there. The contents are the latest snapshot and the changes after it. So a stopped job leaves the previous
-contents, and running readers are never disturbed. Subfolders older than the latest snapshot are left to the
-storage's retention rules. A folder has one writer at a time.
+contents, and running readers are never disturbed. Subfolders that a snapshot or a merge has superseded are left to
+the storage's retention rules. A folder has one writer at a time.
 """
 
+import math
 import re
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from aftertaste.sources import storage
 
-_SUBFOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes)(?:-(?P<tag>.+))?")
+_SUBFOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes|merged)(?:-(?P<tag>.+))?")
 
 
 class Versions:
@@ -29,21 +30,33 @@ class Versions:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
+    def write_merged(self, writer: DataFrameWriter, oldest: str) -> str:
+        """Save a version that takes the place of the changes at the path `oldest` and of all later ones."""
+        return self.write(writer, "merged", str(_first_number(_SUBFOLDER.fullmatch(oldest.rpartition("/")[2]))))
+
     def current(self) -> tuple[list[str], list[str]]:
-        """The path of the latest complete snapshot, if any, and those of the complete changes after it."""
-        changes = []
-        for version in filter(self._is_complete, reversed(self._all())):
-            path = f"{self._folder}/{version[0]}"
-            if version["kind"] == "snapshot":
-                return [path], changes
-            changes.append(path)
+        """The path of the latest complete snapshot, if any, and those of the complete changes since, newest first."""
+        changes, covered_from = [], math.inf
+        for version in reversed(self._all()):
+            if int(version["number"]) < covered_from and self._is_complete(version):
+                path = f"{self._folder}/{version[0]}"
+                if version["kind"] == "snapshot":
+                    return [path], changes
+                changes.append(path)
+                covered_from = _first_number(version)
         return [], changes
 
     def has(self, tag: str) -> bool:
-        return any(version["tag"] == tag and self._is_complete(version) for version in self._all())
+        tagged = (version for version in self._all() if version["kind"] != "merged" and version["tag"] == tag)
+        return any(map(self._is_complete, tagged))
 
     def _all(self) -> list[re.Match]:
         return list(filter(None, map(_SUBFOLDER.fullmatch, storage.children(self._spark, self._folder))))
 
     def _is_complete(self, version: re.Match) -> bool:
         return storage.exists(self._spark, f"{self._folder}/{version[0]}/_SUCCESS")
+
+
+def _first_number(version: re.Match) -> int:
+    """The earliest write whose rows this version holds."""
+    return int(version["tag" if version["kind"] == "merged" else "number"])

@@ -33,6 +33,7 @@ class ReviewFeed(Feed):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self.quarantine.has(batch_tag(batch_id)):
             self.quarantine.add(ingest.bad_lines(ingest.classify_lines(batch)), batch_tag(batch_id))
+        self.quarantine.compact_if_due()
         super().store(batch, batch_id)
 
 

@@ -102,6 +102,20 @@ def test_few_changes_and_compaction_give_the_same_rows(spark, tmp_path, monkeypa
     assert_same_rows(stored.read(), expected)
 
 
+def test_many_appends_are_merged_into_few_folders_and_keep_their_tags(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_WRITES", 3)
+    stored, rows = Table(spark, str(tmp_path), PAIRS), [(number // 2, "twice") for number in range(7)]
+    for number, row in enumerate(rows):
+        stored.add(frame(spark, PAIRS, [row]), f"batch{number}")
+        stored.compact_if_due()
+    assert len({file.rpartition("/")[0] for file in stored.read().inputFiles()}) == 1
+    assert_same_rows(stored.read(), rows)
+    assert stored.has("batch6") and not stored.has("1")
+    # A merge that was stopped before its marker must hide nothing.
+    (tmp_path / "0000000099-merged-1").mkdir()
+    assert_same_rows(stored.read(), rows)
+
+
 def test_resources_start_empty_and_are_replaced(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "out"))
     assert workspace.published_entries().count() == 0
