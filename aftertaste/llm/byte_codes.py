@@ -23,14 +23,15 @@ def decode(codes: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def least_coded_cosine(codes: pa.Array, cosine: float) -> float:
-    """If two of the original vectors reach `cosine`, their codes reach this.
+def doubtful_range(codes: pa.Array, cosine: float) -> tuple[float, float]:
+    """Two vectors surely fall short of `cosine` if their codes lie below this range, and surely reach it if above.
 
     Rounding moves each component by a half at most, which bounds the angle between a vector and its code.
     """
     matrix = _as_matrix(codes)
     blur = np.arcsin(min(np.sqrt(matrix.shape[1]) / 2 / np.linalg.norm(matrix, axis=1).min(), 1))
-    return float(np.cos(min(np.arccos(cosine) + 2 * blur, np.pi))) - _ARITHMETIC_SLACK
+    low, high = np.cos(np.clip(np.arccos(cosine) + [2 * blur, -2 * blur], 0, np.pi)).tolist()
+    return low - _ARITHMETIC_SLACK, high + _ARITHMETIC_SLACK
 
 
 def _as_matrix(codes: pa.Array) -> np.ndarray:

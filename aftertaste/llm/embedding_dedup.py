@@ -2,8 +2,8 @@
 
 Every vector joins its nearest clusters. Each cluster gets a robust-pruned graph, and a vector's lists from all its
 clusters are united. Every vector then searches each of its clusters over the united lists. All this runs on codes
-of one byte per component. A whole vector travels only to where it has a likely partner, and is verified there in
-double precision. The results are counts and spanning edges, never the pairs.
+of one byte per component, whose rounding error has a known bound. A found pair is a link if that bound proves it, or
+else if its whole vectors do in double precision. The results are counts and spanning edges, never the pairs.
 """
 
 import logging
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import bounds_of, cut, flat
-from aftertaste.llm.byte_codes import decode, encode, least_coded_cosine
+from aftertaste.llm.byte_codes import decode, doubtful_range, encode
 from aftertaste.llm.clusters import Clusters
 from aftertaste.llm.components import connected_components, star_edges
 from aftertaste.llm.frames import map_groups, settle
@@ -30,6 +30,7 @@ from aftertaste.plans.joins import SideTable
 log = logging.getLogger(__name__)
 
 _TILE = ["cluster", "low_part", "high_part"]
+_LINKED = "node long, root long, n_links long"
 _MAX_WIDENINGS = 3
 _AUDITED_AT_ONCE = 1024
 
@@ -124,7 +125,7 @@ def _search_shards(points: DataFrame, clusters: Clusters, threshold: float, sear
     """Per linked `node` and tile: the `n_links` that this tile answers for, and the smallest id reached as `root`."""
     homes_of = F.arrow_udf(lambda vectors: _homes(vectors, clusters, search.overlap), "array<long>")
     code = F.arrow_udf(encode, "binary")("vector")
-    housed = settle(points.select("node", code.alias("code"), homes_of("vector").alias("homes")))
+    housed = settle(points.select("node", "n_copies", code.alias("code"), homes_of("vector").alias("homes")))
     sizes = housed.select(F.explode("homes").alias("cluster")).groupBy("cluster")
     layouts = SideTable(sizes.agg(F.ceil(F.count("*") / (2 * search.shard_size)).alias("n_parts")))
 
@@ -133,7 +134,8 @@ def _search_shards(points: DataFrame, clusters: Clusters, threshold: float, sear
         placed = layouts.join_to(in_homes, ["cluster"], spread_by=["node"])
         return placed.withColumn("part", F.pmod(F.xxhash64("node", "cluster"), "n_parts"))
 
-    shards, lists = seats(housed).drop("home", "n_parts"), "node long, neighbours array<long>, shared array<byte>"
+    shards = seats(housed).select("cluster", "part", "node", "code", "homes")
+    lists = "node long, neighbours array<long>, shared array<byte>"
     graph = (
         map_groups(shards, ["cluster", "part"], partial(_build, search=search), lists)
         .groupBy("node")
@@ -146,12 +148,16 @@ def _search_shards(points: DataFrame, clusters: Clusters, threshold: float, sear
         .withColumn("neighbours", F.array_distinct(in_cluster))
         .withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-        .select(*_TILE, "part", "node", "code", "homes", "neighbours")
+        .select(*_TILE, "part", "node", "n_copies", "code", "homes", "neighbours")
     )
-    screened = "cluster long, low_part long, high_part long, node long, partners binary"
-    likely = settle(map_groups(tiles, _TILE, partial(_search, threshold=threshold, beam=search.beam), screened))
-    whole = likely.join(points.drop("fingerprint"), "node")
-    return map_groups(whole, _TILE, partial(_verify, threshold=threshold), "node long, root long, n_links long")
+    work = partial(_search, threshold=threshold, beam=search.beam)
+    screened = settle(
+        map_groups(tiles, _TILE, work, f"{_LINKED}, cluster long, low_part long, high_part long, partners binary")
+    )
+    doubtful = screened.where("partners IS NOT NULL").select(*_TILE, "node", "partners")
+    whole = doubtful.join(points.drop("fingerprint"), "node")
+    verified = map_groups(whole, _TILE, partial(_verify, threshold=threshold), _LINKED)
+    return screened.where("n_links > 0").select(*verified.columns).union(verified)
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:
@@ -196,13 +202,17 @@ def _build(shard: pa.RecordBatch, search: GraphSearch) -> pa.RecordBatch:
 
 
 def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch:
-    """The nodes of likely pairs. `partners` has a bit for each of them in order, set for a node's later partners."""
+    """The links that the codes prove, and the `partners` that they leave in doubt.
+
+    `partners` has a bit for each of the tile's nodes of a doubtful pair, in order, and is null for the other nodes.
+    """
     tile = tile.sort_by("node")
     units, parts, adjacent = decode(tile["code"]), tile["part"].to_numpy(), np.zeros((len(tile), len(tile)), bool)
     targets = pc.index_in(tile["neighbours"].flatten(), tile["node"]).fill_null(-1).to_numpy()
     adjacent[pc.list_parent_indices(tile["neighbours"]).to_numpy()[targets >= 0], targets[targets >= 0]] = True
     medoids = [np.flatnonzero(parts == part)[medoid(units[parts == part])] for part in np.unique(parts)]
-    found = range_search(units, adjacent | adjacent.T, medoids, least_coded_cosine(tile["code"], threshold), beam)
+    possible, certain = doubtful_range(tile["code"], threshold)
+    found = range_search(units, adjacent | adjacent.T, medoids, possible, beam)
 
     # A pair counts in the one tile of the lowest cluster that both are in.
     found = np.triu(found | found.T, 1)
@@ -216,28 +226,39 @@ def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch
             elsewhere |= own == others[right]
         left, right = left[~elsewhere], right[~elsewhere]
 
-    needed = np.zeros(len(tile), bool)
-    needed[left] = needed[right] = True
-    places, likely = np.cumsum(needed) - 1, np.zeros((needed.sum(), needed.sum()), bool)
-    likely[places[left], places[right]] = True
-    bits = np.packbits(likely, axis=1)
-    partners = cut(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-    return tile.select([*_TILE, "node"]).filter(needed).append_column("partners", partners)
+    proven = pair_dots(units, left, right) > certain
+    partners = _as_bits(left[~proven], right[~proven], len(tile))
+    columns = _linked(tile, left[proven], right[proven]) | {name: tile[name] for name in _TILE} | {"partners": partners}
+    return pa.record_batch(columns).filter(pc.or_(columns["n_links"] > 0, partners.is_valid()))
+
+
+def _as_bits(left: np.ndarray, right: np.ndarray, n_nodes: int) -> pa.Array:
+    paired = np.zeros(n_nodes, bool)
+    paired[left] = paired[right] = True
+    places, pairs = np.cumsum(paired) - 1, np.zeros((paired.sum(), paired.sum()), bool)
+    pairs[places[left], places[right]] = True
+    bits = np.packbits(pairs, axis=1)
+    return cut(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]).take(pa.array(places, mask=~paired))
 
 
 def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     tile = tile.sort_by("node")
-    ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-    likely = np.unpackbits(flat(tile["partners"])[0].reshape(len(ids), -1), axis=1, count=len(ids))
-    left, right = np.divmod(np.flatnonzero(likely), len(ids))
+    pairs = np.unpackbits(flat(tile["partners"])[0].reshape(len(tile), -1), axis=1, count=len(tile))
+    left, right = np.divmod(np.flatnonzero(pairs), len(tile))
     exact = _scaled(tile["vector"])
     norms = np.linalg.norm(exact, axis=1)
     verified = pair_dots(exact, left, right) / (norms[left] * norms[right]) >= threshold
-    left, right = left[verified], right[verified]
+    linked = _linked(tile, left[verified], right[verified])
+    return pa.record_batch(linked).filter(linked["n_links"] > 0)
+
+
+def _linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
+    """For each row, its links in the given pairs of rows and the smallest id that they lead to."""
+    ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     n_links = np.bincount(left, n_copies[right], len(ids)) + np.bincount(right, n_copies[left], len(ids))
     stars, roots = star_edges(left, right), ids.copy()
     roots[stars["node"].to_numpy()] = ids[stars["root"].to_numpy()]
-    return pa.record_batch({"node": ids, "root": roots, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+    return {"node": ids, "root": roots, "n_links": n_links.astype(np.int64)}
 
 
 def _count_exactly(batches: Iterable[pa.RecordBatch], audited: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from aftertaste.llm import queries
-from aftertaste.llm.byte_codes import decode, encode, least_coded_cosine
+from aftertaste.llm.byte_codes import decode, doubtful_range, encode
 from aftertaste.llm.embedding_dedup import GraphSearch, similar_embeddings
 from aftertaste.llm.proximity_graph import RANDOM_EDGES, robust_prune
 from tests.llm.corpus import smallest_reachable, with_clashes
@@ -60,11 +60,12 @@ def test_pairs_that_their_codes_cannot_tell_apart_are_decided_on_the_whole_vecto
 
 
 @pytest.mark.parametrize("width", [1, 2, 64, 1000])
-def test_rounding_to_codes_moves_no_pair_out_of_the_searched_range(width):
+def test_codes_leave_in_doubt_every_pair_that_lies_at_the_threshold(width):
     vectors = np.random.default_rng(width).standard_t(3, size=(60, width))
     units, codes = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), encode(pa.array(vectors.tolist()))
-    bounds = [least_coded_cosine(codes, cosine) for cosine in np.clip(units @ units.T, -1, 1).ravel()]
-    assert ((decode(codes) @ decode(codes).T).ravel() >= bounds).all()
+    low, high = np.array([doubtful_range(codes, cosine) for cosine in np.clip(units @ units.T, -1, 1).ravel()]).T
+    coded = (decode(codes) @ decode(codes).T).ravel()
+    assert ((low <= coded) & (coded <= high)).all()
 
 
 def test_pruning_prefers_another_direction_to_a_nearer_occluded_point():
