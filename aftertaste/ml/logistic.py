@@ -31,8 +31,11 @@ REMEMBERED_STEPS = 32
 # The work on a review's terms, counted in dense features.
 NUMBERS_PER_TEXT = 100
 
-# A fit is done when one more step promises to lower the objective by less than this.
-ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 1e-4, 1e-5
+# A fit is done when one more step promises to lower the objective by less than this. It is no share of the loss,
+# which would leave reviews with rare terms ever further from their optimum as the corpus grows.
+TOLERANCE = 1e-4
+# A smaller share of the objective would be lost in the rounding of its sum.
+RESOLUTION = 1e-12
 
 
 @dataclass
@@ -105,7 +108,7 @@ def _minimise(
         if promised > ambition:
             direction, promised = direction * ambition / promised, ambition
         step, shares = np.split(direction, [len(point)])
-        if promised < ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * here.loss:
+        if promised < max(TOLERANCE, RESOLUTION * here.loss):
             return point + step, objective.coefficients(shares)
         there = objective.attempt(point + step, shares)
         taken = there.loss <= here.loss - 1e-4 * promised

@@ -50,6 +50,15 @@ def test_one_enormous_review_does_not_stall_logistic_regression(spark, monkeypat
     assert np.abs(fitted_probabilities(spark, numbers, counts, labels) - exact).max() < 0.005
 
 
+def test_many_other_reviews_do_not_end_the_fit_before_a_rare_feature_is_learned(spark):
+    # Ten reviews of each class are told apart by a feature that the other million lack.
+    feature = "array(double(if(id < 20, 10 * (id % 2) - 5, 0))) AS numbers"
+    rows = spark.range(1_000_000, numPartitions=2).selectExpr("int(id % 2) AS target", feature)
+    (weight,) = logistic.fit_logistic(rows, ["numbers"], "keys", None).dense["numbers"]
+    # At the optimum, the penalty's slope equals the pull of those twenty.
+    assert weight == pytest.approx(20 * 5 / (1 + np.exp(5 * weight)), abs=0.001)
+
+
 def test_logistic_regression_copes_with_a_single_class(spark):
     assert fitted_probabilities(spark, np.eye(4), term_matrix(4, 3), np.ones(4, int)).min() > 0.99
 
