@@ -1,26 +1,26 @@
 """Join phrases into single tokens by ordered replacement rules."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftertaste.functions.arrays import constant
 from aftertaste.functions.text import WORD, Text, literal_pattern, or_empty, underscored
+from aftertaste.operators.phrase_index import PhraseIndex
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import collect_up_to
 
 TRIGRAM_GROUPS, BIGRAM_GROUPS, TRIGRAM_LIST, BIGRAM_LIST = 1, 2, 3, 4
 
-# This many rules travel in one plan. A longer rule table is applied page by page.
-RULES_PER_PAGE = 10_000
+# This many rules travel inside the plan. Of a longer table, each text is joined with the rules that concern it.
+INLINE_RULES = 10_000
 
 # U+10000 is a letter anyway. Naming it makes Java look behind by whole code points rather than by UTF-16 units.
 _WORD_CHARACTER = f"[{WORD}\U00010000]"
 _RULE_TYPE = "array<struct<pass_no:int, ord:int, phrase:string, replacement:string, pattern:string, template:string>>"
-_HITS_TYPE = "array<struct<pass_no:int, ord:int, replaced:bigint, alone:bigint>>"
 
 
 def effective_replacement() -> Column:
@@ -37,22 +37,20 @@ class PhraseRules:
     def __init__(self, rules: DataFrame):
         self._all = rules.select("pass_no", "ord", "phrase", effective_replacement())
         self._active = self._all.where(F.col("phrase") != "")
-        self._only_page = collect_up_to(self._active, RULES_PER_PAGE)
+        self._inlined = collect_up_to(self._active.select(*_rule_fields()), INLINE_RULES)
 
     def merge(self, rows: DataFrame, text: Text, into: str, whole_words: bool = False) -> DataFrame:
         """Add the text after all rules. Phrases match even inside words, unless `whole_words` is set."""
 
         def step(current: Column, rule: Column) -> Column:
-            if whole_words:
-                replaced = F.regexp_replace(current, rule["pattern"], rule["template"])
-            else:
-                replaced = F.replace(current, rule["phrase"], rule["replacement"])
+            replaced = _replaced(current, rule, whole_words)
             return F.when(current.contains(rule["phrase"]), replaced).otherwise(current)
 
-        def advance(page: Column, gate: str) -> Column:
-            return F.when(F.col(into).rlike(gate), F.aggregate(page, into, step)).otherwise(F.col(into))
+        def merged(rules: Column) -> Column:
+            return F.aggregate(rules, into, step)
 
-        return self._fold(rows.withColumn(into, or_empty(text)), into, advance)
+        applied = self._apply(rows.withColumn(into, or_empty(text)), into, merged, whole_words)
+        return applied.withColumn(into, F.coalesce("_outcome", into)).drop("_outcome")
 
     def hits(self, rows: DataFrame, text: Text) -> DataFrame:
         """Per rule: its replacements at its turn, the reviews they fall in, and its replacements if it stood alone."""
@@ -74,18 +72,15 @@ class PhraseRules:
             after = state(F.replace(current, rule["phrase"], rule["replacement"]), found)
             return F.when(current.contains(rule["phrase"]), after).otherwise(so_far)
 
-        def advance(page: Column, gate: str) -> Column:
-            original, before = F.col("original"), F.col("state")
-            present = F.filter(page, lambda rule: original.contains(rule["phrase"]))
+        def all_hits(rules: Column) -> Column:
+            original = F.col("original")
+            present = F.filter(rules, lambda rule: original.contains(rule["phrase"]))
             alone = F.transform(present, lambda rule: hit(rule, F.lit(0), _occurrences(original, rule["phrase"])))
-            after = F.aggregate(page, state(before["text"], F.concat(before["hits"], alone)), step)
-            return F.when((F.size(before["hits"]) > 0) | original.rlike(gate), after).otherwise(before)
+            return F.aggregate(rules, state(original, alone), step)["hits"]
 
-        start = rows.select(or_empty(text).alias("original"))
-        start = start.withColumn("state", state(F.col("original"), F.array().cast(_HITS_TYPE)))
         totals = (
-            self._fold(start, "state", advance)
-            .select(F.inline_outer("state.hits"))
+            self._apply(rows.select(or_empty(text).alias("original")), "original", all_hits)
+            .select(F.inline_outer("_outcome"))
             .groupBy("pass_no", "ord")
             .agg(
                 F.sum("replaced").alias("n_replaced"),
@@ -96,33 +91,84 @@ class PhraseRules:
         report = self._all.drop("replacement").join(totals, ["pass_no", "ord"], "left")
         return report.fillna(0, ["n_replaced", "n_reviews", "n_alone"])
 
-    def _fold(self, rows: DataFrame, column: str, advance: Callable[[Column, str], Column]) -> DataFrame:
-        for number, page in enumerate(self._pages()):
-            rows = (checkpoint(rows) if number else rows).withColumn(column, advance(_as_literal(page), _gate(page)))
-        return rows
+    def _apply(
+        self, rows: DataFrame, text: str, work: Callable[[Column], Column], whole_words: bool = False
+    ) -> DataFrame:
+        """Add `_outcome`: `work` on an ordered array of all rules that can change the text, or null if none can."""
+        if self._inlined is not None:
+            rules = constant([rule.asDict() for rule in sorted(self._inlined)], _RULE_TYPE)
+            return rows.withColumn("_outcome", F.when(F.col(text).rlike(_gate(self._inlined)), work(rules)))
+        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        own = self._own_rules(numbered.select("_row", text).toDF("row", "text"), whole_words).toDF("_row", "_rules")
+        return numbered.join(own, "_row", "left").withColumn("_outcome", work(F.col("_rules"))).drop("_row", "_rules")
 
-    def _pages(self) -> Iterator[Sequence[Row]]:
-        if self._only_page is not None:
-            return iter([sorted(self._only_page)])
-        return batched(self._active.orderBy("pass_no", "ord").toLocalIterator(), RULES_PER_PAGE)
+    def _own_rules(self, texts: DataFrame, whole_words: bool) -> DataFrame:
+        """Per `row`, the `rules` whose phrases its text holds at the start or after any replacement.
 
+        One rule can bring about another's phrase. So the rules found are tried out, and the places that they change
+        are searched again, until nothing new turns up. Only texts that gained a rule take part in the next search.
+        """
+        known = fresh = checkpoint(self._index.occurrences(texts))
+        changes = _changed_places(F.col("text"), F.col("rules"), whole_words, self._index.longest).alias("text")
+        while not fresh.isEmpty():
+            unsettled = texts.join(_in_order(known.join(fresh, "row", "left_semi")), "row")
+            found = self._index.occurrences(checkpoint(unsettled.select("row", changes)))
+            fresh = checkpoint(found.join(known, ["row", "entry"], "left_anti"))
+            known = known.unionByName(fresh)
+        return _in_order(known)
 
-def _as_literal(page: Sequence[Row]) -> Column:
-    def describe(rule: Row) -> dict:
-        pattern = f"(?<!{_WORD_CHARACTER}){literal_pattern(rule.phrase)}(?!{_WORD_CHARACTER})"
-        template = rule.replacement.replace("\\", "\\\\").replace("$", "\\$")
-        return rule.asDict() | {"pattern": pattern, "template": template}
+    @cached_property
+    def _index(self) -> PhraseIndex:
+        return PhraseIndex(self._active)
 
-    return constant([describe(rule) for rule in page], _RULE_TYPE)
 
+def _escaped(text: Text) -> Column:
+    """`text` in a form that stands for itself, both as a Java pattern and as what replaces one."""
+    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
 
-def _gate(page: Sequence[Row]) -> str:
+
+def _rule_fields() -> list[Column | str]:
+    whole = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), _escaped("phrase"), F.lit(f"(?!{_WORD_CHARACTER})"))
+    template = _escaped("replacement").alias("template")
+    return ["pass_no", "ord", "phrase", "replacement", whole.alias("pattern"), template]
+
+
+def _in_order(found: DataFrame) -> DataFrame:
+    return found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(*_rule_fields()))).alias("rules"))
+
+
+def _replaced(text: Column, rule: Column, whole_words: bool) -> Column:
+    if whole_words:
+        return F.regexp_replace(text, rule["pattern"], rule["template"])
+    return F.replace(text, rule["phrase"], rule["replacement"])
+
+
+def _changed_places(text: Column, rules: Column, whole_words: bool, reach: int) -> Column:
+    """Every replacement that `rules` make in turn, with the `reach` characters then around it, as one string."""
+
+    def state(current: Column, places: Column) -> Column:
+        return F.struct(current.alias("text"), places.alias("places"))
+
+    def ends(stretch: Column) -> Column:
+        both = F.concat(F.left(stretch, F.lit(reach)), F.right(stretch, F.lit(reach)))
+        return F.when(F.length(stretch) > 2 * reach, both).otherwise(stretch)
+
+    def step(so_far: Column, rule: Column) -> Column:
+        unchanged = F.split(so_far["text"], rule["pattern"] if whole_words else _escaped(rule["phrase"]))
+        places = F.call_function("array_join", F.transform(unchanged, ends), rule["replacement"])
+        after = state(_replaced(so_far["text"], rule, whole_words), F.concat(so_far["places"], places))
+        return F.when(so_far["text"].contains(rule["phrase"]), after).otherwise(so_far)
+
+    return F.aggregate(rules, state(text, F.lit("")), step)["places"]
+
+
+def _gate(rules: Sequence[Row]) -> str:
     """A pattern found in every text that holds one of the phrases. Other texts cannot change, and skip the rules.
 
     It looks for each phrase from its first space on, grouped by the next letter, so most positions fail at once.
     """
     endings = defaultdict(list)
-    for rule in page:
+    for rule in rules:
         head, space, rest = rule.phrase.partition(" ")
         ending = space + rest or head
         confirm = f"(?<={literal_pattern(rule.phrase)})" if rule.phrase.isascii() else ""

@@ -44,4 +44,4 @@ def tiny_broadcasts(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(nearest_terms, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(vectors, "HEAD_NUMBERS", 1500 * 384)
-    monkeypatch.setattr(phrases, "RULES_PER_PAGE", 40)
+    monkeypatch.setattr(phrases, "INLINE_RULES", 40)
