@@ -209,13 +209,13 @@ def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch
     tile = tile.sort_by("node")
     units, parts, adjacent = decode(tile["code"]), tile["part"].to_numpy(), np.zeros((len(tile), len(tile)), bool)
     targets = pc.index_in(tile["neighbours"].flatten(), tile["node"]).fill_null(-1).to_numpy()
-    adjacent[pc.list_parent_indices(tile["neighbours"]).to_numpy()[targets >= 0], targets[targets >= 0]] = True
+    sources, targets = pc.list_parent_indices(tile["neighbours"]).to_numpy()[targets >= 0], targets[targets >= 0]
+    adjacent[sources, targets] = adjacent[targets, sources] = True
     medoids = [np.flatnonzero(parts == part)[medoid(units[parts == part])] for part in np.unique(parts)]
     possible, certain = doubtful_range(tile["code"], threshold)
-    found = range_search(units, adjacent | adjacent.T, medoids, possible, beam)
+    found = range_search(units, adjacent, medoids, possible, beam)
 
     # A pair counts in the one tile of the lowest cluster that both are in.
-    found = np.triu(found | found.T, 1)
     if tile["low_part"][0] != tile["high_part"][0]:
         found &= parts[:, None] != parts
     left, right = np.divmod(np.flatnonzero(found), len(tile))

@@ -2,12 +2,17 @@
 
 import numpy as np
 
-from aftertaste.llm.arrays import run_starts
+from aftertaste.llm.arrays import ranges, run_starts
 
 # Unpruned edges to random nodes. They lead out of crowds so dense that pruning fills every list from inside.
 RANDOM_EDGES = 2
 
-_NODES_AT_ONCE = 64
+# Pruning takes distances in whole steps of this size. They fit 15 bits, and the 16th marks an occluded candidate.
+_DISTANCE_STEP = 1 / 16000
+_OCCLUDED, _DROPPED = np.uint16(0x8000), np.uint16(0xFFFF)
+
+_PRUNED_AT_ONCE = 64
+_SEARCHED_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 1 << 16
 
 
@@ -17,21 +22,38 @@ def robust_prune(units: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     A node takes its nearest remaining candidate again and again. That one occludes the candidates which are nearer to
     it than to the node: they wait until no other is left, and are dropped if they are `alpha` times nearer.
     """
-    distances = np.sqrt(np.maximum(2 - 2 * units @ units.T, 0))
-    np.fill_diagonal(distances, 0)
+    distances = _whole_distances(units)
     chosen = np.empty((len(units), min(degree, len(units) - 1)), np.int64)
-    for first in range(0, len(units), _NODES_AT_ONCE):
-        own = distances[first : first + _NODES_AT_ONCE]
-        nodes, shrunk, occlusion = np.arange(len(own)), own / alpha, np.zeros(own.shape, np.uint8)
-        occlusion[nodes, first + nodes] = 2
+    for first in range(0, len(units), _PRUNED_AT_ONCE):
+        own = distances[first : first + _PRUNED_AT_ONCE]
+        nodes, ranks, beyond, to_chosen = np.arange(len(own)), own.copy(), own + 1, np.full_like(own, _DROPPED)
+        ranks[nodes, first + nodes] = _DROPPED
         for place in range(chosen.shape[1]):
-            nearest = (occlusion * np.float32(4) + own).argmin(axis=1)
-            chosen[first + nodes, place] = np.where(occlusion[nodes, nearest] < 2, nearest, -1)
-            onward = distances[nearest]
-            np.maximum(occlusion, (onward <= own).view(np.uint8) + (onward <= shrunk).view(np.uint8), out=occlusion)
+            nearest = ranks.argmin(axis=1)
+            # Whether an occluded candidate is dropped matters only to the nodes that have no other left.
+            if len(short := np.flatnonzero(ranks[nodes, nearest] >= _OCCLUDED)):
+                waiting = ranks[short] | (to_chosen[short] * np.float32(alpha) <= own[short]) * _DROPPED
+                nearest[short] = np.where(waiting.min(axis=1) < _DROPPED, waiting.argmin(axis=1), -1)
+            chosen[first : first + len(own), place] = nearest
+            onward = distances.take(nearest, axis=0)
+            np.minimum(to_chosen, onward, out=to_chosen)
+            # The difference wraps around, which sets the top bit, where the chosen node is as near or nearer.
+            onward -= beyond
+            onward &= _OCCLUDED
+            ranks |= onward
     return np.hstack([chosen, np.random.default_rng(len(units)).integers(len(units), size=(len(units), RANDOM_EDGES))])
 
 
+def _whole_distances(units: np.ndarray) -> np.ndarray:
+    distances, scale = np.empty((len(units), len(units)), np.uint16), 2 / _DISTANCE_STEP**2
+    for first in range(0, len(units), _PRUNED_AT_ONCE):
+        squares = units[first : first + _PRUNED_AT_ONCE] * -scale @ units.T
+        squares += scale
+        distances[first : first + _PRUNED_AT_ONCE] = np.sqrt(np.abs(squares, out=squares), out=squares)
+    np.fill_diagonal(distances, 0)
+    return distances
+
+
 def medoid(units: np.ndarray) -> int:
     return int((units @ units.mean(axis=0)).argmax())
 
@@ -45,7 +67,7 @@ def pair_dots(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def range_search(units: np.ndarray, adjacent: np.ndarray, entries: list[int], least: float, beam: int) -> np.ndarray:
-    """Whether the search for each node found each other node with a cosine of `least` or more.
+    """Above the diagonal, whether either node's search found the other with a cosine of `least` or more.
 
     A search starts at the `entries` and at its own node, and expands its beam until nothing in it is unexpanded. The
     beam holds the `beam` best nodes outside the range and widens by every node inside, so a crowd is walked in full.
@@ -53,33 +75,37 @@ def range_search(units: np.ndarray, adjacent: np.ndarray, entries: list[int], le
     n_nodes, edges = len(units), np.packbits(adjacent, axis=1)
     edges = np.pad(edges, [(0, 0), (0, -edges.shape[1] % 8)]).view(np.uint64)
     found = np.zeros(adjacent.shape, bool)
-    for first in range(0, n_nodes, _NODES_AT_ONCE):
-        queries = np.arange(first, min(first + _NODES_AT_ONCE, n_nodes))
-        fresh = np.zeros((len(queries), n_nodes), bool)
-        fresh[:, entries] = fresh[queries - first, queries] = True
-        seen, best = fresh.copy(), np.full((len(queries), beam), -2, np.float32)
-        while len(visits := np.flatnonzero(fresh)):
-            rows, nodes = np.divmod(visits, n_nodes)
-            cosines = pair_dots(units, first + rows, nodes)
-            inside = cosines >= least
-            found[first + rows[inside], nodes[inside]] = True
-            best = _best_of(best, rows[~inside], cosines[~inside])
-            in_beam = cosines >= best[rows, 0]
-            rows, nodes = rows[in_beam], nodes[in_beam]
-            starts = run_starts(rows)
-            reached = np.bitwise_or.reduceat(edges[nodes], starts).view(np.uint8)
-            fresh[:] = False
-            fresh[rows[starts]] = np.unpackbits(reached, axis=1, count=n_nodes).view(bool)
-            fresh &= ~seen
-            seen |= fresh
+    for first in range(0, n_nodes, _SEARCHED_AT_ONCE):
+        running = np.arange(first, min(first + _SEARCHED_AT_ONCE, n_nodes))
+        origins = np.zeros((len(running), 64 * edges.shape[1]), bool)
+        origins[:, entries] = origins[running - first, running] = True
+        seen = fresh = np.packbits(origins, axis=1).view(np.uint64)
+        best = np.full((len(running), beam), -2, np.float32)
+        while len(running):
+            n_visits = np.bitwise_count(fresh).sum(axis=1, dtype=np.int64)
+            rows, queries = np.repeat(np.arange(len(running)), n_visits), np.repeat(running, n_visits)
+            visits = np.flatnonzero(np.unpackbits(fresh.view(np.uint8)).view(bool))
+            nodes = visits - rows * origins.shape[1]
+            cosines = pair_dots(units, queries, nodes)
+            inside = np.flatnonzero(cosines >= least)
+            ends = queries[inside], nodes[inside]
+            found[np.minimum(*ends), np.maximum(*ends)] = True
+            better = np.flatnonzero((cosines < least) & (cosines > np.repeat(best[:, 0], n_visits)))
+            best = _best_of(best, rows[better], cosines[better])
+            in_beam = np.flatnonzero(cosines >= np.repeat(best[:, 0], n_visits))
+            starts = run_starts(rows[in_beam])
+            going_on = rows[in_beam[starts]]
+            reached = np.bitwise_or.reduceat(edges.take(nodes[in_beam], axis=0), starts)
+            running, best, seen = running[going_on], best[going_on], seen[going_on]
+            fresh, seen = reached & ~seen, reached | seen
+    np.fill_diagonal(found, False)
     return found
 
 
 def _best_of(best: np.ndarray, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
     """Merge new cosines, sorted by row, into each row's ascending best ones."""
-    better = cosines > best[rows, 0]
-    rows, cosines = rows[better], cosines[better]
-    columns = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    newcomers = np.full((len(best), columns.max(initial=0) + 1), -2, np.float32)
-    newcomers[rows, columns] = cosines
-    return np.sort(np.hstack([best, newcomers]))[:, -best.shape[1] :]
+    n_new, beam = np.bincount(rows, minlength=len(best)), best.shape[1]
+    merged = np.full((len(best), beam + n_new.max()), -2, np.float32)
+    merged[:, :beam] = best
+    merged.ravel()[ranges(np.arange(len(best)) * merged.shape[1] + beam, n_new)] = cosines
+    return np.sort(merged)[:, -beam:]

@@ -5,7 +5,7 @@ import pytest
 from aftertaste.llm import queries
 from aftertaste.llm.byte_codes import decode, doubtful_range, encode
 from aftertaste.llm.embedding_dedup import GraphSearch, similar_embeddings
-from aftertaste.llm.proximity_graph import RANDOM_EDGES, robust_prune
+from aftertaste.llm.proximity_graph import RANDOM_EDGES, range_search, robust_prune
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -74,6 +74,43 @@ def test_pruning_prefers_another_direction_to_a_nearer_occluded_point():
     assert chosen[0, :-RANDOM_EDGES].tolist() == [1, 3, -1]
 
 
+def random_units(n_nodes: int, width: int) -> np.ndarray:
+    vectors = np.random.default_rng(n_nodes).normal(size=(n_nodes, width)).astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize(("n_nodes", "width"), [(1, 4), (2, 4), (150, 3), (150, 32)])
+def test_pruning_equals_one_node_at_a_time_but_for_near_ties(n_nodes, width):
+    units = random_units(n_nodes, width)
+    distances = np.linalg.norm(units[:, None] - units, axis=2)
+
+    def neighbours(node: int) -> set[int]:
+        own, taken = distances[node], []
+        left = sorted(set(range(n_nodes)) - {node}, key=own.__getitem__)
+        while left and len(taken) < 8:
+            taken.append(min(left, key=lambda other: (distances[taken, other] <= own[other]).any()))
+            left = [other for other in left if 1.2 * distances[taken[-1], other] > own[other]]
+        return set(taken)
+
+    chosen = robust_prune(units, degree=8, alpha=1.2)[:, :-RANDOM_EDGES].tolist()
+    assert np.mean([set(found) - {-1} == neighbours(node) for node, found in enumerate(chosen)]) >= 0.97
+
+
+@pytest.mark.parametrize("n_nodes", [1, 64, 300])
+def test_search_equals_one_query_at_a_time(n_nodes):
+    units, adjacent = random_units(n_nodes, 5), np.random.default_rng(0).random((n_nodes, n_nodes)) < 0.03
+    expected = np.zeros_like(adjacent)
+    for query, cosines in enumerate(units @ units.T):
+        seen, fresh = set(), {0, query}
+        while fresh:
+            seen |= fresh
+            inside = {node for node in seen if cosines[node] >= 0.8}
+            beam = inside | set(sorted(seen - inside, key=cosines.__getitem__)[-3:])
+            fresh = set(np.nonzero(adjacent[list(beam & fresh)])[1].tolist()) - seen
+        expected[query, list(inside)] = True
+    assert (range_search(units, adjacent, [0], 0.8, beam=3) == np.triu(expected | expected.T, 1)).all()
+
+
 def test_no_vectors_give_no_rows(spark):
     assert not rows_of(similar_embeddings(embeddings(spark, [])))
 
