@@ -4,7 +4,7 @@ A phrase's anchor is a space with up to four characters on either side or, if it
 come in twenty shapes at most, so a text offers a number of them that is linear in its length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.plans.joins import SideTable
@@ -14,19 +14,20 @@ _OPENING = r"(?s)^(.{8}|.{4}|.{2}|.)"
 
 
 class PhraseIndex:
-    """Indexes the rows of `entries` by their column `phrase`, which must be neither null nor empty."""
+    """Indexes the rows of `entries` by their `phrase`, which must be neither null nor empty."""
 
-    def __init__(self, entries: DataFrame):
-        spaced, opening = F.col("phrase").contains(" "), F.regexp_extract("phrase", _OPENING, 1)
-        around, before, after = (F.regexp_extract("phrase", _AROUND_SPACE, group) for group in (1, 2, 3))
+    def __init__(self, entries: DataFrame, phrase: Column):
+        spaced, opening = phrase.contains(" "), F.regexp_extract(phrase, _OPENING, 1)
+        around, before, after = (F.regexp_extract(phrase, _AROUND_SPACE, group) for group in (1, 2, 3))
         shape_around = F.format_string(".{%d} .{%d}", F.length(before), F.length(after))
         keys = {
             "entry": F.monotonically_increasing_id(),
+            "sought": phrase,
             "anchor": F.when(spaced, around).otherwise(opening),
             "shape": F.when(spaced, shape_around).otherwise(F.format_string(".{%d}", F.length(opening))),
         }
         self._entries = SideTable(entries.withColumns(keys))
-        self._shapes, self.longest = self._entries.rows.agg(F.collect_set("shape"), F.max(F.length("phrase"))).first()
+        self._shapes, self.longest = self._entries.rows.agg(F.collect_set("shape"), F.max(F.length("sought"))).first()
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """For each `row` of `texts`, the entries whose phrase its `text` holds, each once and numbered by `entry`.
@@ -36,4 +37,4 @@ class PhraseIndex:
         windows = (F.regexp_extract_all("text", F.lit(f"(?s)(?=({shape}))")) for shape in sorted(self._shapes))
         anchors = texts.select("row", F.explode(F.array_distinct(F.concat(*windows))).alias("anchor"))
         candidates = self._entries.join_to(anchors, ["anchor"], spread_by=["row"]).drop("anchor", "shape")
-        return candidates.join(texts, "row").where(F.col("text").contains(F.col("phrase"))).drop("text")
+        return candidates.join(texts, "row").where(F.col("text").contains(F.col("sought"))).drop("text", "sought")

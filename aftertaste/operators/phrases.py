@@ -20,7 +20,7 @@ INLINE_RULES = 10_000
 
 # U+10000 is a letter anyway. Naming it makes Java look behind by whole code points rather than by UTF-16 units.
 _WORD_CHARACTER = f"[{WORD}\U00010000]"
-_RULE_TYPE = "array<struct<pass_no:int, ord:int, phrase:string, replacement:string, pattern:string, template:string>>"
+_RULE_TYPE = "array<struct<pass_no:int, ord:int, phrase:string, replacement:string>>"
 
 
 def effective_replacement() -> Column:
@@ -37,7 +37,7 @@ class PhraseRules:
     def __init__(self, rules: DataFrame):
         self._all = rules.select("pass_no", "ord", "phrase", effective_replacement())
         self._active = self._all.where(F.col("phrase") != "")
-        self._inlined = collect_up_to(self._active.select(*_rule_fields()), INLINE_RULES)
+        self._inlined = collect_up_to(self._active, INLINE_RULES)
 
     def merge(self, rows: DataFrame, text: Text, into: str, whole_words: bool = False) -> DataFrame:
         """Add the text after all rules. Phrases match even inside words, unless `whole_words` is set."""
@@ -103,48 +103,59 @@ class PhraseRules:
         return numbered.join(own, "_row", "left").withColumn("_outcome", work(F.col("_rules"))).drop("_row", "_rules")
 
     def _own_rules(self, texts: DataFrame, whole_words: bool) -> DataFrame:
-        """Per `row`, the `rules` whose phrases its text holds at the start or after any replacement.
+        """Per `row`, ordered `rules` that include all whose phrases its text holds at the start or at any later time.
 
-        One rule can bring about another's phrase. So the rules found are tried out, and the places that they change
-        are searched again, until nothing new turns up. Only texts that gained a rule take part in the next search.
+        One rule can bring about another's phrase. So the rules found are tried out, and the places that they reword
+        are searched again, until nothing new turns up. The search reads underscores as spaces, so the many rules that
+        only join words change nothing in its eyes.
         """
-        known = fresh = checkpoint(self._index.occurrences(texts))
-        changes = _changed_places(F.col("text"), F.col("rules"), whole_words, self._index.longest).alias("text")
-        while not fresh.isEmpty():
-            unsettled = texts.join(_in_order(known.join(fresh, "row", "left_semi")), "row")
-            found = self._index.occurrences(checkpoint(unsettled.select("row", changes)))
+        known = fresh = checkpoint(self._index.occurrences(texts.withColumn("text", _spaced("text"))))
+        places = _reworded_places(F.col("text"), F.col("rules"), whole_words, self._index.longest)
+        while not (reworded := known.where(_rewords(_as_rule())).join(fresh, "row", "left_semi")).isEmpty():
+            unsettled = texts.join(_in_order(known.join(reworded, "row", "left_semi")), "row")
+            found = self._index.occurrences(checkpoint(unsettled.select("row", _spaced(places).alias("text"))))
             fresh = checkpoint(found.join(known, ["row", "entry"], "left_anti"))
             known = known.unionByName(fresh)
         return _in_order(known)
 
     @cached_property
     def _index(self) -> PhraseIndex:
-        return PhraseIndex(self._active)
+        return PhraseIndex(self._active, _spaced("phrase"))
 
 
-def _escaped(text: Text) -> Column:
-    """`text` in a form that stands for itself, both as a Java pattern and as what replaces one."""
-    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
+def _as_rule() -> Column:
+    return F.struct("pass_no", "ord", "phrase", "replacement")
+
 
+def _in_order(found: DataFrame) -> DataFrame:
+    return found.groupBy("row").agg(F.sort_array(F.collect_list(_as_rule())).alias("rules"))
 
-def _rule_fields() -> list[Column | str]:
-    whole = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), _escaped("phrase"), F.lit(f"(?!{_WORD_CHARACTER})"))
-    template = _escaped("replacement").alias("template")
-    return ["pass_no", "ord", "phrase", "replacement", whole.alias("pattern"), template]
 
+def _spaced(text: Text) -> Column:
+    return F.replace(text, F.lit("_"), F.lit(" "))
 
-def _in_order(found: DataFrame) -> DataFrame:
-    return found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(*_rule_fields()))).alias("rules"))
+
+def _rewords(rule: Column) -> Column:
+    return _spaced(rule["phrase"]) != _spaced(rule["replacement"])
+
+
+def _escaped(text: Column) -> Column:
+    """`text` in a form that stands for itself, both as a Java pattern and as what replaces one."""
+    return F.regexp_replace(text, r"\p{Punct}", r"\\$0")
+
+
+def _as_whole_words(phrase: Column) -> Column:
+    return F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), _escaped(phrase), F.lit(f"(?!{_WORD_CHARACTER})"))
 
 
 def _replaced(text: Column, rule: Column, whole_words: bool) -> Column:
     if whole_words:
-        return F.regexp_replace(text, rule["pattern"], rule["template"])
+        return F.regexp_replace(text, _as_whole_words(rule["phrase"]), _escaped(rule["replacement"]))
     return F.replace(text, rule["phrase"], rule["replacement"])
 
 
-def _changed_places(text: Column, rules: Column, whole_words: bool, reach: int) -> Column:
-    """Every replacement that `rules` make in turn, with the `reach` characters then around it, as one string."""
+def _reworded_places(text: Column, rules: Column, whole_words: bool, reach: int) -> Column:
+    """Every rewording that `rules` make in turn, with the `reach` characters then around it, as one string."""
 
     def state(current: Column, places: Column) -> Column:
         return F.struct(current.alias("text"), places.alias("places"))
@@ -154,9 +165,10 @@ def _changed_places(text: Column, rules: Column, whole_words: bool, reach: int)
         return F.when(F.length(stretch) > 2 * reach, both).otherwise(stretch)
 
     def step(so_far: Column, rule: Column) -> Column:
-        unchanged = F.split(so_far["text"], rule["pattern"] if whole_words else _escaped(rule["phrase"]))
-        places = F.call_function("array_join", F.transform(unchanged, ends), rule["replacement"])
-        after = state(_replaced(so_far["text"], rule, whole_words), F.concat(so_far["places"], places))
+        unchanged = F.split(so_far["text"], (_as_whole_words if whole_words else _escaped)(rule["phrase"]))
+        changed = F.call_function("array_join", F.transform(unchanged, ends), rule["replacement"])
+        places = F.when(_rewords(rule), F.concat(so_far["places"], changed)).otherwise(so_far["places"])
+        after = state(_replaced(so_far["text"], rule, whole_words), places)
         return F.when(so_far["text"].contains(rule["phrase"]), after).otherwise(so_far)
 
     return F.aggregate(rules, state(text, F.lit("")), step)["places"]

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aftertaste.operators import phrases
 from aftertaste.operators.phrase_index import PhraseIndex
@@ -11,7 +12,7 @@ from aftertaste.operators.phrases import PhraseRules
 from tests.awkward_rows import ASTRAL_LETTER
 from tests.support import assert_same_rows, column_of, frame, rows_of, table, texts
 
-ALPHABET = f"aaabbb   .$\\\n{ASTRAL_LETTER}"
+ALPHABET = f"aaabbb   _.$\\\n{ASTRAL_LETTER}"
 
 
 @pytest.fixture(autouse=True)
@@ -27,17 +28,18 @@ def strings(seed: int, count: int, shortest: int, longest: int) -> list[str]:
 def test_the_index_finds_exactly_the_phrases_that_a_text_holds(spark):
     entries = strings(1, 200, 1, 12)
     samples = list(enumerate([*strings(2, 60, 0, 80), *entries]))
-    index = PhraseIndex(frame(spark, "phrase string", zip(entries)))
+    index = PhraseIndex(frame(spark, "phrase string", zip(entries)), F.col("phrase"))
     found = index.occurrences(frame(spark, "row long, text string", samples)).select("row", "phrase")
     assert_same_rows(found, [(row, phrase) for row, text in samples for phrase in entries if phrase in text])
 
 
 @pytest.mark.parametrize("whole_words", [False, True])
 def test_joined_rules_equal_all_rules_applied_in_turn(spark, whole_words):
-    rules = [(1, place, *rule) for place, rule in enumerate(zip(strings(3, 60, 3, 6), strings(4, 60, 0, 4)))]
+    rules = [(1, 2 * place, *rule) for place, rule in enumerate(zip(strings(3, 60, 3, 6), strings(4, 60, 0, 4)))]
+    rules += [(1, 2 * place + 1, words, words.replace(" ", "_")) for place, words in enumerate(strings(6, 60, 2, 5))]
     samples = expected = strings(5, 80, 0, 60)
     edges = (r"(?<!\w)", r"(?!\w)") if whole_words else ("", "")
-    for *_, phrase, replacement in rules:
+    for *_, phrase, replacement in sorted(rules):
         expected = [replacement.join(re.split(re.escape(phrase).join(edges), text)) for text in expected]
     joined = PhraseRules(table(spark, "phrase_rules", rules))
     assert column_of(joined.merge(texts(spark, *samples), "text", "text", whole_words), "text") == expected != samples
