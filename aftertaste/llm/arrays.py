@@ -5,10 +5,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 2 << 20
 MEMO_BYTES = 16 << 20
 
+# Spans up to this many bytes are hashed all together, eight bytes at a step; longer ones singly.
+_SHORT_SPAN = 64
+_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
 
 def flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and their bounds: where each begins and where the last ends."""
@@ -57,6 +62,21 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the `sizes` bytes from each of `starts`."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    seeds = scramble(np.arange(1, _SHORT_SPAN + 2, dtype=np.uint64)).take(sizes, mode="clip")
+    hashes = scramble(seeds ^ eights[starts] & _LOW_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_SPAN, 8):
+        more = eights[starts[longer] + done] & _LOW_BYTES.take(sizes[longer] - done, mode="clip")
+        hashes[longer] = scramble(hashes[longer] ^ more)
+        longer = longer[sizes[longer] > done + 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] :][: sizes[span]])
+    return hashes
+
+
 def blocks(texts: pa.Array, n_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold `n_bytes` at most, not counting the last of them.
 

@@ -1,33 +1,31 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import run_starts
 from aftertaste.plans.scratch import checkpoint
-from aftertaste.plans.sizing import spread
 
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+# What `settle` runs with, where the session has not chosen otherwise.
+STEP_SETTINGS = {
+    # A batch is held several times over on both sides, which at Spark's default takes hundreds of MB outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+    # The shuffle files of a step go when it is done, so that only one step's are on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# The keys that `join_counted` broadcasts. No other key can hold more than one in this many rows.
+HOT_KEYS = 16_384
 
 # Rows of small results that are sent back to the JVM together.
 _OUTPUT_ROWS = 4096
 
 
-def for_text_work(documents: DataFrame) -> DataFrame:
-    """Spread a small scan over the cores, and have texts go to Python in small batches unless the session sets a size.
-
-    A batch is held several times over on both sides, which at Spark's default takes hundreds of MB outside the heap.
-    """
-    settings = documents.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return spread(documents)
-
-
 def whole_text(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -38,13 +36,25 @@ def text_hash(text: Column | str) -> Column:
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint `frame` and let Spark drop the shuffles that led to it, so that only one step's are on disk.
+    """Compute `frame` under `STEP_SETTINGS` and checkpoint it. The session's own settings are left as they were."""
+    with _by_default(frame.sparkSession, STEP_SETTINGS):
+        # A frame learns what to do with its shuffle files when it is made, so this takes a new one.
+        return checkpoint(frame.select("*"))
 
-    A join with a settled frame shuffles both sides afresh, which lets adaptive execution split a hot key.
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a settled `table` with one row per `key`, whose column `count` says how many `rows` have that key.
+
+    The `HOT_KEYS` commonest keys are broadcast. Their rows, and those with a null key, then pass through the shuffle
+    of the others scattered by the `spread_by` columns.
     """
-    stored = checkpoint(frame)
-    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return stored
+    values = [name for name in table.columns if name != key]
+    hot = table.orderBy(F.desc(count), key).limit(HOT_KEYS).select(key, F.struct(*values).alias("_hot"))
+    # This lane is 0. As a literal it would be folded into a filter, and the shuffle would go by the key alone.
+    others = table.select(key, F.least(count, F.lit(0)).alias("_lane"), F.struct(*values).alias("_other"))
+    lane = F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), F.xxhash64(*spread_by)).otherwise(0)
+    joined = rows.join(F.broadcast(hot), key, "left").withColumn("_lane", lane).join(others, [key, "_lane"], "left")
+    return joined.select(*rows.columns, *(F.coalesce("_hot", "_other")[name].alias(name) for name in values))
 
 
 def keep_rows(documents: DataFrame, kept: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -74,6 +84,18 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+@contextmanager
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from aftertaste.llm.embedding_dedup import similar_embeddings
 from aftertaste.llm.exact_dedup import exact_copies
-from aftertaste.llm.frames import for_text_work, settle, whole_text
+from aftertaste.llm.filter_audit import audit_filters, with_later_copies
+from aftertaste.llm.frames import settle, whole_text
 from aftertaste.llm.language_id import fit_languages, identify_languages
+from aftertaste.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_digest, prove
 from aftertaste.llm.mixing import count_words, mix_sources
 from aftertaste.llm.near_dedup import Likeness, near_duplicates
 from aftertaste.llm.packing import cut_pieces, pack_pieces
 from aftertaste.llm.secret_scan import KINDS, LOOSE_KIND, scan_secrets
 from aftertaste.llm.substring_dedup import remove_repeats
+from aftertaste.llm.suffix_tree import fit_suffix_tree, score_texts
 from aftertaste.llm.token_counts import fit_budget, with_prefix_table
 from aftertaste.llm.url_filter import Rule, judge_urls
+from aftertaste.plans.joins import salted_join
+from aftertaste.plans.sizing import spread
 
 TOKEN_LIMIT = 512
 URL_RULES = (
@@ -22,11 +27,13 @@ URL_RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
-N_FOLDS, HELD_OUT_FOLD = 4, 2
+LANGUAGE_FOLDS, SCORING_FOLDS, HELD_OUT_FOLD = 4, 7, 2
+TAMPERING_FOLDS = 7
+MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITALS_PERCENT = 100, 80, 10
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return for_text_work(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
@@ -53,7 +60,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         fit_budget("prefix_table", TOKEN_LIMIT).alias("fit"),
     )
     over_limit = (F.col("fit.n_tokens") > TOKEN_LIMIT).alias("over_limit")
-    return counted.select("doc_id", "n_bytes", "fit.n_tokens", over_limit, "fit.fit_chars", "fit.fit_tokens")
+    return settle(counted).select("doc_id", "n_bytes", "fit.n_tokens", over_limit, "fit.fit_chars", "fit.fit_tokens")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +104,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that never saw a quarter of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == HELD_OUT_FOLD
+    held_out = _in_fold(HELD_OUT_FOLD, LANGUAGE_FOLDS)
     documents = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = fit_languages(documents.where(~F.col("held_out")))
-    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+    return settle(identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +117,77 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what is left of every document without the passages of 50 bytes that an earlier one has."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    summary = remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return settle(summary)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one and a half times the corpus's words with its sources evened out: one row per drawn copy."""
     sized = settle(read_documents(spark, data_dir).select("doc_id", "source", count_words("text").alias("n_tokens")))
     return mix_sources(sized, "n_tokens", budget_share=1.5)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the manifest of all, a seventh of them with a length that was tampered with."""
+
+    def leaf(n_chars: Column) -> Column:
+        return leaf_digest("doc_id", "source", "lang", n_chars, "text")
+
+    n_chars = F.col("n_chars").cast("decimal(20)")
+    tampered = F.when(_in_fold(0, TAMPERING_FOLDS), leaf(n_chars + 1))
+    manifest = build_manifest(read_documents(spark, data_dir), leaf(n_chars), carried=tampered)
+    proved = prove(manifest, manifest.leaves.drop("leaf")).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        proof_digest("proof").alias("proof_sha256"),
+        fold_proof(F.coalesce("carried", "leaf"), "proof").alias("folded_root"),
+    )
+    return proved.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a suffix tree that never saw a seventh of them, and with its root alone."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(HELD_OUT_FOLD, SCORING_FOLDS)
+    tree = fit_suffix_tree(documents.where(~held_out))
+    train_tokens = F.lit(tree.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(documents, tree).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "mean_depth"
+    )
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per language what five filters remove in each of their orders, and how much of it is good or toxic."""
+    texts = read_documents(spark, data_dir).select("doc_id", "lang", whole_text("text").alias("text"))
+    texts = texts.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
+    n_words = F.size("words").cast("long")
+    n_distinct = F.size(F.array_distinct("words")).cast("long")
+    n_capitals = F.regexp_count("text", F.lit("[A-Z]")).cast("long")
+    on_text = {
+        "A": n_words < MIN_WORDS,
+        "B": 100 * n_distinct < MIN_DISTINCT_PERCENT * n_words,
+        "C": 100 * n_capitals > MAX_CAPITALS_PERCENT * F.length("text").cast("long"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    measured = with_later_copies(texts, F.struct("lang", *(fails.alias(name) for name, fails in on_text.items())))
+    by_document = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id")
+    labels = by_document.agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    rows = settle(measured.withColumn("serial", F.monotonically_increasing_id()))
+    return audit_filters(
+        salted_join(rows, labels, ["doc_id"], spread_by=["serial"], how="left"),
+        fails={name: F.col("measures")[name] for name in on_text} | {"E": F.col("later_copy")},
+        part=whole_text("measures.lang"),
+        watched={"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of a document's id leaves this remainder. A document without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -1,5 +1,10 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from aftertaste.llm import frames
+from tests.llm.corpus import ODD_TEXTS, read_rows
+
 
 @pytest.fixture
 def many_partitions(spark):
@@ -8,3 +13,28 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def few_hot_keys(monkeypatch):
+    """Have small tables joined partly by broadcast and partly by shuffle, as large ones are."""
+    monkeypatch.setattr(frames, "HOT_KEYS", 2)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory) -> str:
+    """The sample's documents, labels and pages, with made-up rows that hold nulls, copies and odd texts."""
+    folder, copied = tmp_path_factory.mktemp("odd"), read_rows(small_dir)[3]["text"]
+    kinds = [(None, None, None), ("en", "src1", 5), ("", "", -1), ("é", None, (1 << 63) - 1), ("Z", "src2", 0)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, copied, copied, copied.upper(), "PASSWORD = 'Zq81LmT0vXr7' 🙂 0123456789abcdef0"]
+    urls = [None, "", "example.net/en/3", "HTTP://A.Example.NET/en/3?x#y", "://org/fr/", "x://é.com/" + "a/" * 300]
+    added = {
+        "documents": [(900_000 + at, text, *kinds[at % len(kinds)]) for at, text in enumerate(texts * 2)],
+        "labels": [(900_000, 1, None), (900_001, None, 1), (900_016, 1, 1), (-5, 1, 1)],
+        "pages": [(900_000 + at, url, None) for at, url in enumerate(urls * 2)],
+    }
+    for name, rows in added.items():
+        sample = pq.read_table(f"{small_dir}/{name}.parquet")
+        odd = pa.Table.from_pylist([dict(zip(sample.column_names, row)) for row in rows], sample.schema)
+        pq.write_table(pa.concat_tables([sample, odd]), folder / f"{name}.parquet")
+    return str(folder)

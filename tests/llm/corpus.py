@@ -2,8 +2,10 @@
 
 import os
 import random
+import zlib
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +64,22 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
             joined = groups[left] | groups[right]
             groups |= dict.fromkeys(joined, joined)
     return {node: min(group) for node, group in groups.items()}
+
+
+def ascii_words(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
+
+
+def remainder(doc_id: int | None, n_folds: int) -> int | None:
+    return None if doc_id is None else zlib.crc32(str(doc_id).encode()) % n_folds
+
+
+def read_rows(data_dir: str, table: str = "documents") -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def run_sql(sql: str, data_dir: str, *tables: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for name in tables:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.execute(sql).fetchall()
