@@ -6,16 +6,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.llm.arrays import Memo, blocks, bounds_of, character_bounds, cut, flat, ranges
+from aftertaste.llm.arrays import Memo, blocks, character_bounds, flat, hash_spans, ranges, run_starts
 from aftertaste.llm.frames import settle, whole_text
 from aftertaste.llm.segments import split_segments
 from aftertaste.plans.sizing import collect_up_to
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 # The order in which a word is looked up: as a whole, then by its n-grams of each length.
 WHOLE_WORD = 0
@@ -28,14 +27,40 @@ _BLOCK_CELLS = 8 << 20
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """`languages`, commonest first, and per level a table of `feature`, its `languages` and its `gains` in them.
+class Features:
+    """The sorted 64-bit `hashes` of one level's features, and between their `bounds`, their `languages` and `gains`.
 
-    A gain is the feature's log frequency above that of an unseen one.
+    A gain is the feature's log frequency in a language above that of an unseen one.
     """
 
+    hashes: np.ndarray
+    bounds: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Table) -> "Features":
+        counts = counts.sort_by([("feature", "ascending"), ("language", "ascending")])
+        hashes, languages, n = (counts[name].to_numpy() for name in ("feature", "language", "n"))
+        gains = np.maximum(np.log10(n / np.bincount(languages, n)[languages]) + UNSEEN_PENALTY, 0)
+        firsts = run_starts(hashes)
+        return cls(hashes[firsts], np.append(firsts, len(hashes)), languages, gains.astype(np.float32))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known ones among `hashes`, and their places here."""
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        inside = np.flatnonzero(places < len(self.hashes))
+        known = inside[self.hashes[places[inside]] == hashes[order[inside]]]
+        return order[known], places[known]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """`languages`, commonest first, and every feature of the texts that were learned from, by level."""
+
     languages: list[str]
-    levels: dict[int, pa.RecordBatch]
+    levels: dict[int, Features]
 
     def evidence(self, segments: pa.Array) -> pa.Array:
         """Per segment: its words' summed gains in each language, how many it has, and how many were recognised."""
@@ -46,13 +71,12 @@ class LanguageModel:
         for level in LEVELS:
             table = self.levels[level]
             features, of_word = _features(words, level)
-            rows = pc.index_in(features, table["feature"]).fill_null(-1).to_numpy()
-            of_word, rows = of_word[rows >= 0], rows[rows >= 0]
-            n_known = np.bincount(of_word, minlength=len(words))
-            languages, gains = table["languages"].take(rows), table["gains"].take(rows)
-            of_word = of_word[pc.list_parent_indices(languages).to_numpy()]
-            cells = owners[of_word] * width + languages.flatten().to_numpy()
-            np.add.at(totals.ravel(), cells, (gains.flatten().to_numpy() / n_known[of_word]).astype(np.float32))
+            known, rows = table.find(features)
+            n_known = np.bincount(of_word[known], minlength=len(words))
+            n_entries = table.bounds[rows + 1] - table.bounds[rows]
+            entries, of_word = ranges(table.bounds[rows], n_entries), np.repeat(of_word[known], n_entries)
+            cells = owners[of_word] * width + table.languages[entries]
+            np.add.at(totals.ravel(), cells, (table.gains[entries] / n_known[of_word]).astype(np.float32))
             totals[:, -1] += np.bincount(owners[n_known > 0], minlength=len(segments))
             words, owners = words.filter(n_known == 0), owners[n_known == 0]
         return pa.FixedSizeListArray.from_arrays(totals.ravel(), width)
@@ -82,40 +106,46 @@ class LanguageModel:
 def fit_languages(
     documents: DataFrame,
     sample_size: int = 5000,
-    max_entries: int = 600_000,
+    sample_bytes: int = 128 << 20,
+    max_languages: int = 1000,
     doc_id: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
-    """Learn from the whole texts of about `sample_size` documents per language, drawn by a hash of their ids.
+    """Learn every word and n-gram of a sample of whole texts, drawn by a hash of their ids and contents.
 
-    The model keeps the most frequent features, `max_entries` in all and equally many per language and level. Rows
-    with a null `lang` are not learned from, and repeated rows each count. Without any, no language is learned.
+    The sample, and with it the model, is bounded: each language gives about `sample_size` documents or its even share
+    of `sample_bytes`, whichever is less, and one document at least. More than `max_languages` are refused. Rows with a
+    null `lang` are not learned from, and repeated rows each count. Without any, no language is learned.
     """
     labelled = documents.where(F.col(lang).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"),
         whole_text(text).alias("text"),
-        (F.pmod(F.xxhash64(doc_id), F.lit(1 << 52)) / (1 << 52)).alias("draw"),
+        (F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 52)) / (1 << 52)).alias("draw"),
     )
-    sizes = collect_up_to(labelled.groupBy("lang").count(), MAX_LANGUAGES)
+    measures = F.count("*").alias("n_rows"), F.sum(F.octet_length("text")).alias("n_bytes"), F.min("draw").alias("draw")
+    sizes = collect_up_to(labelled.groupBy("lang").agg(*measures), max_languages)
     if sizes is None:
-        raise ValueError(f"Column {lang} has more than {MAX_LANGUAGES} values")
-    sizes = dict(sorted(sizes, key=lambda row: (-row[1], row[0])))
-    number = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
-    rate = F.get(F.lit([sample_size / size for size in sizes.values()]).cast("array<double>"), number)
+        raise ValueError(f"Column {lang} has more than {max_languages} values")
+    sizes.sort(key=lambda size: (-size.n_rows, size.lang))
+    names = [size.lang for size in sizes]
+    rates = [
+        max(min(sample_size / size.n_rows, sample_bytes / len(sizes) / max(size.n_bytes, 1)), size.draw)
+        for size in sizes
+    ]
+    number = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int") - 1
     counts = settle(
-        labelled.where(F.col("draw") < rate)
+        labelled.where(F.col("draw") <= F.get(F.lit(rates).cast("array<double>"), number))
         .select(number.alias("language"), F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_count_words, "language int, word string, n long")
         .groupBy("language", "word")
         .agg(F.sum("n").alias("n"))
-        .mapInArrow(_count_features, "language int, level int, feature string, n long")
+        .mapInArrow(_count_features, "language int, level int, feature long, n long")
         .groupBy("language", "level", "feature")
         .agg(F.sum("n").alias("n"))
     )
-    table = _most_frequent(counts, max_entries // (len(LEVELS) * max(len(sizes), 1))).toArrow()
-    features = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
-    return LanguageModel(list(sizes), {level: features.filter(pc.equal(features["level"], level)) for level in LEVELS})
+    by_level = {level: counts.where(F.col("level") == level).drop("level") for level in LEVELS}
+    return LanguageModel(names, {level: Features.of(own.toArrow()) for level, own in by_level.items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -123,7 +153,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     The score, from 0 to 1, is the best language's share of the odds times the share of words recognised at any level.
     A text that is null or has no letter is `und` with score 0, as is every text if no language was learned. Ties go
-    to the commoner language. Every row stays; columns named like the results are replaced.
+    to the commoner language. Every word of a very long text counts. Every row stays, repeated ones too, and no rows
+    give no rows. Columns named like the results are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -138,28 +169,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     return both.select(row.alias("row")).select("row.*")
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The gains of at most `limit` features per language and level. A histogram gives the cut, so nothing is sorted."""
-    kind = Window.partitionBy("language", "level")
-    cuts = (
-        counts.groupBy("language", "level", "n")
-        .agg(F.count("*").alias("n_features"))
-        .withColumn("total", F.sum(F.col("n") * F.col("n_features")).over(kind))
-        .withColumn("n_as_frequent", F.sum("n_features").over(kind.orderBy(F.desc("n"))))
-        .where(F.col("n_as_frequent") <= limit)
-        .groupBy("language", "level", "total")
-        .agg(F.min("n").alias("least"))
-    )
-    gain = F.greatest(F.log10(F.col("n") / F.col("total")) + UNSEEN_PENALTY, F.lit(0.0)).cast("float")
-    return (
-        counts.join(F.broadcast(cuts), ["language", "level"])
-        .where("n >= least")
-        .groupBy("level", "feature")
-        .agg(F.collect_list(F.struct("language", gain.alias("gain"))).alias("entries"))
-        .select("level", "feature", F.col("entries.language").alias("languages"), F.col("entries.gain").alias("gains"))
-    )
-
-
 def _words(segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters and marks that hold a letter, and the segment of each."""
     texts = pc.utf8_lower(pc.ascii_trim_whitespace(segments.cast(pa.string())))
@@ -171,18 +180,17 @@ def _words(segments: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.concatenate([np.flatnonzero(plain), owners])
 
 
-def _features(words: pa.Array, level: int) -> tuple[pa.Array, np.ndarray]:
-    """The words or their n-grams, and the word of each. N-grams longer than 1 see a space at either end."""
-    if level == WHOLE_WORD:
-        return words, np.arange(len(words))
+def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words or of their n-grams, and the word of each. N-grams beyond 1 see a space at either end."""
     data, bounds = flat(pc.binary_join_element_wise("", words, "", " ") if level > 1 else words)
-    characters = character_bounds(data)
-    firsts = np.searchsorted(characters, bounds)
-    n_grams = np.maximum(np.diff(firsts) - level + 1, 0)
-    starts = ranges(firsts[:-1], n_grams)
-    sizes = characters[starts + level] - characters[starts]
-    grams = cut(data[ranges(characters[starts], sizes)], bounds_of(sizes))
-    return grams.view(pa.string()), np.repeat(np.arange(len(words)), n_grams)
+    starts, stops, owners = bounds[:-1], bounds[1:], np.arange(len(words))
+    if level != WHOLE_WORD:
+        characters = character_bounds(data)
+        firsts = np.searchsorted(characters, bounds)
+        n_grams = np.maximum(np.diff(firsts) - level + 1, 0)
+        places = ranges(firsts[:-1], n_grams)
+        starts, stops, owners = characters[places], characters[places + level], np.repeat(owners, n_grams)
+    return hash_spans(data, starts, stops - starts).view(np.int64), owners
 
 
 def _summed(**columns) -> list[pa.RecordBatch]:

@@ -1,13 +1,17 @@
 import math
+import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from aftertaste.llm import queries
-from aftertaste.llm.language_id import UNSEEN_PENALTY, fit_languages, identify_languages
-from tests.llm.corpus import documents
-from tests.support import column_of, rows_of
+from aftertaste.llm.language_id import LEVELS, UNSEEN_PENALTY, WHOLE_WORD, fit_languages, identify_languages
+from tests.llm.corpus import documents, prose, read_rows, remainder
+from tests.support import assert_same_rows, column_of, rows_of
 
 TRAINING = [(1, "The cat, the night", "en"), (2, "the", "en"), (3, "Die Nacht über", "de")]
 
@@ -42,9 +46,57 @@ def test_without_examples_nothing_is_determined(spark, model):
     assert not rows_of(identify_languages(documents(spark, []), model).select("score"))
 
 
-def test_the_model_keeps_its_size_bound(spark, small_dir):
-    small = fit_languages(queries.read_documents(spark, small_dir), max_entries=2400)
-    assert 1000 < sum(map(len, small.levels.values())) <= 2400
+def test_every_learned_word_scores_as_a_word_however_rare(spark):
+    words = sorted(set(prose(random.Random(1), 200_000).split()))
+    learned = fit_languages(documents(spark, [(1, " ".join(words), "rich"), (2, "zz zz", "poor")]))
+    gains = learned.evidence(pa.array(words, pa.binary())).flatten().to_numpy().reshape(len(words), -1)
+    assert len(words) > 100_000 and learned.languages == ["poor", "rich"]
+    assert np.allclose(gains, [0, UNSEEN_PENALTY - math.log10(len(words)), 1, 1])
+
+
+def test_the_sample_is_bounded_in_documents_and_bytes_but_leaves_no_language_out(spark):
+    rng = random.Random(2)
+    rows = documents(spark, [*((i, prose(rng, 1) + "x" * 95, "many") for i in range(2000)), (0, "q" * 9000, "few")])
+    for limit in ({"sample_size": 50}, {"sample_bytes": 10_000}):
+        many, few = np.bincount(fit_languages(rows, **limit).levels[WHOLE_WORD].languages)
+        assert 30 < many < 70 and few == 1
+    with pytest.raises(ValueError, match="more than 1 "):
+        fit_languages(rows, max_languages=1)
+
+
+def test_the_sample_with_odd_rows_matches_a_plain_scorer(spark, odd_dir):
+    def words(text: str | None) -> list[str]:
+        return [run for run in regex.findall(r"[\pL\pM]+", (text or "").lower()) if regex.search(r"\pL", run)]
+
+    def features(word: str, level: int) -> list[str]:
+        padded = f" {word} " if level > 1 else word
+        return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+
+    rows, counts, expected = read_rows(odd_dir), defaultdict(Counter), []
+    training = [row for row in rows if row["lang"] is not None and remainder(row["doc_id"], 4) != 2]
+    for row in training:
+        for level in LEVELS:
+            counts[row["lang"], level].update(part for word in words(row["text"]) for part in features(word, level))
+    sizes, totals = Counter(row["lang"] for row in training), {kind: seen.total() for kind, seen in counts.items()}
+    languages = sorted(sizes, key=lambda language: (-sizes[language], language))
+
+    def gain(feature: str, *kind) -> float:
+        return math.log10(counts[kind][feature] / totals[kind]) + UNSEEN_PENALTY if feature in counts[kind] else 0
+
+    def evidence(word: str) -> np.ndarray:
+        for level in LEVELS:
+            gains = ([gain(feature, language, level) for language in languages] for feature in features(word, level))
+            if known := list(filter(any, gains)):
+                return np.mean(known, axis=0)
+        return np.zeros(len(languages))
+
+    for row in rows:
+        outcome = "und", 0.0
+        if len(found := np.array([evidence(word) for word in words(row["text"])])):
+            odds = 10 ** ((found.sum(axis=0) - found.sum(axis=0).max()) / math.sqrt(len(found)))
+            outcome = languages[odds.argmax()], float(found.any(axis=1).mean() / odds.sum())
+        expected.append((row["doc_id"], remainder(row["doc_id"], 4) == 2, *outcome))
+    assert_same_rows(queries.document_languages(spark, odd_dir), expected, tolerance=1e-4)
 
 
 def test_held_out_accuracy(spark, medium_dir):
