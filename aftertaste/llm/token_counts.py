@@ -36,6 +36,7 @@ def with_prefix_table(
 
     Every row stays, repeated ones too. Null and empty texts get an empty table, which counts 0 tokens. A special
     token's string counts as that one token. A column named like `into` is replaced, and all others are untouched.
+    A very long text gets one entry per character like any other, and no rows give no rows.
     """
     tokenizer = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 

@@ -48,7 +48,8 @@ def judge_urls(
        towards the overall rate in the same way.
 
     A URL that is null or lacks `://` has an empty host and path. Without labels, only rules block. Repeated rows are
-    each returned and each count, ids may be null, other columns are ignored, and no rows give no rows.
+    each returned and each count, ids may be null, other columns are ignored, and no rows give no rows. A very long
+    path is kept whole, and gives a template of as many segments.
     """
     host, path = (F.regexp_extract(whole_text(url), _HOST_AND_PATH, group) for group in (1, 2))
     shape = F.col("path")

@@ -1,8 +1,13 @@
+import random
+import re
+import shutil
+from collections import Counter, defaultdict
+
 import pytest
 
 from aftertaste.llm import queries
-from aftertaste.llm.url_filter import judge_urls
-from tests.llm.corpus import with_clashes
+from aftertaste.llm.url_filter import Rule, judge_urls
+from tests.llm.corpus import read_rows, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -49,3 +54,60 @@ def test_every_sample_page_gets_one_verdict(spark, small_dir):
     judged = rows_of(queries.url_verdicts(spark, small_dir).select("page_id", "verdict"))
     assert len(judged) == len(dict(judged)) == spark.read.parquet(f"{small_dir}/pages.parquet").count()
     assert set(dict(judged).values()) == {"allow", "block"}
+
+
+def test_of_equally_long_rules_the_first_listed_decides(spark):
+    page, rules = pages(spark, [(1, "http://a.org/bc")]), [Rule("block", "org", "/bc"), Rule("allow", "a.org", "/")]
+    for listed, expected in ((rules, ("org/bc", "block")), (rules[::-1], ("a.org/", "allow"))):
+        assert rows_of(judge_urls(page, listed).select("rule", "verdict")) == [expected]
+
+
+def plain_templates(places: list[tuple[str, str]], labels: list[bool | None]) -> list[tuple[str, float]]:
+    """The template and its purity for each host and path, with a tree held as tuples of segments."""
+    shapes = [re.sub("[0-9]+", "{n}", re.sub(r"/[0-9a-fA-F-]{16,}(?=[/.]|\Z)", "/{hex}", path)) for _, path in places]
+    steps = [[(host, *step) for step in enumerate(shape.split("/"))] for (host, _), shape in zip(places, shapes)]
+    support, below, children = Counter(step for own in steps for step in own), defaultdict(list), defaultdict(set)
+    leaves = [(own[0][0], *(step[2] if support[step] >= 5 or not step[2] else "*" for step in own)) for own in steps]
+    for leaf, bad in zip(leaves, labels):
+        for depth in range(2, len(leaf) + 1):
+            children[leaf[: depth - 1]].add(leaf[:depth])
+            below[leaf[:depth]] += [] if bad is None else [bad]
+
+    def is_typical(node: tuple) -> bool:
+        own, others = below[node], [bad for sibling in children[node[:-1]] - {node} for bad in below[sibling]]
+        if not (own and others):
+            return True
+        pooled, gap = sum(own + others) / len(own + others), sum(own) / len(own) - sum(others) / len(others)
+        return gap**2 <= 2.58**2 * pooled * (1 - pooled) * (1 / len(own) + 1 / len(others))
+
+    def name(node: tuple) -> str:
+        return "*" if is_typical(node) and sum(map(is_typical, children[node[:-1]])) > 1 else node[-1]
+
+    keys = [(leaf[0], "/".join(name(leaf[:depth]) for depth in range(2, len(leaf) + 1))) for leaf in leaves]
+
+    def purity(key: tuple) -> float:
+        seen = [bad for other, bad in zip(keys, labels) if bad is not None and other[: len(key)] == key]
+        return (sum(seen) + 5 * purity(key[:-1])) / (len(seen) + 5) if key else sum(seen) / len(seen)
+
+    return [(key[1], purity(key)) for key in keys]
+
+
+def test_the_sample_with_odd_and_planted_rows_matches_a_plain_tree(spark, odd_dir, tmp_path):
+    is_bad = {row["doc_id"]: row["quality"] == 0 or row["toxic"] == 1 for row in read_rows(odd_dir, "labels")[:-4]}
+    rng, urls = random.Random(1), [row["url"] for row in read_rows(odd_dir, "pages")]
+    for number in [*is_bad] * 3:
+        section = "casino" if is_bad[number] else rng.choice(["news", "sport", f"{rng.getrandbits(80):020x}"])
+        urls.append(f"http://shop.example/{section}/{rng.choice(['a', 'b', chr(rng.randrange(200, 900))])}/{number}")
+    parsed = [re.search("://([^/?#]*)([^?#]*)|\\Z", url or "").groups("") for url in urls]
+    places = [(host.encode().lower().decode(), path) for host, path in parsed]
+    numbers = [re.match(r"[^?#]*/([0-9]+)(\.[a-z]+|/)?([?#]|$)", url or "") for url in urls]
+    learned, expected = plain_templates(places, [number and is_bad.get(int(number[1])) for number in numbers]), []
+    for page_id, ((host, path), (template, purity)) in enumerate(zip(places, learned)):
+        fits = (r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path))
+        default = None, "block" if purity >= 0.6 else "allow"
+        outcome = max(((r.host + r.path, r.verdict) for r in fits), key=lambda fit: len(fit[0]), default=default)
+        expected.append((page_id, host, path, *outcome, template, purity))
+    assert {(None, "block"), (None, "allow"), ("net/", "block")} <= {row[3:5] for row in expected}
+    frame(spark, "page_id long, url string", enumerate(urls)).write.parquet(str(tmp_path / "pages.parquet"))
+    shutil.copy(f"{odd_dir}/labels.parquet", tmp_path)
+    assert_same_rows(queries.url_verdicts(spark, str(tmp_path)), expected)
