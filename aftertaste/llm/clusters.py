@@ -1,15 +1,36 @@
-"""Overlapping clusters of unit vectors. A cluster is a pair of centroids, one for each half of the components.
+"""Overlapping clusters of unit vectors, of bounded size wherever the vectors are no near copies of each other.
 
-Two codebooks of k centroids make k * k clusters, so a small model can cut billions of vectors into small shards.
+At first a cluster is a pair of centroids, one for each half of the components. Two codebooks of k centroids make
+k * k clusters, so a small model can cut billions of vectors into small shards. A cluster that still turns out too
+large is split again, and again, by centroids that are fitted in a task on the residuals of its own members.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aftertaste.llm.byte_codes import decode
+from aftertaste.llm.components import star_edges
+from aftertaste.llm.frames import map_groups, settle
+from aftertaste.plans.joins import SideTable
+from aftertaste.plans.shares import union_all
+
+MAX_CHILDREN = 32
+# This share of the members, those nearest to a border, go to both its sides. It is halved with each further split, so
+# that no depth of splitting makes the clusters hold over 1.6 times as many rows.
+SPILL = 0.25
+# A sampled member with this many links in the sample is part of a crowd, and no border may run through its links.
+CROWD_LINKS = 8
 
 _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 1024
+_SPLITTER = "cluster long, centroids binary, children array<long>"
+_MOVED = "node long, code binary, cluster long, size long, child long"
 
 
 @dataclass(frozen=True)
@@ -18,10 +39,10 @@ class Clusters:
     codebooks: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_clusters: float, radius: float) -> "Clusters":
-        """K-means on each half. Centroids within `radius` merge, so that no border runs through a crowd of copies."""
-        k = math.ceil(math.sqrt(n_clusters))
-        return cls(sample.shape[1], [_k_means(half, k, radius / math.sqrt(2)) for half in _halves(sample)])
+    def fit(cls, sample: np.ndarray, n_clusters: float, threshold: float) -> "Clusters":
+        """K-means on each half. No two seeds have a cosine of `threshold`, so a crowd of near copies gets only one."""
+        seeds = _unlinked(sample, math.ceil(math.sqrt(n_clusters)), threshold)
+        return cls(sample.shape[1], [_k_means(half, half[seeds]) for half in _halves(sample)])
 
     def nearest(self, units: np.ndarray, count: int) -> np.ndarray:
         """The numbers of each vector's `count` nearest clusters. Other widths are cut or filled up with zeros."""
@@ -40,6 +61,75 @@ class Clusters:
         return np.take_along_axis(numbers, np.argsort(distances, kind="stable")[:, :count], axis=1)
 
 
+def split_oversized(housed: DataFrame, shard_size: int, threshold: float) -> DataFrame:
+    """Replace the `homes` of more than twice `shard_size` in a settled table of `node`, `code` and `homes`.
+
+    A child is split in turn while it is too large and at most nine tenths of its parent. What stays large is a crowd.
+    """
+    seats, final = housed.select("node", "code", F.explode("homes").alias("cluster")), []
+    shrinking, spill = F.lit(True), SPILL
+    while True:
+        sizes = seats.groupBy("cluster").agg(F.count("*").alias("size"), shrinking.alias("shrinking"))
+        oversized = SideTable(sizes.where(f"size > {2 * shard_size} AND shrinking").select("cluster", "size"))
+        if oversized.rows.isEmpty():
+            break
+        sized = oversized.join_to(seats.drop("parent_size"), ["cluster"], spread_by=["node"], how="left")
+        final.append(sized.where("size IS NULL"))
+        seats = settle(_split(sized.where("size IS NOT NULL"), oversized.rows, shard_size, threshold, spill))
+        shrinking, spill = F.count("*") <= 0.9 * F.max("parent_size"), spill / 2
+    if not final:
+        return housed
+    by_node = union_all(some.select("node", "cluster") for some in [*final, seats]).groupBy("node")
+    return settle(housed.drop("homes").join(by_node.agg(F.collect_list("cluster").alias("homes")), "node"))
+
+
+def _split(members: DataFrame, sizes: DataFrame, shard_size: int, threshold: float, spill: float) -> DataFrame:
+    """A cluster is dealt into parts. Its splitter is fitted on the first of them, and then sent to each."""
+    n_parts = F.ceil(F.col("size") / (2 * shard_size))
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("node", "cluster"), n_parts))
+    fit = partial(_fit_splitter, shard_size=shard_size, threshold=threshold)
+    splitters = map_groups(dealt.where("part = 0"), ["cluster"], fit, _SPLITTER).join(sizes, "cluster")
+    copies = splitters.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    both = dealt.unionByName(copies, allowMissingColumns=True)
+    moved = map_groups(both, ["cluster", "part"], partial(_move, spill=spill), _MOVED)
+    child = F.shiftrightunsigned(F.xxhash64("cluster", "child"), 1).alias("cluster")
+    return moved.select("node", "code", child, F.col("size").alias("parent_size"))
+
+
+def _fit_splitter(sample: pa.RecordBatch, shard_size: int, threshold: float) -> pa.RecordBatch:
+    """Centroids, and the child that each belongs to. Those that share a crowd belong to the same."""
+    cluster, size = sample["cluster"][0].as_py(), sample["size"][0].as_py()
+    # Clusters with the same members are split in different ways, so what one split parts, another keeps together.
+    units = np.random.default_rng(cluster).permutation(decode(sample.sort_by("node")["code"]))
+    seeds = _unlinked(units, min(math.ceil(size * (1 + SPILL) / shard_size), MAX_CHILDREN), threshold)
+    residuals = units - units.mean(axis=0)
+    # On residuals of one length a centroid wins members by its direction, and not by lying close to the mean.
+    directions = _k_means(residuals, residuals[seeds], spherical=True)
+    centroids = units.mean(axis=0) + directions
+    owners, children = _squared_distances(units, centroids).argmin(axis=1), np.arange(len(centroids))
+    linked = units @ units.T >= threshold
+    left, right = np.nonzero(linked & (linked.sum(axis=1) > CROWD_LINKS) & (owners[:, None] != owners))
+    merged = star_edges(owners[left], owners[right])
+    children[merged["node"].to_numpy()] = merged["root"].to_numpy()
+    return pa.RecordBatch.from_pylist([{"cluster": cluster, "centroids": centroids.tobytes(), "children": children}])
+
+
+def _move(part: pa.RecordBatch, spill: float) -> pa.RecordBatch:
+    """Each member with its nearest child, and those for which another child is nearly as near with that one too."""
+    (splitter,) = part.filter(part["node"].is_null()).to_pylist()
+    members = part.select(["node", "code", "cluster", "size"]).drop_null()
+    if not len(members):
+        return members
+    children = np.array(splitter["children"])
+    centroids = np.frombuffer(splitter["centroids"], np.float32).reshape(len(children), -1)
+    distances = _squared_distances(decode(members["code"]), centroids)
+    nearest = children[distances.argmin(axis=1)]
+    others = np.where(children == nearest[:, None], np.inf, distances)
+    gaps, seconds = others.min(axis=1) - distances.min(axis=1), children[others.argmin(axis=1)]
+    spilled = members.append_column("child", seconds).filter(gaps < np.quantile(gaps, spill, method="lower"))
+    return pa.concat_batches([members.append_column("child", nearest), spilled])
+
+
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return [np.ascontiguousarray(vectors[:, first::2]) for first in (0, 1)]
 
@@ -48,21 +138,24 @@ def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1)
 
 
-def _k_means(points: np.ndarray, k: int, radius: float) -> np.ndarray:
-    centroids = _spaced(points, k, radius)
+def _k_means(points: np.ndarray, centroids: np.ndarray, spherical: bool = False) -> np.ndarray:
     for _ in range(_LLOYD_STEPS):
-        parts = np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE))
-        owners = np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
-        sums, counts = np.zeros_like(centroids), np.bincount(owners, minlength=len(centroids))
-        np.add.at(sums, owners, points)
+        sums, counts = np.zeros_like(centroids), np.zeros(len(centroids), points.dtype)
+        for part in np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE)):
+            owned = _squared_distances(part, centroids).argmin(axis=1) == np.arange(len(centroids))[:, None]
+            sums += owned.astype(points.dtype) @ part
+            counts += owned.sum(axis=1)
         centroids = sums[counts > 0] / counts[counts > 0, None]
-    return _spaced(centroids, k, radius / 2)
+        if spherical:
+            centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), np.finfo(points.dtype).tiny)
+    return centroids
 
 
-def _spaced(points: np.ndarray, k: int, radius: float) -> np.ndarray:
-    """The first `k` points that lie farther than `radius` from those taken before."""
-    taken, free = [], np.ones(len(points), bool)
+def _unlinked(units: np.ndarray, k: int, threshold: float) -> list[int]:
+    """The places of the first `k` vectors that are linked with none taken before."""
+    taken, free = [], np.ones(len(units), bool)
     while len(taken) < k and free.any():
         taken.append(free.argmax())
-        free &= ((points - points[taken[-1]]) ** 2).sum(axis=1) > radius**2
-    return points[taken]
+        free &= units @ units[taken[-1]] < threshold
+        free[taken[-1]] = False
+    return taken

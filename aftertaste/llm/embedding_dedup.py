@@ -1,46 +1,47 @@
 """Group embeddings by cosine through a flat proximity graph that is built and searched in overlapping shards.
 
 Every vector joins its nearest clusters. Each cluster gets a robust-pruned graph, and a vector's lists from all its
-clusters are united. Every vector then searches each of its clusters over the united lists. All this runs on codes
-of one byte per component, whose rounding error has a known bound. A found pair is a link if that bound proves it, or
-else if its whole vectors do in double precision. The results are counts and spanning edges, never the pairs.
+clusters are united. Every vector is then searched for in each of its clusters, from the medoid and over the united
+lists. All this runs on codes of one byte per component, whose rounding error has a known bound. A found pair is a link
+if that bound proves it, or else if its whole vectors do in double precision. The results are counts and spanning
+edges, never the pairs.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.llm.arrays import bounds_of, cut, flat
+from aftertaste.llm.arrays import bounds_of, cut, flat, ranges
 from aftertaste.llm.byte_codes import decode, doubtful_range, encode
-from aftertaste.llm.clusters import Clusters
+from aftertaste.llm.clusters import Clusters, split_oversized
 from aftertaste.llm.components import connected_components, star_edges
-from aftertaste.llm.frames import map_groups, settle
+from aftertaste.llm.cosines import LINKED, exact_links, scaled, unit_vectors
+from aftertaste.llm.frames import join_counted, map_groups, settle
 from aftertaste.llm.proximity_graph import medoid, pair_dots, range_search, robust_prune
-from aftertaste.plans.batches import as_lists, as_matrix
+from aftertaste.plans.batches import as_lists
 from aftertaste.plans.joins import SideTable
 
 log = logging.getLogger(__name__)
 
 _TILE = ["cluster", "low_part", "high_part"]
-_LINKED = "node long, root long, n_links long"
-_MAX_WIDENINGS = 3
-_AUDITED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """How hard to look. `overlap` and `beam` are doubled, three times at most, while recall is below `target_recall`.
+    """How hard to look.
 
-    Clusters are fitted on `fit_sample` vectors. Recall is audited for `audit_sample` vectors against all others. A
-    cluster of more than twice `shard_size` is cut into parts, each of which is searched together with each other.
+    Clusters are fitted on `fit_sample` vectors, and those of more than twice `shard_size` are split again. Only a crowd
+    of near copies stays larger. It is cut into parts, each of which is searched together with each other.
+
+    The vectors whose id is divisible by `audit_every` are also searched exactly, among all. While the graph finds less
+    than `target_recall` of their links, `overlap` and `beam` are doubled. If `max_widenings` of that are not enough,
+    all vectors are searched exactly.
     """
 
     shard_size: int = 1024
@@ -49,8 +50,9 @@ class GraphSearch:
     alpha: float = 1.2
     beam: int = 4
     fit_sample: int = 16384
-    audit_sample: int = 2048
+    audit_every: int = 100
     target_recall: float = 0.98
+    max_widenings: int = 3
 
 
 def similar_embeddings(
@@ -60,7 +62,10 @@ def similar_embeddings(
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """One row per id: `vec_id`, `n_links`, `component_id` (the smallest id reachable), `kept` and `audit_recall`.
+    """One row per id: `vec_id`, `n_links`, `component_id` (the smallest id reachable), `kept`, and the audit's result.
+
+    `audit_links` counts the audited vectors' true links to different vectors, and `audit_recall` is the mean share of
+    one's links that was found. Without any such link nothing was measured, and it is null.
 
     Vectors are linked if the search finds them and their cosine is `threshold` or more. Equal vectors, told by a
     128-bit fingerprint, always are. Vectors that are null, empty or zero, or hold a null or non-finite number, link
@@ -76,56 +81,71 @@ def similar_embeddings(
         .withColumn("fingerprint", F.when(F.col("vector").isNotNull(), F.struct(*halves)))
     )
     named = settle(rows.groupBy("vec_id").agg(F.min("fingerprint").alias("fingerprint")))
-    copies = named.groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
+    audited = F.bool_or(F.col("vec_id") % search.audit_every == 0).alias("audited")
+    copies = named.groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"), audited)
     points = settle(rows.drop("vec_id").dropDuplicates(["fingerprint"]).join(copies, "fingerprint"))
-    found, recall = _audited_search(points, threshold, search)
+    found, recall, n_audited_links = _audited_search(points, threshold, search)
     classes = settle(
-        points.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        points.join(_links_per_node(found), "node", "left")
         .join(connected_components(found.where("root < node").select("node", "root")), "node", "left")
-        .selectExpr("fingerprint", "coalesce(n_links, 0) + n_copies - 1 n_links", "coalesce(root, node) root")
+        .selectExpr("fingerprint", "n_copies", "coalesce(n_links, 0) n_links", "coalesce(root, node) root")
     )
-    return named.join(classes, "fingerprint", "left").select(
+    return join_counted(named, classes, "fingerprint", "n_copies", spread_by=["vec_id"]).select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.expr("coalesce(n_links + n_copies - 1, 0)").alias("n_links"),
         F.coalesce("root", "vec_id").alias("component_id"),
         (F.coalesce("root", "vec_id") == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
+        F.lit(n_audited_links).cast("long").alias("audit_links"),
     )
 
 
-def _audited_search(points: DataFrame, threshold: float, search: GraphSearch) -> tuple[DataFrame, float]:
-    """What the shards found, and the mean share of an audited vector's links that is among it."""
-    n_points, size = points.count(), max(search.fit_sample, search.audit_sample)
+def house(points: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
+    """Replace each `node`'s `vector` in a settled table by its `code` and its `homes`, the clusters that it is in."""
+    n_points = points.count()
+    n_clusters = n_points * search.overlap / search.shard_size if n_points > search.shard_size else 1
+    clusters = Clusters.fit(_sample(points, n_points, search.fit_sample), n_clusters, threshold)
+    homes_of = F.arrow_udf(lambda vectors: _homes(vectors, clusters, search.overlap), "array<long>")
+    code = F.arrow_udf(encode, "binary")("vector")
+    housed = settle(points.select("node", "n_copies", code.alias("code"), homes_of("vector").alias("homes")))
+    return split_oversized(housed, search.shard_size, threshold)
+
+
+def _sample(points: DataFrame, n_points: int, size: int) -> np.ndarray:
+    """Up to `size` unit vectors of the commonest length."""
     draw = F.pmod(F.xxhash64("node"), F.lit(max(n_points, 1)))
-    table = points.drop("fingerprint").where(draw < 2 * size).orderBy(draw, "node").limit(size).toArrow()
-    sample = pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
-    audited = points.sparkSession.sparkContext.broadcast(list(_by_length(sample[: search.audit_sample])))
-    expected = settle(
-        points.mapInArrow(partial(_count_exactly, audited=audited, threshold=threshold), "node long, n_links long")
-        .groupBy("node")
-        .agg(F.sum("n_links").alias("n_expected"))
-    )
-    units = max((units for _, _, units in _by_length(sample[: search.fit_sample])), key=len, default=np.ones((1, 1)))
-    for _ in range(_MAX_WIDENINGS + 1):
-        n_clusters = n_points * search.overlap / search.shard_size if n_points > search.shard_size else 1
-        clusters = Clusters.fit(units, n_clusters, radius=np.sqrt(2 - 2 * threshold))
-        found = settle(_search_shards(points, clusters, threshold, search))
-        # There is one expectation per audited vector at most.
-        shares = found.join(F.broadcast(expected), "node").agg(F.sum(F.col("n_links") / F.col("n_expected")))
-        n_linked = expected.count()
-        recall = round((shares.first()[0] or 0.0) / n_linked, 6) if n_linked else 1.0
-        if recall >= search.target_recall:
-            return found, recall
+    drawn = points.where(draw < 2 * size).orderBy(draw, "node").limit(size).select("vector")
+    vectors = drawn.toArrow()["vector"].combine_chunks()
+    lengths = vectors.value_lengths().to_numpy()
+    return unit_vectors(vectors.filter(lengths == np.bincount(lengths).argmax())) if len(vectors) else np.ones((1, 1))
+
+
+def _links_per_node(found: DataFrame) -> DataFrame:
+    return found.where("n_links > 0").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _audited_search(points: DataFrame, threshold: float, search: GraphSearch) -> tuple[DataFrame, float | None, int]:
+    """What was found, the mean share of an audited vector's links that is among it, and the number of those links."""
+    truth = _links_per_node(exact_links(points.where("audited"), points, threshold))
+    truth = settle(truth.withColumnRenamed("n_links", "n_true"))
+    n_true = truth.agg(F.sum("n_true")).first()[0] or 0
+
+    def recall_of(found: DataFrame) -> float | None:
+        compared = truth.join(_links_per_node(found), "node", "left")
+        return compared.selectExpr("round(avg(coalesce(n_links, 0) / n_true), 6)").first()[0]
+
+    for _ in range(search.max_widenings + 1):
+        found = settle(_search_shards(points, house(points, threshold, search), threshold, search))
+        if (recall := recall_of(found)) is None or recall >= search.target_recall:
+            return found, recall, n_true
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
-    log.warning("The widest search reached a recall of only %.3f", recall)
-    return found, recall
+    log.warning("The widest search reached a recall of only %.3f, so all vectors are searched exactly", recall)
+    found = settle(exact_links(points, points, threshold))
+    return found, recall_of(found), n_true
 
 
-def _search_shards(points: DataFrame, clusters: Clusters, threshold: float, search: GraphSearch) -> DataFrame:
-    """Per linked `node` and tile: the `n_links` that this tile answers for, and the smallest id reached as `root`."""
-    homes_of = F.arrow_udf(lambda vectors: _homes(vectors, clusters, search.overlap), "array<long>")
-    code = F.arrow_udf(encode, "binary")("vector")
-    housed = settle(points.select("node", "n_copies", code.alias("code"), homes_of("vector").alias("homes")))
+def _search_shards(points: DataFrame, housed: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
+    """The `LINKED` rows of all tiles."""
     sizes = housed.select(F.explode("homes").alias("cluster")).groupBy("cluster")
     layouts = SideTable(sizes.agg(F.ceil(F.count("*") / (2 * search.shard_size)).alias("n_parts")))
 
@@ -152,46 +172,37 @@ def _search_shards(points: DataFrame, clusters: Clusters, threshold: float, sear
     )
     work = partial(_search, threshold=threshold, beam=search.beam)
     screened = settle(
-        map_groups(tiles, _TILE, work, f"{_LINKED}, cluster long, low_part long, high_part long, partners binary")
+        map_groups(tiles, _TILE, work, f"{LINKED}, cluster long, low_part long, high_part long, partners binary")
     )
     doubtful = screened.where("partners IS NOT NULL").select(*_TILE, "node", "partners")
     whole = doubtful.join(points.drop("fingerprint"), "node")
-    verified = map_groups(whole, _TILE, partial(_verify, threshold=threshold), _LINKED)
+    verified = map_groups(whole, _TILE, partial(_verify, threshold=threshold), LINKED)
     return screened.where("n_links > 0").select(*verified.columns).union(verified)
 
 
-def _scaled(vectors: pa.Array) -> np.ndarray:
-    """The vectors in double precision, scaled by powers of two so that no square overflows and no digit changes."""
-    matrix = as_matrix(vectors).astype(np.float64)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    matrix = _scaled(vectors)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The ids, numbers of copies and unit vectors of the points of each length."""
-    lengths = batch["vector"].value_lengths().to_numpy()
-    for rows in (batch.filter(lengths == length) for length in np.unique(lengths)):
-        yield rows["node"].to_numpy(), rows["n_copies"].to_numpy(), _units(rows["vector"])
-
-
 def _homes(vectors: pa.Array, clusters: Clusters, overlap: int) -> pa.Array:
     """Each vector's nearest clusters. Vectors of different lengths get different numbers."""
     lengths = vectors.value_lengths().to_numpy().astype(np.int64)
-    homes = [clusters.nearest(_units(vectors.filter(lengths == n)), overlap) | n << 40 for n in np.unique(lengths)]
+    alike = {length: unit_vectors(vectors.filter(lengths == length)) for length in np.unique(lengths)}
+    homes = [clusters.nearest(units, overlap) | length << 40 for length, units in alike.items()]
     return as_lists(np.vstack(homes)[np.argsort(np.argsort(lengths, kind="stable"))])
 
 
+def _home_table(homes: pa.Array) -> np.ndarray:
+    """Row h holds each node's h-th home. A node that has fewer gets a negative number that no other node has."""
+    n_homes, nodes = homes.value_lengths().to_numpy(), np.arange(len(homes))
+    table = np.tile(-2 - nodes, (n_homes.max(), 1))
+    table[ranges(0, n_homes), np.repeat(nodes, n_homes)] = homes.flatten().to_numpy()
+    return table
+
+
 def _build(shard: pa.RecordBatch, search: GraphSearch) -> pa.RecordBatch:
     """Each node's `neighbours`, and for each of those a byte with bit h % 8 set if it is in the node's h-th home.
 
     An edge need then travel only to the clusters in which a search can follow it.
     """
     shard = shard.sort_by("node")
-    chosen, homes = robust_prune(decode(shard["code"]), search.degree, search.alpha), as_matrix(shard["homes"]).T.copy()
+    chosen, homes = robust_prune(decode(shard["code"]), search.degree, search.alpha), _home_table(shard["homes"])
     sources, targets = np.nonzero(chosen >= 0)[0], chosen[chosen >= 0]
     shared, their_homes = np.zeros(len(targets), np.uint8), homes.take(targets, axis=1)
     for place, home in enumerate(homes):
@@ -219,7 +230,7 @@ def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch
     if tile["low_part"][0] != tile["high_part"][0]:
         found &= parts[:, None] != parts
     left, right = np.divmod(np.flatnonzero(found), len(tile))
-    homes = as_matrix(tile["homes"]).T.copy()
+    homes = _home_table(tile["homes"])
     for lower in np.where(homes < tile["cluster"][0].as_py(), homes, -1):
         own, elsewhere = lower[left], np.zeros(len(left), bool)
         for others in homes:
@@ -245,7 +256,7 @@ def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     tile = tile.sort_by("node")
     pairs = np.unpackbits(flat(tile["partners"])[0].reshape(len(tile), -1), axis=1, count=len(tile))
     left, right = np.divmod(np.flatnonzero(pairs), len(tile))
-    exact = _scaled(tile["vector"])
+    exact = scaled(tile["vector"])
     norms = np.linalg.norm(exact, axis=1)
     verified = pair_dots(exact, left, right) / (norms[left] * norms[right]) >= threshold
     linked = _linked(tile, left[verified], right[verified])
@@ -259,17 +270,3 @@ def _linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict[s
     stars, roots = star_edges(left, right), ids.copy()
     roots[stars["node"].to_numpy()] = ids[stars["root"].to_numpy()]
     return {"node": ids, "root": roots, "n_links": n_links.astype(np.int64)}
-
-
-def _count_exactly(batches: Iterable[pa.RecordBatch], audited: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
-    """How many links each audited vector has among these rows, by brute force."""
-    queries = {units.shape[1]: (ids, units, np.zeros(len(ids), np.int64)) for ids, _, units in audited.value}
-    for batch in batches:
-        for first in range(0, len(batch), _AUDITED_AT_ONCE):
-            for ids, n_copies, units in _by_length(batch[first : first + _AUDITED_AT_ONCE]):
-                if units.shape[1] in queries:
-                    query_ids, query_units, n_links = queries[units.shape[1]]
-                    rows, columns = np.divmod(np.flatnonzero(query_units @ units.T >= threshold), len(ids))
-                    np.add.at(n_links, rows, n_copies[columns] * (query_ids[rows] != ids[columns]))
-    for ids, _, n_links in queries.values():
-        yield pa.record_batch({"node": ids, "n_links": n_links}).filter(n_links > 0)

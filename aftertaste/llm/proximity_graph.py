@@ -69,8 +69,8 @@ def pair_dots(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 def range_search(units: np.ndarray, adjacent: np.ndarray, entries: list[int], least: float, beam: int) -> np.ndarray:
     """Above the diagonal, whether either node's search found the other with a cosine of `least` or more.
 
-    A search starts at the `entries` and at its own node, and expands its beam until nothing in it is unexpanded. The
-    beam holds the `beam` best nodes outside the range and widens by every node inside, so a crowd is walked in full.
+    A search starts at the `entries`, and expands its beam until nothing in it is unexpanded. The beam holds the `beam`
+    best nodes outside the range and widens by every node inside, so a crowd is walked in full.
     """
     n_nodes, edges = len(units), np.packbits(adjacent, axis=1)
     edges = np.pad(edges, [(0, 0), (0, -edges.shape[1] % 8)]).view(np.uint64)
@@ -78,7 +78,7 @@ def range_search(units: np.ndarray, adjacent: np.ndarray, entries: list[int], le
     for first in range(0, n_nodes, _SEARCHED_AT_ONCE):
         running = np.arange(first, min(first + _SEARCHED_AT_ONCE, n_nodes))
         origins = np.zeros((len(running), 64 * edges.shape[1]), bool)
-        origins[:, entries] = origins[running - first, running] = True
+        origins[:, entries] = True
         seen = fresh = np.packbits(origins, axis=1).view(np.uint64)
         best = np.full((len(running), beam), -2, np.float32)
         while len(running):

@@ -1,14 +1,19 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from aftertaste.llm import queries
+from aftertaste.llm import cosines, queries
 from aftertaste.llm.byte_codes import decode, doubtful_range, encode
-from aftertaste.llm.embedding_dedup import GraphSearch, similar_embeddings
+from aftertaste.llm.embedding_dedup import GraphSearch, house, similar_embeddings
+from aftertaste.llm.frames import settle
 from aftertaste.llm.proximity_graph import RANDOM_EDGES, range_search, robust_prune
+from aftertaste.plans.batches import as_lists
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
+AUDIT = ("audit_recall", "audit_links")
+
 
 def embeddings(spark, rows):
     return with_clashes(frame(spark, "vec_id long, embedding array<float>", rows))
@@ -29,26 +34,79 @@ def exact_links(vectors: np.ndarray) -> np.ndarray:
 
 
 def test_no_link_is_wrong_and_few_are_missed_in_many_small_shards(spark, many_partitions):
-    vectors, search = planted(), GraphSearch(shard_size=128, overlap=3, audit_sample=5000, target_recall=0.99)
+    vectors, search = planted(), GraphSearch(shard_size=128, overlap=3, audit_every=1, target_recall=0.99)
     rows = sorted(rows_of(similar_embeddings(embeddings(spark, enumerate(vectors.tolist())), search=search)))
-    _, found, components, _, audited = map(np.array, zip(*rows))
+    _, found, components, _, audited, n_audited = map(np.array, zip(*rows))
     linked = exact_links(vectors)
     true, roots = linked.sum(axis=1), smallest_reachable(range(len(vectors)), zip(*np.nonzero(linked)))
     assert (found <= true).all() and found.sum() >= 0.999 * true.sum()
     _, distinct, n_copies = np.unique(vectors, axis=0, return_index=True, return_counts=True)
     searched, wanted = (links[distinct] - n_copies + 1 for links in (found, true))
     assert audited[0] >= 0.99 and abs(audited[0] - np.mean(searched[wanted > 0] / wanted[wanted > 0])) < 1e-5
+    assert n_audited[0] == wanted.sum()
     assert all(roots[component] == roots[node] for node, component in enumerate(components))
     assert np.mean(components == [roots[node] for node in range(len(vectors))]) > 0.99
 
 
+def unrelated(n_vectors: int, width: int, mean_cosine: float, n_topics: int = 1) -> np.ndarray:
+    """Vectors around a few directions, the first of which has most of them."""
+    rng = np.random.default_rng(width)
+    topics = rng.normal(size=(n_topics, width))[np.minimum(rng.geometric(0.6, n_vectors), n_topics) - 1]
+    return (mean_cosine**0.5 * topics + (1 - mean_cosine) ** 0.5 * rng.normal(size=topics.shape)).astype(np.float32)
+
+
+def as_table(spark, vectors: np.ndarray):
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": as_lists(vectors)}))
+
+
+@pytest.mark.parametrize(
+    ("width", "mean_cosine", "fit_sample"), [(768, 0, 4000), (384, 0.6, 4000), (384, 0.6, 2)], ids=str
+)
+def test_wide_vectors_and_a_common_direction_give_small_clusters(spark, width, mean_cosine, fit_sample):
+    search, n_seats = GraphSearch(shard_size=128, fit_sample=fit_sample), []
+    points = settle(as_table(spark, unrelated(4000, width, mean_cosine)).toDF("node", "vector"))
+    for n_vectors in (2000, 4000):
+        housed = house(points.where(f"node < {n_vectors}").withColumn("n_copies", F.lit(1)), 0.9, search)
+        sizes = [size for _, size in rows_of(housed.select(F.explode("homes")).groupBy("col").count())]
+        assert max(sizes) <= 2 * search.shard_size and housed.count() == n_vectors
+        n_seats.append(sum(sizes))
+    assert n_seats[1] < 2.3 * n_seats[0]
+
+
+def test_searches_from_the_medoids_find_pairs_and_a_crowd_in_split_clusters(spark, caplog):
+    rng, strangers = np.random.default_rng(2), unrelated(3000, 384, 0.6, n_topics=5)
+    near = strangers[:600] + rng.uniform(0.2, 0.5, (600, 1)) * rng.normal(size=(600, 384))
+    vectors = np.vstack([strangers, near, strangers[-1] + 0.1 * rng.normal(size=(600, 384))]).astype(np.float32)
+    search = GraphSearch(shard_size=128, fit_sample=30, target_recall=0.9, max_widenings=0, audit_every=1)
+    rows = sorted(similar_embeddings(as_table(spark, vectors), search=search).collect())
+    found, true = np.array([row.n_links for row in rows]), exact_links(vectors).sum(axis=1)
+    assert (found <= true).all() and found[:600].sum() >= 0.9 * true[:600].sum() > 400
+    assert "searched exactly" not in caplog.text and {row.component_id for row in rows[-600:]} == {2999}
+
+
+def test_a_search_that_misses_its_target_gives_way_to_an_exact_one(spark, few_hot_keys, monkeypatch, caplog):
+    monkeypatch.setattr(cosines, "TILE_SIDE", 700)
+    vectors = planted()
+    feeble = GraphSearch(shard_size=32, overlap=1, degree=1, beam=1, audit_every=10, max_widenings=0)
+    found = similar_embeddings(as_table(spark, vectors), search=feeble)
+    linked = exact_links(vectors)
+    roots = smallest_reachable(range(len(vectors)), zip(*np.nonzero(linked)))
+    assert_same_rows(found.drop("audit_links"), [(i, linked[i].sum().item(), r, i == r, 1.0) for i, r in roots.items()])
+    assert "searched exactly" in caplog.text
+
+
+def test_recall_is_null_if_no_audited_vector_has_a_link(spark):
+    found = similar_embeddings(embeddings(spark, [(0, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1])]))
+    assert_same_rows(found.select("n_links", *AUDIT), [(0, None, 0), (1, None, 0), (1, None, 0)])
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(odd), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e30, 1e29]), (22, [1.0, 0.0])]
     rows += [(None, [1.0, 0.0]), (23, [1.0, 0.0, 0.0]), (24, [0.0, 1.0]), (25, [2.0]), (26, [5.0])]
     expected = [(i, 0, i, True) for i in [*range(len(odd)), 23, 24]]
     expected += [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), (25, 1, 25, True), (26, 1, 25, False)]
-    assert_same_rows(similar_embeddings(embeddings(spark, rows)).drop("audit_recall"), expected)
+    assert_same_rows(similar_embeddings(embeddings(spark, rows)).drop(*AUDIT), expected)
 
 
 def test_pairs_that_their_codes_cannot_tell_apart_are_decided_on_the_whole_vectors(spark):
@@ -56,7 +114,7 @@ def test_pairs_that_their_codes_cannot_tell_apart_are_decided_on_the_whole_vecto
     angles = [0, limit - 1e-5, np.pi, np.pi + limit + 1e-5]
     rows = enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
     expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
-    assert_same_rows(similar_embeddings(embeddings(spark, rows)).drop("audit_recall"), expected)
+    assert_same_rows(similar_embeddings(embeddings(spark, rows)).drop(*AUDIT), expected)
 
 
 @pytest.mark.parametrize("width", [1, 2, 64, 1000])
@@ -101,7 +159,7 @@ def test_search_equals_one_query_at_a_time(n_nodes):
     units, adjacent = random_units(n_nodes, 5), np.random.default_rng(0).random((n_nodes, n_nodes)) < 0.03
     expected = np.zeros_like(adjacent)
     for query, cosines in enumerate(units @ units.T):
-        seen, fresh = set(), {0, query}
+        seen, fresh = set(), {0}
         while fresh:
             seen |= fresh
             inside = {node for node in seen if cosines[node] >= 0.8}
