@@ -118,7 +118,7 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
         F.lit(manifest.root).cast("string").alias("digest"),
         F.array().cast(from_arrow_type(pa.list_(_SEGMENT))).alias("path"),
     )
-    at_subroots = _descend(manifest, tiers[manifest.n_group_tiers :], start, groups)
+    at_subroots = _descend(manifest, tiers[manifest.n_group_tiers :], settle(start), groups)
     starts = at_subroots.select(F.col("request").alias("tree"), "digest", "path")
     answer = (
         F.col("request")
@@ -176,11 +176,12 @@ def _descend(manifest: Manifest, tiers: Sequence[int], starts: DataFrame, wanted
     for tier, bundle in zip(reversed(tiers), reversed(bundles)):
         pages = manifest.pages.where(F.col("tier") == tier).dropDuplicates(["digest"])
         slots = F.transform("asked.rank", lambda rank: rank % span).alias("slots")
+        found = walk(F.struct("digest", "n_levels", "records", slots)).alias("found")
         reached = (
             reached.withColumnRenamed("rank", "page")
             .join(bundle, ["tree", "page"])
             .join(pages, "digest")
-            .select("tree", "top", "path", "asked", walk(F.struct("digest", "n_levels", "records", slots)).alias("found"))
+            .select("tree", "top", "path", "asked", found)
             .select("tree", "top", "path", F.inline(F.arrays_zip("asked", "found")))
             .where(F.col("found").isNotNull())
             .select("tree", "top", "asked.*", "found.digest", F.concat("path", "found.path").alias("path"))
