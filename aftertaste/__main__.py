@@ -15,9 +15,10 @@ from aftertaste.jobs.end_to_end import STAGES, Project, StageFailed, run_end_to_
 from aftertaste.jobs.ingestion import ingest_lines
 from aftertaste.jobs.judging import consult_judge, questions_about
 from aftertaste.jobs.modelling import score_delivery
+from aftertaste.jobs.preparation import adapt_to_corpus
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.ml.store import load_classifier
-from aftertaste.operators.clients import REQUESTS_PER_SAVE
+from aftertaste.operators.clients import CALLS_PER_SAVE, Pacing
 from aftertaste.operators.ingest import classify_lines, latest_records, records
 from aftertaste.operators.resources import Resources
 from aftertaste.plans.scratch import checkpoint
@@ -58,7 +59,7 @@ def query(options: argparse.Namespace) -> None:
 def run(options: argparse.Namespace) -> None:
     """Label, reconcile, preprocess, enrich, train and score."""
     spark = build_session(input_path=options.deliveries or options.input)
-    settings = options.panel, options.skip_labelling, options.requests_per_save
+    settings = options.panel, options.skip_labelling
     run_end_to_end(spark, options.input, options.output, *settings, **_delivered(spark, options.deliveries))
 
 
@@ -66,7 +67,7 @@ def stage(options: argparse.Namespace) -> None:
     """Run one of those stages alone, on what earlier runs left in the workspace."""
     spark = build_session(input_path=options.deliveries or options.input)
     inputs = Catalog(spark, options.input, **_delivered(spark, options.deliveries))
-    Project(inputs, Workspace(spark, options.output), options.panel, options.requests_per_save).run(options.name)
+    Project(inputs, Workspace(spark, options.output), options.panel, options.trust_supplied).run(options.name)
 
 
 def judge(options: argparse.Namespace) -> None:
@@ -74,7 +75,14 @@ def judge(options: argparse.Namespace) -> None:
     spark = build_session(input_path=options.input)
     inputs, workspace = Catalog(spark, options.input), Workspace(spark, options.output)
     questions = questions_about(inputs.texts(), Resources(inputs))
-    consult_judge(questions, {"judge": options.client}, "judge", workspace, requests_per_save=options.requests_per_save)
+    pacing = Pacing(calls_per_save=options.calls_per_save)
+    consult_judge(questions, {"judge": options.client}, "judge", workspace, pacing)
+
+
+def adapt(options: argparse.Namespace) -> None:
+    """Learn the whitelist and phrase rules of labelled reviews, and write the training tables with them."""
+    spark = build_session(input_path=options.input)
+    adapt_to_corpus(Catalog(spark, options.input), Workspace(spark, options.output))
 
 
 def ingest(options: argparse.Namespace) -> None:
@@ -84,15 +92,16 @@ def ingest(options: argparse.Namespace) -> None:
 
 
 def score(options: argparse.Namespace) -> None:
-    """Score delivered id|text files with all seven models of a workspace, without training again."""
+    """Score delivered id|text files with the saved models of a workspace, without training again."""
     spark = build_session(input_path=options.input)
-    score_delivery(read_delivered_files(spark, options.input), Workspace(spark, options.output))
+    lines = read_delivered_files(spark, options.input)
+    score_delivery(lines, Workspace(spark, options.output), trust_supplied=options.trust_supplied)
 
 
 def predict(options: argparse.Namespace) -> None:
     """Score the records of id|text files with a saved model, and write the predictions as CSV."""
     spark = build_session(input_path=options.input)
-    model = load_classifier(spark, options.model, trust_encoder=options.trust_encoder)
+    model = load_classifier(spark, options.model, trust_supplied=options.trust_supplied)
     reviews = records(classify_lines(read_delivered_files(spark, options.input))).select("doc_id", "text")
     log.info("Wrote %s", write_csv(model.transform(reviews), options.output))
 
@@ -125,13 +134,13 @@ def parser() -> argparse.ArgumentParser:
     for add in (whole.add_argument, single.add_argument):
         add("--deliveries", metavar="FOLDER", help="take the reviews from id|text files, *_train.csv and *_valid.csv")
         add("--panel", metavar="MODULE:NAME", type=pkgutil.resolve_name, help="live annotators instead of the call log")
-    for add in (whole.add_argument, single.add_argument, judging.add_argument):
-        add("--requests-per-save", type=int, default=REQUESTS_PER_SAVE, help="the most answers that a stop can lose")
+    judging.add_argument("--calls-per-save", type=int, default=CALLS_PER_SAVE, help="the most that one task can lose")
+    command(adapt)
     command(ingest)
-    command(score)
-    add = command(predict).add_argument
-    add("--model", required=True, metavar="FOLDER")
-    add("--trust-encoder", action="store_true", help="run the sentence encoder that was saved with the model")
+    scoring, predicting = command(score), command(predict)
+    predicting.add_argument("--model", required=True, metavar="FOLDER")
+    for add in (single.add_argument, scoring.add_argument, predicting.add_argument):
+        add("--trust-supplied", action="store_true", help="run the encoders and networks that were saved with models")
     return top
 
 
@@ -141,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.action(options)
-    except (StageFailed, FileNotFoundError) as failure:
+    except (StageFailed, FileNotFoundError, PermissionError) as failure:
         log.exception("%s", failure)
         return 1
     return 0

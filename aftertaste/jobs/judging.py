@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from aftertaste.functions.replies import verdict_of
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import judge, ngrams, phrase_mining
-from aftertaste.operators.clients import REQUESTS_PER_SAVE, Annotator, Pacing, check_registered
+from aftertaste.operators.clients import Annotator, Pacing, check_registered
 from aftertaste.operators.normalize import cleaned_vocabulary
 from aftertaste.operators.resources import Resources, listed
 from aftertaste.operators.spelling import Corrector, find_corrections
 from aftertaste.plans.scratch import checkpoint
-from aftertaste.plans.shares import instalments, union_all
+from aftertaste.plans.shares import union_all
 from aftertaste.plans.together import together
 
 
@@ -40,24 +40,26 @@ def consult_judge(
     name: str,
     workspace: Workspace,
     pacing: Pacing = Pacing(),
-    requests_per_save: int = REQUESTS_PER_SAVE,
 ) -> DataFrame:
     """Ask the judge `name` every question that has no stored reply, and save the whitelist and the judged phrases.
 
-    A failed call is stored with its error and stays open for the next run. Returns the questions with their `reply`,
-    its `verdict`, and the number of the run that it was `answered_in`; all null for a question that is still open.
+    Replies are saved every few calls, as `pacing` says. A failed call is stored with its error and stays open for the
+    next run, and so does a word whose review was edited since. Returns the questions with their `reply`, its
+    `verdict`, and the number of the run that it was `answered_in`; all null for a question that is still open.
     """
     check_registered([name], registry)
-    store, subject = workspace["judge_replies"], F.struct("kind", "subject", "doc_id").alias("question")
+    store, subject = workspace["judge_replies"], F.struct(*judge.QUESTION).alias("question")
 
     def with_replies() -> DataFrame:
         replies = store.read().dropna(subset="reply").select(subject, "reply", F.col("run").alias("answered_in"))
         return questions.select("*", subject).join(replies, "question", "left").drop("question")
 
-    run = (store.read().agg(F.max("run")).first()[0] or 0) + 1
-    still_open = checkpoint(with_replies().where(F.col("reply").isNull()).select(*questions.columns))
-    for share in instalments(still_open, requests_per_save, "doc_id", "subject"):
-        store.add(judge.ask_judge(share, registry[name], pacing).withColumn("run", F.lit(run)))
+    store.recover()
+    run = F.lit((store.read().agg(F.max("run")).first()[0] or 0) + 1).alias("run")
+    still_open = checkpoint(with_replies().where(F.col("reply").isNull()).select(*questions.columns, run))
+    if n_open := still_open.count():
+        store.record(lambda journal: judge.ask_judge(still_open, registry[name], pacing, journal), n_open)
+    store.compact()
 
     judged = checkpoint(with_replies().drop("prompt").withColumn("verdict", verdict_of(F.col("reply"))))
     workspace["whitelist"].replace(judged.where("kind = 'word' AND verdict = 1").selectExpr("subject word").distinct())

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aftertaste.functions.replies import rating_of
+from aftertaste.operators.judge import QUESTION
 from aftertaste.operators.nearest_terms import Searches
 from aftertaste.operators.phrases import BIGRAM_GROUPS, BIGRAM_LIST, TRIGRAM_GROUPS, TRIGRAM_LIST, effective_replacement
-from aftertaste.operators.resources import PROTECTED_KINDS, listed
-from aftertaste.operators.votes import rating_column
+from aftertaste.operators.resources import PROTECTED_KINDS, Resources, listed, with_word_lists
+from aftertaste.operators.votes import PAIR, rating_column
 from aftertaste.plans.ranking import number_rows
 from aftertaste.plans.scratch import scratch_folder
 from aftertaste.plans.shares import union_all
 from aftertaste.plans.together import map_together
+from aftertaste.sources.answers import AnswerStore
 from aftertaste.sources.catalog import SCHEMAS, Catalog
 from aftertaste.sources.table import Table
 
@@ -27,7 +30,7 @@ TABLES = {
         "doc_id bigint, annotator string, pass_no int, attempts bigint, reply string, rating int, error string, "
         "text string, text_hash bigint"
     ),
-    "judge_replies": f"{SCHEMAS['judge_replies']}, error string, run int",
+    "judge_replies": f"{SCHEMAS['judge_replies']}, error string, run int, text_hash bigint",
     "labels": "doc_id bigint, label int, origin string, decided_at timestamp_ntz",
     "final_labels": "doc_id bigint, text string, target int, origin string",
     "preprocessed": f"{_PREPARED}, final_text string, light_text string",
@@ -42,10 +45,14 @@ TABLES = {
     "dictionary": SCHEMAS["spelling_terms"],
     "blocklist": "word string",
     "whitelist": "word string",
+    "stopwords": "word string",
     "phrase_rules": SCHEMAS["phrase_rules"],
 }
 KEYED_BY_REVIEW = ("reviews", "labels")
 
+# The table that holds each kind of listed word.
+WORD_TABLES = {"blocklist": "blocklist", "whitelist": "whitelist", "stopword": "stopwords"}
+
 RULE_RESOURCES = {
     TRIGRAM_GROUPS: "trigram_groups",
     BIGRAM_GROUPS: "bigram_groups",
@@ -69,8 +76,12 @@ class Workspace:
         return cls(spark, scratch_folder(spark, "workspace"))
 
     def __getitem__(self, name: str) -> Table:
-        key = ["doc_id"] if name in KEYED_BY_REVIEW else []
-        return Table(self.spark, f"{self.folder}/{name}", TABLES[name], key)
+        place = self.spark, f"{self.folder}/{name}", TABLES[name]
+        if name == "votes":
+            return AnswerStore(*place, [*PAIR, "text_hash", "pass_no"], {"rating": rating_of(F.col("reply"))})
+        if name == "judge_replies":
+            return AnswerStore(*place, [*QUESTION, "run"], {})
+        return Table(*place, ["doc_id"] if name in KEYED_BY_REVIEW else [])
 
     def labelled(self, annotators: Sequence[str]) -> Table:
         """The reviews with a rating column per annotator. The column of a new annotator reads as empty."""
@@ -84,8 +95,9 @@ class Workspace:
         return Table(self.spark, f"{self.folder}/predictions", schema)
 
     def delivery_predictions(self, models: Sequence[str]) -> Table:
-        """The scored records of the latest delivery, with a column per model."""
-        schema = "file_name string, doc_id bigint, text string" + "".join(f", {name} double" for name in models)
+        """The scored records of the latest delivery, with a column per model and the `probabilities` behind them."""
+        classes = ", ".join(f"{name} double" for name in models)
+        schema = f"file_name string, doc_id bigint, text string, {classes}, probabilities struct<{classes}>"
         return Table(self.spark, f"{self.folder}/delivery_predictions", schema)
 
     def model_folder(self, name: str) -> str:
@@ -94,20 +106,25 @@ class Workspace:
     def result_folder(self, name: str) -> str:
         return f"{self.folder}/results/{name}"
 
-    def publish_protected_words(self, word_lists: DataFrame) -> None:
-        """Replace the stored blocklist and whitelist by those of `word_lists`."""
-        map_together(self.spark, lambda kind: self[kind].replace(listed(word_lists, kind).distinct()), PROTECTED_KINDS)
+    def publish_words(self, word_lists: DataFrame, kinds: Sequence[str] = tuple(WORD_TABLES)) -> None:
+        """Replace the stored lists of these kinds by those of `word_lists`."""
+        map_together(
+            self.spark, lambda kind: self[WORD_TABLES[kind]].replace(listed(word_lists, kind).distinct()), kinds
+        )
 
     def protected_words(self) -> DataFrame:
         """The stored blocklist and whitelist as (word, kind)."""
         return union_all(self[kind].read().withColumn("kind", F.lit(kind)) for kind in PROTECTED_KINDS)
 
     def with_published(self, inputs: Catalog) -> Catalog:
-        """`inputs`, with whichever protected words and phrase rules are stored here in the place of their own."""
-        stored_kinds = [kind for kind in PROTECTED_KINDS if self[kind].exists()]
-        others = inputs["word_lists"].where(~F.col("kind").isin(stored_kinds))
+        """`inputs`, with whichever word lists and phrase rules are stored here in the place of their own."""
+        stored = {kind: self[name].read() for kind, name in WORD_TABLES.items() if self[name].exists()}
         rules = self["phrase_rules"].read() if self["phrase_rules"].exists() else inputs["phrase_rules"]
-        return inputs.replacing(word_lists=others.unionByName(self.protected_words()), phrase_rules=rules)
+        return with_word_lists(inputs, **stored).replacing(phrase_rules=rules)
+
+    def resources(self, inputs: Catalog) -> Resources:
+        """What to train with: the resources that the tables here were made with, and else those of `inputs`."""
+        return Resources(self.with_published(inputs), self.searches)
 
     def published_entries(self) -> DataFrame:
         """The entries of the two word lists and four rule lists, each with its `place` in its list."""

@@ -5,7 +5,7 @@ recipes begin with, such as the vocabulary or the SVD, is fitted and applied onc
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -21,11 +21,14 @@ from aftertaste.ml.stages import (
     RawTokens,
     Scaler,
     Stage,
+    SuppliedSequenceModel,
+    SuppliedTokenizer,
     TermVectorizer,
     TruncatedSvd,
+    VocabularyTokenizer,
     WordFeatures,
 )
-from aftertaste.operators.encoder import SentenceEncoder
+from aftertaste.operators.encoder import SentenceEncoder, SequenceModel, SequenceTokenizer
 from aftertaste.operators.labels import labelled
 from aftertaste.operators.resources import Resources
 from aftertaste.operators.term_weights import TERM_COUNTS, TERM_WEIGHTS
@@ -43,6 +46,9 @@ MODEL_NAMES = (
 )
 PRACTICAL_MODEL, BEST_MODEL = "embedding_lr", "neural_classifier"
 
+# Code of the user's is pickled, to be broadcast and saved with its model. It is refused if that takes more.
+MAX_SUPPLIED_BYTES = 1 << 30
+
 
 @dataclass
 class Classifier:
@@ -85,17 +91,29 @@ def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Cl
 
 
 def encoder_recipe(
-    resources: Resources, encoder: SentenceEncoder, batch_size: int = 32, max_bytes: int = 1 << 30
+    resources: Resources, encoder: SentenceEncoder, batch_size: int = 32, max_bytes: int = MAX_SUPPLIED_BYTES
+) -> Classifier:
+    """The practical model on the vectors of a sentence encoder of the user's, whatever their width."""
+    steps = [Scaler("light_numbers", "light_scaled"), Logistic(PRACTICAL_MODEL, ["light_scaled", "embedding"])]
+    return Classifier(PRACTICAL_MODEL, [EncodedFeatures(resources, _pickled(encoder, max_bytes), batch_size)], steps)
+
+
+def sequence_classifier(
+    model: SequenceModel,
+    tokenizer: SequenceTokenizer | Resources,
+    batch_size: int = 8,
+    max_bytes: int = MAX_SUPPLIED_BYTES,
 ) -> Classifier:
-    """The practical model on the vectors of a sentence encoder of the user's, whatever their width.
+    """The best model as a two-class sequence model that was trained elsewhere. It is ready to save and to score with.
 
-    The encoder is pickled, to be broadcast and saved with the model, and is refused if that takes over `max_bytes`.
+    `tokenizer` is the model's own, or the resources whose `encoder_vocab` it reads whole tokens by.
     """
-    pickled = cloudpickle.dumps(encoder)
-    if len(pickled) > max_bytes:
-        raise ValueError(f"The encoder takes {len(pickled)} bytes, and the limit is {max_bytes}")
-    steps = [Scaler("light_numbers", "light_scaled"), Logistic(PRACTICAL_MODEL, ["light_scaled", "embedding"])]
-    return Classifier(PRACTICAL_MODEL, [EncodedFeatures(resources, pickled, batch_size)], steps)
+    if isinstance(tokenizer, Resources):
+        tokens = VocabularyTokenizer(tokenizer)
+    else:
+        tokens = SuppliedTokenizer(_pickled(tokenizer, max_bytes))
+    head = SuppliedSequenceModel(BEST_MODEL, _pickled(model, max_bytes), batch_size)
+    return Classifier(BEST_MODEL, [], [tokens, head])
 
 
 def predicted(probability: str) -> Column:
@@ -127,6 +145,13 @@ def score(reviews: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     return scored.select(*aside, *(classifier.name for classifier in classifiers)).withColumnsRenamed(aside)
 
 
+def _pickled(supplied: Callable, max_bytes: int) -> bytes:
+    pickled = cloudpickle.dumps(supplied)
+    if len(pickled) > max_bytes:
+        raise ValueError(f"{supplied!r:.80} takes {len(pickled)} bytes, and the limit is {max_bytes}")
+    return pickled
+
+
 def _apply(rows: DataFrame, chains: Iterable[Sequence[Stage]]) -> DataFrame:
     """Run the chains, each common beginning once. A branch is finished before another may reuse its column names."""
     branches = defaultdict(list)

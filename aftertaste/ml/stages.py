@@ -3,13 +3,20 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark import cloudpickle
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftertaste.ml.logistic import sigmoid
 from aftertaste.ml.svd import top_directions
-from aftertaste.operators.encoder import embed_with, with_known_ids
+from aftertaste.operators.encoder import (
+    batch_predict,
+    embed_with,
+    encode_sequences,
+    encode_with,
+    shipped,
+    with_known_ids,
+)
 from aftertaste.operators.features import NUMERIC_FEATURES, light_features, word_features
 from aftertaste.operators.resources import Resources
 from aftertaste.operators.term_weights import TERM_KEYS, TERM_WEIGHTS, Vocabulary, with_terms
@@ -79,12 +86,47 @@ class EncodedFeatures(Stage):
     tables = ("emoji_names", "sentiment_lexicon")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        shared = dataset.sparkSession.sparkContext.broadcast(self.encoder)
         features = light_features(dataset, self.resources)
-        embedded = embed_with(features, lambda: cloudpickle.loads(shared.value), "processed_text", self.batch_size)
+        embedded = embed_with(features, shipped(dataset.sparkSession, self.encoder), "processed_text", self.batch_size)
         return embedded.withColumn("light_numbers", numeric_features()).drop("processed_text", *NUMERIC_FEATURES)
 
 
+@dataclass(eq=False)
+class VocabularyTokenizer(Stage):
+    """From `text` to `input_ids` and `attention_mask`, by looking whole tokens up in the encoder's vocabulary."""
+
+    resources: Resources
+    tables = ("encoder_vocab",)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return encode_sequences(dataset, self.resources.token_ids)
+
+
+@dataclass(eq=False)
+class SuppliedTokenizer(Stage):
+    """From `text` to the `input_ids` and `attention_mask` that a pickled `tokenizer` gives."""
+
+    tokenizer: bytes
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return encode_with(dataset, shipped(dataset.sparkSession, self.tokenizer))
+
+
+@dataclass(eq=False)
+class SuppliedSequenceModel(Stage):
+    """From `input_ids` and `attention_mask` to the probability of class 1 under a pickled `model` with two logits."""
+
+    into: str
+    model: bytes
+    batch_size: int
+    n_features = 0
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        encoded = pin(dataset, "input_ids", "attention_mask")
+        scored = batch_predict(encoded, shipped(dataset.sparkSession, self.model), self.batch_size)
+        return scored.select(*dataset.columns, sigmoid(F.col("logits")[1] - F.col("logits")[0]).alias(self.into))
+
+
 @dataclass(eq=False)
 class RawTokens(Stage):
     """From `text` to `raw_ids`, its known tokens."""

@@ -6,7 +6,8 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.functions.text import encoder_tokens
@@ -27,10 +28,19 @@ MAX_ENCODER_TOKENS = 250_000
 # Takes ids and masks of shape (reviews, length), and returns logits of shape (reviews, classes).
 SequenceModel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Takes texts, and returns their ids and masks, both of shape (texts, length) with the same length in every call.
+SequenceTokenizer = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
 # Takes texts, and returns one row of numbers for each.
 SentenceEncoder = Callable[[list[str]], np.ndarray]
 
 
+def shipped(spark: SparkSession, pickled: bytes) -> Callable:
+    """Broadcast a pickled encoder, tokenizer or model, and return what loads it inside a task."""
+    shared = spark.sparkContext.broadcast(pickled)
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def with_known_ids(rows: DataFrame, token_ids: Lookup, text: str, into: str) -> DataFrame:
     """Add the ids of the known ones among the tokens that fit the encoder's input."""
     looked_up = token_ids.apply(rows, F.slice(encoder_tokens(text), 1, SEQUENCE_LENGTH), into)
@@ -79,6 +89,23 @@ def encode_sequences(rows: DataFrame, token_ids: Lookup, text: str = "text") ->
     return with_sequence_ids(rows, token_ids, text).withColumns(padded).drop("sequence_ids")
 
 
+def encode_with(
+    rows: DataFrame, load_tokenizer: Callable[[], SequenceTokenizer], text: str = "text", batch_size: int = 256
+) -> DataFrame:
+    """Add the `input_ids` and `attention_mask` of a tokenizer of the user's. `load_tokenizer` runs once per task."""
+
+    @F.arrow_udf("input_ids array<bigint>, attention_mask array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = load_tokenizer()
+        for texts in (batch.fill_null("").to_pylist() for batch in batches):
+            ids, masks = zip(*(tokenizer(list(few)) for few in batched(texts, batch_size)))
+            columns = as_lists(np.concatenate(ids, dtype=np.int64)), as_lists(np.concatenate(masks, dtype=np.int32))
+            yield pa.StructArray.from_arrays(columns, ["input_ids", "attention_mask"])
+
+    encoded = pin(rows, text).withColumn("_encoded", encode(text))
+    return encoded.select(*rows.drop("input_ids", "attention_mask").columns, "_encoded.*")
+
+
 def batch_predict(encoded: DataFrame, load_model: Callable[[], SequenceModel], batch_size: int = 8) -> DataFrame:
     """Add `logits` and `prediction`, the first class with the largest logit. `load_model` runs once per task."""
 
@@ -115,7 +142,7 @@ def folding_encoder(
     return lambda texts: np.stack([encode_one(text) for text in texts])
 
 
-def vector_sum_model(encoder_vocab: DataFrame, max_tokens: int = MAX_MODEL_TOKENS) -> Callable[[], SequenceModel]:
+def vector_sum_model(encoder_vocab: DataFrame, max_tokens: int = MAX_MODEL_TOKENS) -> SequenceModel:
     """The simplest sequence model: its two logits are the sums of the first two numbers of the unmasked tokens.
 
     A vocabulary of more than `max_tokens` is refused.
@@ -124,12 +151,10 @@ def vector_sum_model(encoder_vocab: DataFrame, max_tokens: int = MAX_MODEL_TOKEN
     if rows is None:
         raise ValueError(f"A sequence model can hold at most {max_tokens} tokens")
     # A closing entry of zeros keeps every search within the table.
-    known, vectors = zip(*sorted(rows), (np.iinfo(np.int64).max, [0.0, 0.0]))
-    shared = encoder_vocab.sparkSession.sparkContext.broadcast((np.array(known), np.array(vectors)))
+    token_ids, logits = map(np.array, zip(*sorted(rows), (np.iinfo(np.int64).max, [0.0, 0.0])))
 
     def model(ids: np.ndarray, masks: np.ndarray) -> np.ndarray:
-        token_ids, logits = shared.value
         places = np.searchsorted(token_ids, ids)
         return np.einsum("rt,rtc->rc", masks * (token_ids[places] == ids), logits[places])
 
-    return lambda: model
+    return model

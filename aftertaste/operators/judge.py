@@ -10,6 +10,10 @@ from aftertaste.functions.replies import verdict_of
 from aftertaste.functions.text import strip_spaces
 from aftertaste.operators.clients import Annotator, Pacing, call_clients
 from aftertaste.plans.ranking import number_rows
+from aftertaste.sources.journal import Journal
+
+# What tells one question from another. A verdict on a word holds only for the text in which the judge saw it.
+QUESTION = ["kind", "subject", "doc_id", "text_hash"]
 
 WORD_PROMPT = (
     "A restaurant review reads:\n\n%s\n\nThe guest wrote '%s', and a spelling checker makes it '%s'. "
@@ -25,21 +29,24 @@ def word_questions(occurrences: DataFrame, context: str = "cleaned") -> DataFram
     """One question per review and corrected word, from `Corrector.occurrences` with the `context` column kept."""
     prompt = F.format_string(WORD_PROMPT, context, "word", "suggestion")
     unmeasured = {"frequency": F.lit(None).cast("bigint"), "pmi_score": F.lit(None).cast("double")}
-    return _questions(occurrences.dropDuplicates(["doc_id", "word"]).withColumns(unmeasured), "word", "word", prompt)
+    distinct = occurrences.dropDuplicates(["doc_id", "word"]).withColumn("text_hash", F.xxhash64(context))
+    return _questions(distinct.withColumns(unmeasured), "word", "word", prompt)
 
 
 def phrase_questions(candidates: DataFrame) -> DataFrame:
     """One question per row of (bigram, frequency, pmi_score)."""
     pmi = F.coalesce(F.col("pmi_score").cast("string"), F.lit("unknown"))
     prompt = F.format_string(PHRASE_PROMPT, "bigram", "frequency", pmi)
-    return _questions(candidates.withColumn("doc_id", F.lit(None).cast("bigint")), "phrase", "bigram", prompt)
+    of_no_review = dict.fromkeys(["doc_id", "text_hash"], F.lit(None).cast("bigint"))
+    return _questions(candidates.withColumns(of_no_review), "phrase", "bigram", prompt)
 
 
-def ask_judge(questions: DataFrame, judge: Annotator, pacing: Pacing = Pacing()) -> DataFrame:
-    """Put the questions to a live judge. A failed call gives a null reply and an `error`."""
-    columns = ["kind", "subject", "doc_id"]
-    answers = call_clients(questions.withColumn("annotator", F.lit("judge")), {"judge": judge}, pacing, bool, columns)
-    return answers.select(*columns, "reply", "error")
+def ask_judge(
+    questions: DataFrame, judge: Annotator, pacing: Pacing = Pacing(), journal: Journal | None = None
+) -> DataFrame:
+    """Put the questions to a live judge, and replace each prompt by its `reply`. A failed call gives an `error`."""
+    keep, requests = questions.drop("prompt").columns, questions.withColumn("annotator", F.lit("judge"))
+    return call_clients(requests, {"judge": judge}, pacing, bool, keep, journal).select(*keep, "reply", "error")
 
 
 def judge_corrections(occurrences: DataFrame, replies: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def build_whitelist(replies: DataFrame) -> DataFrame:
 
 def _questions(rows: DataFrame, kind: str, subject: str, prompt: Column) -> DataFrame:
     named = rows.withColumns({"kind": F.lit(kind), "subject": F.col(subject), "prompt": prompt})
-    return named.select("kind", "subject", "doc_id", "frequency", "pmi_score", "prompt")
+    return named.select(*QUESTION, "frequency", "pmi_score", "prompt")
 
 
 def _answers(replies: DataFrame, kind: str) -> DataFrame:

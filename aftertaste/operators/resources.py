@@ -9,6 +9,7 @@ from aftertaste.functions.emoji import EmojiNames
 from aftertaste.operators.nearest_terms import Dictionary, Searches
 from aftertaste.operators.phrases import PhraseRules
 from aftertaste.plans.lookup import Lookup
+from aftertaste.plans.shares import union_all
 from aftertaste.plans.sizing import collect_up_to
 from aftertaste.plans.together import map_together
 from aftertaste.plans.vectors import VectorTable
@@ -31,6 +32,13 @@ def with_extra_stopwords(catalog: Catalog) -> Catalog:
     return catalog.replacing(word_lists=catalog["word_lists"].replace("extra_stopword", "stopword", ["kind"]))
 
 
+def with_word_lists(catalog: Catalog, **lists: DataFrame) -> Catalog:
+    """A catalog in which the given tables of `word`s, by kind, take the place of its own lists of those kinds."""
+    others = catalog["word_lists"].where(~F.col("kind").isin(list(lists)))
+    given = (words.select("word", F.lit(kind).alias("kind")) for kind, words in lists.items())
+    return catalog.replacing(word_lists=union_all([others, *given]))
+
+
 class Resources:
     """The resources of a catalog. Keep one instance for as long as its tables do not change.
 

@@ -59,6 +59,12 @@ def vote_matrix(reviews: DataFrame, calls: DataFrame, annotators: Sequence[str])
     return reviews.join(calls_of(calls, annotators).groupBy("doc_id").agg(*ratings), "doc_id", "left")
 
 
+def as_votes(rated: DataFrame, annotators: Sequence[str]) -> DataFrame:
+    """One (doc_id, annotator, rating) for each rating column of each review, the empty ones included."""
+    columns = [F.col(rating_column(name)).alias(name) for name in annotators]
+    return rated.unpivot("doc_id", columns, "annotator", "rating")
+
+
 def with_rating_columns(reviews: DataFrame, annotators: Sequence[str]) -> DataFrame:
     """Add an empty rating column for each annotator that has none yet."""
     missing = [column for column in map(rating_column, annotators) if column not in reviews.columns]

@@ -1,32 +1,11 @@
-"""Cut a table into instalments, and put frames together again."""
+"""Cut a table into shares, and put frames together again."""
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.plans.ranking import number_rows
-from aftertaste.plans.scratch import scratch_folder
-from aftertaste.plans.sizing import cores
-
-
-def instalments(stored: DataFrame, size: int, *order: str) -> Iterator[DataFrame]:
-    """A stored or checkpointed frame in parts of `size` rows at most, each spread over the cores; none if it is empty.
-
-    The rows are written once, by part, so that reading a part does not scan the others.
-    """
-    spark, n_parts = stored.sparkSession, math.ceil(stored.count() / size)
-    if n_parts == 1:
-        yield stored
-    elif n_parts:
-        folder = f"{scratch_folder(spark, 'instalments')}/parts"
-        numbered = number_rows(stored, order, "part", start=0).withColumn("part", F.expr(f"part div {size}"))
-        numbered.write.partitionBy("part").parquet(folder)
-        for part in range(n_parts):
-            yield spark.read.schema(stored.schema).parquet(f"{folder}/part={part}").repartition(min(cores(spark), size))
-
 
 def deal(frame: DataFrame, n_shares: int, *keys: str) -> list[DataFrame]:
     """Cut `frame` by a hash of `keys` into shares of about equal size that together hold every row once."""

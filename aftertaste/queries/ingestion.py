@@ -52,7 +52,7 @@ def publish_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, workspace = Catalog(spark, data_dir), Workspace.scratch(spark)
     together(
         spark,
-        lambda: workspace.publish_protected_words(inputs["word_lists"]),
+        lambda: workspace.publish_words(inputs["word_lists"]),
         lambda: workspace["phrase_rules"].replace(inputs["phrase_rules"]),
     )
     return workspace.published_entries()

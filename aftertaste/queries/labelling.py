@@ -1,15 +1,16 @@
 """From annotators' answers and human decisions to training labels."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftertaste.jobs import ingestion, labelling
+from aftertaste.jobs import drill, ingestion, labelling
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import labels, votes
 from aftertaste.operators.annotate import ClientPanel, LogPanel, Panel, replay_with_retry
-from aftertaste.operators.clients import Pacing
+from aftertaste.operators.clients import CALLS_PER_SAVE, Annotator, Pacing
 from aftertaste.operators.labels import ANNOTATORS
 from aftertaste.operators.offline_annotators import offline_annotators
 from aftertaste.plans.shares import deal
@@ -70,6 +71,18 @@ def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.label_reviews(inputs["reviews"], _log_panel(inputs), Workspace.scratch(spark))
 
 
+def label_with_crash_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    registry: Mapping[str, Annotator] | None = None,
+    calls_per_save: int = CALLS_PER_SAVE,
+) -> DataFrame:
+    """Label the train reviews through a crash, and count the calls that had to be paid for twice."""
+    inputs = Catalog(spark, data_dir)
+    registry = registry or offline_annotators(inputs["sentiment_lexicon"])
+    return drill.rehearse_crash(inputs["reviews"], registry, Workspace.scratch(spark), calls_per_save)
+
+
 def relabel_after_delivery(spark: SparkSession, data_dir: str, panel: Panel | None = None) -> DataFrame:
     """Rate the stored reviews, merge the delivered files, and ask again only where the current text has no rating."""
     inputs, workspace = Catalog(spark, data_dir), Workspace.scratch(spark)
@@ -79,7 +92,6 @@ def relabel_after_delivery(spark: SparkSession, data_dir: str, panel: Panel | No
     merged = ingestion.merge_delivery(inputs["review_lines"], workspace).select("doc_id", "merge_action")
     rated = labelling.label_stored_reviews(panel, workspace, passes_per_run=1)
 
-    columns = [F.col(votes.rating_column(name)).alias(name) for name in panel.names]
     calls = workspace["votes"].read().groupBy(*votes.PAIR).agg(F.count("*").cast("int").alias("n_calls"))
     origin = (
         F.when(F.col("merge_action") == "inserted", "new")
@@ -87,7 +99,7 @@ def relabel_after_delivery(spark: SparkSession, data_dir: str, panel: Panel | No
         .when(F.col("n_calls") > 1, "retried")
         .otherwise("saved")
     )
-    ratings = rated.unpivot("doc_id", columns, "annotator", "rating").join(merged, "doc_id").join(calls, votes.PAIR)
+    ratings = votes.as_votes(rated, panel.names).join(merged, "doc_id").join(calls, votes.PAIR)
     return ratings.select(*votes.PAIR, "rating", origin.alias("origin"), "n_calls")
 
 

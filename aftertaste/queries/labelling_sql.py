@@ -136,3 +136,9 @@ LABEL_FUNNEL = statement(
            count(*) AS n_reviews, count(*) / sum(count(*)) OVER () AS share
     FROM rated GROUP BY agreement_score, outcome""",
 )
+
+UNINTERRUPTED_RATINGS = statement(
+    "sent AS (SELECT doc_id, rtrim(text, ';') AS text FROM reviews WHERE split = 'train')",
+    _offline_answers("sent"),
+    "SELECT doc_id, annotator, rating FROM answers",
+)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from aftertaste.ml.classifiers import PRACTICAL_MODEL, predicted, recipes
 from aftertaste.ml.store import load_classifier, save_classifier
 from aftertaste.ml.validation import holdout_predict
 from aftertaste.operators import encoder
-from aftertaste.operators.encoder import SentenceEncoder, SequenceModel
-from aftertaste.operators.labels import class_sizes, is_labelled, majority_class
+from aftertaste.operators.encoder import SentenceEncoder, SequenceModel, SequenceTokenizer
+from aftertaste.operators.labels import class_sizes, is_labelled, labelled, majority_class
 from aftertaste.operators.resources import Resources
 from aftertaste.plans.scratch import scratch_folder
 from aftertaste.sources.catalog import Catalog
@@ -69,7 +70,7 @@ def supplied_encoder_lr(
     extracted = classifiers.extract(inputs.texts().select("doc_id", "text", "target"), recipe)
     (fitted,) = classifiers.fit(extracted, recipe)
     save_classifier(spark, fitted, folder)
-    loaded, before = load_classifier(spark, folder, trust_encoder=True), F.col(fitted.name).alias("probability_before")
+    loaded, before = load_classifier(spark, folder, trust_supplied=True), F.col(fitted.name).alias("probability_before")
     both = loaded.transform(classifiers.predict(extracted, [fitted]).select("doc_id", "text", "target", before))
     n_features = F.lit(loaded.n_features).alias("n_features")
     return both.select("doc_id", "target", n_features, "probability_before", "probability", "prediction")
@@ -81,7 +82,9 @@ def batch_predict(
     """Run a sequence model over every review in batches; by default one that adds up the encoder's vectors."""
     inputs = Catalog(spark, data_dir)
     encoded = encoder.encode_sequences(inputs.texts(), Resources(inputs).token_ids)
-    scored = encoder.batch_predict(encoded, load_model or encoder.vector_sum_model(inputs["encoder_vocab"]), batch_size)
+    if load_model is None:
+        load_model = encoder.shipped(spark, cloudpickle.dumps(encoder.vector_sum_model(inputs["encoder_vocab"])))
+    scored = encoder.batch_predict(encoded, load_model, batch_size)
     return scored.select("doc_id", *(F.col("logits")[label].alias(f"logit_{label}") for label in (0, 1)), "prediction")
 
 
@@ -115,8 +118,34 @@ def score_from_workspace(spark: SparkSession, data_dir: str, folder: str | None
     """Train into a workspace, then score the delivered files in a second run that gets only its folder."""
     inputs, folder = Catalog(spark, data_dir), folder or Workspace.scratch(spark).folder
     modelling.train_models(inputs.texts(), recipes(Resources(inputs)), Workspace(spark, folder))
-    lines = archive_lines(inputs["review_lines"], f"{scratch_folder(spark, 'delivery')}/files")
-    return modelling.score_delivery(lines, Workspace(spark, folder))
+    return modelling.score_delivery(_delivered(inputs), Workspace(spark, folder)).drop("probabilities")
+
+
+def score_with_supplied_models(
+    spark: SparkSession,
+    data_dir: str,
+    sentence_encoder: SentenceEncoder | None = None,
+    sequence_model: SequenceModel | None = None,
+    tokenizer: SequenceTokenizer | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Save a practical model on a supplied encoder and a ready-made best model, then score the delivered files.
+
+    The second run gets only the folder and the consent to load supplied code. What is not supplied here is made from
+    the encoder's vocabulary.
+    """
+    inputs, folder = Catalog(spark, data_dir), folder or Workspace.scratch(spark).folder
+    resources, vocabulary = Resources(inputs), inputs["encoder_vocab"]
+    recipe = [classifiers.encoder_recipe(resources, sentence_encoder or encoder.folding_encoder(vocabulary))]
+    practical = classifiers.fit(classifiers.extract(labelled(inputs.texts()), recipe), recipe)
+    model = sequence_model or encoder.vector_sum_model(vocabulary)
+    best = classifiers.sequence_classifier(model, tokenizer or resources)
+    modelling.save_models([*practical, best], Workspace(spark, folder))
+
+    scored = modelling.score_delivery(_delivered(inputs), Workspace(spark, folder), trust_supplied=True)
+    probability = F.col("probabilities")[PRACTICAL_MODEL].alias("probability")
+    predictions = (F.col(name).alias(label) for label, name in modelling.RECOMMENDED.items())
+    return scored.select("file_name", "doc_id", "text", probability, *predictions)
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +153,10 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.run_end_to_end(spark, data_dir, Workspace.scratch(spark).folder)
 
 
+def _delivered(inputs: Catalog) -> DataFrame:
+    return archive_lines(inputs["review_lines"], f"{scratch_folder(inputs.spark, 'delivery')}/files")
+
+
 def _extract(inputs: Catalog, name: str) -> tuple[DataFrame, list[classifiers.Classifier]]:
     recipe = recipes(Resources(inputs), [name])
     return classifiers.extract(inputs.texts().select("doc_id", "text", "target"), recipe), recipe

@@ -7,7 +7,7 @@ from aftertaste.functions.text import lowered, words, words_and_bangs
 from aftertaste.jobs import preparation
 from aftertaste.jobs.workspace import Workspace
 from aftertaste.operators import normalize
-from aftertaste.operators.features import with_sentiment
+from aftertaste.operators.features import TEXT_MEASURES, with_sentiment
 from aftertaste.operators.labels import labelled
 from aftertaste.operators.resources import Resources
 from aftertaste.plans.together import map_together
@@ -90,3 +90,11 @@ def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     resources = Resources(inputs).prepare("emoji", "phrase_rules", "lexicon")
     preparation.preprocess_reviews(labelled(inputs.texts()), resources, workspace)
     return preparation.enrich_reviews(resources, workspace).drop("text", "light_text")
+
+
+def adapt_to_corpus(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Learn the whitelist, preprocess with it, mine phrase rules from the result, and enrich with those."""
+    workspace = Workspace(spark, folder) if folder else Workspace.scratch(spark)
+    adapted = preparation.adapt_to_corpus(Catalog(spark, data_dir), workspace)
+    flags, texts = ["has_number", "has_rating_number"], ["final_text", "final_text_enriched"]
+    return adapted.select("doc_id", "target", *flags, *texts, *TEXT_MEASURES)

@@ -15,6 +15,8 @@ from aftertaste.queries.common_sql import (
     statement,
     words,
 )
+from aftertaste.queries.phrases_sql import MINED_RULES
+from aftertaste.queries.spelling_sql import JUDGED_CORRECTIONS
 
 TEXT_FLAGS = statement(FLAGS, "SELECT * FROM flags")
 
@@ -97,3 +99,14 @@ ENRICHED_REVIEWS = statement(
     FROM (SELECT *, {merged("final_text")} AS final_text_enriched FROM normalized WHERE target IN (0, 1))
     JOIN flags USING (doc_id) JOIN sentiments USING (doc_id)""",
 )
+
+# Each step gives a table a new meaning for all that is nested inside it.
+ADAPTED_REVIEWS = f"""
+    WITH reviews AS (FROM reviews WHERE target IN (0, 1)) FROM (
+      WITH word_lists AS MATERIALIZED (
+        SELECT word, if(kind = 'extra_stopword', 'stopword', kind) AS kind FROM word_lists WHERE kind <> 'whitelist'
+        UNION SELECT word, 'whitelist' FROM ({JUDGED_CORRECTIONS}) WHERE verdict = 1) FROM (
+        WITH phrase_rules AS MATERIALIZED ({MINED_RULES})
+        SELECT doc_id, target, has_number, has_rating_number, final_text, final_text_enriched, text_length, n_tokens,
+               sentiment
+        FROM ({ENRICHED_REVIEWS}) JOIN (SELECT doc_id, final_text FROM ({PREPROCESSED_REVIEWS})) USING (doc_id)))"""

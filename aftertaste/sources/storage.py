@@ -26,6 +26,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI with its scheme and authority, which means the same outside Hadoop."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it is there."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def make_temporary(spark: SparkSession, parent: str, name: str) -> str:
     """Create the folder `name`, which must be new, and have it removed when the application ends."""
     path = f"{parent}/{name}"

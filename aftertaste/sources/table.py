@@ -83,7 +83,10 @@ class Table:
         """Merge only where that doubles the oldest write, so that rewrites grow with the logarithm of the table."""
         *newer, oldest = (storage.stored_bytes(self.spark, path) for path in latest)
         if sum(newer) >= oldest:
-            self._versions.write_merged(self._scan(latest).hint("rebalance").write.format("parquet"), latest[-1])
+            self._write_merged(latest)
+
+    def _write_merged(self, latest: list[str]) -> None:
+        self._versions.write_merged(self._scan(latest).hint("rebalance").write.format("parquet"), latest[-1])
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         typed = [f"cast(`{field.name}` as {field.dataType.simpleString()}) as `{field.name}`" for field in self._fields]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from aftertaste.sources import storage
 
-_SUBFOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes|merged)(?:-(?P<tag>.+))?")
+_SUBFOLDER = re.compile(r"(?P<number>\d{10})-(?P<kind>snapshot|changes|merged|journal)(?:-(?P<tag>.+))?")
 
 
 class Versions:
@@ -46,6 +46,21 @@ class Versions:
                 covered_from = _first_number(version)
         return [], changes
 
+    def start_journal(self) -> str:
+        """Make a subfolder for tasks to save into while the next version is computed, and return its path."""
+        path = f"{self._folder}/{self.next_number():010d}-journal"
+        storage.touch(self._spark, f"{path}/_STARTED")
+        return path
+
+    def open_journal(self) -> str | None:
+        """The path of the latest journal, unless a complete version has followed it."""
+        for version in reversed(self._all()):
+            if version["kind"] == "journal":
+                return f"{self._folder}/{version[0]}"
+            if self._is_complete(version):
+                break
+        return None
+
     def has(self, tag: str) -> bool:
         tagged = (version for version in self._all() if version["kind"] != "merged" and version["tag"] == tag)
         return any(map(self._is_complete, tagged))

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aftertaste.sources.catalog import SCHEMAS
+from aftertaste.sources.csv_files import current_csv
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -45,6 +48,15 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
+def exported(spark, folder) -> list[dict]:
+    """The rows of a CSV folder, read by something other than Spark."""
+    rows = []
+    for file in Path(current_csv(spark, str(folder))).glob("*.csv"):
+        with file.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """Compare as multisets, allowing for rounding in floating-point values."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_exact_part)

@@ -1,9 +1,7 @@
 """Training, evaluation, export and the whole run."""
 
-import csv
 import shutil
 import sys
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,18 +16,8 @@ from aftertaste.operators.labels import ANNOTATORS, class_sizes
 from aftertaste.operators.resources import Resources
 from aftertaste.queries.labelling_sql import LABELLED_REVIEWS
 from aftertaste.sources.catalog import Catalog
-from aftertaste.sources.csv_files import current_csv
 from tests.optimum import macro_f1
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
-
-
-def exported(spark, folder) -> list[dict]:
-    """The rows of a CSV folder, read by something other than Spark."""
-    rows = []
-    for file in Path(current_csv(spark, str(folder))).glob("*.csv"):
-        with file.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
-    return rows
+from tests.support import assert_matches_sql, assert_same_rows, exported, rows_of
 
 
 def short_recipes(inputs: Catalog):

@@ -26,18 +26,18 @@ def day(number: int) -> datetime:
 
 
 class WatchedPanel:
-    """Notes the requests that a panel gets, and stops the run after `patience` instalments."""
+    """Notes the requests that a panel gets, and stops the run after `patience` passes."""
 
     def __init__(self, panel, patience: int = 1000):
         self.names, self.requests = panel.names, []
         self._panel, self._patience = panel, patience
 
-    def ask(self, requests):
+    def ask(self, requests, journal):
         if self._patience == 0:
             raise InterruptedError
         self._patience -= 1
         self.requests += rows_of(requests.select("doc_id", "annotator", "pass_no"))
-        return self._panel.ask(requests)
+        return self._panel.ask(requests, journal)
 
 
 def test_an_unregistered_annotator_is_rejected_before_any_call():
@@ -102,7 +102,7 @@ def test_every_pass_is_made_and_saved(spark, tmp_path):
     silent = WatchedPanel(LogPanel(table(spark, "annotator_calls", []), ["alpha"], labelling.MAX_PASSES))
     labelling.label_reviews(table(spark, "reviews", [(1, "good", "train")]), silent, Workspace(spark, str(tmp_path)))
     assert silent.requests == [(1, "alpha", number) for number in range(1, 11)]
-    assert len(list((tmp_path / "votes").iterdir())) == 10
+    assert len(list((tmp_path / "votes").glob("*-changes/_SUCCESS"))) == 10
 
 
 def test_a_judge_is_asked_only_what_is_still_open(spark, tmp_path):
@@ -120,12 +120,21 @@ def test_a_judge_is_asked_only_what_is_still_open(spark, tmp_path):
         judging.consult_judge(questions, {}, "nobody", workspace)
     for down_for in ("psata", "", ""):
         registry = {"judge": Annotator(lambda: lambda request: answer(request, down_for))}
-        judging.consult_judge(questions, registry, "judge", workspace, Pacing(attempts=1), requests_per_save=2)
+        judging.consult_judge(questions, registry, "judge", workspace, Pacing(attempts=1, calls_per_save=2))
         history.append((n_calls.value, workspace["whitelist"].read().count()))
     assert history == [(3, 1), (4, 2), (4, 2)]
     assert_same_rows(workspace["phrase_candidates"].read(), [("pesto psata", 1, None, 1)])
 
 
+def test_a_word_is_judged_again_once_its_review_is_edited(spark, tmp_path):
+    resources = Resources(Catalog(spark, spelling_terms=table(spark, "spelling_terms", [("pasta", 5)])))
+    registry = {"judge": Annotator(lambda: lambda request: str(int("basil" in request["prompt"])))}
+    for second in ("basil pesto", "overcooked pesto"):
+        questions = judging.questions_about(texts(spark, "basil pesto", second), resources)
+        judged = judging.consult_judge(questions, registry, "judge", Workspace(spark, str(tmp_path)))
+    assert_same_rows(judged.where("kind = 'word'").select("doc_id", "verdict", "answered_in"), [(0, 1, 1), (1, 0, 2)])
+
+
 def test_stored_replies_cost_no_further_calls_and_a_new_annotator_fills_its_own_column(spark, tmp_path):
     n_calls = spark.sparkContext.accumulator(0)
 
@@ -143,14 +152,15 @@ def test_stored_replies_cost_no_further_calls_and_a_new_annotator_fills_its_own_
     assert n_calls.value == 4
 
 
-def test_a_run_stopped_within_a_pass_resumes_without_asking_twice(spark, tmp_path, awkward_dir):
+def test_a_run_stopped_between_passes_resumes_without_asking_twice(spark, tmp_path, awkward_dir):
     inputs, workspace = Catalog(spark, awkward_dir), Workspace(spark, str(tmp_path))
     log = LogPanel(inputs.calls(), labels.ANNOTATORS, labelling.MAX_PASSES)
     stopped, resumed, idle = WatchedPanel(log, patience=3), WatchedPanel(log), WatchedPanel(log)
     with pytest.raises(InterruptedError):
-        labelling.label_reviews(inputs["reviews"], stopped, workspace, requests_per_save=300)
+        labelling.label_reviews(inputs["reviews"], stopped, workspace)
     assert_matches_sql(labelling.label_reviews(inputs["reviews"], resumed, workspace), LABELLED_REVIEWS, awkward_dir)
-    assert len(stopped.requests) == 900 and not set(stopped.requests) & set(resumed.requests)
+    assert {request[2] for request in stopped.requests} == {1, 2, 3}
+    assert resumed.requests and not set(stopped.requests) & set(resumed.requests)
     labelling.label_reviews(inputs["reviews"], idle, workspace)
     assert not idle.requests
 

@@ -97,7 +97,7 @@ def test_a_saved_encoder_is_loaded_only_on_trust(spark, small_dir, tmp_path):
     recipe = [classifiers.encoder_recipe(Resources(inputs), lambda batch: np.ones((len(batch), 2)))]
     (fitted,) = classifiers.fit(classifiers.extract(inputs["reviews"], recipe), recipe)
     save_classifier(spark, fitted, str(tmp_path))
-    assert load_classifier(spark, str(tmp_path), trust_encoder=True).n_features == 7
+    assert load_classifier(spark, str(tmp_path), trust_supplied=True).n_features == 7
     with pytest.raises(PermissionError):
         load_classifier(spark, str(tmp_path))
 

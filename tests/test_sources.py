@@ -120,8 +120,8 @@ def test_resources_start_empty_and_are_replaced(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path / "out"))
     assert workspace.published_entries().count() == 0
     assert Catalog(spark, str(tmp_path))["phrase_rules"].columns == ["pass_no", "ord", "phrase", "replacement"]
-    workspace.publish_protected_words(table(spark, "word_lists", [("old", "whitelist")]))
-    workspace.publish_protected_words(table(spark, "word_lists", [("new", "blocklist"), ("a", "stopword")]))
+    workspace.publish_words(table(spark, "word_lists", [("old", "whitelist")]))
+    workspace.publish_words(table(spark, "word_lists", [("new", "blocklist"), ("a", "stopword")]))
     assert_same_rows(workspace.published_entries(), [("blocklist", 1, "new", None)])
     inputs = Catalog(spark, word_lists=table(spark, "word_lists", [("own", "blocklist"), ("the", "stopword")]))
     assert_same_rows(workspace.with_published(inputs)["word_lists"], [("new", "blocklist"), ("the", "stopword")])
