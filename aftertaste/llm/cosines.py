@@ -1,24 +1,30 @@
-"""Cosines in double precision, and the exact search of some vectors among all others in tiles of bounded size."""
+"""Cosines in double precision, and exact searches: of a set of queries in blocks, or of all vectors in tiles."""
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.llm.components import star_edges
-from aftertaste.llm.frames import map_groups
+from aftertaste.llm.frames import map_groups, settle
 from aftertaste.plans.batches import as_matrix
+from aftertaste.plans.shares import deal, union_all
 
 # What a tile reports of a node: the smallest id that it reaches there, and the links that this tile answers for.
 LINKED = "node long, root long, n_links long"
 
-# A tile holds about this many queries and as many of the vectors that they are looked for among.
+# About this many components of queries are broadcast at a time.
+QUERY_BLOCK_NUMBERS = 1 << 22
+# A tile holds two parts of about this many vectors.
 TILE_SIDE = 2048
 
+_COSINES_AT_ONCE = 1 << 21
+
 
 def scaled(vectors: pa.Array) -> np.ndarray:
     """The vectors in double precision, scaled by powers of two so that no square overflows and no digit changes."""
@@ -31,32 +37,74 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def exact_links(queries: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """`LINKED` rows that count every link of the `queries` among the `points`, and connect all their ends.
+def as_linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
+    """The `LINKED` columns of a tile that is sorted by `node`, for the given pairs of its rows."""
+    ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
+    n_links = np.bincount(left, n_copies[right], len(ids)) + np.bincount(right, n_copies[left], len(ids))
+    stars, roots = star_edges(left, right), ids.copy()
+    roots[stars["node"].to_numpy()] = ids[stars["root"].to_numpy()]
+    return {"node": ids, "root": roots, "n_links": n_links.astype(np.int64)}
+
+
+def count_links(queries: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """The true `n_links` of each query that has any among `points`, a settled table of `node`, `n_copies`, `vector`.
 
-    Both are settled tables of `node`, `n_copies` and `vector`. Each block of queries meets each block of points once.
+    The points are never shuffled. They are read once for each block of queries.
     """
-    n_blocks = [max(math.ceil(side.count() / TILE_SIDE), 1) for side in (queries, points)]
+    queries, counts = settle(queries.select("node", "vector")), []
+    n_numbers = queries.agg(F.sum(F.size("vector"))).first()[0] or 0
+    for block in deal(queries, math.ceil(n_numbers / QUERY_BLOCK_NUMBERS), "node"):
+        shared = points.sparkSession.sparkContext.broadcast(block.toArrow().combine_chunks().to_batches())
+        found = points.mapInArrow(partial(_count, shared=shared, threshold=threshold), "node long, n_links long")
+        counts.append(settle(found.groupBy("node").agg(F.sum("n_links").alias("n_links"))))
+        shared.unpersist()
+    return union_all(counts)
+
+
+def all_links(points: DataFrame, threshold: float) -> DataFrame:
+    """`LINKED` rows for every link among the `points`. Their parts meet two by two, so the work is quadratic."""
+    n_parts = max(math.ceil(points.count() / TILE_SIDE), 1)
+    tiles = (
+        points.select("node", "n_copies", "vector", F.pmod(F.xxhash64("node"), F.lit(n_parts)).alias("part"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"), "width": F.size("vector")})
+    )
+    return map_groups(tiles, ["low", "high", "width"], partial(_compare, threshold=threshold), LINKED)
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    lengths = batch["vector"].value_lengths().to_numpy()
+    return ((length, batch.filter(lengths == length)) for length in np.unique(lengths))
+
+
+def _with_norms(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    matrix = scaled(rows["vector"])
+    return matrix, np.linalg.norm(matrix, axis=1)
+
+
+def _cosines(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return left[0] @ right[0].T / np.outer(left[1], right[1])
 
-    def seated(rows: DataFrame, side: int) -> DataFrame:
-        own = F.pmod(F.xxhash64("node"), F.lit(n_blocks[side])).alias(f"block_{side}")
-        every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[1 - side] - 1))).alias(f"block_{1 - side}")
-        return rows.select("node", "n_copies", "vector", F.lit(side == 0).alias("is_query"), own, every)
 
-    tiles = seated(queries, 0).unionByName(seated(points, 1)).withColumn("width", F.size("vector"))
-    return map_groups(tiles, ["block_0", "block_1", "width"], partial(_compare, threshold=threshold), LINKED)
+def _count(batches: Iterable[pa.RecordBatch], shared: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
+    alike = (group for batch in shared.value for group in _by_length(batch))
+    queries = {n: (rows["node"].to_numpy(), _with_norms(rows), np.zeros(len(rows), np.int64)) for n, rows in alike}
+    for length, rows in (group for batch in batches for group in _by_length(batch) if group[0] in queries):
+        ids, vectors, n_links = queries[length]
+        step = math.ceil(_COSINES_AT_ONCE / len(ids))
+        for some in (rows[first : first + step] for first in range(0, len(rows), step)):
+            own, others = np.nonzero(_cosines(vectors, _with_norms(some)) >= threshold)
+            np.add.at(n_links, own, some["n_copies"].to_numpy()[others] * (ids[own] != some["node"].to_numpy()[others]))
+    for ids, _, n_links in queries.values():
+        yield pa.record_batch({"node": ids, "n_links": n_links}).filter(n_links > 0)
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-    (query_ids, point_ids), left = (side["node"].to_numpy() for side in sides), np.empty(0, np.int64)
-    right = left
-    if all(map(len, sides)):
-        queries, points = (scaled(side["vector"]) for side in sides)
-        cosines = queries @ points.T
-        cosines /= np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(points, axis=1))
-        left, right = np.nonzero((cosines >= threshold) & (query_ids[:, None] != point_ids))
-    n_links = np.bincount(left, sides[1]["n_copies"].to_numpy()[right], len(query_ids)).astype(np.int64)
-    counts = pa.record_batch({"node": query_ids, "root": query_ids, "n_links": n_links}).filter(n_links > 0)
-    edges = star_edges(query_ids[left], point_ids[right])
-    return pa.concat_batches([counts, edges.append_column("n_links", np.zeros(len(edges), np.int64))])
+    tile = tile.sort_by("node")
+    low, high = (np.flatnonzero(tile["part"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
+    if not (len(low) and len(high)):
+        return tile[:0]
+    linked = _cosines(_with_norms(tile.take(low)), _with_norms(tile.take(high))) >= threshold
+    left, right = np.nonzero(np.triu(linked, 1) if tile["low"][0] == tile["high"][0] else linked)
+    columns = as_linked(tile, low[left], high[right])
+    return pa.record_batch(columns).filter(columns["n_links"] > 0)

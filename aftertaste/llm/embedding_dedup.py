@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from aftertaste.llm.arrays import bounds_of, cut, flat, ranges
 from aftertaste.llm.byte_codes import decode, doubtful_range, encode
 from aftertaste.llm.clusters import Clusters, split_oversized
-from aftertaste.llm.components import connected_components, star_edges
-from aftertaste.llm.cosines import LINKED, exact_links, scaled, unit_vectors
+from aftertaste.llm.components import connected_components
+from aftertaste.llm.cosines import LINKED, all_links, as_linked, count_links, scaled, unit_vectors
 from aftertaste.llm.frames import join_counted, map_groups, settle
 from aftertaste.llm.proximity_graph import medoid, pair_dots, range_search, robust_prune
 from aftertaste.plans.batches import as_lists
@@ -121,13 +121,12 @@ def _sample(points: DataFrame, n_points: int, size: int) -> np.ndarray:
 
 
 def _links_per_node(found: DataFrame) -> DataFrame:
-    return found.where("n_links > 0").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
 def _audited_search(points: DataFrame, threshold: float, search: GraphSearch) -> tuple[DataFrame, float | None, int]:
     """What was found, the mean share of an audited vector's links that is among it, and the number of those links."""
-    truth = _links_per_node(exact_links(points.where("audited"), points, threshold))
-    truth = settle(truth.withColumnRenamed("n_links", "n_true"))
+    truth = count_links(points.where("audited"), points, threshold).withColumnRenamed("n_links", "n_true")
     n_true = truth.agg(F.sum("n_true")).first()[0] or 0
 
     def recall_of(found: DataFrame) -> float | None:
@@ -140,7 +139,7 @@ def _audited_search(points: DataFrame, threshold: float, search: GraphSearch) ->
             return found, recall, n_true
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     log.warning("The widest search reached a recall of only %.3f, so all vectors are searched exactly", recall)
-    found = settle(exact_links(points, points, threshold))
+    found = settle(all_links(points, threshold))
     return found, recall_of(found), n_true
 
 
@@ -239,7 +238,7 @@ def _search(tile: pa.RecordBatch, threshold: float, beam: int) -> pa.RecordBatch
 
     proven = pair_dots(units, left, right) > certain
     partners = _as_bits(left[~proven], right[~proven], len(tile))
-    columns = _linked(tile, left[proven], right[proven]) | {name: tile[name] for name in _TILE} | {"partners": partners}
+    columns = as_linked(tile, left[proven], right[proven]) | {key: tile[key] for key in _TILE} | {"partners": partners}
     return pa.record_batch(columns).filter(pc.or_(columns["n_links"] > 0, partners.is_valid()))
 
 
@@ -259,14 +258,5 @@ def _verify(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     exact = scaled(tile["vector"])
     norms = np.linalg.norm(exact, axis=1)
     verified = pair_dots(exact, left, right) / (norms[left] * norms[right]) >= threshold
-    linked = _linked(tile, left[verified], right[verified])
+    linked = as_linked(tile, left[verified], right[verified])
     return pa.record_batch(linked).filter(linked["n_links"] > 0)
-
-
-def _linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
-    """For each row, its links in the given pairs of rows and the smallest id that they lead to."""
-    ids, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-    n_links = np.bincount(left, n_copies[right], len(ids)) + np.bincount(right, n_copies[left], len(ids))
-    stars, roots = star_edges(left, right), ids.copy()
-    roots[stars["node"].to_numpy()] = ids[stars["root"].to_numpy()]
-    return {"node": ids, "root": roots, "n_links": n_links.astype(np.int64)}

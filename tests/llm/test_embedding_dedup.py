@@ -86,6 +86,7 @@ def test_searches_from_the_medoids_find_pairs_and_a_crowd_in_split_clusters(spar
 
 def test_a_search_that_misses_its_target_gives_way_to_an_exact_one(spark, few_hot_keys, monkeypatch, caplog):
     monkeypatch.setattr(cosines, "TILE_SIDE", 700)
+    monkeypatch.setattr(cosines, "QUERY_BLOCK_NUMBERS", 3000)
     vectors = planted()
     feeble = GraphSearch(shard_size=32, overlap=1, degree=1, beam=1, audit_every=10, max_widenings=0)
     found = similar_embeddings(as_table(spark, vectors), search=feeble)
