@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.sources import storage
-from aftertaste.sources.journal import SEAL, Journal, read_saves
+from aftertaste.sources.journal import SEAL, Journal, is_reachable, read_saves
 from aftertaste.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -42,11 +42,14 @@ class AnswerStore(Table):
         stored, journal = super().read(), self._versions.open_journal()
         return stored.unionByName(self._answers_in(journal)) if journal else stored
 
-    def record(self, ask: Callable[[Journal], DataFrame], n_requests: int) -> DataFrame:
+    def record(self, ask: Callable[[Journal | None], DataFrame], n_requests: int) -> DataFrame:
         """Store the answers of `ask`, which gets a new journal for its tasks to save into. Returns them as stored."""
         self.recover()
-        folder = storage.qualified(self.spark, self._versions.start_journal())
-        return super().add(ask(Journal(folder, self._question, n_requests)))
+        uri = storage.qualified(self.spark, self._versions.start_journal())
+        if not is_reachable(uri):
+            log.warning("PyArrow cannot open %s, so these answers are saved only once all have come", uri)
+            return super().add(ask(None))
+        return super().add(ask(Journal(uri, self._question, n_requests)))
 
     def add(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         self.recover()

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class SaveLog:
     """The running task's saves under `uri`, in the subfolder of its share."""
 
     def __init__(self, uri: str):
-        self.files, self.root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        self.files, self.root = _locate(uri)
         self._share = TaskContext.get().partitionId()
         self._folder, self._name = f"{self.root}/{self._share:06d}", uuid.uuid4().hex
         self._n_saves, self._synced = 0, time.monotonic()
@@ -125,6 +125,15 @@ class Diary:
             raise JournalSealed(f"Another run has taken over from {self._log.root}")
 
 
+def is_reachable(uri: str) -> bool:
+    """Whether tasks can write there by themselves. Hadoop knows file systems that PyArrow does not."""
+    try:
+        _locate(uri)
+    except (ArrowException, OSError):
+        return False
+    return True
+
+
 def read_saves(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The whole saves in `folder`: each one's `share`, whether it was its `last`, and its `rows` of `schema`."""
     lines = spark.read.text(folder, recursiveFileLookup=True)
@@ -133,5 +142,9 @@ def read_saves(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return whole.select(F.inline(F.array(F.from_json(body, f"share int, last boolean, rows array<struct<{schema}>>"))))
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _checksum(body: bytes) -> bytes:
     return b"%0*d" % (_CHECKSUM_DIGITS, zlib.crc32(body))

@@ -20,7 +20,7 @@ from aftertaste.operators.clients import Annotator, Caller, Pacing
 from aftertaste.operators.labels import ANNOTATORS
 from aftertaste.queries.labelling import label_with_crash_recovery
 from aftertaste.queries.labelling_sql import LABELLED_REVIEWS, UNINTERRUPTED_RATINGS
-from aftertaste.sources import journal
+from aftertaste.sources import journal, storage
 from aftertaste.sources.catalog import Catalog
 from aftertaste.sources.journal import SEAL, Journal, JournalSealed, read_saves
 from aftertaste.sources.versions import Versions
@@ -122,6 +122,14 @@ def test_after_hundreds_of_saves_a_reader_opens_one_file_and_a_stopped_compactio
     assert len(store.read().inputFiles()) == 1
 
 
+def test_on_a_file_system_that_only_hadoop_knows_each_pass_is_saved_whole(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(storage, "qualified", lambda _, path: f"elsewhere://{path}")
+    panel = ClientPanel({"keen": Annotator(lambda: lambda request: "1")}, ["keen"])
+    reviews, workspace = table(spark, "reviews", [(1, "good", "train")]), Workspace(spark, str(tmp_path))
+    assert_same_rows(labelling.label_reviews(reviews, panel, workspace), [(1, "good", 1)])
+    assert "saved only once all have come" in caplog.text and not save_sizes(tmp_path)
+
+
 @pytest.mark.parametrize("calls_per_save", [5, 1])
 def test_a_crash_wastes_a_few_calls_per_caller_and_changes_no_rating(spark, awkward_dir, calls_per_save):
     rows = label_with_crash_recovery(spark, awkward_dir, calls_per_save=calls_per_save).collect()
