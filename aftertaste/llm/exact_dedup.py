@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aftertaste.llm.frames import keep_rows, settle, text_hash, whole_text
+from aftertaste.llm.frames import drop_rows, join_counted, settle, text_hash, whole_text
 
 # A splitter holds this much of a text, so that the sample of splitters stays small however long the texts are.
 SPLITTER_BYTES = 48
@@ -27,7 +27,8 @@ def exact_copies(
 
     Returns one row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_hash`, and the SHA-256 `digest`
     of the normalised text. Null text is empty. Exactly one row of a group is kept, even if rows are repeated, and a
-    row without an id only if no other has one. Other columns are ignored, and no rows give no rows.
+    row without an id only if no other has one. Very long texts are compared to their last byte. Other columns are
+    ignored, and no rows give no rows.
 
     Splitters are sampled from the leading bytes, with ties broken by digest and then by id. So neither a common
     opening nor a huge group of copies fills one range. Runs that a splitter cuts are compared and joined afterwards.
@@ -58,7 +59,7 @@ def exact_copies(
         .select(*_CARRIED, F.coalesce("whole_run", "run").alias("run"))
     )
     groups = rows.groupBy("run").agg(F.min_by("doc_id", "serial").alias("first_id"), F.count("*").alias("size"))
-    return rows.join(settle(groups.where("size > 1")), "run", "left").select(
+    return join_counted(rows, settle(groups.where("size > 1")), "run", "size", spread_by=["serial"]).select(
         "doc_id",
         F.coalesce("first_id", "doc_id").alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -70,7 +71,8 @@ def exact_copies(
 
 def drop_exact_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows that `exact_copies` keeps, with all their columns."""
-    return keep_rows(documents, exact_copies(documents, doc_id=doc_id, text=text).where("kept"), doc_id, text)
+    by_row = exact_copies(documents, doc_id=doc_id, text=text).groupBy("doc_id", "text_hash")
+    return drop_rows(documents, by_row.agg(F.bool_or("kept").alias("kept")).where("NOT kept"), doc_id, text)
 
 
 def _mark_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import run_starts
+from aftertaste.plans.joins import SideTable
 from aftertaste.plans.scratch import checkpoint
 
 # What `settle` runs with, where the session has not chosen otherwise.
@@ -57,12 +59,24 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, spread
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_other")[name].alias(name) for name in values))
 
 
-def keep_rows(documents: DataFrame, kept: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row of `documents` for each `doc_id` and `text_hash` in `kept`. Null ids match each other."""
-    key = F.struct(F.col(doc_id).cast("long").alias("doc_id"), text_hash(text).alias("text_hash"))
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    wanted = kept.select(F.struct("doc_id", "text_hash").alias("key"))
-    return rows.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+def sift(rows: DataFrame, keys: SideTable, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """The rows that have, or do not have, one of the `keys`. While those are few, no row is shuffled."""
+    return rows.join(F.broadcast(keys.rows) if keys.small else keys.rows, keys.rows.columns, how)
+
+
+def drop_rows(documents: DataFrame, dropped: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """`documents` without each `doc_id` and `text_hash` in `dropped`, and with one row of those that agree in both.
+
+    Null ids match each other. Only the rows of repeated ids are regrouped.
+    """
+    owner = F.struct(F.col(doc_id).cast("long").alias("doc_id"))
+    rows = documents.select(owner.alias("owner"), text_hash(text).alias("text_hash"), F.struct("*").alias("row"))
+    left = sift(rows, SideTable(dropped.select(F.struct("doc_id").alias("owner"), "text_hash")), "left_anti")
+    repeated = SideTable(rows.groupBy("owner").count().where("count > 1").select("owner"))
+    if not repeated.rows.isEmpty():
+        single = sift(left, repeated, "left_semi").dropDuplicates(["owner", "text_hash"])
+        left = sift(left, repeated, "left_anti").unionByName(single)
+    return left.select("row.*")
 
 
 def map_groups(

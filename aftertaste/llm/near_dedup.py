@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import cut, flat
 from aftertaste.llm.components import EDGES, connected_components, star_edges
-from aftertaste.llm.frames import keep_rows, map_groups, settle, text_hash, whole_text
+from aftertaste.llm.frames import drop_rows, map_groups, settle, text_hash, whole_text
 from aftertaste.llm.minhash import SIGNED, SLOT, shingle_set, sign
 
 # A tile holds two parts of a bucket, each of about this many documents or bytes of text at most.
@@ -92,9 +92,11 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, likeness: Likeness = Likeness(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row of each group of `near_duplicates`, with all its columns. Rows without an id stay."""
-    kept = near_duplicates(documents, likeness, doc_id, text).where("kept")
-    return keep_rows(documents, kept, doc_id, text).union(documents.where(F.col(doc_id).isNull()))
+    """One row of each group of `near_duplicates`, with all its columns.
+
+    Rows that take no part stay: those without an id, and further texts under one id. Of repeated rows one stays.
+    """
+    return drop_rows(documents, near_duplicates(documents, likeness, doc_id, text).where("NOT kept"), doc_id, text)
 
 
 def _first_of(rows: DataFrame, key: str) -> DataFrame:

@@ -1,12 +1,11 @@
 import random
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from aftertaste.llm import queries, queries_sql
 from aftertaste.llm.exact_dedup import drop_exact_copies, exact_copies
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql
 from tests.support import assert_same_rows, rows_of
 
 
@@ -23,7 +22,10 @@ def test_groups_are_whole_even_where_splitters_cut_them(spark, many_partitions,
     assert_same_rows(exact_copies(documents(spark, enumerate(texts)), keep).drop("text_hash", "digest"), expected)
 
 
-def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("tiny_broadcasts")
     rows = documents(spark, [(2, "A"), (2, "A"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (5, None), (4, "")])
     kept = drop_exact_copies(rows)
     assert kept.columns == rows.columns
@@ -35,7 +37,5 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_sample_matches_its_sql(spark, medium_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
-        expected = connection.execute(queries_sql.EXACT_DUPLICATES).fetchall()
+    expected = run_sql(queries_sql.EXACT_DUPLICATES, medium_dir, "documents")
     assert_same_rows(queries.exact_duplicates(spark, medium_dir), expected)
