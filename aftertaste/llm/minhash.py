@@ -44,6 +44,16 @@ def sign(batches: Iterable[pa.RecordBatch], n_words: int, n_slots: int) -> Itera
             )
 
 
+def list_shingles(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """Each `doc_id` with the hashes of its distinct `shingles`."""
+    word_hashes = Memo(_hash_words)
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            sets = _hashed_shingles(batch["text"][block].view(pa.string()), word_hashes, n_words)
+            lists = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+            yield pa.record_batch({"doc_id": batch["doc_id"][block], "shingles": lists})
+
+
 def super_minhash(elements: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.ndarray:
     """One signature per set, for sets of 64-bit `elements` that lie end to end.
 

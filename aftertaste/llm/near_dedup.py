@@ -3,6 +3,9 @@
 A bucket is never turned into pairs. First each member is compared with the bucket's smallest id, which joins a
 group of near copies in linear time. Then the members that still lie in different groups are compared, in tiles of
 bounded size, so no candidate is dropped however full a bucket is.
+
+Pages that share a template fill buckets without being linked. Such members are dealt out anew by their rarest
+shingles, in which every linked pair is bound to meet (Xiao et al., 2008), and so the template costs no comparison.
 """
 
 import math
@@ -12,19 +15,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import cut, flat
 from aftertaste.llm.components import EDGES, connected_components, star_edges
-from aftertaste.llm.frames import drop_rows, map_groups, settle, text_hash, whole_text
-from aftertaste.llm.minhash import SIGNED, SLOT, shingle_set, sign
+from aftertaste.llm.frames import drop_rows, join_counted, map_groups, settle, sift, text_hash, whole_text
+from aftertaste.llm.minhash import SIGNED, SLOT, list_shingles, shingle_set, sign
+from aftertaste.plans.joins import SideTable
 
 # A tile holds two parts of a bucket, each of about this many documents or bytes of text at most.
 PART_DOCUMENTS = 512
 PART_BYTES = 1 << 20
+# A bucket in which more members than this lie outside the largest group gives way to buckets of rare shingles.
+CROWD = 64
 
 _TILE = ["bucket", "low_part", "high_part"]
+# Filters give way by this much, so that rounding costs no pair that lies exactly at the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -60,32 +68,34 @@ def near_duplicates(
     """One row per id: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable), `kept` and `text_hash`.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is one shingle.
-    Null, empty and blank texts link with nothing. Of rows that share an id, the one with the smallest `text_hash`
-    counts; rows without an id take no part. Other columns are ignored, and no rows give no rows.
+    Null, empty and blank texts link with nothing, and very long ones are compared on all their shingles. Of rows that
+    share an id, the one with the smallest `text_hash` counts; rows without an id take no part. Other columns are
+    ignored, and no rows give no rows.
     """
     texts = documents.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), text_hash(text).alias("text_hash"), whole_text(text).alias("text")
     )
     signer = partial(sign, n_words=likeness.n_words, n_slots=likeness.n_slots)
     signed = settle(_first_of(texts.mapInArrow(signer, SIGNED), "doc_id"))
-    leaders = settle(_first_of(signed.where("n_shingles > 0"), "fingerprint"))
+    leaders = settle(_first_of(signed.where("n_shingles > 0"), "fingerprint", F.count("*").alias("n_copies")))
     members = _bucket_members(leaders, likeness)
     sketches = settle(leaders.drop("fingerprint").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     contents = settle(
-        texts.join(sketches, ["doc_id", "text_hash"], "left_semi")
+        sift(texts, SideTable(sketches.select("doc_id", "text_hash")), "left_semi")
         .dropDuplicates(["doc_id", "text_hash"])
         .select("doc_id", F.col("text").cast("binary"))
     )
     link = partial(_links, sketches=sketches, contents=contents, likeness=likeness)
     joined = connected_components(link(_around_pivots(members)))
-    roots = connected_components(joined.unionByName(link(_still_apart(members, joined))))
-
-    classes = settle(
-        leaders.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "fingerprint", F.coalesce("root", "doc_id").alias("root")
-        )
-    )
-    grouped = signed.join(classes, "fingerprint", "left").withColumn("component_id", F.coalesce("root", "doc_id"))
+    apart = settle(_with_outsiders(_in_components(members.where("doc_id != pivot").drop("pivot"), joined)))
+    seats, crowded = apart.where(F.col("n_outside") <= CROWD), apart.where(F.col("n_outside") > CROWD)
+    if not crowded.isEmpty():
+        seats = seats.unionByName(_by_rare_shingles(crowded, contents, likeness))
+    roots = connected_components(joined.unionByName(link(seats)))
+
+    classes = settle(_in_components(leaders, roots).select("fingerprint", "n_copies", "component"))
+    grouped = join_counted(signed.drop("signature"), classes, "fingerprint", "n_copies", spread_by=["doc_id"])
+    grouped = grouped.withColumn("component_id", F.coalesce("component", "doc_id"))
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "component_id = doc_id AS kept", "text_hash")
 
 
@@ -99,8 +109,14 @@ def drop_near_duplicates(
     return drop_rows(documents, near_duplicates(documents, likeness, doc_id, text).where("NOT kept"), doc_id, text)
 
 
-def _first_of(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.min(F.struct("*")).alias("first")).select("first.*")
+def _first_of(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    grouped = rows.groupBy(key).agg(F.min(F.struct("*")).alias("first"), *totals).drop(key)
+    return grouped.select("first.*", *grouped.drop("first").columns)
+
+
+def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rooted.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
 
 
 def _bucket_members(leaders: DataFrame, likeness: Likeness) -> DataFrame:
@@ -113,30 +129,66 @@ def _bucket_members(leaders: DataFrame, likeness: Likeness) -> DataFrame:
         F.greatest("n_bytes", F.lit(PART_BYTES // PART_DOCUMENTS)).alias("load"),
     )
     shared = bands.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return settle(bands.join(settle(shared.drop("size")), "bucket"))
+    return settle(_with_bucket(bands, shared).drop("size")).withColumn("n_rarer", F.lit(0))
+
+
+def _with_bucket(seats: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The seats in the given buckets, with the columns of their bucket, one of which is its `size`."""
+    return join_counted(seats, settle(buckets), "bucket", "size", spread_by=["doc_id"]).where("size IS NOT NULL")
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
     """Each pivot as the one probe among the members of all its buckets."""
-    distinct = members.select("pivot", "doc_id", "load").distinct()
-    return distinct.selectExpr("pivot bucket", "0 band", "doc_id", "load", "doc_id component", "doc_id = pivot probe")
+    distinct = members.selectExpr("pivot AS bucket", "0 AS band", "n_rarer", "doc_id", "load").distinct()
+    return distinct.selectExpr("*", "doc_id AS component", "doc_id = bucket AS probe")
 
 
-def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets that span several components without their pivots. Members outside the largest are probes."""
-    placed = settle(
-        members.where("doc_id != pivot")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("bucket", "band", "doc_id", "load", F.coalesce("root", "doc_id").alias("component"))
-    )
+def _with_outsiders(seats: DataFrame) -> DataFrame:
+    """The buckets that span several components. The `n_outside` members outside the largest are probes."""
+    seats = settle(seats)
     mixed = (
-        placed.groupBy("bucket", "component")
+        seats.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+        .selectExpr("bucket", "size", "largest.component AS largest", "size - largest.count AS n_outside")
+        .where("n_outside > 0")
+    )
+    return _with_bucket(seats, mixed).selectExpr(*seats.columns, "n_outside", "component != largest AS probe")
+
+
+def _by_rare_shingles(crowded: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """Seats in one bucket per shingle, such that any two of the `crowded` documents that are linked share a bucket.
+
+    Shingles are ordered by their rarity among these documents. A linked pair has so few of its own that its rarest
+    common shingle comes early in both sets, and very early in the smaller. A seat's `n_rarer` says how early.
+    """
+    documents = crowded.select("doc_id", "load", "component").distinct()
+    listing = partial(list_shingles, n_words=likeness.n_words)
+    own = contents.join(documents, "doc_id", "left_semi").mapInArrow(listing, "doc_id long, shingles array<long>")
+    shingles = settle(own).selectExpr("doc_id", "size(shingles) AS n_shingles", "explode(shingles) AS bucket")
+    shared = _with_bucket(shingles, shingles.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+
+    # Shingles that only one document has are the rarest of all, so the others are counted back from the commonest.
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), F.desc("bucket"))
+    n_rarer, part = F.col("n_shingles") - F.row_number().over(commonest_first), 1 - likeness.threshold + _ROUNDING
+    early = settle(
+        shared.withColumn("n_rarer", n_rarer)
+        .where(F.col("n_rarer") <= part * F.col("n_shingles"))
+        .withColumn("very_early", F.col("n_rarer") <= part / (1 + likeness.threshold) * F.col("n_shingles"))
+    )
+    # Of buckets with the same members, the rarest shingle's is the only one that can be a pair's first.
+    members = F.struct(F.count("*").alias("size"), F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("members")
+    buckets = (
+        early.groupBy("bucket", "size")
+        .agg(members, F.bool_or("very_early").alias("very_early"))
+        .where("very_early AND members.size > 1")
+        .groupBy("members")
+        .agg(F.min(F.struct("size", "bucket")).alias("rarest"))
+        .select("rarest.bucket", "members.size")
     )
-    return placed.join(settle(mixed), "bucket").select(*placed.columns, F.expr("component != largest").alias("probe"))
+    seats = _with_bucket(early.select("bucket", "doc_id", "n_rarer"), buckets).drop("size").join(documents, "doc_id")
+    return _with_outsiders(seats).withColumn("band", F.lit(0))
 
 
 def _links(seats: DataFrame, sketches: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -147,16 +199,17 @@ def _links(seats: DataFrame, sketches: DataFrame, contents: DataFrame, likeness:
     """
     seats = settle(seats)
     layouts = seats.groupBy("bucket").agg(
+        F.count("*").alias("size"),
         F.ceil(F.sum("load") / PART_BYTES).alias("n_parts"),
         F.ceil(F.sum(F.when(F.col("probe"), F.col("load"))) / PART_BYTES).alias("n_probe_parts"),
     )
     tiles = (
-        seats.join(settle(layouts), "bucket")
+        _with_bucket(seats, layouts)
         .join(sketches, "doc_id")
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.expr("if(probe, n_probe_parts, n_parts)")))
         .withColumn("other", F.explode(F.expr("sequence(0, if(part < n_probe_parts, n_parts, n_probe_parts) - 1)")))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-        .select(*_TILE, "doc_id", "component", "band", "part", "probe", "n_shingles", "signature")
+        .select(*_TILE, "doc_id", "component", "band", "part", "probe", "n_rarer", "n_shingles", "signature")
     )
     screened = "bucket long, low_part long, high_part long, doc_id long, component long, partners binary"
     likely = map_groups(tiles, _TILE, partial(_screen, likeness=likeness), screened)
@@ -173,13 +226,15 @@ def _screen(tile: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
     )
     signatures = flat(tile["signature"])[0].view(SLOT).reshape(len(ids), -1, likeness.band_slots)
     band, one_part = tile["band"][0].as_py(), tile["low_part"][0] == tile["high_part"][0]
+    # A pair whose rarest common shingle is this bucket's can share only what is `left` of either set.
+    left, needed_part = sizes - np.asarray(tile["n_rarer"]), likeness.threshold / (1 + likeness.threshold) - _ROUNDING
     needed, partners = np.zeros(len(ids), bool), [ids[:0]] * len(ids)
     for probe in np.flatnonzero(probes):
         others = np.flatnonzero(
             (components != components[probe])
             & (one_part | (parts != parts[probe]))
             & (~probes | (ids > ids[probe]))
-            & (np.minimum(sizes, sizes[probe]) + 1 >= likeness.threshold * np.maximum(sizes, sizes[probe]))
+            & (np.minimum(left, left[probe]) >= needed_part * (sizes + sizes[probe]))
         )
         equal = signatures[others] == signatures[probe]
         close = np.count_nonzero(equal, axis=(1, 2)) >= likeness.least_agreement

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from aftertaste.llm import components, minhash, near_dedup, queries
 from aftertaste.llm.arrays import scramble
@@ -42,7 +43,9 @@ def test_estimates_are_unbiased_and_vary_less_than_plain_minhash():
     assert abs(estimates.mean() - 0.5) < 0.005 and estimates.var() < 0.7 * 0.25 / 128
 
 
-def test_crowded_buckets_lose_no_link(spark, many_partitions, monkeypatch):
+@pytest.mark.parametrize("crowd", [1000, 0], ids=["in tiles", "by rare shingles"])
+def test_crowded_buckets_lose_no_link(spark, many_partitions, few_hot_keys, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", 16)
     rng = random.Random(3)
     base, chain = prose(rng, 80), [prose(rng, 80)]
@@ -56,13 +59,33 @@ def test_crowded_buckets_lose_no_link(spark, many_partitions, monkeypatch):
     assert_same_rows(near_duplicates(documents(spark, enumerate(texts)), Likeness(2)).drop("text_hash"), expected)
 
 
+def test_pages_that_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    n_compared, verify = spark.sparkContext.accumulator(0), near_dedup._verify
+
+    def counting(tile, likeness):
+        n_compared.add(sum(map(len, tile["partners"].to_pylist())) // 8)
+        return verify(tile, likeness)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    rng = random.Random(6)
+    template = prose(rng, 140)
+    texts = [f"{template} {prose(rng, 30)}" for _ in range(1000)]
+    # Pairs just above the threshold, which hardly meet outside the template's buckets, and pages of little else.
+    texts += [" ".join(text.split()[:153]) + " " + prose(rng, 17) for text in texts[:20]]
+    texts += [f"{template} {prose(rng, n_words)}" for n_words in range(10, 25)]
+    expected = by_brute_force(dict(enumerate(texts)), 2)
+    assert sum(not kept for *_, kept in expected) >= 30
+    assert_same_rows(near_duplicates(documents(spark, enumerate(texts)), Likeness(2)).drop("text_hash"), expected)
+    assert n_compared.value < 15 * len(texts)
+
+
 def test_one_row_of_each_group_stays_and_so_do_rows_that_cannot_link(spark):
     text = prose(random.Random(4), 200)
     rows = [(7, text), (7, text), (9, text + " more"), (None, text), (1, None), (2, "")]
-    rows += [(3, "Two words"), (4, "two words")]
+    rows += [(3, "Two words"), (4, "two words"), (5, "one text"), (5, "and another")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert kept.columns == documents(spark, []).columns
-    assert_same_rows(kept.select("doc_id"), [(7,), (None,), (1,), (2,), (3,)])
+    assert_same_rows(kept.select("doc_id"), [(7,), (None,), (1,), (2,), (3,), (5,), (5,)])
 
 
 def test_no_documents_give_no_rows(spark):
