@@ -2,32 +2,55 @@
 
 Pieces of one length are interchangeable, so the plan is made from the histogram of lengths, which has at most one
 entry per token of the window however large the corpus is. Each piece then finds its slot by its rank in its length.
+
+Some mixes of lengths leave much slack however they are combined. The emptiest windows are then given up, and their
+pieces are cut to fill the widest gaps of the others. That too is planned on the histogram.
 """
 
+import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, chain, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aftertaste.llm.arrays import Memo, blocks, bounds_of, cut, flat, ranges
-from aftertaste.llm.frames import settle, whole_text
+from aftertaste.llm.frames import join_counted, settle, sift, whole_text
 from aftertaste.llm.segments import chained, translate
 from aftertaste.llm.vocabulary import broadcast_tokenizer
+from aftertaste.plans.joins import SideTable
 from aftertaste.plans.ranking import number_rows
 
 CAPACITY = 1024
+MAX_PADDING = 0.01
 TOKEN_ID = np.dtype("<u4")
 
 _CHAINS_AT_ONCE = 32
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids")
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_window", "first_sequence", "first_offset")
+
+
+class _Run(NamedTuple):
+    """The pieces of one length that have consecutive ranks."""
+
+    slot_length: int
+    first_rank: int
+    end_rank: int
+
+
+class _Lane(NamedTuple):
+    """The same `width` places of consecutive windows, `room` tokens in all."""
+
+    first_sequence: int
+    first_offset: int
+    width: int
+    room: int
 
 
 def cut_pieces(
@@ -57,9 +80,12 @@ def cut_pieces(
     return texts.mapInArrow(tokenise, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_padding: float = MAX_PADDING) -> DataFrame:
     """Give every piece a `sequence_id` from 0 and its `offset` there, gapless from 0.
 
+    Pieces are cut only while the padding exceeds `max_padding` and a window can be saved. The parts of a cut piece
+    are rows with their own `start` and `length`, and their own `ids` if there is such a column.
+
     `pieces` needs `doc_id`, `start` and a `length` from 1 to `capacity`. Its other columns travel along, and those
     named like the results are replaced. Pieces of equal length take their slots in an order hashed from their ids.
     Repeated rows each get a slot, and no rows give no sequences.
@@ -68,24 +94,67 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Pieces must have 1 to {capacity} tokens")
-    slots = pieces.sparkSession.createDataFrame(_slots(fill_windows(histogram, capacity)))
+    windows, spilled = _give_up_emptiest(fill_windows(histogram, capacity), capacity, max_padding)
+    slots = pieces.sparkSession.createDataFrame(_slots(windows, spilled, capacity))
     ranked = number_rows(rows, ["draw"], "rank", within=["length"], start=0)
-    in_slot = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
+
+    # A piece lies `at` some token of its lane, and each window that it touches takes the part from `low` to `high`.
+    parts = (
+        ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
+        .withColumn("at", F.expr("shift + (rank - first_rank) * length"))
+        .where("at + length > 0 AND at < room")
+        .selectExpr("*", "explode(sequence(greatest(at, 0) div width, (least(at + length, room) - 1) div width)) turn")
+        .selectExpr("*", "greatest(at, turn * width) AS low", "least(at + length, (turn + 1) * width) AS high")
+    )
     piece = (
         F.col("piece")
-        .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_window"))
-        .withField("offset", F.expr("first_offset + (rank - first_rank) % per_window * length"))
+        .withField("start", F.expr("piece.start + low - at"))
+        .withField("length", F.expr("high - low"))
+        .withField("sequence_id", F.expr("first_sequence + turn"))
+        .withField("offset", F.expr("first_offset + low - turn * width"))
     )
-    placed = ranked.join(F.broadcast(slots), (F.col("length") == F.col("slot_length")) & in_slot)
-    return placed.select(piece.alias("piece")).select("piece.*")
+    if "ids" in pieces.columns:
+        piece = piece.withField("ids", slice_ids(F.col("piece.ids"), F.expr("low - at"), F.expr("high - low")))
+    return parts.select(piece.alias("piece")).select("piece.*")
+
+
+def packing_manifest(
+    documents: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_id", **tokenising: str | int
+) -> DataFrame:
+    """Where each piece of each document goes, as `cut_pieces` and `pack_pieces` say, but with `ids_crc32` for `ids`.
+
+    No token is stored or shuffled. Instead the documents that have a piece cut are tokenised a second time.
+    """
+    tokenise = partial(cut_pieces, capacity=capacity, doc_id=doc_id, **tokenising)
+    whole = F.struct("doc_id", "start", "length", F.crc32("ids").alias("crc32")).alias("whole")
+    placed = pack_pieces(tokenise(documents).select("doc_id", "start", "length", "doc_tokens", whole), capacity)
+    is_cut = F.col("length") < F.col("whole.length")
+    manifest, parts = placed.where(~is_cut).withColumn("ids_crc32", F.col("whole.crc32")), placed.where(is_cut)
+    if not parts.isEmpty():
+        affected = SideTable(parts.select(F.struct("doc_id").alias("key")).distinct())
+        keyed = documents.select(F.struct(F.col(doc_id).cast("long").alias("doc_id")).alias("key"), F.struct("*"))
+        again = tokenise(sift(keyed.toDF("key", "row"), affected, "left_semi").select("row.*"))
+        originals = settle(again.select(whole, "ids").groupBy("whole").agg(F.first("ids"), F.count("*")))
+        joined = join_counted(parts, originals.toDF("whole", "ids", "n"), "whole", "n", spread_by=["sequence_id"])
+        own = slice_ids(F.col("ids"), F.col("start") - F.col("whole.start"), F.col("length"))
+        manifest = manifest.union(joined.select(*parts.columns, F.crc32(own)))
+    return manifest.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def slice_ids(ids: Column, skipped: Column, length: Column) -> Column:
+    return F.substring(ids, (skipped * TOKEN_ID.itemsize + 1).cast("int"), (length * TOKEN_ID.itemsize).cast("int"))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per window: `sequence_id`, `n_tokens`, the `offsets` and `doc_ids` of its pieces, and padded `ids`."""
+    """One row per window: `sequence_id`, `n_tokens`, the `offsets` and `doc_ids` of its pieces, and `ids`.
+
+    The ids are padded to `capacity`, unless their number is a power of two already.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     windows = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("all"))
     ids = F.aggregate("all.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    padded = F.rpad(ids, capacity * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
+    size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
+    padded = F.rpad(ids, size * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
     offsets, doc_ids = F.col("all.offset").alias("offsets"), F.col("all.doc_id").alias("doc_ids")
     return windows.select("sequence_id", "n_tokens", offsets, doc_ids, padded.alias("ids"))
 
@@ -127,17 +196,55 @@ def _least_slack(remaining: dict[int, int], capacity: int) -> Counter:
     return pattern
 
 
-def _slots(patterns: Iterable[tuple[Counter, int]]) -> pa.Table:
-    """For each length of each pattern, the ranks of the pieces that fill it and where the first of them goes."""
-    slots, placed, sequence = [], Counter(), 0
+def _give_up_emptiest(
+    patterns: Iterable[tuple[Counter, int]], capacity: int, max_padding: float
+) -> tuple[list[tuple[Counter, int]], Counter]:
+    """The patterns that stay, emptiest first, and the histogram of the pieces that have lost their windows."""
+    patterns = sorted(patterns, key=lambda entry: sum(entry[0].elements()))
+    full_windows = sum(sum(pattern.elements()) * n_windows for pattern, n_windows in patterns) / capacity
+    allowed = max(math.ceil(full_windows), math.floor(full_windows / (1 - max_padding)))
+    surplus, kept, spilled = max(sum(n_windows for _, n_windows in patterns) - allowed, 0), [], Counter()
+    for pattern, n_windows in patterns:
+        n_lost = min(n_windows, surplus)
+        surplus -= n_lost
+        spilled += Counter({length: used * n_lost for length, used in pattern.items()})
+        if n_lost < n_windows:
+            kept.append((pattern, n_windows - n_lost))
+    return kept, spilled
+
+
+def _slots(patterns: Iterable[tuple[Counter, int]], spilled: Counter, capacity: int) -> pa.Table:
+    """Which run goes into which lane, and the `shift` from the lane's first token to the run's."""
+    slots, gaps, placed, sequence = [], [], Counter(), 0
+
+    def take(length: int, count: int) -> _Run:
+        placed[length] += count
+        return _Run(length, placed[length] - count, placed[length])
+
     for pattern, n_windows in patterns:
         offset = 0
         for length, used in pattern.items():
-            slots.append((length, placed[length], placed[length] + n_windows * used, used, sequence, offset))
-            placed[length] += n_windows * used
-            offset += length * used
+            width = length * used
+            slots.append((*take(length, n_windows * used), *_Lane(sequence, offset, width, n_windows * width), 0))
+            offset += width
+        gaps.append(_Lane(sequence, offset, capacity - offset, n_windows * (capacity - offset)))
         sequence += n_windows
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
+    slots += _pour([take(length, count) for length, count in spilled.items()], iter(gaps))
+    names = [*_Run._fields, *_Lane._fields, "shift"]
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
+
+
+def _pour(runs: list[_Run], gaps: Iterator[_Lane]) -> Iterator[tuple[int, ...]]:
+    """Lay both the runs and the gaps end to end, and pair those that overlap."""
+    poured = gap_end = 0
+    for run in runs:
+        run_start, run_end = poured, poured + (run.end_rank - run.first_rank) * run.slot_length
+        while poured < run_end:
+            if poured == gap_end:
+                gap = next(gaps)
+                gap_end += gap.room
+            yield *run, *gap, run_start - (gap_end - gap.room)
+            poured = min(run_end, gap_end)
 
 
 class _SegmentEncoder:

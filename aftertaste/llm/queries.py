@@ -11,7 +11,7 @@ from aftertaste.llm.language_id import fit_languages, identify_languages
 from aftertaste.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_digest, prove
 from aftertaste.llm.mixing import count_words, mix_sources
 from aftertaste.llm.near_dedup import Likeness, near_duplicates
-from aftertaste.llm.packing import cut_pieces, pack_pieces
+from aftertaste.llm.packing import packing_manifest
 from aftertaste.llm.secret_scan import KINDS, LOOSE_KIND, scan_secrets
 from aftertaste.llm.substring_dedup import remove_repeats
 from aftertaste.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -36,12 +36,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes. A checksum stands for its ids, so they are not shuffled."""
-    pieces = cut_pieces(documents).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(pieces)
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens with little padding."""
     return packing_manifest(read_documents(spark, data_dir))

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftertaste.llm import queries
-from aftertaste.llm.packing import assemble_sequences, cut_pieces, fill_windows, pack_pieces
+from aftertaste.llm.packing import assemble_sequences, cut_pieces, fill_windows, pack_pieces, packing_manifest
 from aftertaste.llm.token_counts import fit_budget, tokens_in_prefix, with_prefix_table
 from tests.llm.corpus import ODD_TEXTS, documents, library_encoder, prose, sample_texts
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def assert_gapless(pieces, capacity: int) -> int:
@@ -82,9 +82,10 @@ def test_each_window_has_the_least_slack_that_its_longest_piece_allows():
         assert not left
 
 
-def test_sequences_unpack_to_the_documents(spark, many_partitions):
+@pytest.mark.parametrize("n_words", [(1, 60), (12, 15)], ids=["mixed", "half a window"])
+def test_sequences_unpack_to_the_documents(spark, many_partitions, n_words):
     rng, encode = random.Random(4), library_encoder()
-    rows = [*enumerate(ODD_TEXTS + [prose(rng, rng.randint(1, 60)) for _ in range(200)]), (None, "no id"), (3, "x")]
+    rows = [*enumerate(ODD_TEXTS + [prose(rng, rng.randint(*n_words)) for _ in range(200)]), (None, "no id"), (3, "x")]
     placed = pack_pieces(cut_pieces(documents(spark, rows), 64).withColumn("offset", F.lit("extra")), 64)
     pieces, windows = placed.collect(), {row.sequence_id: row for row in assemble_sequences(placed, 64, 7).collect()}
     assert assert_gapless(pieces, 64) == len(windows)
@@ -92,7 +93,8 @@ def test_sequences_unpack_to_the_documents(spark, many_partitions):
     for piece in sorted(pieces, key=lambda piece: piece.start):
         ids = np.frombuffer(windows[piece.sequence_id].ids, "<u4")
         unpacked[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
-        assert len(ids) == 64 and (ids[windows[piece.sequence_id].n_tokens :] == 7).all()
+        n_tokens = windows[piece.sequence_id].n_tokens
+        assert len(ids) == (n_tokens if n_tokens.bit_count() == 1 else 64) and (ids[n_tokens:] == 7).all()
     assert unpacked == {doc_id: [*encode(text), 0] * rows.count((doc_id, text)) for doc_id, text in rows}
 
 
@@ -106,6 +108,37 @@ def test_the_sample_is_packed_with_little_padding(spark, medium_dir):
     assert sum(piece.length for piece in pieces) == n_tokens > 0.99 * 1024 * assert_gapless(pieces, 1024)
 
 
+@pytest.mark.parametrize("lengths", [(513, 513), (600, 600), (520, 899), (990, 1023)], ids=str)
+def test_pieces_that_leave_much_slack_are_cut_into_it(spark, lengths):
+    rng = random.Random(5)
+    sizes = {doc_id: rng.randint(*lengths) for doc_id in range(1000)}
+    rows = [(doc_id, 0, size) for doc_id, size in sizes.items()]
+    pieces, reached = pack_pieces(frame(spark, "doc_id long, start long, length long", rows)).collect(), Counter()
+    assert sum(sizes.values()) >= 0.99 * 1024 * assert_gapless(pieces, 1024)
+    for piece in sorted(pieces):
+        assert piece.start == reached[piece.doc_id] and piece.length > 0
+        reached[piece.doc_id] += piece.length
+    assert reached == sizes and sum(piece.length == sizes[piece.doc_id] for piece in pieces) > 500
+
+
+def test_the_manifest_has_the_checksums_of_cut_pieces_also_under_shared_ids(spark, few_hot_keys):
+    rng, encode = random.Random(6), library_encoder()
+    rows = [(rng.choice([None, *range(20)]), prose(rng, 13)) for _ in range(40)] * 2
+    pieces = packing_manifest(documents(spark, rows), 64).collect()
+    n_tokens = sum(len(encode(text)) + 1 for _, text in rows)
+    assert len(pieces) > len(rows) and sum(piece.length for piece in pieces) == n_tokens
+    assert assert_gapless(pieces, 64) == -(-n_tokens // 64)
+    for piece in pieces:
+        own = (np.array([*encode(text), 0], "<u4") for doc_id, text in rows if doc_id == piece.doc_id)
+        assert piece.ids_crc32 in {zlib.crc32(ids[piece.start :][: piece.length]) for ids in own}
+
+
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = [(number, 0, 0, length, bytes(4 * length)) for number, length in enumerate([16, 17])]
+    placed = frame(spark, "sequence_id long, offset long, doc_id long, length long, ids binary", rows)
+    assert_same_rows(assemble_sequences(placed, 64).select(F.length("ids")), [(4 * 16,), (4 * 64,)])
+
+
 def test_an_overlong_piece_is_refused(spark):
     with pytest.raises(ValueError, match="1 to 8"):
         pack_pieces(frame(spark, "doc_id long, start long, length long", [(1, 0, 9)]), 8)
