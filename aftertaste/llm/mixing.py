@@ -5,6 +5,7 @@ every source the same weight. The weights are then met by reading each source in
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,33 @@ _HALVINGS_PER_JOB = 6
 _BISECTION_JOBS = 4
 
 
+@dataclass(frozen=True)
+class Mix:
+    """How far to even the sources out, and how much to draw.
+
+    The exponent falls from 1 until the weights' entropy has closed `gap_share` of its gap to that of equal weights, or
+    has reached `target_entropy` times that. It stops earlier where `max_epochs` readings of a source would no longer
+    fill the budget.
+
+    The budget is `budget_share` times the corpus's tokens. If that is None, it is the largest that the weights and
+    `max_epochs` allow, and the exponent stops before that falls below `least_share` of the corpus.
+    """
+
+    budget_share: float | None = None
+    target_entropy: float = 0.99
+    gap_share: float = 1.0
+    max_epochs: float = 4.0
+    least_share: float = 1.0
+
+    def __post_init__(self):
+        if not 0 < self.smallest_budget <= self.max_epochs:
+            raise ValueError("The budget must be positive and need no more than max_epochs readings of the corpus")
+
+    @property
+    def smallest_budget(self) -> float:
+        return self.least_share if self.budget_share is None else self.budget_share
+
+
 def count_words(text: Column | str) -> Column:
     """A stand-in for a token count that needs no tokenizer."""
     return F.regexp_count(whole_text(text), F.lit(r"\S+")).cast("long")
@@ -25,18 +53,17 @@ def count_words(text: Column | str) -> Column:
 def mix_sources(
     documents: DataFrame,
     tokens: Column | str,
-    budget_share: float = 1.0,
-    target_entropy: float = 0.99,
-    max_epochs: float = 4.0,
+    mix: Mix = Mix(budget_share=1.0),
     seed: int = 0,
     doc_id: str = "doc_id",
     source: str = "source",
 ) -> DataFrame:
-    """Draw `budget_share` times the corpus's tokens, weighted by `source_weights`. Rows are left out or repeated.
+    """Draw the budget of `mix` by the weights of `source_weights`. Rows are left out or repeated, and never cut.
 
-    Adds `epoch` (which copy this is, from 0), the source's `weight`, and `position`, from 0 to 1. Sorted by it, each
-    source is spread evenly over the whole mix, block by block and in another order each epoch. No source exceeds its
-    quota, and none falls short by as much as a document.
+    Adds `epoch` (which copy this is, from 0), the source's `weight`, the `exponent`, and `position`, from 0 to 1.
+    Sorted by that, each source is spread evenly over the whole mix, block by block and in another order each epoch.
+    The rows of a block share their position, and go by id. No source exceeds its quota, and none falls short by as
+    much as a document, however long that is.
 
     Null is a source like any other. Null tokens count 0, and a source without tokens gets no weight. Rows that share
     an id, or have none, are drawn together. Columns named like the results are replaced; no rows give no rows.
@@ -50,9 +77,10 @@ def mix_sources(
     sized = settle(rows.drop("row"))
     totals = settle(sized.groupBy("source").agg(F.sum("tokens").alias("n_tokens"), F.count("*").alias("n_rows")))
     # With as many blocks as rows in a block, neither of the two running sums sees more than the root of a source.
-    quotas = source_weights(totals, budget_share, target_entropy, max_epochs).select(
+    quotas = source_weights(totals, mix).select(
         "source",
         "weight",
+        "exponent",
         F.ceil(F.sqrt("n_rows")).alias("n_blocks"),
         F.expr("quota div n_tokens").alias("last_epoch"),
         F.expr("quota % n_tokens").alias("room"),
@@ -65,6 +93,7 @@ def mix_sources(
         F.col("row")
         .withField("epoch", F.col("epoch"))
         .withField("weight", F.col("weight"))
+        .withField("exponent", F.col("exponent"))
         .withField("position", F.try_divide(F.col("epoch") + _fraction(turn), length))
     )
     return (
@@ -76,28 +105,28 @@ def mix_sources(
     )
 
 
-def source_weights(totals: DataFrame, budget_share: float, target_entropy: float, max_epochs: float) -> DataFrame:
-    """Add `exponent`, `weight` and a `quota` of tokens to a table with each source's `n_tokens`.
-
-    The exponent falls from 1 until the weights' entropy reaches `target_entropy` times that of equal weights, or
-    until a source would be read more than `max_epochs` times, whichever comes first.
-    """
-    if not 0 < budget_share <= max_epochs:
-        raise ValueError("The budget must be positive and need no more than max_epochs readings of the corpus")
+def source_weights(totals: DataFrame, mix: Mix) -> DataFrame:
+    """Add `exponent`, `weight` and a `quota` of tokens to a table with each source's `n_tokens`."""
     totals = totals.where("n_tokens > 0")
-    n_sources, n_tokens = totals.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(1))).first()
+    sums = F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(1)), F.sum(F.col("n_tokens") * F.log("n_tokens"))
+    n_sources, n_tokens, moment = totals.agg(*sums).first()
     share = F.col("n_tokens") / n_tokens
-    exponent, normaliser = 1.0, 1.0
+    exponent, normaliser, boost = 1.0, 1.0, 1.0
     if n_sources > 1:
-        entropy = target_entropy * math.log(n_sources)
-        exponent, normaliser = _bisect(totals.select(share.alias("share")), entropy, max_epochs / budget_share)
-    weight = F.pow(share, exponent) / normaliser
-    quota = F.least(F.round(weight * (budget_share * n_tokens)), F.floor(F.col("n_tokens") * max_epochs))
+        own, even = math.log(n_tokens) - moment / n_tokens, math.log(n_sources)
+        entropy = min(own + mix.gap_share * (even - own), mix.target_entropy * even)
+        max_boost = mix.max_epochs / mix.smallest_budget
+        exponent, normaliser, boost = _bisect(totals.select(share.alias("share")), entropy, max_boost)
+    weight, budget = F.pow(share, exponent) / normaliser, (mix.budget_share or mix.max_epochs / boost) * n_tokens
+    quota = F.least(F.round(weight * budget), F.floor(F.col("n_tokens") * mix.max_epochs))
     return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota.cast("long")})
 
 
-def _bisect(shares: DataFrame, entropy: float, max_boost: float) -> tuple[float, float]:
-    """The exponent, and the sum of the shares' powers. Both entropy and boost, weight over share, fall as it rises."""
+def _bisect(shares: DataFrame, entropy: float, max_boost: float) -> tuple[float, float, float]:
+    """The exponent, the sum of the shares' powers, and the largest boost, which is a weight over its share.
+
+    Both entropy and boost fall as the exponent rises.
+    """
     low, high, n_steps = 0.0, 1.0, 2**_HALVINGS_PER_JOB
     power = F.pow("share", "exponent")
     for _ in range(_BISECTION_JOBS):
@@ -120,7 +149,7 @@ def _bisect(shares: DataFrame, entropy: float, max_boost: float) -> tuple[float,
         if low == high:
             break
     chosen = flatter if flatter.boost <= max_boost else steeper
-    return chosen.exponent, chosen.normaliser
+    return chosen.exponent, chosen.normaliser, chosen.boost
 
 
 def _turn(epoch: Column, seed: int) -> Column:

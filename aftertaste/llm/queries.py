@@ -9,7 +9,7 @@ from aftertaste.llm.filter_audit import audit_filters, with_later_copies
 from aftertaste.llm.frames import settle, whole_text
 from aftertaste.llm.language_id import fit_languages, identify_languages
 from aftertaste.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_digest, prove
-from aftertaste.llm.mixing import count_words, mix_sources
+from aftertaste.llm.mixing import Mix, count_words, mix_sources
 from aftertaste.llm.near_dedup import Likeness, near_duplicates
 from aftertaste.llm.packing import packing_manifest
 from aftertaste.llm.secret_scan import KINDS, LOOSE_KIND, scan_secrets
@@ -122,9 +122,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw one and a half times the corpus's words with its sources evened out: one row per drawn copy."""
+    """Draw one and a half times the corpus's words with its sources evened out halfway: one row per drawn copy."""
     sized = settle(read_documents(spark, data_dir).select("doc_id", "source", count_words("text").alias("n_tokens")))
-    return mix_sources(sized, "n_tokens", budget_share=1.5)
+    return mix_sources(sized, "n_tokens", Mix(budget_share=1.5, target_entropy=1.0, gap_share=0.5))
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,51 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftertaste.llm.exact_dedup import drop_exact_copies
+from aftertaste.llm.frames import settle, text_hash
 from aftertaste.llm.language_id import fit_languages, identify_languages
-from aftertaste.llm.mixing import count_words, mix_sources
+from aftertaste.llm.mixing import Mix, count_words, mix_sources
 from aftertaste.llm.near_dedup import drop_near_duplicates
-from aftertaste.llm.queries import packing_manifest
+from aftertaste.llm.packing import packing_manifest
+from aftertaste.plans.joins import SideTable
 from aftertaste.plans.scratch import scratch_folder
 from aftertaste.plans.sizing import spread
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_LANGUAGE_SCORE = 0.5
-MIX_BUDGET_SHARE = 0.8
+# No document is repeated, so sources are evened out by taking less of the large ones: halfway, and only if need be.
+MIX = Mix(gap_share=0.5, max_epochs=1, least_share=0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told, those without letters among them, and fill in a null `lang`.
+    """Drop the documents whose language cannot be told, and fill in a null `lang`, on a tie with the commoner one.
 
-    If no document has a language to learn from, none is dropped.
+    Texts that are null, empty or without letters go, and very long ones are judged whole. Repeated rows share their
+    fate, and extra columns stay. If no document has a language to learn from, as in an empty table, none is dropped.
     """
-    rows = spread(docs).select("doc_id", "text", "lang", F.struct("*").alias("document"))
+    key = F.struct("doc_id", text_hash("text")).alias("key")
+    rows = spread(docs).select(key, "doc_id", "text", "lang", F.struct("*").alias("document"))
     model = fit_languages(rows)
     if not model.languages:
         return docs
-    told = identify_languages(rows, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    document = F.col("document").withField("lang", F.coalesce("lang", "lang_pred"))
-    return told.select(document.alias("document")).select("document.*")
+    judged = identify_languages(rows, model).withColumn("told", F.col("score") >= MIN_LANGUAGE_SCORE)
+    changes = settle(judged.where("NOT told OR lang IS NULL").select("key", "told", "lang_pred").distinct())
+    marked = SideTable(changes).join_to(rows.select("key", "document"), ["key"], spread_by=["key"], how="left")
+    document = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
+    return marked.where("told IS NOT FALSE").select(document.alias("document")).select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of texts that are equal but for capitals, null and empty ones included, keep the one with the smallest id."""
+    """Of texts that are equal but for capitals, keep the one with the smallest id, or without any if none has one.
+
+    Null and empty texts are equal, and very long ones are compared whole. One of repeated rows stays, and so do
+    different texts under one id. Extra columns stay, and no rows give no rows.
+    """
     return drop_exact_copies(spread(docs))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group that shares four fifths of its five-word shingles, keep the document with the smallest id."""
+    """Of each group that shares four fifths of its five-word shingles, keep the document with the smallest id.
+
+    Null and empty texts, rows without an id and further texts under one id all stay. Very long texts are compared
+    whole, and one of repeated rows stays. Extra columns stay, and no rows give no rows.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep four fifths of the words, taking most from the largest sources and repeating no document."""
+    """Take as many words as the weights of `MIX` allow: all of the smallest source, and all of sources that are even.
+
+    Null is a source, and one without any word is left out. Null and empty texts cost nothing, and a very long one is
+    taken whole or not at all. Rows that share an id stay or go together. Extra columns stay, and no rows give no rows.
+    """
     rows = spread(docs).select("doc_id", "source", "text", F.struct("*").alias("document"))
-    return mix_sources(rows, count_words("text"), MIX_BUDGET_SHARE, max_epochs=1).select("document.*")
+    return mix_sources(rows, count_words("text"), MIX).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1024 tokens."""
+    """Place every piece of every document in a sequence of 1024 tokens, equally long ones by a hash of their ids.
+
+    A null or empty text is one end token, and a very long one spans many sequences. Repeated rows and those without
+    an id are each packed. Extra columns are ignored, and no rows give no rows.
+    """
     return packing_manifest(spread(docs))
 
 

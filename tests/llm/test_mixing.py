@@ -1,12 +1,14 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from aftertaste.llm import queries
-from aftertaste.llm.mixing import count_words, mix_sources, source_weights
-from tests.llm.corpus import documents
+from aftertaste.llm.mixing import Mix, count_words, mix_sources, source_weights
+from tests.llm.corpus import ascii_words, documents, read_rows
 from tests.support import assert_same_rows, frame, rows_of
 
 TOKENS = np.array([900_000, 90_000, 9000, 1000])
@@ -14,7 +16,7 @@ TOKENS = np.array([900_000, 90_000, 9000, 1000])
 
 def weights(spark, **limits) -> np.ndarray:
     totals = frame(spark, "n_tokens long", [(n,) for n in [*TOKENS.tolist(), 0]])
-    _, exponents, found, _ = zip(*sorted(rows_of(source_weights(totals, 1.0, **limits)), reverse=True))
+    _, exponents, found, _ = zip(*sorted(rows_of(source_weights(totals, Mix(1.0, **limits))), reverse=True))
     assert found == pytest.approx(TOKENS ** exponents[0] / (TOKENS ** exponents[0]).sum())
     return np.array(found)
 
@@ -47,8 +49,8 @@ def test_quotas_are_met_to_a_document_whatever_the_plan(spark, request):
 def test_odd_rows_are_drawn_like_any_other(spark):
     rows = [(1, None, None, "a"), (2, "", None, "a"), (None, "w " * 100_000, None, "a"), *[(3, "x y", None, "a")] * 2]
     table = documents(spark, [*rows, (4, "", None, "wordless")]).withColumnRenamed("lang", "weight")
-    mixed = mix_sources(table, count_words("text"), budget_share=2)
-    assert mixed.columns == [*table.columns, "epoch", "position"]
+    mixed = mix_sources(table, count_words("text"), Mix(budget_share=2))
+    assert mixed.columns == [*table.columns, "epoch", "exponent", "position"]
     expected = [(row[0], epoch, 1.0) for row in rows for epoch in (0, 1)]
     assert_same_rows(mixed.select("doc_id", "epoch", "weight"), expected)
 
@@ -56,9 +58,63 @@ def test_odd_rows_are_drawn_like_any_other(spark):
 def test_no_documents_give_no_rows_and_an_impossible_budget_is_refused(spark):
     assert not mix_sources(documents(spark, []), count_words("text")).collect()
     with pytest.raises(ValueError, match="budget"):
-        mix_sources(documents(spark, []), count_words("text"), budget_share=5)
+        mix_sources(documents(spark, []), count_words("text"), Mix(budget_share=5))
 
 
 def test_the_sample_mix_fills_its_budget(spark, medium_dir):
     n_words = sum(n for (n,) in rows_of(queries.read_documents(spark, medium_dir).select(count_words("text"))))
-    assert 1.4 * n_words < sum(row.n_tokens for row in queries.source_mix(spark, medium_dir).collect()) <= 1.5 * n_words
+    drawn = queries.source_mix(spark, medium_dir).collect()
+    assert 1.4 * n_words < sum(row.n_tokens for row in drawn) <= 1.5 * n_words and 0.5 < drawn[0].exponent < 0.9
+
+
+@pytest.mark.parametrize("tokens", [[700], [500] * 3, [1000, 1050, 970]], ids=["single", "even", "nearly even"])
+def test_without_repeats_even_sources_are_taken_whole(spark, tokens):
+    quotas = source_weights(frame(spark, "n_tokens long", zip(tokens)), Mix(max_epochs=1, least_share=0.5))
+    assert_same_rows(quotas.select("quota"), zip(tokens))
+
+
+def test_the_derived_budget_is_the_largest_that_the_weights_and_the_repetition_limit_allow(spark):
+    totals = frame(spark, "n_tokens long", zip([600_000, 300_000, 100_000]))
+    tokens, _, found, quotas = np.array(rows_of(source_weights(totals, Mix(gap_share=0.5, max_epochs=2)))).T
+    assert (quotas / tokens).max() == 2 and quotas / quotas.sum() == pytest.approx(found, abs=1e-5)
+    floored = source_weights(totals, Mix(target_entropy=1, max_epochs=1, least_share=0.9))
+    assert sum(row.quota for row in floored.collect()) == pytest.approx(900_000, abs=2)
+
+
+def spark_hash(*fields: bytes | int | None) -> int:
+    """Spark's xxhash64 of binary and long fields."""
+    state = 42
+    for field in (field for field in fields if field is not None):
+        data = field if isinstance(field, bytes) else field.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_sample_with_odd_rows_matches_a_plain_mixer(spark, odd_dir):
+    by_source, seed, expected = defaultdict(dict), bytes(4), []
+    for row in read_rows(odd_dir):
+        by_source[row["source"]][row["doc_id"]] = len(ascii_words(row["text"]))
+    totals = np.array([sum(own.values()) for own in by_source.values()])
+
+    def powers(exponent: float) -> np.ndarray:
+        return totals**exponent / (totals**exponent).sum()
+
+    def entropy(exponent: float) -> float:
+        return -(powers(exponent) * np.log(powers(exponent))).sum()
+
+    low, high, target = 0.0, 1.0, (entropy(1) + entropy(0)) / 2
+    for _ in range(24):
+        middle = (low + high) / 2
+        too_flat = entropy(middle) >= target or (powers(middle) / powers(1)).max() > 4 / 1.5
+        low, high = (middle, high) if too_flat else (low, middle)
+    exponent = low if (powers(low) / powers(1)).max() <= 4 / 1.5 else high
+
+    for (source, own), weight in zip(by_source.items(), powers(exponent).tolist()):
+        name, n_blocks = None if source is None else source.encode(), math.ceil(math.sqrt(len(own)))
+        draws, left = {doc_id: spark_hash(seed, doc_id) for doc_id in own}, round(weight * 1.5 * totals.sum())
+        turns = {(epoch, i): spark_hash(seed, name, epoch, draws[i] % n_blocks) for epoch in range(4) for i in own}
+        for epoch, doc_id in sorted(turns, key=lambda copy: (copy[0], turns[copy], draws[copy[1]])):
+            if (left := left - own[doc_id]) >= 0:
+                expected.append((doc_id, epoch, weight, exponent))
+    assert exponent < 0.95 and np.abs(powers(exponent) / powers(1) - 1).max() > 0.1
+    assert_same_rows(queries.source_mix(spark, odd_dir).select("doc_id", "epoch", "weight", "exponent"), expected)

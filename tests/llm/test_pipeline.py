@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
@@ -13,19 +13,30 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     rows = [(i, prose(rng, 300, alphabets[name]), name, "big" if i < 70 else None) for i, name in enumerate(languages)]
     rows += [(90, prose(rng, 900, alphabets["bb"]), None, None), rows[80]]
     rows += [(100, None, "aa", "big"), (101, "123 !!", "aa", "big"), (102, rows[0][1].upper(), "aa", "big")]
-    rows += [(103, edited(rng, rows[2][1], 2), "aa", "big")]
+    rows += [(103, edited(rng, rows[2][1], 2), "aa", "big"), (91, prose(rng, 300, alphabets["aa"]), "aa", None)]
+    rows += [(91, prose(rng, 300, alphabets["bb"]), "bb", None), (92, "stuv" * 100_000, None, None)]
     docs, survivors = documents(spark, rows), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents(spark, []).dtypes
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         survivors[name] = sorted(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))
-    assert survivors["language_id"] == sorted([*range(91), 80, 102, 103])
-    assert survivors["exact_dedup"] == [*range(91), 103]
-    assert survivors["near_dedup"] == list(range(91))
-    assert 68 <= len(survivors["source_mixing"]) <= 74
-    assert len(set(range(70, 91)) - set(survivors["source_mixing"])) <= 1
-    assert sorted(set(survivors["packing"])) == survivors["source_mixing"]
+    filled_in = spark.read.parquet(str(tmp_path / "language_id")).where("doc_id IN (90, 92)").select("lang")
+    assert rows_of(filled_in) == [("bb",)] * 2
+    assert survivors["language_id"] == sorted([*range(93), 80, 91, 102, 103])
+    assert survivors["exact_dedup"] == sorted([*range(93), 91, 103])
+    assert survivors["near_dedup"] == sorted([*range(93), 91])
+    n_of_big = sum(doc_id < 70 for doc_id in survivors["source_mixing"])
+    assert 45 <= n_of_big <= 55 and survivors["source_mixing"][n_of_big:] == survivors["near_dedup"][70:]
+    assert set(survivors["packing"]) == set(survivors["source_mixing"])
+
+
+@pytest.mark.parametrize("sources", [["only"], ["a", "b", None]], ids=["one source", "even sources"])
+def test_the_mix_drops_nothing_where_nothing_is_uneven(spark, sources):
+    rng = random.Random(2)
+    rows = [(i, prose(rng, rng.randint(0, 40)), "aa", sources[i % len(sources)]) for i in range(1000)]
+    docs = documents(spark, [*rows, rows[0], (None, None, None, sources[0])])
+    assert_same_rows(dict(corpus_pipeline.STAGES)["source_mixing"](spark, docs, ""), rows_of(docs))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), (1, None), (2, "")]], ids=["no rows", "no words"])
