@@ -156,11 +156,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     to the commoner language. Every word of a very long text counts. Every row stays, repeated ones too, and no rows
     give no rows. Columns named like the results are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Only plain arrays are broadcast, so that executors need no copy of this package to read them.
+    languages, arrays = model.languages, {level: vars(features) for level, features in model.levels.items()}
+    shared = documents.sparkSession.sparkContext.broadcast(arrays)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return shared.value.predict(batches)
+        levels = {level: Features(**features) for level, features in shared.value.items()}
+        return LanguageModel(languages, levels).predict(batches)
 
     # Marked as nondeterministic, or a later filter would be given a second copy of the call.
     prediction = predict.asNondeterministic()(F.make_valid_utf8(whole_text(text)))

@@ -157,7 +157,7 @@ def score_texts(documents: DataFrame, tree: SuffixTree, doc_id: str = "doc_id",
     columns are ignored, and no rows give no rows. `documents` is read twice, so it should be a stored table.
     """
     common = tree.transitions.where(F.col("n") >= _least_common_count(tree.transitions)).toArrow().to_pandas()
-    shared = documents.sparkSession.sparkContext.broadcast((tree.contexts, common.set_index("key")))
+    shared = documents.sparkSession.sparkContext.broadcast((tree.contexts.table, common.set_index("key")))
     owner = F.struct(F.col(doc_id).cast("long").alias("doc_id"), text_hash(text).alias("text_hash"))
     texts = documents.select(owner.alias("owner"), whole_text(text).alias("text"))
     sums = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
@@ -187,7 +187,7 @@ def score_texts(documents: DataFrame, tree: SuffixTree, doc_id: str = "doc_id",
 
 def _followers(texts: DataFrame, contexts: Contexts) -> DataFrame:
     """How often, `n`, each `word` follows each of the deepest contexts."""
-    count = partial(_count_followers, shared=texts.sparkSession.sparkContext.broadcast(contexts))
+    count = partial(_count_followers, shared=texts.sparkSession.sparkContext.broadcast(contexts.table))
     counted = texts.mapInArrow(count, "context int, word long, n long")
     # Every block of text has added up its own counts, and Spark would find little more to add up before the shuffle.
     return counted.repartition("context", "word").groupBy("context", "word").agg(F.sum("n").alias("n"))
@@ -255,13 +255,14 @@ def _tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _count_followers(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    contexts = Contexts(shared.value)
     for _, words, _ in _tokenised(batches):
-        *_, (positions, states, keys) = shared.value.walk(words)
+        *_, (positions, states, keys) = contexts.walk(words)
         codes, distinct = pd.factorize(keys)
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
-        contexts = states[examples].astype(np.int32)
-        yield pa.record_batch({"context": contexts, "word": words[positions[examples]], "n": np.bincount(codes)})
+        pairs = {"context": states[examples].astype(np.int32), "word": words[positions[examples]]}
+        yield pa.record_batch(pairs | {"n": np.bincount(codes)})
 
 
 def _taken(words: np.ndarray, n_tokens: np.ndarray, contexts: Contexts) -> Iterator[tuple[np.ndarray, ...]]:
@@ -273,7 +274,7 @@ def _taken(words: np.ndarray, n_tokens: np.ndarray, contexts: Contexts) -> Itera
 
 
 def _sum_common(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    contexts, common = shared.value
+    contexts, common = Contexts(shared.value[0]), shared.value[1]
     # A key that is not common is found at -1, where it adds nothing.
     weights = {name: np.append(common[name], 0.0) for name in _SUMS}
     for rows, words, n_tokens in _tokenised(batches):
@@ -289,7 +290,7 @@ def _sum_common(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterato
 
 
 def _list_rare(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    contexts, common = shared.value
+    contexts, common = Contexts(shared.value[0]), shared.value[1]
     for rows, words, n_tokens in _tokenised(batches):
         for owners, _, keys in _taken(words, n_tokens, contexts):
             rare = np.flatnonzero(common.index.get_indexer(keys) < 0)
