@@ -46,18 +46,20 @@ def rehearse_crash(
         clients = {name: metered(registry[name], storage.qualified(spark, meter), fatal_call) for name in names}
         return label_reviews(reviews, ClientPanel(clients, names, pacing), workspace, passes_per_run=1)
 
+    def received() -> DataFrame:
+        return read_saves(spark, meter, "doc_id bigint, annotator string")
+
     try:
         run(fatal_call=n_reviews // (2 * n_callers) + 1)
-    except Exception as failure:
-        # Spark reports a task's error as text, inside an exception of its own.
-        if PowerCut.__name__ not in str(failure):
+    except Exception:
+        # Spark has many ways to report a dead task. The meter knows whether one died on purpose.
+        if received().where("last").isEmpty():
             raise
     n_interrupted = store.recover()
     saved = store.read().dropna(subset="rating").select(*PAIR, F.lit("saved").alias("origin"))
     votes = as_votes(run(fatal_call=None), names)
 
-    received = read_saves(spark, meter, "doc_id bigint, annotator string").select(F.inline("rows"))
-    calls = received.groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_calls"))
+    calls = received().select(F.inline("rows")).groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_calls"))
     origin = F.coalesce("origin", F.when(F.col("rating").isNull(), "missing").otherwise("resumed")).alias("origin")
     counted = votes.join(saved, PAIR, "left").join(calls, PAIR)
     return counted.select(*PAIR, "rating", origin, "n_calls", F.lit(n_interrupted).alias("n_interrupted"))
@@ -75,8 +77,9 @@ def metered(annotator: Annotator, uri: str, fatal_call: int | None = None) -> An
         client, calls, numbers = annotator.connect(), SaveLog(uri), count(1)
 
         def call(request: Mapping[str, Any]):
-            calls.save([{name: request[name] for name in PAIR}])
-            if next(numbers) == fatal_call:
+            is_fatal = next(numbers) == fatal_call
+            calls.save([{name: request[name] for name in PAIR}], last=is_fatal)
+            if is_fatal:
                 raise PowerCut
             return client(request)
 

@@ -112,6 +112,10 @@ class Workspace:
             self.spark, lambda kind: self[WORD_TABLES[kind]].replace(listed(word_lists, kind).distinct()), kinds
         )
 
+    def publish_protected_words(self, word_lists: DataFrame) -> None:
+        """Replace only the stored blocklist and whitelist."""
+        self.publish_words(word_lists, PROTECTED_KINDS)
+
     def protected_words(self) -> DataFrame:
         """The stored blocklist and whitelist as (word, kind)."""
         return union_all(self[kind].read().withColumn("kind", F.lit(kind)) for kind in PROTECTED_KINDS)

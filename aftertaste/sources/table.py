@@ -90,8 +90,9 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         typed = [f"cast(`{field.name}` as {field.dataType.simpleString()}) as `{field.name}`" for field in self._fields]
-        numbered = rows.selectExpr(*typed, f"{self._versions.next_number()} as _version")
-        return self._scan([self._versions.write(numbered.write.format("parquet"), kind, tag)]).drop("_version")
+        number = self._versions.next_number()
+        writer = rows.selectExpr(*typed, f"{number} as _version").write.format("parquet")
+        return self._scan([self._versions.write(writer, kind, tag, number)]).drop("_version")
 
     def _are_sizeable(self, changes: list[str], snapshot: list[str]) -> bool:
         changed, base = (sum(storage.stored_bytes(self.spark, path) for path in paths) for paths in (changes, snapshot))

@@ -24,9 +24,9 @@ class Versions:
     def next_number(self) -> int:
         return max((int(version["number"]) for version in self._all()), default=0) + 1
 
-    def write(self, writer: DataFrameWriter, kind: str, tag: str | None = None) -> str:
-        """Save the next version, of kind 'snapshot' or 'changes', and return its path."""
-        path = f"{self._folder}/{self.next_number():010d}-{kind}" + (f"-{tag}" if tag else "")
+    def write(self, writer: DataFrameWriter, kind: str, tag: str | None = None, number: int | None = None) -> str:
+        """Save the next version, of kind 'snapshot' or 'changes', and return its path. Pass its `number` if known."""
+        path = f"{self._folder}/{number or self.next_number():010d}-{kind}" + (f"-{tag}" if tag else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
