@@ -8,12 +8,14 @@ windows mostly share their anchor and travel together as one stretch.
 2. Those stretches are shuffled with their bytes. Their suffixes are sorted, which puts equal windows side by side.
 3. The windows that a smaller id also has are sent home, merged into spans and cut out.
 
+A very common window is sorted in a tree of buckets: each passes on only its smallest id, and hears from few others.
+
 Stretches and spans are tiny, so all that a block of text has for one bucket travels in one row.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -36,6 +38,8 @@ SORT_BUCKET_BYTES = 512 << 10
 # An anchor this frequent would fill a bucket, so its windows are dealt out singly. Only so many are singled out.
 CROWD = 4096
 MAX_CROWDED = 1 << 22
+# A bucket gets such a window from about this many blocks of text, or buckets of the step before.
+FAN_IN = 32
 
 _HITS_IN_SAMPLE = 32
 _SCAN_BYTES = 64 << 10
@@ -55,7 +59,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, doc_id: str = "doc
     `stop`, and the `kept` bytes, which may begin or end inside a character. Strings are judged on the input, never
     cross documents, and do not match within one. Null text is empty. Rows that share an id are each judged on their
     own text and not against each other; rows without an id stay whole and remove nothing. Other columns are ignored,
-    and no rows give no rows. `documents` is read several times, so it should be a stored table.
+    and no rows give no rows. A very long text is worked on in overlapping pieces, which changes no result. `documents`
+    is read several times, so it should be a stored table.
     """
     content = whole_text(text).cast("binary")
     texts = documents.select(
@@ -147,6 +152,18 @@ class _Layout:
         return _route(spans, -1 - _bucket(scramble(spans["doc_id"].astype(np.uint64)), self.n_buckets))
 
 
+@dataclass(frozen=True)
+class _Buckets:
+    """The first `n_final` buckets see all copies of their windows. As many again see those of one of `n_salts`."""
+
+    n_final: int
+    n_salts: int
+
+    def of_crowded(self, windows: np.ndarray) -> np.ndarray:
+        salts = scramble(windows["doc_id"].astype(np.uint64)) % np.uint64(self.n_salts)
+        return _bucket(scramble(salts << 32 | windows["key"]), self.n_final) + (self.n_final if self.n_salts > 1 else 0)
+
+
 def _total_bytes(regions: DataFrame) -> int:
     return regions.agg(F.sum(F.octet_length("content"))).first()[0] or 0
 
@@ -154,7 +171,7 @@ def _total_bytes(regions: DataFrame) -> int:
 def _shared_regions(regions: DataFrame, layout: _Layout) -> DataFrame:
     """The parts of the texts whose anchors also occur in another document, in pieces of bounded size."""
     anchors = regions.mapInArrow(partial(_send_anchors, layout=layout), _ROUTED)
-    shared = _in_buckets(anchors, lambda parts: layout.send_home(_with_shared_anchor(_received(parts, _STRETCH))))
+    shared = _in_buckets(anchors, lambda _, parts: layout.send_home(_with_shared_anchor(_received(parts, _STRETCH))))
     spans = settle(_spans_by_document(shared, reach=0))
     length = F.least(F.col("stop") - F.col("start"), F.lit(_SCAN_BYTES)) + (layout.window - 1)
     return settle(
@@ -174,19 +191,24 @@ def _repeated_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
     shuffled = n_bytes / layout.mean_stretch * layout.filled_stretch.itemsize
     n_passes = math.ceil((shuffled + 1) / (2 * layout.n_bytes + 1))
     n_buckets = n_bytes // (n_passes * SORT_BUCKET_BYTES) + 1
-    send = partial(_send_stretches, layout=layout, n_buckets=n_buckets, n_passes=n_passes)
-    sort = partial(_sort_bucket, layout=layout)
-    return union_all(
-        settle(_in_buckets(regions.mapInArrow(partial(send, this_pass=number), _ROUTED), sort))
-        for number in range(n_passes)
-    )
-
-
-def _in_buckets(routed: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], pa.RecordBatch]) -> DataFrame:
-    """Run `work` on the rows of each bucket. Rows that are on their way home already pass through."""
+    n_salts = math.ceil((n_bytes + 1) / SORT_BUCKET_BYTES / FAN_IN) if len(layout.crowded.value) else 1
+    buckets = _Buckets(n_buckets, n_salts)
+    send = partial(_send_stretches, layout=layout, buckets=buckets, n_passes=n_passes)
+    passes, steps = [regions.mapInArrow(partial(send, this_pass=number), _ROUTED) for number in range(n_passes)], []
+    while True:
+        onward = replace(buckets, n_salts=math.ceil(buckets.n_salts / FAN_IN))
+        sort = partial(_sort_bucket, layout=layout, onward=onward)
+        steps.append(union_all(settle(_in_buckets(routed, sort)) for routed in passes))
+        if buckets.n_salts == 1:
+            return union_all(steps).where("bucket < 0")
+        passes, buckets = [steps[-1].where("bucket >= 0")], onward
+
+
+def _in_buckets(routed: DataFrame, work: Callable[[int, Iterator[pa.RecordBatch]], pa.RecordBatch]) -> DataFrame:
+    """Run `work` on each bucket's number and rows. Rows that are on their way home already pass through."""
 
     def run(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from parts if key[0].as_py() < 0 else [work(parts)]
+        yield from parts if key[0].as_py() < 0 else [work(key[0].as_py(), parts)]
 
     return routed.groupBy("bucket").applyInArrow(run, _ROUTED)
 
@@ -232,14 +254,15 @@ def _with_shared_anchor(stretches: np.ndarray) -> np.ndarray:
 
 
 def _send_stretches(
-    batches: Iterable[pa.RecordBatch], layout: _Layout, n_buckets: int, n_passes: int, this_pass: int
+    batches: Iterable[pa.RecordBatch], layout: _Layout, buckets: _Buckets, n_passes: int, this_pass: int
 ) -> Iterator[pa.RecordBatch]:
     """Send each stretch to its bucket, unless sorting its own block shows that a smaller id has all of it."""
     for batch in batches:
         for block in blocks(batch["content"], SORT_BUCKET_BYTES):
             data, bounds = flat(batch["content"][block])
             found = _split_crowded(data, *layout.stretches(data, bounds), layout)
-            firsts, counts, anchors, offsets = (column[found[2] % np.uint64(n_passes) == this_pass] for column in found)
+            due = found[2] % np.uint64(n_passes) == this_pass
+            firsts, counts, anchors, offsets, crowded = (column[due] for column in found)
             stretches = _describe(batch[block], bounds, firsts, counts, anchors)
             repeated = _wholly_repeated(data, firsts, stretches, layout)
             yield layout.send_home(stretches[repeated])
@@ -248,22 +271,27 @@ def _send_stretches(
             filled[list(_STRETCH.names)], filled["offset"] = stretches[~repeated], offsets[~repeated]
             lengths = counts[~repeated] + layout.window - 1
             filled["bytes"] = substrings(data, firsts[~repeated], lengths, filled["bytes"].shape[1])
-            yield _route(filled, _bucket(anchors[~repeated], n_buckets))
+            by_anchor = _bucket(anchors[~repeated], buckets.n_final)
+            yield _route(filled, np.where(crowded[~repeated], buckets.of_crowded(filled), by_anchor))
 
 
 def _split_crowded(
     data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, offsets: np.ndarray, layout: _Layout
 ) -> list[np.ndarray]:
-    """Make each window with a crowded anchor a stretch of its own, anchored by all its bytes."""
+    """Make each window with a crowded anchor a stretch of its own, anchored by all its bytes, and mark those."""
     crowded = layout.is_crowded(anchors)
     singles = ranges(firsts[crowded], counts[crowded])
     hashes = scramble(_rolling_hashes(data, layout.window)[singles]) if len(singles) else anchors[:0]
-    added = singles, np.ones_like(singles), hashes, np.zeros_like(hashes)
-    return [np.concatenate([old[~crowded], new]) for old, new in zip((firsts, counts, anchors, offsets), added)]
+    added = singles, np.ones_like(singles), hashes, np.zeros_like(hashes), np.ones(len(singles), bool)
+    columns = firsts, counts, anchors, offsets, crowded
+    return [np.concatenate([old[~crowded], new]) for old, new in zip(columns, added)]
 
 
-def _sort_bucket(parts: Iterable[pa.RecordBatch], layout: _Layout) -> pa.RecordBatch:
-    """Sort the stretches' first suffixes as they arrive, which settles whole copies, and then all that remain."""
+def _sort_bucket(bucket: int, parts: Iterable[pa.RecordBatch], layout: _Layout, onward: _Buckets) -> pa.RecordBatch:
+    """Sort the stretches' first suffixes as they arrive, which settles whole copies, and then all that remain.
+
+    What remains in a salted bucket may have a smaller id under another salt, and goes `onward` instead.
+    """
     distinct, repeated = np.empty(0, layout.filled_stretch), []
     width = distinct["bytes"].shape[1]
     for part in parts:
@@ -271,6 +299,8 @@ def _sort_bucket(parts: Iterable[pa.RecordBatch], layout: _Layout) -> pa.RecordB
         copies = _wholly_repeated(distinct["bytes"].ravel(), np.arange(len(distinct)) * width, distinct, layout)
         repeated.append(distinct[list(_SPAN.names)].astype(_SPAN)[copies])
         distinct = distinct[~copies]
+    if bucket >= onward.n_final:
+        return pa.concat_batches([layout.send_home(*repeated), _route(distinct, onward.of_crowded(distinct))])
 
     distinct = _with_shared_anchor(distinct)
     of_stretch, shifts = np.repeat(np.arange(len(distinct)), distinct["count"]), ranges(0, distinct["count"])

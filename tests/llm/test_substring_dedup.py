@@ -1,9 +1,11 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aftertaste.llm import queries, substring_dedup, suffix_sort
 from aftertaste.llm.substring_dedup import remove_repeats
@@ -40,7 +42,7 @@ def test_suffixes_come_out_in_byte_order(monkeypatch, bases):
 
 @pytest.mark.parametrize("window, crowd", [(50, 4096), (50, 20), (9, 20)])
 def test_passages_copies_and_odd_rows_match_brute_force(spark, many_partitions, monkeypatch, window, crowd):
-    for name, value in {"CROWD": crowd, "ANCHOR_BUCKET_BYTES": 50_000, "SORT_BUCKET_BYTES": 9000}.items():
+    for name, value in {"CROWD": crowd, "FAN_IN": 4, "ANCHOR_BUCKET_BYTES": 50_000, "SORT_BUCKET_BYTES": 9000}.items():
         monkeypatch.setattr(substring_dedup, name, value)
     rng = random.Random(2)
     passage, base, long = prose(rng, 60), prose(rng, 300, "aéb語"), prose(rng, 25_000)
@@ -54,6 +56,23 @@ def test_passages_copies_and_odd_rows_match_brute_force(spark, many_partitions,
     assert_same_rows(remove_repeats(documents(spark, rows), window), by_brute_force(rows, window))
 
 
+def test_no_bucket_gets_a_common_window_from_every_task(spark, monkeypatch):
+    def measured(routed, work):
+        by_bucket = routed.where("bucket >= 0").groupBy("bucket").agg(F.sum(F.length("records")))
+        fullest.append(max((size for _, size in rows_of(by_bucket)), default=0))
+        return in_buckets(routed, work)
+
+    fullest, in_buckets, window = [], substring_dedup._in_buckets, prose(random.Random(3), 20)[:50].encode()
+    for name, value in {"CROWD": 20, "FAN_IN": 4, "SORT_BUCKET_BYTES": 10, "_in_buckets": measured}.items():
+        monkeypatch.setattr(substring_dedup, name, value)
+    regions = spark.range(48, numPartitions=48).select("id", F.lit(0), F.lit(0), F.lit(window))
+    regions = regions.toDF("doc_id", "variant", "start", "content")
+    layout = replace(substring_dedup._Layout.of(regions, 50), n_bytes=1 << 20)
+    spans = substring_dedup._spans_by_document(substring_dedup._repeated_windows(regions, layout), 49)
+    assert_same_rows(spans.select("doc_id"), zip(range(1, 48)))
+    assert max(fullest) <= 10 * layout.filled_stretch.itemsize
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_window_stay_as_they_are(spark, rows):
     assert_same_rows(rows_of(remove_repeats(documents(spark, rows))), by_brute_force(rows, 50))
