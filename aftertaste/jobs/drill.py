@@ -18,7 +18,7 @@ from aftertaste.operators.votes import PAIR, as_votes
 from aftertaste.plans.scratch import scratch_folder
 from aftertaste.plans.sizing import partitions_for
 from aftertaste.sources import storage
-from aftertaste.sources.journal import SaveLog, read_saves
+from aftertaste.sources.journal import SaveLog, is_reachable, read_saves
 
 # A caller's share is long enough for about this many saves before the crash, if there are so many reviews.
 _SAVES_BEFORE_CRASH = 10
@@ -39,11 +39,13 @@ def rehearse_crash(
     """
     spark, store, names = workspace.spark, workspace["votes"], list(registry)
     meter, n_reviews = scratch_folder(spark, "meter"), in_training(reviews).count()
+    if not is_reachable(meter_uri := storage.qualified(spark, meter)):
+        raise ValueError(f"Calls cannot be counted in {meter_uri}, which PyArrow cannot open")
     n_callers = partitions_for(spark, n_reviews, _SAVES_BEFORE_CRASH * calls_per_save, REQUESTS_PER_TASK)
     pacing = Pacing(attempts=1, max_tasks=n_callers, calls_per_save=calls_per_save)
 
     def run(fatal_call: int | None) -> DataFrame:
-        clients = {name: metered(registry[name], storage.qualified(spark, meter), fatal_call) for name in names}
+        clients = {name: metered(registry[name], meter_uri, fatal_call) for name in names}
         return label_reviews(reviews, ClientPanel(clients, names, pacing), workspace, passes_per_run=1)
 
     def received() -> DataFrame:
@@ -61,7 +63,7 @@ def rehearse_crash(
 
     calls = received().select(F.inline("rows")).groupBy(*PAIR).agg(F.count("*").cast("int").alias("n_calls"))
     origin = F.coalesce("origin", F.when(F.col("rating").isNull(), "missing").otherwise("resumed")).alias("origin")
-    counted = votes.join(saved, PAIR, "left").join(calls, PAIR)
+    counted = votes.join(saved, PAIR, "left").join(calls, PAIR, "left").fillna(0, "n_calls")
     return counted.select(*PAIR, "rating", origin, "n_calls", F.lit(n_interrupted).alias("n_interrupted"))
 
 
