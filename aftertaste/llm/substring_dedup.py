@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aftertaste.llm.arrays import blocks, bounds_of, cut, flat, ranges, run_starts, scramble
@@ -45,7 +45,7 @@ _HITS_IN_SAMPLE = 32
 _SCAN_BYTES = 64 << 10
 _OFFSET_MASK = np.uint64(0xFF)
 _OWNER = ["doc_id", "variant"]
-_ROUTED = "bucket long, records binary"
+_ROUTED = "bucket int, records binary"
 # Consecutive windows of one text. The variant, a checksum of the text, tells apart rows that share an id.
 _WINDOWS = [("doc_id", "<i8"), ("variant", "<u4"), ("start", "<i4")]
 _SPAN = np.dtype([*_WINDOWS, ("count", "<i4")])
@@ -204,13 +204,19 @@ def _repeated_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
         passes, buckets = [steps[-1].where("bucket >= 0")], onward
 
 
+def _by_bucket(routed: DataFrame) -> GroupedData:
+    """Deal the buckets to the tasks in turn. They are few and large, and a hash would give one task several shares."""
+    n_tasks = int(routed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return routed.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
 def _in_buckets(routed: DataFrame, work: Callable[[int, Iterator[pa.RecordBatch]], pa.RecordBatch]) -> DataFrame:
     """Run `work` on each bucket's number and rows. Rows that are on their way home already pass through."""
 
     def run(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from parts if key[0].as_py() < 0 else [work(key[0].as_py(), parts)]
 
-    return routed.groupBy("bucket").applyInArrow(run, _ROUTED)
+    return _by_bucket(routed).applyInArrow(run, _ROUTED)
 
 
 def _spans_by_document(routed: DataFrame, reach: int) -> DataFrame:
@@ -225,7 +231,7 @@ def _spans_by_document(routed: DataFrame, reach: int) -> DataFrame:
         yield pa.record_batch([*owners, lists], [*_OWNER, "spans"])
 
     schema = "doc_id long, variant long, spans array<struct<start:int, stop:int>>"
-    return routed.groupBy("bucket").applyInArrow(gather, schema)
+    return _by_bucket(routed).applyInArrow(gather, schema)
 
 
 def _count_anchors(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
@@ -358,7 +364,7 @@ def _route(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(np.abs(buckets).astype(np.min_scalar_type(np.abs(buckets).max(initial=0))), kind="stable")
     firsts = run_starts(buckets[order])
     packed = cut(records.take(order), np.append(firsts, len(order)))
-    return pa.record_batch({"bucket": buckets[order[firsts]], "records": packed})
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "records": packed})
 
 
 def _received(parts: Iterable[pa.RecordBatch], kind: np.dtype) -> np.ndarray:
