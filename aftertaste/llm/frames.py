@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from aftertaste.llm.arrays import run_starts
 from aftertaste.plans.joins import SideTable
 from aftertaste.plans.scratch import checkpoint
+from aftertaste.plans.sizing import partitions_for
+from aftertaste.sources import storage
 
 # What `settle` runs with, where the session has not chosen otherwise.
 STEP_SETTINGS = {
@@ -21,6 +23,9 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# The files of a checkpoint are read several to a task while they are smaller than this.
+TASK_BYTES = 4 << 20
+
 # The keys that `join_counted` broadcasts. No other key can hold more than one in this many rows.
 HOT_KEYS = 16_384
 
@@ -39,9 +44,12 @@ def text_hash(text: Column | str) -> Column:
 
 def settle(frame: DataFrame) -> DataFrame:
     """Compute `frame` under `STEP_SETTINGS` and checkpoint it. The session's own settings are left as they were."""
-    with _by_default(frame.sparkSession, STEP_SETTINGS):
+    spark = frame.sparkSession
+    with _by_default(spark, STEP_SETTINGS):
         # A frame learns what to do with its shuffle files when it is made, so this takes a new one.
-        return checkpoint(frame.select("*"))
+        stored = checkpoint(frame.select("*"))
+    n_bytes = storage.stored_bytes(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored.coalesce(partitions_for(spark, n_bytes, 1, TASK_BYTES))
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, spread_by: Sequence[str]) -> DataFrame:
