@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aftertaste.llm.frames import settle
+from aftertaste.llm.frames import join_counted, settle
 
 EDGES = "node long, root long"
 
@@ -32,19 +32,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that reaches a smaller id, the smallest as its `root`. Edges run from `node` to a smaller `root`.
 
     Each pass unites the edges that meet in a task, all of one node among them, and then moves every edge on to its
-    root's root. Roots are hot keys, so they are only aggregated, or joined in a way that Spark can split.
+    root's root. Roots are hot keys, so they are only aggregated, or joined with the largest ones broadcast.
     """
     while True:
         stars = settle(edges.repartition("node").sortWithinPartitions("node").mapInArrow(_unite, EDGES))
-        named = settle(
-            stars.unionByName(stars.select(F.col("root").alias("node"), "root"))
-            .groupBy("node")
-            .agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
-        )
-        torn = named.where("lowest != highest").select(F.col("node").alias("root"), "lowest")
-        if torn.isEmpty():
+        named = _name_roots(stars)
+        if named.where("lowest != highest").isEmpty():
             return named.where("node != lowest").select("node", F.col("lowest").alias("root"))
-        edges = stars.join(torn, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        edges = _jump(stars, named)
+
+
+def _name_roots(stars: DataFrame) -> DataFrame:
+    """Each `node`'s `n_edges`, and the `lowest` and `highest` root that it has or is."""
+    ends = stars.unionByName(stars.select(F.col("root").alias("node"), "root"))
+    figures = F.min("root").alias("lowest"), F.max("root").alias("highest"), F.count("*").alias("n_edges")
+    return settle(ends.groupBy("node").agg(*figures))
+
+
+def _jump(stars: DataFrame, named: DataFrame) -> DataFrame:
+    """Move every edge on to its root's lowest root. A root with a single edge has no other."""
+    roots = named.where("n_edges > 1").select(F.col("node").alias("root"), "lowest", "n_edges")
+    moved = join_counted(stars, roots, "root", "n_edges", spread_by=["node"])
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _unite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,13 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def few_hot_keys(monkeypatch):
     """Have small tables joined partly by broadcast and partly by shuffle, as large ones are."""

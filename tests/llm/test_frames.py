@@ -8,13 +8,6 @@ from aftertaste.llm.frames import STEP_SETTINGS, join_counted, settle
 from tests.support import assert_same_rows, rows_of
 
 
-@pytest.fixture
-def no_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_settling_leaves_the_session_and_the_shuffles_of_the_caller_alone(spark):
     def shuffle_files() -> set[Path]:
         return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
