@@ -32,7 +32,13 @@ ROOT = 0
 # The commonest transitions are broadcast, and all others joined. This decides where the work is done, never a score.
 COMMON_TRANSITIONS = 1 << 18
 
+# Scored texts may be full of a word that training hardly saw, which would be a hot key of that join. So up to this
+# many more transitions are broadcast, if the scored texts take them this often.
+CROWDED_TRANSITIONS, CROWDED_COUNT = 1 << 16, 100_000
+
 _BLOCK_BYTES = 1 << 20
+# A block of text reports a transition that is not broadcast once it takes it this often.
+_REPEATS_IN_BLOCK = 8
 # Tokens are 64-bit hashes of words. The end of a text is the empty word, which no text holds.
 _END = hash_spans(np.empty(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64)).view(np.int64)[0]
 _SUMS = {"n_known": "long", "base_score": "double", "gain": "double"}
@@ -154,19 +160,21 @@ def score_texts(documents: DataFrame, tree: SuffixTree, doc_id: str = "doc_id",
     `score` is the whole text's log10 probability, with each token predicted by the longest retained context before
     it, and `base_score` the same by the root alone. `mean_depth` is the mean length of those contexts. A null or empty
     text is an end alone. Repeated rows and rows that share or lack an id are each scored on their own text. Other
-    columns are ignored, and no rows give no rows. `documents` is read twice, so it should be a stored table.
+    columns are ignored, and no rows give no rows. `documents` should be a stored table: it is read twice, and once
+    more if it is crowded with words that are rare in the tree.
     """
-    common = tree.transitions.where(F.col("n") >= _least_common_count(tree.transitions)).toArrow().to_pandas()
-    shared = documents.sparkSession.sparkContext.broadcast((tree.contexts.table, common.set_index("key")))
     owner = F.struct(F.col(doc_id).cast("long").alias("doc_id"), text_hash(text).alias("text_hash"))
     texts = documents.select(owner.alias("owner"), whole_text(text).alias("text"))
-    sums = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
-    schema = f"owner struct<doc_id:long, text_hash:long>, n_tokens long, mean_depth double, {sums}"
-    scored = texts.mapInArrow(partial(_sum_common, shared=shared), schema)
-    scored = settle(scored.withColumn("serial", F.monotonically_increasing_id()))
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    common = _by_key(tree.transitions.where(F.col("n") >= _least_common_count(tree.transitions)))
+    shared = broadcast((tree.contexts.table, common))
+    scored = _common_sums(texts, shared)
+    if crowded := _crowded_keys(scored):
+        shared = broadcast((tree.contexts.table, pd.concat([common, _look_up(tree.transitions, crowded)])))
+        scored = _common_sums(texts, shared)
 
     # Of a repeated row, every copy sends its transitions, so the sums are divided among them.
-    rare = texts.mapInArrow(partial(_list_rare, shared=shared), "doc_id long, text_hash long, key long")
+    rare = _rare_keys(texts, shared)
     found = rare.join(tree.transitions.hint("shuffle_hash"), "key").select("doc_id", "text_hash", *_SUMS)
     copies = scored.select("owner.*", F.lit(1).alias("n_copies"))
     by_owner = found.unionByName(copies, allowMissingColumns=True).groupBy("doc_id", "text_hash")
@@ -243,6 +251,38 @@ def _least_common_count(transitions: DataFrame) -> int:
     return 1 << next(fitting)
 
 
+def _by_key(transitions: DataFrame) -> pd.DataFrame:
+    return transitions.toArrow().to_pandas().set_index("key")
+
+
+def _look_up(transitions: DataFrame, keys: list[int]) -> pd.DataFrame:
+    """The transition of each of a bounded list of `keys`. One that the tree lacks adds nothing to any sum."""
+    wanted = F.broadcast(transitions.sparkSession.createDataFrame(pa.table({"key": keys})))
+    return _by_key(transitions.join(wanted, "key")).reindex(keys, fill_value=0)
+
+
+def _common_sums(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Each row's sums over the broadcast transitions. A block's first row also lists the others that it `repeated`."""
+    sums = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
+    schema = f"""
+        owner struct<doc_id:long, text_hash:long>, n_tokens long, mean_depth double, {sums},
+        repeated array<struct<key:long, n:long>>
+    """
+    scored = texts.mapInArrow(partial(_sum_common, shared=shared), schema)
+    return settle(scored.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _crowded_keys(scored: DataFrame) -> list[int]:
+    counts = scored.select(F.inline("repeated")).groupBy("key").agg(F.sum("n").alias("n"))
+    crowded = counts.where(F.col("n") >= CROWDED_COUNT).orderBy(F.desc("n"), "key").limit(CROWDED_TRANSITIONS)
+    return [row.key for row in crowded.collect()]
+
+
+def _rare_keys(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """One row for each time that a text takes a transition that is not broadcast."""
+    return texts.mapInArrow(partial(_list_rare, shared=shared), "doc_id long, text_hash long, key long")
+
+
 def _tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of rows, with all their tokens end to end and each row's number of them."""
     for batch in batches:
@@ -278,15 +318,25 @@ def _sum_common(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterato
     # A key that is not common is found at -1, where it adds nothing.
     weights = {name: np.append(common[name], 0.0) for name in _SUMS}
     for rows, words, n_tokens in _tokenised(batches):
-        sums, depths = {name: np.zeros(len(rows)) for name in _SUMS}, -n_tokens
+        sums, depths, rare = {name: np.zeros(len(rows)) for name in _SUMS}, -n_tokens, []
         for owners, states, keys in _taken(words, n_tokens, contexts):
             places = common.index.get_indexer(keys)
+            rare.append(keys[places < 0])
             for name in _SUMS:
                 sums[name] += np.bincount(owners, weights[name][places], len(rows))
             sums["gain"] += np.bincount(owners, contexts.table["log_backoff"].to_numpy()[states], len(rows))
             depths += np.bincount(owners, minlength=len(rows))
         sums["n_known"] = sums["n_known"].astype(np.int64)
-        yield pa.record_batch({"owner": rows["owner"], "n_tokens": n_tokens, "mean_depth": depths / n_tokens} | sums)
+        columns = {"owner": rows["owner"], "n_tokens": n_tokens, "mean_depth": depths / n_tokens} | sums
+        yield pa.record_batch(columns | {"repeated": _repeated(np.concatenate(rare), len(rows))})
+
+
+def _repeated(keys: np.ndarray, n_rows: int) -> pa.Array:
+    """A list per row, of which the first holds the keys that a block repeats, with their counts."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    often = np.flatnonzero(counts >= _REPEATS_IN_BLOCK)
+    entries = pa.StructArray.from_arrays([distinct[often], counts[often]], ["key", "n"])
+    return pa.ListArray.from_arrays([0] + [len(often)] * n_rows, entries)
 
 
 def _list_rare(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -92,6 +92,23 @@ def test_scores_equal_a_plain_tree_whatever_is_broadcast(spark, few_hot_keys, mo
     assert_same_rows(score_texts(documents(spark, rows), tree), [(i, *plain.score(text)) for i, text in rows])
 
 
+def test_words_that_crowd_only_the_scored_texts_are_not_shuffled(spark, monkeypatch, training, tree):
+    list_keys, shuffled = suffix_tree._rare_keys, []
+
+    def recording(*arguments):
+        shuffled.append(list_keys(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(suffix_tree, "_rare_keys", recording)
+    monkeypatch.setattr(suffix_tree, "COMMON_TRANSITIONS", 30)
+    monkeypatch.setattr(suffix_tree, "CROWDED_COUNT", 100)
+    rng, plain = random.Random(5), PlainTree(training)
+    seldom = next(word.decode() for word, n in plain.counts.items() if n == 1)
+    rows = [(i, f"{chain(rng, 5)} {f'a {seldom} unheard ' * 10}") for i in range(300)]
+    assert_same_rows(score_texts(documents(spark, rows), tree), [(i, *plain.score(text)) for i, text in rows])
+    assert 0 < max(n for _, n in rows_of(shuffled[0].groupBy("key").count())) < 200
+
+
 def test_the_tree_keeps_the_contexts_that_matter_and_each_is_a_distribution(training, tree):
     plain = PlainTree(training)
     assert {(b"a",), (b"c", b"d", b"e")} <= plain.retained
