@@ -4,12 +4,16 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aftertaste.functions.arrays import constant
 from aftertaste.functions.text import WORD, Text, literal_pattern, or_empty, underscored
 from aftertaste.operators.phrase_index import PhraseIndex
+from aftertaste.operators.rule_matcher import RuleMatcher
+from aftertaste.plans.once import pin
 from aftertaste.plans.scratch import checkpoint
 from aftertaste.plans.sizing import collect_up_to
 
@@ -18,6 +22,10 @@ TRIGRAM_GROUPS, BIGRAM_GROUPS, TRIGRAM_LIST, BIGRAM_LIST = 1, 2, 3, 4
 # This many rules travel inside the plan. Of a longer table, each text is joined with the rules that concern it.
 INLINE_RULES = 10_000
 
+# Mined rules grow with the corpus, so trying each on every text would take quadratic time. Merging does that with no
+# more than the first number of rules. Up to the second, it broadcasts an index of them.
+SCANNED_RULES, INDEXED_RULES = 200, 250_000
+
 # U+10000 is a letter anyway. Naming it makes Java look behind by whole code points rather than by UTF-16 units.
 _WORD_CHARACTER = f"[{WORD}\U00010000]"
 _RULE_TYPE = "array<struct<pass_no:int, ord:int, phrase:string, replacement:string>>"
@@ -41,6 +49,14 @@ class PhraseRules:
 
     def merge(self, rows: DataFrame, text: Text, into: str, whole_words: bool = False) -> DataFrame:
         """Add the text after all rules. Phrases match even inside words, unless `whole_words` is set."""
+        if not whole_words and (matcher := self._matcher):
+
+            @F.arrow_udf("binary")
+            def rewrite(texts: pa.Array) -> pa.Array:
+                return pa.array(map(matcher.value.apply, texts.to_pylist()), pa.binary())
+
+            filled = pin(rows.withColumn(into, or_empty(text)), into)
+            return filled.withColumn(into, rewrite(F.col(into).cast("binary")).cast("string"))
 
         def step(current: Column, rule: Column) -> Column:
             replaced = _replaced(current, rule, whole_words)
@@ -118,6 +134,14 @@ class PhraseRules:
             known = known.unionByName(fresh)
         return _in_order(known)
 
+    @cached_property
+    def _matcher(self) -> Broadcast | None:
+        rules = collect_up_to(self._active, INDEXED_RULES) if self._inlined is None else self._inlined
+        if rules is None or len(rules) <= SCANNED_RULES:
+            return None
+        encoded = [(rule.phrase.encode(), rule.replacement.encode()) for rule in sorted(rules)]
+        return self._active.sparkSession.sparkContext.broadcast(RuleMatcher(encoded))
+
     @cached_property
     def _index(self) -> PhraseIndex:
         return PhraseIndex(self._active, _spaced("phrase"))
