@@ -16,7 +16,7 @@ from aftertaste.ml.stages import Learner, Stage
 from aftertaste.operators.labels import balanced_weights, class_sizes, majority_class, weight_column
 from aftertaste.operators.term_weights import TERM_KEYS
 from aftertaste.plans.scratch import checkpoint
-from aftertaste.plans.sizing import partitions_for
+from aftertaste.plans.sizing import cores, in_whole_waves, partitions_for
 
 # MLlib's solvers start hundreds of jobs, so a task should hold enough feature values to be worth starting.
 MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK = 1_750_000, 25_000_000
@@ -102,7 +102,8 @@ class MllibLearner(Learner):
         if not sum(sizes):
             raise ValueError("There are no labelled reviews to fit on")
         (width,) = dataset.select(F.size(F.concat(*self.inputs))).first()
-        tasks = partitions_for(dataset.sparkSession, sum(sizes) * width, MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK)
+        spark, n_values = dataset.sparkSession, sum(sizes) * width
+        tasks = in_whole_waves(spark, partitions_for(spark, n_values, MIN_VALUES_PER_TASK, MAX_VALUES_PER_TASK))
         vectors = dataset.select("target", weight_column(balanced_weights(sizes)), _as_vector(self.inputs))
         model = self._train(vectors.toDF("label", "weight", "_features"), width, tasks)
         model.stages[-1].setProbabilityCol("_chances").setPredictionCol("").setRawPredictionCol("")
@@ -128,7 +129,9 @@ class BoostedTrees(MllibLearner):
             seed=self.seed,
         )
         # Each level of each tree is a job that carries the lineage of its input. All cores compute the features.
-        return Pipeline(stages=[trees]).fit(checkpoint(vectors).coalesce(tasks))
+        # In a large fit the lineage costs little beside the work, and MLlib's own cache of binned rows is enough.
+        stored = checkpoint(vectors) if tasks <= cores(vectors.sparkSession) else vectors
+        return Pipeline(stages=[trees]).fit(stored.coalesce(tasks))
 
 
 @dataclass(eq=False)

@@ -22,3 +22,11 @@ def test_many_reviews_are_extracted_in_more_tasks_than_there_are_cores(spark, mo
     monkeypatch.setattr(classifiers, "REVIEWS_PER_TASK", 40, raising=False)
     extracted = classifiers.extract(numbered(spark), [])
     assert (extracted.rdd.getNumPartitions(), extracted.count()) == (3 * cores(spark), 100 * cores(spark))
+
+
+def test_large_boosted_trees_store_no_features_and_score_the_same(spark, monkeypatch):
+    rows, trees = numbered(spark), heads.BoostedTrees("chance", ["numbers"], n_trees=2)
+    expected = column_of(trees.fit(rows).transform(rows), "chance")
+    monkeypatch.setattr(heads, "MAX_VALUES_PER_TASK", 100)
+    monkeypatch.delattr(heads, "checkpoint")
+    np.testing.assert_allclose(column_of(trees.fit(rows).transform(rows), "chance"), expected)
