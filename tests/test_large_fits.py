@@ -30,3 +30,19 @@ def test_large_boosted_trees_store_no_features_and_score_the_same(spark, monkeyp
     monkeypatch.setattr(heads, "MAX_VALUES_PER_TASK", 100)
     monkeypatch.delattr(heads, "checkpoint")
     np.testing.assert_allclose(column_of(trees.fit(rows).transform(rows), "chance"), expected)
+
+
+def test_large_mllib_fits_take_turns(spark, monkeypatch):
+    monkeypatch.setattr(heads, "MAX_VALUES_PER_TASK", 100)
+    events = []
+
+    class Watched(heads.Network):
+        def _train(self, *arguments):
+            events.append("start")
+            time.sleep(0.5)
+            model = super()._train(*arguments)
+            events.append("end")
+            return model
+
+    map_together(spark, lambda name: Watched(name, ["numbers"], max_iterations=1).fit(numbered(spark)), "ab")
+    assert events == ["start", "end"] * 2
