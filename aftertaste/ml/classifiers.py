@@ -80,14 +80,15 @@ def recipes(resources: Resources, names: Iterable[str] = MODEL_NAMES) -> list[Cl
     words, light, raw = WordFeatures(resources), LightFeatures(resources), RawTokens(resources)
     counted = [Scaler("word_numbers", "word_scaled"), TermVectorizer()]
     latent = [*counted, TruncatedSvd("factors")]
-    embedded = [Scaler("light_numbers", "light_scaled"), Embedder(resources, "light_ids", "light_embedding")]
+    embedder = Embedder(resources, "light_ids", "light_embedding")
+    embedded = [Scaler("light_numbers", "light_scaled"), embedder]
     chains = [
         ([], [Majority("majority_baseline")]),
         ([words], [*counted, Logistic("bow_lr", ["word_scaled"], TERM_COUNTS)]),
         ([words], [*counted, Logistic("tfidf_lr", ["word_scaled"], TERM_WEIGHTS)]),
         ([words], [*latent, BoostedTrees("tfidf_svd_gbt", ["word_scaled", "factors"])]),
         ([words], [*latent, Logistic("lsa_lr", ["word_scaled", "factors"])]),
-        ([light], [*embedded, Logistic("embedding_lr", ["light_scaled", "light_embedding"])]),
+        ([light], [*embedded, Logistic("embedding_lr", ["light_scaled", "light_embedding"], embedder=embedder)]),
         ([raw], [Embedder(resources, "raw_ids", "raw_embedding"), Network("neural_classifier", ["raw_embedding"])]),
     ]
     known = {steps[-1].into: Classifier(steps[-1].into, extractors, steps) for extractors, steps in chains}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aftertaste.ml.logistic import LinearModel, fit_logistic, sigmoid
-from aftertaste.ml.stages import Learner, Stage
+from aftertaste.ml.stages import Embedder, Learner, Stage
 from aftertaste.operators.labels import balanced_weights, class_sizes, majority_class, weight_column
 from aftertaste.operators.term_weights import TERM_KEYS
 from aftertaste.plans.scratch import checkpoint
@@ -64,15 +64,23 @@ class LogisticModel(Stage):
 
 @dataclass(eq=False)
 class Logistic(Learner):
-    """Class-balanced logistic regression on the array columns `inputs` and, optionally, on term counts or weights."""
+    """Class-balanced logistic regression on the array columns `inputs` and, optionally, on term counts or weights.
+
+    Given the `embedder` that made one of the inputs, the fit caches that one's token ids rather than its vectors.
+    """
 
     into: str
     inputs: Sequence[str]
     term_values: str | None = None
     max_iterations: int = 1000
+    embedder: Embedder | None = None
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        linear = fit_logistic(dataset, self.inputs, TERM_KEYS, self.term_values, self.max_iterations)
+        expand = {}
+        if self.embedder and (vectors := self.embedder.resources.token_vectors).tail is None:
+            dataset = dataset.withColumn(self.embedder.into, F.col(self.embedder.ids))
+            expand[self.embedder.into] = vectors.head_means("float")
+        linear = fit_logistic(dataset, self.inputs, TERM_KEYS, self.term_values, self.max_iterations, expand)
         return LogisticModel(self.into, self.term_values, linear)
 
 

@@ -8,8 +8,8 @@ gradient are exact. The curvature only guides the steps, and is kept in three pa
 - and as one direction each for the few longest reviews, which would otherwise swamp the diagonal of all their terms.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ COUPLED_TERMS = 512
 # The longest reviews are collected, as far as they fit both of these bounds.
 LONG_REVIEWS, LONG_REVIEW_NUMBERS = 64, 1 << 23
 
+# Makes a batch's matrix from a column that is stored in a more compact form.
+Expand = Callable[[pa.Array], np.ndarray]
+
 
 def squared_length() -> Column:
     return F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value * value)
@@ -40,6 +43,7 @@ class Layout:
     n_terms: int
     class_weights: tuple[float, float]
     curvature_cap: float
+    expand: Mapping[str, Expand] = field(default_factory=dict)
 
     @property
     def n_dense(self) -> int:
@@ -129,7 +133,8 @@ class _Reviews:
         label, terms = batch["target"].to_numpy(), SparseRows.of(batch["keys"], batch["values"])
         self.layout = layout
         self.terms = terms.where(terms.columns < layout.n_terms)
-        self.dense = np.hstack([np.ones((len(label), 1)), *(as_matrix(batch[column]) for column in layout.widths)])
+        blocks = (layout.expand.get(column, as_matrix)(batch[column]) for column in layout.widths)
+        self.dense = np.hstack([np.ones((len(label), 1)), *blocks])
 
         dense_part, term_part = np.split(point, [layout.n_dense])
         margin = self.dense @ dense_part + self.terms.dot(term_part) + batch["offset"].to_numpy()

@@ -24,6 +24,15 @@ def test_many_reviews_are_extracted_in_more_tasks_than_there_are_cores(spark, mo
     assert (extracted.rdd.getNumPartitions(), extracted.count()) == (3 * cores(spark), 100 * cores(spark))
 
 
+def test_the_embedding_model_caches_token_ids_and_not_vectors(spark, small_dir, monkeypatch):
+    cached, for_passes = {}, logistic.for_passes
+    monkeypatch.setattr(logistic, "for_passes", lambda rows, size: cached.update(rows.dtypes) or for_passes(rows, size))
+    inputs = Catalog(spark, small_dir)
+    recipe = classifiers.recipes(Resources(inputs), ["embedding_lr"])
+    (fitted,) = classifiers.fit(classifiers.extract(inputs["reviews"], recipe), recipe)
+    assert (cached["light_embedding"], fitted.n_features) == ("array<bigint>", 389)
+
+
 def test_large_boosted_trees_store_no_features_and_score_the_same(spark, monkeypatch):
     rows, trees = numbered(spark), heads.BoostedTrees("chance", ["numbers"], n_trees=2)
     expected = column_of(trees.fit(rows).transform(rows), "chance")
