@@ -58,9 +58,9 @@ class Layout:
         return self.n_dense + min(self.n_terms, COUPLED_TERMS)
 
     def parts(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Views of the loss, the gradient, the diagonal and the full curvature within one flat vector of sums."""
+        """Views of the loss, the gradient, the diagonal and any full curvature within one flat vector of sums."""
         loss, gradient, diagonal, curvature = np.split(sums, np.cumsum([1, self.size, self.size]))
-        return loss, gradient, diagonal, curvature.reshape(self.n_coupled, self.n_coupled)
+        return loss, gradient, diagonal, curvature.reshape(-1, self.n_coupled)
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,13 @@ class LogLoss:
             long = long.withColumns({"keys": held["keys"], "values": held["values"]}).orderBy(squared_length().desc())
             self._longest = long.limit(min(LONG_REVIEWS, LONG_REVIEW_NUMBERS // layout.size)).toArrow().to_batches()
 
-    def at(self, point: np.ndarray, other_penalty: float = 0.0) -> Slope:
-        """`other_penalty` is that of the coefficients which make up the offsets."""
+    def at(self, point: np.ndarray, other_penalty: float = 0.0, known: np.ndarray | None = None) -> Slope:
+        """`other_penalty` is that of the coefficients which make up the offsets.
+
+        The full curvature is most of the work of a pass. A `known` one is taken over instead of being measured.
+        """
         layout = self._layout
-        length = 1 + 2 * layout.size + layout.n_coupled**2
+        length = 1 + 2 * layout.size + (layout.n_coupled**2 if known is None else 0)
         sums = add_up(self._data, length, lambda batch, running: _Reviews(batch, layout, point).add_to(running))
         loss, gradient, diagonal, curvature = layout.parts(sums)
         directions = [_Reviews(batch, layout, point).excess() for batch in self._longest if batch.num_rows]
@@ -106,7 +109,7 @@ class LogLoss:
         return Slope(
             loss[0] + penalty @ point**2 / 2 + other_penalty,
             gradient + penalty * point,
-            curvature + np.diag(penalty[: layout.n_coupled]),
+            curvature + np.diag(penalty[: layout.n_coupled]) if known is None else known,
             (diagonal + penalty)[layout.n_coupled :],
             np.vstack([np.zeros((0, layout.size)), *directions]),
         )
@@ -154,6 +157,8 @@ class _Reviews:
 
         dense, terms = self._scaled(self.capped_bend)
         np.add.at(diagonal[split:], terms.columns, terms.values**2)
+        if not curvature.size:
+            return
         common = terms.where(terms.columns < n_common)
         used, by_term = common.transposed()
         curvature[:split, :split] += dense.T @ dense

@@ -38,6 +38,10 @@ TOLERANCE = 1e-4
 # A smaller share of the objective would be lost in the rounding of its sum.
 RESOLUTION = 1e-12
 
+# From so many reviews on, measuring the full curvature costs more than starting a pass. L-BFGS then keeps it over
+# steps that promise less than this share of the objective, since those hardly change it.
+MANY_REVIEWS, SMALL_STEP = 200_000, 0.01
+
 
 @dataclass
 class LinearModel:
@@ -94,7 +98,8 @@ def fit_logistic(
         objective = (WithRareTerms if n_terms > HEAD_TERMS else HeadOnly)(data, layout)
         # Where the whole curvature is known, past steps have nothing to add.
         memory = REMEMBERED_STEPS if layout.n_dense + n_terms > layout.n_coupled else 0
-        head, tail = _minimise(objective, np.zeros(layout.size), memory, max_iterations)
+        small_step = SMALL_STEP if memory and sum(sizes) >= MANY_REVIEWS else 0.0
+        head, tail = _minimise(objective, np.zeros(layout.size), memory, max_iterations, small_step)
     return _as_model(rows.sparkSession, layout, head, n_terms, tail)
 
 
@@ -108,7 +113,7 @@ def _as_model(
 
 
 def _minimise(
-    objective: HeadOnly | WithRareTerms, point: np.ndarray, memory: int, max_iterations: int
+    objective: HeadOnly | WithRareTerms, point: np.ndarray, memory: int, max_iterations: int, small_step: float
 ) -> tuple[np.ndarray, DataFrame | None]:
     here = objective.attempt(point, np.zeros(1))
     if not np.isfinite(here.gradient).all():
@@ -122,7 +127,7 @@ def _minimise(
         step, shares = np.split(direction, [len(point)])
         if promised < max(TOLERANCE, RESOLUTION * here.loss):
             return point + step, objective.coefficients(shares)
-        there = objective.attempt(point + step, shares)
+        there = objective.attempt(point + step, shares, here.curvature if promised < small_step * here.loss else None)
         taken = there.loss <= here.loss - 1e-4 * promised
         # A step that overshoots is not taken, but it still shows the curvature along its way.
         history.append((step, there.gradient - here.gradient))

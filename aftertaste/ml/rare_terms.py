@@ -24,8 +24,8 @@ class HeadOnly:
     def overlaps(self, n_remembered: int) -> np.ndarray:
         return np.zeros((2 * n_remembered + 1,) * 2)
 
-    def attempt(self, head: np.ndarray, shares: np.ndarray) -> Slope:
-        return self._log_loss.at(head)
+    def attempt(self, head: np.ndarray, shares: np.ndarray, curvature: np.ndarray | None = None) -> Slope:
+        return self._log_loss.at(head, known=curvature)
 
     def remember(self, taken: bool, n_remembered: int) -> None:
         pass
@@ -52,14 +52,14 @@ class WithRareTerms:
         """The Gram matrix of the gradient, the past steps and the gradient's changes, in units of the curvature."""
         return gram(self._terms, _columns(), 2 * n_remembered + 1)
 
-    def attempt(self, head: np.ndarray, shares: np.ndarray) -> Slope:
+    def attempt(self, head: np.ndarray, shares: np.ndarray, curvature: np.ndarray | None = None) -> Slope:
         """The objective and its slope in the head, after the rare terms move by `shares` of their columns."""
         moved = self._terms.withColumn("step", _step(shares)).withColumn("moved", F.expr("coefficient + step"))
         offsets = self._entries.join(moved, "key").groupBy("row").agg(F.expr("sum(value * moved) AS offset"))
         shifted = checkpoint(self._affected.join(offsets, "row").drop("row"))
         self._attempted = checkpoint(moved.join(slopes_beyond(shifted, self._layout, head), "key"))
         (penalty,) = self._attempted.agg(F.expr("sum(moved * moved) / 2")).first()
-        return LogLoss(self._plain.unionByName(shifted), self._layout).at(head, penalty)
+        return LogLoss(self._plain.unionByName(shifted), self._layout).at(head, penalty, curvature)
 
     def remember(self, taken: bool, n_remembered: int) -> None:
         """Add the last attempt to the history, and move there if it was `taken`."""

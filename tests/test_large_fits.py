@@ -55,3 +55,19 @@ def test_large_mllib_fits_take_turns(spark, monkeypatch):
 
     map_together(spark, lambda name: Watched(name, ["numbers"], max_iterations=1).fit(numbered(spark)), "ab")
     assert events == ["start", "end"] * 2
+
+
+def test_a_large_logistic_fit_reuses_its_curvature_and_still_reaches_the_optimum(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MANY_REVIEWS", 0, raising=False)
+    monkeypatch.setattr(log_loss, "COUPLED_TERMS", 20)
+    sizes, add_up = [], log_loss.add_up
+    monkeypatch.setattr(log_loss, "add_up", lambda rows, size, work: sizes.append(size) or add_up(rows, size, work))
+    random = np.random.default_rng(1)
+    counts = random.poisson(2 / np.arange(1, 61), (400, 60)).astype(float)
+    labels = (counts @ random.normal(size=60) + random.logistic(size=400) > 0).astype(int)
+    entries = ((at, np.flatnonzero(row).tolist(), row[row != 0].tolist(), labels[at]) for at, row in enumerate(counts))
+    rows = frame(spark, "doc_id bigint, keys array<bigint>, values array<double>, target int", entries)
+    scored = logistic.fit_logistic(rows, [], "keys", "values").with_margin(rows, "keys", "values", "margin")
+    chances = 1 / (1 + np.exp(-np.array(column_of(scored, "margin"))))
+    assert np.abs(chances - optimal_probabilities(counts, labels, np.ones(400, bool))).max() < 0.005
+    assert sizes[-1] < sizes[0]
