@@ -71,3 +71,10 @@ def test_a_large_logistic_fit_reuses_its_curvature_and_still_reaches_the_optimum
     chances = 1 / (1 + np.exp(-np.array(column_of(scored, "margin"))))
     assert np.abs(chances - optimal_probabilities(counts, labels, np.ones(400, bool))).max() < 0.005
     assert sizes[-1] < sizes[0]
+
+
+def test_a_few_numeric_features_are_scored_without_a_python_worker(spark):
+    model = logistic.LinearModel(1.0, {"numbers": [2.0, -1.0]}, None, 2)
+    scored = model.with_margin(numbered(spark), "keys", None, "margin")
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert column_of(scored, "margin")[:7] == [1, 2, 3, 4, 5, 11, 12]
