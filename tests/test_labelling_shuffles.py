@@ -21,6 +21,17 @@ def n_shuffles(rows) -> int:
     return len(re.findall(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()))
 
 
+def test_ratings_of_the_current_text_are_filled_in_where_the_reviews_lie(spark):
+    session = without_broadcasts(spark)
+    versions = frame(session, "doc_id bigint, text_hash bigint", [(1, 10), (2, 20), (2, 21), (None, 10)])
+    reviews = versions.groupBy("doc_id").max("text_hash").toDF("doc_id", "text_hash")
+    answers = [(1, 10, "a", 1), (2, 20, "a", 0), (None, 10, "a", 1)]
+    votes = frame(session, "doc_id bigint, text_hash bigint, annotator string, rating int", answers)
+    filled = fill_ratings(reviews, votes, ["a"], ["doc_id", "text_hash"])
+    assert n_shuffles(filled) == 2
+    assert_same_rows(filled, [(1, 10, 1), (2, 21, None), (None, 10, None)])
+
+
 def test_a_replayed_pass_shuffles_its_requests_and_its_replies_once_each(spark, tmp_path):
     session, body = without_broadcasts(spark), '{"choices":[{"message":{"content":"1"}}]}'
     panel = LogPanel(table(session, "annotator_calls", [(1, 1, "a", datetime(2025, 1, 1), 200, body)]), ["a", "b"], 2)
